@@ -1,0 +1,128 @@
+"""Fills gaps in the catalogue: a price for an unpriced book, a genre for an unsorted one."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfworks.analytics.facts import genre_links
+from shelfworks.functions.books import litres
+from shelfworks.functions.text import folded, words
+from shelfworks.operators.joins import flag_matches, lookup, stack
+from shelfworks.operators.ranking import top_k
+from shelfworks.sources.scratch import materialize
+from shelfworks.sources.shop import Source, open_shop
+
+TRAIN_BEFORE = date(2022, 1, 1)
+
+HASHED_CATEGORIES = 512
+PRICE_RIDGE = 1e-3
+
+# A clue's genres are smoothed as if this many further books with it had the overall genre mix.
+WORD_SMOOTHING = 20
+AUTHOR_SMOOTHING = 1
+
+
+def _released_before(cut_off: date) -> Column:
+    return F.coalesce(F.col("release_date") < cut_off, F.lit(False))
+
+
+def estimate_book_prices(
+    spark: SparkSession, source: Source, train_before: date = TRAIN_BEFORE
+) -> DataFrame:
+    """Propose a price for each new, undated or unpriced book from its physical details.
+
+    Binding, language and size scale a price rather than add to it, so the model is a ridge
+    regression on its logarithm. Estimates are kept within the range of the training prices.
+    """
+    measures = {
+        "pages": F.log("pages"),
+        "weight": F.log("weight"),
+        "volume": F.log(litres("dimensions")),
+        "edition": F.log("edition"),
+        "year": F.year("release_date") - train_before.year,
+    }
+    numbers = {}
+    for name, measure in measures.items():
+        usable = F.coalesce(F.abs(measure) < float("inf"), F.lit(False))
+        numbers[f"{name}_measure"] = F.when(usable, measure).otherwise(0.0)
+        numbers[f"{name}_known"] = usable.cast("double")
+    books = materialize(
+        open_shop(spark, source)
+        .books("price", "pages", "format", "language", "edition", "dimensions", "weight", "release_date")
+        .select(
+            F.col("isbn").alias("isbn13"),
+            "price",
+            F.when(_released_before(train_before), F.log("price")).alias("log_price"),
+            folded("format").alias("format"),
+            folded("language").alias("language"),
+            *[number.alias(name) for name, number in numbers.items()],
+        )
+    )
+    training, others = books.where("log_price IS NOT NULL"), books.where("log_price IS NULL")
+    lowest, highest = training.agg(F.min("price"), F.max("price")).first()
+    if lowest == highest:
+        return others.select("isbn13", "price", F.lit(lowest).cast("double").alias("estimated_price"))
+
+    model = Pipeline(
+        stages=[
+            FeatureHasher(
+                inputCols=["format", "language"], outputCol="kinds", numFeatures=HASHED_CATEGORIES
+            ),
+            VectorAssembler(inputCols=["kinds", *numbers], outputCol="features"),
+            LinearRegression(labelCol="log_price", regParam=PRICE_RIDGE, solver="normal"),
+        ]
+    ).fit(training)
+    estimate = F.greatest(F.least(F.exp("prediction"), F.lit(highest)), F.lit(lowest))
+    return model.transform(others).select("isbn13", "price", estimate.alias("estimated_price"))
+
+
+def suggest_genres(
+    spark: SparkSession, source: Source, train_before: date = TRAIN_BEFORE
+) -> DataFrame:
+    """Suggest a genre for each new, undated or unsorted book from its title words and authors.
+
+    The model is naive Bayes. It has a clue for every author and so grows with the catalogue,
+    which is why it is a table that is joined to, not a vector that is broadcast. Only the
+    pairs of clue and genre that were seen are stored; the commonest genre stands for the others.
+    """
+    shop = open_shop(spark, source)
+    genres = genre_links(shop)
+    books = flag_matches(
+        shop.books("title", "release_date"), genres.select("isbn").distinct(), "isbn", "has_genre"
+    )
+    books = materialize(books.withColumn("trains", F.col("has_genre") & _released_before(train_before)))
+    labels = lookup(genres, books.where("trains").select("isbn"), "isbn", "left_semi")
+    counts = materialize(labels.groupBy("genre_id").count())
+    shares = counts.select(
+        "genre_id", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share")
+    )
+
+    def clues(of: DataFrame) -> DataFrame:
+        title_words = of.select("isbn", F.explode(F.array_distinct(words("title"))).alias("clue"))
+        writers = lookup(shop.table("book_authors"), of.select("isbn"), "isbn", "left_semi")
+        return title_words.union(writers.selectExpr("isbn", "concat('#', author_id)"))
+
+    smoothing = f"if(startswith(clue, '#'), {AUTHOR_SMOOTHING}, {WORD_SMOOTHING})"
+    # Evidence is summed as a decimal, so that ties do not depend on the order of the terms.
+    evidence = (
+        lookup(lookup(clues(books.where("trains")), genres, "isbn"), shares, "genre_id")
+        .groupBy("clue", "genre_id", "share")
+        .agg(F.expr(f"CAST(log1p(count(*) / ({smoothing} * share)) AS decimal(8,5)) AS evidence"))
+        .drop("share")
+    )
+    others = books.where("NOT trains")
+    commonest = counts.orderBy(F.desc("count"), "genre_id").limit(1).select("genre_id").scalar()
+    scores = (
+        stack([lookup(clues(others), evidence, "clue"), others.select("isbn", commonest.alias("genre_id"))])
+        .groupBy("isbn", "genre_id")
+        .agg(F.sum("evidence").alias("evidence"))
+    )
+    score = F.expr("coalesce(evidence, 0) + ln(share)")
+    best = top_k(lookup(scores, shares, "genre_id"), "isbn", [score.desc(), "genre_id"], 1)
+    return others.join(best, "isbn", "left").selectExpr("isbn AS isbn13", "has_genre", "genre_id")

@@ -1,0 +1,179 @@
+"""Models of the transfer requests: how many to expect, and which ones look wrong."""
+
+from __future__ import annotations
+
+from collections import Counter
+from datetime import date, timedelta
+from statistics import median
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from shelfworks.analytics.facts import in_known_stores
+from shelfworks.functions.aggregates import or_zero, total
+from shelfworks.operators.joins import flag_matches, lookup
+from shelfworks.sources.scratch import materialize
+from shelfworks.sources.shop import Shop, Source, open_shop
+
+# The chain's level is the median of this many weeks, which a seasonal peak barely moves.
+LEVEL_WEEKS = 12
+
+# A store's habits are learnt as if it had also made this many requests typical of the chain.
+CHAIN_WEIGHT = 20
+# How many standard deviations above a store's habit, on a log scale, count as unusual.
+UNUSUAL_DEVIATIONS = 4
+LEAST_DEVIATION = 0.25
+# An hour of the day with a smaller share of a store's requests is outside its working hours.
+RARE_HOUR_SHARE = 0.001
+
+
+def forecast_store_requests(
+    spark: SparkSession, source: Source, month: date = date(2024, 5, 1)
+) -> DataFrame:
+    """Forecast each store's incoming requests for every day of a month, beside the actual counts.
+
+    A store's own daily counts are too sparse to fit, so the forecast is the chain's weekly level,
+    times the weekday's share of a week, times the store's share of the chain.
+    """
+    shop = open_shop(spark, source)
+    first_day = month.replace(day=1)
+    requests = shop.requests("to_store_id", "requested_at").dropna()
+    requests = requests.selectExpr("to_store_id AS store_id", "date(requested_at) AS request_date")
+    daily = requests.groupBy("store_id", "request_date").agg(F.count("*").alias("actual"))
+    daily = materialize(in_known_stores(shop, daily))
+    past = daily.where(F.col("request_date") < first_day)
+
+    received = past.groupBy("store_id").agg(F.sum("actual").alias("received"))
+    # Half a request for everyone keeps a store with no history from a forecast of exactly 0.
+    stores = shop.stores().join(received, "store_id", "left")
+    stores = stores.selectExpr("store_id", "coalesce(received, 0) + 0.5D AS weight")
+    share = F.col("weight") / stores.agg(F.sum("weight")).scalar()
+    chain_total = F.lit(_weekday_totals(past, first_day))[F.weekday("request_date")]
+    days = F.sequence(F.lit(first_day), F.last_day(F.lit(first_day)))
+    return (
+        stores.withColumn("request_date", F.explode(days))
+        .join(daily.where(F.col("request_date") >= first_day), ["store_id", "request_date"], "left")
+        .select("store_id", "request_date", *or_zero("actual"), (share * chain_total).alias("forecast"))
+    )
+
+
+def _weekday_totals(past: DataFrame, first_day: date) -> list[float]:
+    """The chain's expected requests on a Monday, a Tuesday and so on."""
+    weeks_back = F.floor((F.datediff(F.lit(first_day), "request_date") - 1) / 7)
+
+    def totals_by(key: Column, values: int) -> Column:
+        return F.array([total(F.when(key == value, F.col("actual"))) for value in range(values)])
+
+    start, by_weekday, by_week = past.agg(
+        F.min("request_date"),
+        totals_by(F.weekday("request_date"), 7),
+        totals_by(weeks_back, LEVEL_WEEKS),
+    ).first()
+    days = (first_day - start).days if start else 0
+    if days < 7:
+        return [sum(by_weekday) / max(days, 1)] * 7
+    occurrences = Counter((start + timedelta(day)).weekday() for day in range(days))
+    means = [count / occurrences[weekday] for weekday, count in enumerate(by_weekday)]
+    level = median(by_week[: days // 7]) or sum(means)
+    return [level * mean / sum(means) for mean in means]
+
+
+def flag_unusual_requests(spark: SparkSession, source: Source) -> DataFrame:
+    """The requests that look like typing errors or theft, with the reasons and a score.
+
+    Each source store's habits are learnt from its other requests, so an outlier cannot hide by
+    widening them: how many copies it moves, of what value, and at which hours. The ``score`` is
+    how many standard deviations the quantity or the value lies above the habit.
+
+    Impossible values, unknown stores or books and outsized quantities suggest a ``typing_error``.
+    An otherwise plausible request of outsized value, or outside working hours, is a
+    ``possible_theft``.
+    """
+    requests = _with_habits(materialize(_request_facts(open_shop(spark, source))))
+    slips = {
+        "non_positive_quantity": "quantity <= 0",
+        "same_store": "from_store_id = to_store_id",
+        "unknown_store": "NOT (known_source AND known_destination)",
+        "unknown_book": "NOT known_book",
+        "outsized_quantity": f"quantity_score > {UNUSUAL_DEVIATIONS}",
+        "exceeds_chain_stock": f"quantity > chain_units AND quantity_score > {UNUSUAL_DEVIATIONS - 1}",
+    }
+    signs_of_theft = {
+        "outsized_value": f"value_score > {UNUSUAL_DEVIATIONS}",
+        "outside_working_hours": f"hour IS NOT NULL AND hour_share < {RARE_HOUR_SHARE}",
+    }
+    reasons = (f"if({test}, '{name}', NULL)" for name, test in (slips | signs_of_theft).items())
+    is_slip = " OR ".join(f"({test})" for test in slips.values())
+    return requests.selectExpr(
+        "seq",
+        "from_store_id",
+        "to_store_id",
+        "isbn",
+        "quantity",
+        "requested_at",
+        f"if({is_slip}, 'typing_error', 'possible_theft') AS suspicion",
+        f"concat_ws(', ', {', '.join(reasons)}) AS reasons",
+        "round(greatest(quantity_score, value_score, 0), 2) AS score",
+    ).where("reasons != ''")
+
+
+def _request_facts(shop: Shop) -> DataFrame:
+    """Each request with what the other tables say about its stores and its book."""
+    copies = shop.stock().where("quantity > 0").groupBy("isbn").agg(F.sum("quantity").alias("units"))
+    books = shop.books("price").join(copies, "isbn", "left")
+    books = books.selectExpr("isbn", "price", "coalesce(units, 0) AS chain_units")
+    requests = lookup(shop.table("move_requests"), books, "isbn", "left")
+    for column, flag in (("from_store_id", "known_source"), ("to_store_id", "known_destination")):
+        requests = flag_matches(requests, shop.stores().toDF(column), column, flag)
+    return requests.withColumns(
+        {
+            "known_book": F.col("chain_units").isNotNull(),
+            "hour": F.hour("requested_at"),
+            "log_quantity": F.log("quantity"),
+            "log_value": F.log("quantity") + F.log("price"),
+        }
+    )
+
+
+def _with_habits(requests: DataFrame) -> DataFrame:
+    """Add ``quantity_score``, ``value_score`` and ``hour_share``, each request itself left out."""
+    moments = {"timed": "count(hour)"}
+    for name in ("quantity", "value"):
+        moments |= {f"{name}_{power}": f"sum(pow(log_{name}, {power}))" for power in (0, 1, 2)}
+    sums = [F.expr(f"{moment} AS {name}") for name, moment in moments.items()]
+
+    # A store has one row per hour of the day here, and so has the chain.
+    store = Window.partitionBy("from_store_id")
+    per_store = requests.groupBy("from_store_id", F.coalesce("hour", F.lit(-1)).alias("slot"))
+    per_store = per_store.agg(*sums).select(
+        "from_store_id",
+        "slot",
+        F.col("timed").alias("store_in_hour"),
+        F.struct([F.sum(name).over(store).alias(name) for name in moments]).alias("store"),
+    )
+    per_hour = requests.groupBy("hour").agg(F.count("hour").alias("chain_in_hour"))
+    chain = requests.agg(*sums).select(F.struct(*moments)).scalar()
+
+    def score(name: str) -> str:
+        def moment(power: int) -> str:
+            own = f"pow(log_{name}, {power})"
+            of_chain = f"try_divide(chain.{name}_{power} - {own}, chain.{name}_0 - 1)"
+            return (
+                f"(store.{name}_{power} - {own} + {CHAIN_WEIGHT} * {of_chain}) "
+                f"/ (store.{name}_0 - 1 + {CHAIN_WEIGHT})"
+            )
+
+        variance = f"greatest({moment(2)} - pow({moment(1)}, 2), {LEAST_DEVIATION**2})"
+        return f"(log_{name} - {moment(1)}) / sqrt({variance}) AS {name}_score"
+
+    hour_share = (
+        "greatest(try_divide(store_in_hour - 1, store.timed - 1), "
+        "try_divide(chain_in_hour, chain.timed)) AS hour_share"
+    )
+    slotted = requests.withColumn("slot", F.coalesce("hour", F.lit(-1)))
+    habits = lookup(slotted, per_store, ["from_store_id", "slot"], "left")
+    return (
+        habits.join(F.broadcast(per_hour), "hour", "left")
+        .withColumn("chain", chain)
+        .selectExpr(*requests.columns, score("quantity"), score("value"), hour_share)
+    )
