@@ -1,23 +1,14 @@
-"""Models of the transfer requests: how many to expect, and which ones look wrong."""
+"""Learns each store's transfer habits and flags the requests that break them."""
 
 from __future__ import annotations
 
-from collections import Counter
-from datetime import date, timedelta
-from statistics import median
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfworks.analytics.facts import in_known_stores
-from shelfworks.functions.aggregates import or_zero, total
 from shelfworks.operators.joins import flag_matches, lookup
 from shelfworks.sources.scratch import materialize
 from shelfworks.sources.shop import Shop, Source, open_shop
 
-# The chain's level is the median of this many weeks, which a seasonal peak barely moves.
-LEVEL_WEEKS = 12
-
 # A store's habits are learnt as if it had also made this many requests typical of the chain.
 CHAIN_WEIGHT = 20
 # How many standard deviations above a store's habit, on a log scale, count as unusual.
@@ -27,57 +18,6 @@ LEAST_DEVIATION = 0.25
 RARE_HOUR_SHARE = 0.001
 
 
-def forecast_store_requests(
-    spark: SparkSession, source: Source, month: date = date(2024, 5, 1)
-) -> DataFrame:
-    """Forecast each store's incoming requests for every day of a month, beside the actual counts.
-
-    A store's own daily counts are too sparse to fit, so the forecast is the chain's weekly level,
-    times the weekday's share of a week, times the store's share of the chain.
-    """
-    shop = open_shop(spark, source)
-    first_day = month.replace(day=1)
-    requests = shop.requests("to_store_id", "requested_at").dropna()
-    requests = requests.selectExpr("to_store_id AS store_id", "date(requested_at) AS request_date")
-    daily = requests.groupBy("store_id", "request_date").agg(F.count("*").alias("actual"))
-    daily = materialize(in_known_stores(shop, daily))
-    past = daily.where(F.col("request_date") < first_day)
-
-    received = past.groupBy("store_id").agg(F.sum("actual").alias("received"))
-    # Half a request for everyone keeps a store with no history from a forecast of exactly 0.
-    stores = shop.stores().join(received, "store_id", "left")
-    stores = stores.selectExpr("store_id", "coalesce(received, 0) + 0.5D AS weight")
-    share = F.col("weight") / stores.agg(F.sum("weight")).scalar()
-    chain_total = F.lit(_weekday_totals(past, first_day))[F.weekday("request_date")]
-    days = F.sequence(F.lit(first_day), F.last_day(F.lit(first_day)))
-    return (
-        stores.withColumn("request_date", F.explode(days))
-        .join(daily.where(F.col("request_date") >= first_day), ["store_id", "request_date"], "left")
-        .select("store_id", "request_date", *or_zero("actual"), (share * chain_total).alias("forecast"))
-    )
-
-
-def _weekday_totals(past: DataFrame, first_day: date) -> list[float]:
-    """The chain's expected requests on a Monday, a Tuesday and so on."""
-    weeks_back = F.floor((F.datediff(F.lit(first_day), "request_date") - 1) / 7)
-
-    def totals_by(key: Column, values: int) -> Column:
-        return F.array([total(F.when(key == value, F.col("actual"))) for value in range(values)])
-
-    start, by_weekday, by_week = past.agg(
-        F.min("request_date"),
-        totals_by(F.weekday("request_date"), 7),
-        totals_by(weeks_back, LEVEL_WEEKS),
-    ).first()
-    days = (first_day - start).days if start else 0
-    if days < 7:
-        return [sum(by_weekday) / max(days, 1)] * 7
-    occurrences = Counter((start + timedelta(day)).weekday() for day in range(days))
-    means = [count / occurrences[weekday] for weekday, count in enumerate(by_weekday)]
-    level = median(by_week[: days // 7]) or sum(means)
-    return [level * mean / sum(means) for mean in means]
-
-
 def flag_unusual_requests(spark: SparkSession, source: Source) -> DataFrame:
     """The requests that look like typing errors or theft, with the reasons and a score.
 

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from shelfworks.analytics.facts import linked_ratings
 from shelfworks.functions.books import is_rated
 from shelfworks.functions.text import words
-from shelfworks.functions.times import local_time
+from shelfworks.models.cut_offs import REVIEWS_BEFORE, submitted_before
 from shelfworks.operators.joins import lookup
 from shelfworks.schema import MAX_RATING, MIN_RATING
 from shelfworks.sources.scratch import materialize
 from shelfworks.sources.shop import Source, open_shop
 
-TRAIN_BEFORE = date(2024, 1, 1)
 MID_SCALE = (MIN_RATING + MAX_RATING) / 2
 
 # An offset is estimated as if this many further ratings had shown no offset at all.
@@ -35,7 +34,7 @@ def _on_scale(prediction: Column) -> Column:
 
 
 def predict_ratings(
-    spark: SparkSession, source: Source, train_before: date = TRAIN_BEFORE, sweeps: int = 2
+    spark: SparkSession, source: Source, train_before: date = REVIEWS_BEFORE, sweeps: int = 2
 ) -> DataFrame:
     """Predict the rating of each newer review from its customer and book.
 
@@ -45,7 +44,7 @@ def predict_ratings(
     """
     ratings = linked_ratings(open_shop(spark, source), "customer_id", "date_submitted")
     examples = materialize(ratings.dropna())
-    is_past = F.col("date_submitted") < local_time(train_before)
+    is_past = submitted_before(train_before)
     training = examples.where(is_past)
     mean = training.agg(F.coalesce(F.avg("rating"), F.lit(MID_SCALE))).first()[0]
 
@@ -67,14 +66,14 @@ def predict_ratings(
 
 
 def rating_from_text(
-    spark: SparkSession, source: Source, train_before: date = TRAIN_BEFORE
+    spark: SparkSession, source: Source, train_before: date = REVIEWS_BEFORE
 ) -> DataFrame:
     """Suggest a rating, from its text alone, for each review that is new, undated or badly rated.
 
     Naive Bayes over the distinct words of the whole text gives each rating a probability, and the
     prediction is their weighted mean. A text of unknown words gets the mean of the training set.
     """
-    is_past = F.col("date_submitted") < local_time(train_before)
+    is_past = submitted_before(train_before)
     reviews = materialize(
         open_shop(spark, source)
         .reviews("text", "rating", "date_submitted")

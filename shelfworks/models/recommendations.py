@@ -7,8 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfworks.functions.times import local_time
-from shelfworks.models.ratings import TRAIN_BEFORE
+from shelfworks.models.cut_offs import REVIEWS_BEFORE, submitted_before
 from shelfworks.operators.joins import lookup, stack
 from shelfworks.operators.partners import Partners
 from shelfworks.operators.ranking import first_free_ranks, numbered, top_k
@@ -24,14 +23,14 @@ RELATION_WEIGHT = 0.1
 
 def review_history(shop: Shop, before: date) -> DataFrame:
     """The distinct pairs of a known customer and an ISBN that they reviewed before a date."""
-    past = shop.delivered("reviews").where(F.col("date_submitted") < local_time(before))
+    past = shop.delivered("reviews").where(submitted_before(before))
     past = past.selectExpr("id AS review_id", "customer_id").distinct()
     pairs = lookup(shop.delivered("book_reviews"), past, "review_id").select("customer_id", "isbn")
     return lookup(pairs, shop.customers(), "customer_id", "left_semi").distinct()
 
 
 def recommend_books(
-    spark: SparkSession, source: Source, train_before: date = TRAIN_BEFORE, places: int = 10
+    spark: SparkSession, source: Source, train_before: date = REVIEWS_BEFORE, places: int = 10
 ) -> DataFrame:
     """Recommend to each reviewing customer books in stock that they have not reviewed.
 

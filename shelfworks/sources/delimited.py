@@ -16,7 +16,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
@@ -28,24 +28,32 @@ ROWS_PER_FILE = 500_000
 
 def export_csv(rows: DataFrame, folder: str | PathLike) -> None:
     """Write rows to a new folder. A null is an empty field and an empty text is ``""``."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(str(folder))
+    rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(str(folder))
 
 
-def read_csv(spark: SparkSession, folder: str | PathLike, table_name: str) -> DataFrame:
-    """Read a table's CSV files with its declared schema. A wrong header or row is an error."""
-    table = TABLES[table_name]
-    # Spark reads a quoted empty text as null unless it is first given a stand-in that is not.
-    empty = uuid4().hex
-    rows = (
-        spark.read.schema(table.ddl)
-        .options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False, emptyValue=empty)
+def read_csv(
+    spark: SparkSession, folder: str | PathLike, table_name: str, line_end: str = "\n"
+) -> DataFrame:
+    """Read a table's CSV files with its declared schema. A wrong header or row is an error.
+
+    ``line_end`` is stated rather than detected, since detection rewrites line ends inside texts.
+    """
+    return (
+        spark.read.schema(TABLES[table_name].ddl)
+        .options(**_DIALECT, lineSep=line_end, multiLine=True, mode="FAILFAST", enforceSchema=False)
+        # An empty field is null in any case. The default marker would also make "" null.
+        .option("nullValue", uuid4().hex)
         .csv(files.literal(str(folder)))
     )
-    return rows.replace(empty, "")
 
 
 def load_csv(
-    spark: SparkSession, folder: str | PathLike, table_name: str, output: Output = None
+    spark: SparkSession,
+    folder: str | PathLike,
+    table_name: str,
+    output: Output = None,
+    line_end: str = "\n",
 ) -> DataFrame:
     """Load a table from CSV files into a snapshot, each row once, and return it as written."""
-    return write_snapshot(read_csv(spark, folder, table_name).distinct(), output, table_name)
+    rows = read_csv(spark, folder, table_name, line_end).distinct()
+    return write_snapshot(rows, output, table_name)
