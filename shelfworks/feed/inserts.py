@@ -39,18 +39,17 @@ def _mentions(shop: Shop, lines: DataFrame, targets: Sequence[Table]) -> DataFra
         for table in targets
     }
     own_key_first = by_target_sql({name: f"array({', '.join(sql)})" for name, sql in keys.items()})
-    mentions = (
-        lines.selectExpr("statement_id", f"posexplode({own_key_first}) AS (position, key)")
-        .where("key IS NOT NULL")
-        .groupBy("statement_id", "key", F.expr("position = 0").alias("is_claim"))
-        .agg(F.count("*").alias("times"))
-    )
+    mentioned = lines.selectExpr("statement_id", f"posexplode({own_key_first}) AS (position, key)")
+    mentioned = mentioned.where("key IS NOT NULL")
     involved = {*keys, *(field.parent for table in targets for field in table.foreign_keys)}
     stored = stack(
         shop.delivered(name).selectExpr(f"{_key_sql(name, TABLES[name].key)} AS key")
         for name in sorted(involved)
     )
-    return flag_matches(mentions, stored.distinct(), "key", "stored")
+    # The stored tables are on the probing side, so a small feed never makes them shuffle.
+    stored = lookup(stored, mentioned.select("key").distinct(), "key", "left_semi").distinct()
+    mentions = mentioned.groupBy("statement_id", "key", F.expr("position = 0").alias("is_claim"))
+    return flag_matches(mentions.agg(F.count("*").alias("times")), stored, "key", "stored")
 
 
 def judge_statements(

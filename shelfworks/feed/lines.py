@@ -36,46 +36,38 @@ def type_lines(feed: DataFrame, targets: Sequence[Table] = FEED_TARGETS) -> Data
     * ``problem``: why the line is unreadable, or null;
     * ``column_name``: for a ``bad_value``, the first misspelt column in the table's order.
     """
-    fields = {field.name: field for table in targets for field in table.fields}.values()
+    fields = list({field.name: field for table in targets for field in table.fields}.values())
+    names = [field.name for field in fields]
     own_columns = by_target_sql({table.name: names_sql(table.columns) for table in targets})
+    text_of = "name -> get(row_values, int(array_position(given, name)) - 1)"
     misspelt = " ".join(
-        f"WHEN _{field.name} IS NOT NULL AND {field.name} IS NULL THEN '{field.name}'"
-        for field in fields
+        f"WHEN texts[{index}] IS NOT NULL AND {field.name} IS NULL THEN '{field.name}'"
+        for index, field in enumerate(fields)
         if field.type != "string"
     )
     problem = """
-        CASE WHEN _own IS NULL THEN 'unknown_table'
-             WHEN size(array_intersect(given, _own)) != size(given) THEN 'bad_columns'
+        CASE WHEN own_columns IS NULL THEN 'unknown_table'
+             WHEN size(array_intersect(given, own_columns)) != size(given) THEN 'bad_columns'
              WHEN row_values IS NULL OR size(row_values) != size(given) THEN 'wrong_count'
-             WHEN _misspelt IS NOT NULL THEN 'bad_value'
-        END AS problem"""
+             WHEN misspelt IS NOT NULL THEN 'bad_value'
+        END"""
     return (
-        feed.selectExpr(
-            "*", f"{own_columns} AS _own", f"coalesce(column_names, {own_columns}) AS given"
-        )
-        .selectExpr("*", *[f"{_text_sql(field)} AS _{field.name}" for field in fields])
-        .selectExpr("*", *[f"{_value_sql(field)} AS {field.name}" for field in fields])
-        .selectExpr("*", f"CASE {misspelt} END AS _misspelt")
-        .selectExpr("*", problem)
-        .selectExpr(
-            *feed.columns,
-            *[field.name for field in fields],
-            "given",
-            "problem",
-            "if(problem = 'bad_value', _misspelt, NULL) AS column_name",
-        )
+        feed.withColumn("own_columns", F.expr(own_columns))
+        .withColumn("given", F.coalesce("column_names", "own_columns"))
+        .withColumn("texts", F.expr(f"transform({names_sql(names)}, {text_of})"))
+        .selectExpr("*", *[_value_sql(field, f"texts[{at}]") for at, field in enumerate(fields)])
+        .withColumn("misspelt", F.expr(f"CASE {misspelt} END"))
+        .withColumn("problem", F.expr(problem))
+        .withColumn("column_name", F.expr("if(problem = 'bad_value', misspelt, NULL)"))
+        .drop("own_columns", "texts", "misspelt")
     )
 
 
-def _text_sql(field: Field) -> str:
-    return f"get(row_values, int(array_position(given, '{field.name}')) - 1)"
-
-
-def _value_sql(field: Field) -> str:
-    value = parse_sql(f"_{field.name}", field.type)
-    if field.default is None:
-        return value
-    return f"if(array_contains(given, '{field.name}'), {value}, {field.default})"
+def _value_sql(field: Field, text: str) -> str:
+    value = parse_sql(text, field.type)
+    if field.default is not None:
+        value = f"if(array_contains(given, '{field.name}'), {value}, {field.default})"
+    return f"{value} AS {field.name}"
 
 
 def lines_for(feed: DataFrame, table: Table) -> DataFrame:

@@ -107,8 +107,8 @@ def _with_habits(requests: DataFrame) -> DataFrame:
         return f"(log_{name} - {moment(1)}) / sqrt({variance}) AS {name}_score"
 
     hour_share = (
-        "greatest(try_divide(store_in_hour - 1, store.timed - 1), "
-        "try_divide(chain_in_hour, chain.timed)) AS hour_share"
+        f"(store_in_hour - 1 + {CHAIN_WEIGHT} * try_divide(chain_in_hour, chain.timed)) "
+        f"/ (store.timed - 1 + {CHAIN_WEIGHT}) AS hour_share"
     )
     slotted = requests.withColumn("slot", F.coalesce("hour", F.lit(-1)))
     habits = lookup(slotted, per_store, ["from_store_id", "slot"], "left")

@@ -16,7 +16,7 @@ from shelfworks.sources.snapshots import Output, Snapshot, SnapshotFolder
 
 def write_reports(shop: Shop, snapshot: Snapshot, as_of: date | None) -> dict[str, DataFrame]:
     """Define the report views, read each by name and write it to a folder of its own."""
-    return snapshot.write_all({name: shop.spark.table(name) for name in define_views(shop, as_of)})
+    return snapshot.write_all(define_views(shop, as_of))
 
 
 def publish_reports(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from shelfworks.operators.joins import lookup
 from shelfworks.reports import figures
 from shelfworks.sources.shop import Shop, Source, open_shop
 
+# View names belong to the session, so threads take turns to define a view and read it.
+_VIEW_NAMES = RLock()
+
 
 def titles_per_author(spark: SparkSession, source: Source, as_of: date | None = AS_OF) -> DataFrame:
     """Each author's age, number of stocked titles and the value of that stock."""
@@ -95,8 +99,15 @@ def book_review_list(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def define_views(shop: Shop, as_of: date | None = None) -> list[str]:
-    """Define or replace the five reports as named views of the session; return their names.
+def define_view(name: str, report: DataFrame) -> DataFrame:
+    """Define or replace a named view of the session, and read it by that name."""
+    with _VIEW_NAMES:
+        report.createOrReplaceTempView(name)
+        return report.sparkSession.table(name)
+
+
+def define_views(shop: Shop, as_of: date | None = None) -> dict[str, DataFrame]:
+    """Define or replace the five reports as named views; return each as read by its name.
 
     A view shows the tables it was defined over, so define it again after stock has moved.
     """
@@ -108,9 +119,7 @@ def define_views(shop: Shop, as_of: date | None = None) -> list[str]:
         "book_summary": book_summary(spark, shop),
         "book_review_list": book_review_list(spark, shop),
     }
-    for name, report in reports.items():
-        report.createOrReplaceTempView(name)
-    return list(reports)
+    return {name: define_view(name, report) for name, report in reports.items()}
 
 
 def query_views(
@@ -120,5 +129,6 @@ def query_views(
     as_of: date | None = AS_OF,
 ) -> DataFrame:
     """Run a Spark SQL statement in which the five reports can be read like tables."""
-    define_views(open_shop(spark, source), as_of)
-    return spark.sql(statement)
+    with _VIEW_NAMES:
+        define_views(open_shop(spark, source), as_of)
+        return spark.sql(statement)

@@ -11,6 +11,7 @@ from shelfworks.functions.times import month_start
 from shelfworks.operators.joins import lookup, stack
 from shelfworks.operators.ranking import running
 from shelfworks.reports.figures import store_detail_rows
+from shelfworks.reports.views import define_view
 from shelfworks.schema import SHELF
 from shelfworks.sources.scratch import materialize
 from shelfworks.sources.shop import Shop, Source, open_shop
@@ -116,8 +117,8 @@ def stock_report_before_after(
     """
 
     def read_view(shop: Shop, side: int) -> DataFrame:
-        store_detail_rows(spark, shop).createOrReplaceTempView(DETAIL_VIEW)
-        return spark.table(DETAIL_VIEW).withColumn("side", F.lit(side))
+        report = define_view(DETAIL_VIEW, store_detail_rows(spark, shop))
+        return report.withColumn("side", F.lit(side))
 
     opening = open_shop(spark, source)
     before = read_view(opening, -1)

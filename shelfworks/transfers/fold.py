@@ -1,18 +1,17 @@
 """The one step of a transfer run that no built-in can do: taking a book's requests in turn.
 
-It runs inside tasks, on rows that Spark has partitioned by ISBN and sorted with each book's stock
-rows (null ``seq``) ahead of its requests. It only records what each request met and whether it
+It runs inside tasks, on rows that Spark has partitioned and sorted by ``lane``, a hash of the ISBN.
+A row with a null ``seq`` is a stock row. The fold only records what each request met and whether it
 passed; statuses, ledgers and the closing stock are derived from that by ordinary queries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 # A shelf is one store's stock of one book. These two states lie below every real quantity.
 NO_ROW = -(2**63)
@@ -30,6 +29,8 @@ RESULT_DDL = (
 Move = tuple[int, int, int, bool]
 # What the source and the destination held, and whether the one was debited and the other credited.
 Result = tuple[int, int, bool, bool]
+# Applies moves to the quantities held on the shelves, in place.
+Rule = Callable[[list[int], Iterable[Move]], Iterator[Result]]
 
 
 def guarded(held: list[int], moves: Iterable[Move]) -> Iterator[Result]:
@@ -57,71 +58,83 @@ def unguarded(held: list[int], moves: Iterable[Move]) -> Iterator[Result]:
         yield supply, stock, debited, credited
 
 
-def fold_partition(batches: Iterable[pa.RecordBatch], rule, retry: bool) -> Iterator[pa.RecordBatch]:
-    """Apply one sorted partition's requests. With ``retry``, offer refused ones until none moves."""
-    pending = []
+def fold_partition(
+    batches: Iterable[pa.RecordBatch], rule: Rule, retry: bool
+) -> Iterator[pa.RecordBatch]:
+    """Apply a partition's requests, holding no more than a batch or one lane at a time."""
+    unfinished = []
     for batch in filter(len, batches):
-        last_book = np.flatnonzero(_book_starts(batch["isbn"]))[-1]
-        if last_book > 0:
-            yield from _fold([*pending, batch.slice(0, last_book)], rule, retry)
-            pending = []
-        pending.append(batch.slice(last_book))
-    if pending:
-        yield from _fold(pending, rule, retry)
-
-
-def _fold(whole_books: list[pa.RecordBatch], rule, retry: bool) -> list[pa.RecordBatch]:
-    rows = pa.Table.from_batches(whole_books)
-    book = np.cumsum(_book_starts(rows["isbn"]))
-    source, target = _shelf_numbers(rows, book)
-    quantity = _numpy(rows["quantity"].fill_null(UNCOVERABLE))
-    known = _numpy(rows["known_destination"].fill_null(False))
+        lanes = _numpy(batch["lane"])
+        last_lane = np.searchsorted(lanes, lanes[-1])
+        if last_lane > 0:
+            yield from _fold([*unfinished, batch.slice(0, last_lane)], rule, retry)
+            unfinished = []
+        unfinished.append(batch.slice(last_lane))
+    if unfinished:
+        yield from _fold(unfinished, rule, retry)
+
+
+def _fold(whole_lanes: list[pa.RecordBatch], rule: Rule, retry: bool) -> list[pa.RecordBatch]:
+    rows = pa.Table.from_batches(whole_lanes)
     is_request = _numpy(rows["seq"].is_valid())
-
-    opening = np.full(2 * len(rows), NO_ROW)
-    opening[source[~is_request]] = _numpy(rows["quantity"].fill_null(UNCOUNTED))[~is_request]
-    held = opening.tolist()
-
-    met = np.full((len(rows), 2), NO_ROW)
-    credited = np.zeros(len(rows), bool)
-    moved_in_pass = np.zeros(len(rows), np.int32)
-    step = np.zeros(len(rows), np.int64)
-
-    offered = np.flatnonzero(is_request)
-    passes = steps = 0
-    while len(offered) and (retry or not passes):
-        moves = zip(*(column[offered].tolist() for column in (source, target, quantity, known)))
-        results = np.fromiter(chain.from_iterable(rule(held, moves)), np.int64).reshape(-1, 4)
-        moved, refused = offered[results[:, 2] == 1], offered[results[:, 2] == 0]
-        passes += 1
-        met[offered], credited[offered] = results[:, :2], results[:, 3]
-        moved_in_pass[moved], step[moved] = passes, steps + np.arange(len(moved))
-        steps += len(moved)
-        offered = refused[np.isin(book[refused], book[moved])]
-
-    added = {
-        "source_before": pa.array(met[:, 0], mask=met[:, 0] <= UNCOUNTED),
-        "destination_before": pa.array(met[:, 1], mask=met[:, 1] <= UNCOUNTED),
-        "credited": pa.array(credited),
-        "moved_in_pass": pa.array(moved_in_pass, mask=moved_in_pass == 0),
-        "step": pa.array(step, mask=moved_in_pass == 0),
+    source, target = _shelf_numbers(rows)
+    held = np.full(2 * len(rows), NO_ROW)
+    held[source[~is_request]] = _numpy(rows["quantity"].fill_null(UNCOUNTED))[~is_request]
+
+    _, once_in_order = np.unique(_numpy(rows["seq"].drop_null()), return_index=True)
+    turns = np.flatnonzero(is_request)[once_in_order]
+    requests = rows.take(turns)
+    moves = (
+        source[turns],
+        target[turns],
+        _numpy(requests["quantity"].fill_null(UNCOVERABLE)),
+        _numpy(requests["known_destination"]),
+    )
+    for name, column in _offer(held.tolist(), moves, _numpy(requests["lane"]), rule, retry).items():
+        requests = requests.append_column(name, column)
+    return requests.drop_columns("lane").to_batches()
+
+
+def _offer(
+    held: list[int], moves: tuple[np.ndarray, ...], lane: np.ndarray, rule: Rule, retry: bool
+) -> dict[str, pa.Array]:
+    """Offer the moves once or, with ``retry``, again in every lane whose last pass moved any."""
+    results = np.zeros((len(lane), 4), np.int64)
+    moved_in_pass = np.zeros(len(lane), np.int32)
+    offered = np.arange(len(lane))
+    for pass_number in count(1):
+        in_turn = zip(*(part[offered].tolist() for part in moves), strict=True)
+        flat = np.fromiter(chain.from_iterable(rule(held, in_turn)), np.int64)
+        results[offered] = flat.reshape(-1, 4)
+        moved = results[offered, 2] == 1
+        moved_in_pass[offered[moved]] = pass_number
+        if not (retry and moved.any()):
+            break
+        offered = offered[~moved & np.isin(lane[offered], lane[offered[moved]])]
+
+    supply, stock, _, credited = results.T
+    refused = moved_in_pass == 0
+    step = (moved_in_pass.astype(np.int64) - 1) * len(lane) + np.arange(len(lane))
+    return {
+        "source_before": pa.array(supply, mask=supply <= UNCOUNTED),
+        "destination_before": pa.array(stock, mask=stock <= UNCOUNTED),
+        "credited": pa.array(credited == 1),
+        "moved_in_pass": pa.array(moved_in_pass, mask=refused),
+        "step": pa.array(step, mask=refused),
     }
-    for name, column in added.items():
-        rows = rows.append_column(name, column)
-    return rows.filter(is_request).to_batches()
 
 
-def _book_starts(isbn: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """True where a new book begins. A row without an ISBN stands alone."""
-    return np.r_[True, _numpy(pc.not_equal(isbn[1:], isbn[:-1]).fill_null(True))]
+def _shelf_numbers(rows: pa.Table) -> np.ndarray:
+    """Small whole numbers for each row's source shelf and destination shelf."""
+    books = np.tile(_codes(rows["isbn"].chunks), 2)
+    stores = _codes(rows["from_store_id"].chunks + rows["to_store_id"].chunks)
+    return _codes([pa.array(books * len(stores) + stores)]).reshape(2, -1)
 
 
-def _shelf_numbers(rows: pa.Table, book: np.ndarray) -> np.ndarray:
-    """Small whole numbers for each row's source shelf and destination shelf."""
-    stores = pa.chunked_array(rows["from_store_id"].chunks + rows["to_store_id"].chunks)
-    codes = stores.combine_chunks().dictionary_encode(null_encoding="encode")
-    shelves = np.tile(book, 2) * len(codes.dictionary) + _numpy(codes.indices)
-    return _numpy(pa.array(shelves).dictionary_encode().indices).reshape(2, -1)
+def _codes(parts: list[pa.Array]) -> np.ndarray:
+    """Number the distinct values from 0; null is a value like any other."""
+    encoded = pa.concat_arrays(parts).dictionary_encode(null_encoding="encode")
+    return _numpy(encoded.indices).astype(np.int64)
 
 
 def _numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

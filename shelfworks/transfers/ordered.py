@@ -12,14 +12,13 @@ lost executor costs one slice at most.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from functools import partial
 from itertools import count
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfworks.operators.joins import flag_matches, lookup, stack
 from shelfworks.operators.ranking import numbered
@@ -38,7 +37,7 @@ ROWS_PER_TASK = 1_000_000
 INSUFFICIENT_STOCK_MESSAGE = "Inte tillräckligt med böcker på lager!"
 
 
-def apply_requests(shop: Shop, rule: Callable = fold.guarded, retry: bool = False) -> DataFrame:
+def apply_requests(shop: Shop, rule: fold.Rule = fold.guarded, retry: bool = False) -> DataFrame:
     """Apply the shop's requests to its opening stock, as ``apply_to_stock`` does."""
     stock, requests = shop.delivered("stores_inventory"), shop.delivered("move_requests")
     return apply_to_stock(stock, requests, shop.stores(), rule, retry)
@@ -48,7 +47,7 @@ def apply_to_stock(
     stock: DataFrame,
     requests: DataFrame,
     stores: DataFrame,
-    rule: Callable = fold.guarded,
+    rule: fold.Rule = fold.guarded,
     retry: bool = False,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
@@ -63,82 +62,103 @@ def apply_to_stock(
         "to_store_id",
         "known_destination",
     )
-    busy_books = (
-        stock.select("isbn")
-        .union(requests.select("isbn"))
-        .groupBy("isbn")
+    busy_lanes = (
+        stack([stock.select(F.xxhash64("isbn").alias("lane")), requests.select(_lane())])
+        .groupBy("lane")
         .count()
-        .where(f"isbn IS NOT NULL AND count > {rows_per_task}")
-        .select("isbn")
+        .where(F.col("count") > rows_per_task)
     )
-    if busy_books.isEmpty():
+    if busy_lanes.isEmpty():
         return _fold_books(stock, requests, rule, retry)
 
-    busy_books = materialize(busy_books)
-    quiet = [lookup(rows, busy_books, "isbn", "left_anti") for rows in (stock, requests)]
-    busy = [lookup(rows, busy_books, "isbn", "left_semi").distinct() for rows in (stock, requests)]
-    return _fold_books(*quiet, rule, retry).unionByName(
-        _fold_in_slices(*busy, rule, retry, rows_per_task)
-    )
+    busy_lanes = materialize(busy_lanes)
 
+    def part(rows: DataFrame, how: str) -> DataFrame:
+        by_lane = rows.withColumn("lane", F.xxhash64("isbn"))
+        return lookup(by_lane, busy_lanes, "lane", how).select(*rows.columns).distinct()
 
-def _fold_books(stock: DataFrame, requests: DataFrame, rule: Callable, retry: bool) -> DataFrame:
-    """Fold books that each fit a task. Repeats are dropped within the same shuffle."""
-    rows = (
-        stack([requests, stock.selectExpr("store_id AS from_store_id", "isbn", "quantity")])
-        # Requests without an ISBN affect nothing, so they are spread out rather than grouped.
-        .withColumn("_spread", F.when(F.col("isbn").isNull(), F.col("seq")))
-        .repartition("isbn", "_spread")
-        .distinct()
-        .drop("_spread")
-        .sortWithinPartitions("isbn", F.asc_nulls_first("seq"))
-    )
-    columns = ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
-    return rows.mapInArrow(
-        partial(fold.fold_partition, rule=rule, retry=retry), f"{columns}, {fold.RESULT_DDL}"
-    )
+    quiet = _fold_books(part(stock, "left_anti"), part(requests, "left_anti"), rule, retry)
+    busy = _SlicedFold(part(stock, "left_semi"), rule, rows_per_task)
+    return stack([quiet, *busy.apply(part(requests, "left_semi"), retry)])
 
 
-def _fold_in_slices(
-    stock: DataFrame, requests: DataFrame, rule: Callable, retry: bool, slice_rows: int
-) -> DataFrame:
-    """Fold books of any size, ``slice_rows`` requests of each at a time."""
-    spark = stock.sparkSession
-    folder = new_folder(spark, "slices")
-    nothing = _fold_books(stock, requests, rule, retry).limit(0)
-    slices_done = 0
+def _lane() -> Column:
+    """A hash of the ISBN. Requests without one affect nothing, so they are spread by ``seq``."""
+    return F.xxhash64("isbn", F.when(F.col("isbn").isNull(), F.col("seq"))).alias("lane")
+
 
-    def read(pattern: str, schema: StructType) -> DataFrame:
-        return spark.read.schema(schema).parquet(f"{files.literal(folder)}/{pattern}")
+def _fold_books(stock: DataFrame, requests: DataFrame, rule: fold.Rule, retry: bool) -> DataFrame:
+    """Fold books that each fit a task, with one shuffle and a sort on a single number."""
+    columns = ", ".join(f"{name} {data_type}" for name, data_type in requests.dtypes)
+    work = partial(fold.fold_partition, rule=rule, retry=retry)
+    return (
+        stack([requests, stock.selectExpr("store_id AS from_store_id", "isbn", "quantity")])
+        .select("*", _lane())
+        .repartition("lane")
+        .sortWithinPartitions("lane")
+        .mapInArrow(work, f"{columns}, {fold.RESULT_DDL}")
+    )
 
-    waiting = requests
-    for pass_number in count(1):
+
+class _SlicedFold:
+    """Folds books of any size, ``slice_rows`` requests of each at a time."""
+
+    def __init__(self, stock: DataFrame, rule: fold.Rule, slice_rows: int) -> None:
+        self._spark = stock.sparkSession
+        self._stock = stock
+        self._rule = rule
+        self._slice_rows = slice_rows
+        self._slices_done = 0
+
+    def apply(self, requests: DataFrame, retry: bool) -> Iterator[DataFrame]:
+        """The applied requests, in one part per pass."""
+        for pass_number in count(1):
+            applied = self._one_pass(requests, pass_number)
+            if applied is None:
+                return
+            moved = applied.where("moved_in_pass IS NOT NULL")
+            if not retry or moved.isEmpty():
+                yield applied
+                return
+            yield moved
+            requests = applied.where("moved_in_pass IS NULL").select(*requests.columns)
+            if requests.count() <= self._slice_rows:
+                yield self._fold(requests, pass_number + 1, retry=True)
+                return
+
+    def _one_pass(self, requests: DataFrame, pass_number: int) -> DataFrame | None:
+        folder = new_folder(self._spark, "slices")
+        pattern = files.literal(folder)
         (
-            numbered(waiting, ["seq"], "_turn", by=["isbn"])
-            .selectExpr(*requests.columns, f"(_turn - 1) div {slice_rows} AS slice")
+            numbered(requests, ["seq"], "turn", by=["isbn"])
+            .withColumn("slice", F.expr(f"(turn - 1) div {self._slice_rows}"))
             .write.partitionBy("slice")
-            .parquet(f"{folder}/offered/{pass_number}")
+            .parquet(f"{folder}/offered")
         )
-        slices = len(files.matching(spark, f"{files.literal(folder)}/offered/{pass_number}/slice=*"))
+        slices = len(files.matching(self._spark, f"{pattern}/offered/slice=*"))
+        if not slices:
+            return None
         for number in range(slices):
-            offered = read(f"offered/{pass_number}/slice={number}", requests.schema)
-            shelves = lookup(stock, named_shelves(offered), SHELF, "left_semi")
-            _fold_books(shelves, offered, rule, retry=False).withColumns(
-                {
-                    "moved_in_pass": F.col("moved_in_pass") * pass_number,
-                    "step": F.col("step") + F.lit(slices_done << 32),
-                }
-            ).write.parquet(f"{folder}/applied/{pass_number}/{number}")
-            applied = read(f"applied/{pass_number}/{number}", nothing.schema)
-            stock = materialize(stock_after(stock, applied))
-            slices_done += 1
-
-        this_pass = read(f"applied/{pass_number}/*", nothing.schema) if slices else nothing
-        refused = this_pass.where("moved_in_pass IS NULL")
-        if not retry or this_pass.where("moved_in_pass IS NOT NULL").isEmpty():
-            every_pass = read("applied/*/*", nothing.schema) if slices_done else nothing
-            return every_pass.where("moved_in_pass IS NOT NULL").unionByName(refused)
-        waiting = refused.select(*requests.columns)
+            offered = self._read(f"{pattern}/offered/slice={number}", like=requests)
+            applied = self._fold(offered, pass_number, retry=False)
+            applied.write.parquet(f"{folder}/applied/{number}")
+            applied = self._read(f"{pattern}/applied/{number}", like=applied)
+            self._stock = materialize(stock_after(self._stock, applied))
+            self._slices_done += 1
+        return self._read(f"{pattern}/applied/*", like=applied)
+
+    def _fold(self, offered: DataFrame, first_pass: int, retry: bool) -> DataFrame:
+        """Fold one slice, numbering its passes and steps after those of the slices before it."""
+        shelves = lookup(self._stock, named_shelves(offered), SHELF, "left_semi")
+        return _fold_books(shelves, offered, self._rule, retry).withColumns(
+            {
+                "moved_in_pass": F.col("moved_in_pass") + (first_pass - 1),
+                "step": F.col("step") + (self._slices_done << 32),
+            }
+        )
+
+    def _read(self, pattern: str, like: DataFrame) -> DataFrame:
+        return self._spark.read.schema(like.schema).parquet(pattern)
 
 
 def named_shelves(requests: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfworks.functions.times import duration, whole_periods
 from shelfworks.operators.joins import flag_matches, lookup
 from shelfworks.operators.ranking import running
+from shelfworks.sources.scratch import materialize
 from shelfworks.sources.shop import Source, open_shop
 
 
@@ -76,8 +77,19 @@ def returned_requests(
         .requests("from_store_id", "to_store_id", "isbn", "quantity", "requested_at")
         .dropna()
         .where("quantity > 0 AND from_store_id != to_store_id")
+        .selectExpr(
+            "*",
+            "least(from_store_id, to_store_id) AS low",
+            "greatest(from_store_id, to_store_id) AS high",
+        )
+    )
+    link = ["isbn", "low", "high"]
+    two_way = (
+        requests.groupBy(*link)
+        .agg(F.expr("min(from_store_id) != max(from_store_id) AS two_way"))
+        .where("two_way")
     )
-    both_routes = requests.selectExpr(
+    both_routes = materialize(lookup(requests, two_way, link, "left_semi")).selectExpr(
         "seq",
         "isbn",
         "quantity",

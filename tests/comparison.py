@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from math import isclose
 from pathlib import Path
 
@@ -32,20 +33,36 @@ def rows(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 
 
-def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as it stands once the query has run."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+
+
+class Result:
+    """A DataFrame's columns and rows, fetched."""
+
+    def __init__(self, frame: DataFrame) -> None:
+        self.dtypes = frame.dtypes
+        self.rows = rows(frame)
+
+
+def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     """The same rows in any order, with every value exactly equal."""
-    assert Counter(rows(frame)) == Counter(expected)
+    found, wanted = Counter(rows(frame)), Counter(expected)
+    assert found == wanted, f"unexpected: {found - wanted}, missing: {wanted - found}"
 
 
-def assert_matches_sql(frame: DataFrame, folder: str | Path, sql: str) -> None:
+def assert_matches_sql(result: Result, folder: str | Path, sql: str) -> None:
     """The same columns, types and rows as the SQL gives. Only doubles may differ, by rounding."""
     relation = connect(folder).sql(sql)
     types = [str(data_type).lower() for data_type in relation.types]
-    assert frame.dtypes == [
+    columns = [
         (name, _SPARK_TYPES.get(data_type, data_type))
         for name, data_type in zip(relation.columns, types, strict=True)
     ]
-    found, expected = sorted(rows(frame), key=_order), sorted(relation.fetchall(), key=_order)
+    assert result.dtypes == columns, f"{result.dtypes} != {columns}"
+    found, expected = sorted(result.rows, key=_order), sorted(relation.fetchall(), key=_order)
     assert len(found) == len(expected), f"{len(found)} rows, expected {len(expected)}"
     for row, wanted in zip(found, expected, strict=True):
         assert row == wanted or all(map(_same, row, wanted)), f"{row} != {wanted}"

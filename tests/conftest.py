@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 from shelfworks import Shop
 from shelfworks.session import build_session
-from tests.builders import build_shop
+from tests.awkward import awkward_tables
+from tests.builders import build_shop, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +38,11 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
 @pytest.fixture
 def shop_of(spark: SparkSession) -> Callable[..., Shop]:
     return partial(build_shop, spark)
