@@ -53,7 +53,8 @@ def plan_refills(stock: DataFrame, refill_to: int, keep: int) -> DataFrame:
     stretch is a transfer. So no donor is ever paired with a store that it does not serve. A book
     has at most one row per store, and all the steps share one shuffle.
     """
-    shelves = stock.where(f"quantity BETWEEN 0 AND {refill_to - 1} OR quantity > {keep}").selectExpr(
+    uneven = stock.where(f"quantity BETWEEN 0 AND {refill_to - 1} OR quantity > {keep}")
+    shelves = uneven.selectExpr(
         "isbn",
         "store_id",
         f"quantity > {keep} AS gives",
@@ -62,18 +63,16 @@ def plan_refills(stock: DataFrame, refill_to: int, keep: int) -> DataFrame:
     queue = Window.partitionBy("isbn").orderBy(F.desc("copies"), "store_id")
     given = F.sum(F.expr("if(gives, copies, 0)")).over(queue)
     needed = F.sum(F.expr("if(gives, 0, copies)")).over(queue)
+    ends = shelves.withColumn("ends_at", F.when(F.col("gives"), given).otherwise(needed))
+
     backwards = Window.partitionBy("isbn").orderBy(F.desc("ends_at"), "gives")
-    return (
-        shelves.withColumn("ends_at", F.when(F.col("gives"), given).otherwise(needed))
-        .select(
-            "isbn",
-            F.last(F.expr("if(gives, store_id, NULL)"), True).over(backwards).alias("from_store_id"),
-            F.last(F.expr("if(gives, NULL, store_id)"), True).over(backwards).alias("to_store_id"),
-            (F.col("ends_at") - F.lead("ends_at", default=0).over(backwards)).alias("quantity"),
-        )
-        .dropna()
-        .where("quantity > 0")
+    donor = F.last(F.expr("if(gives, store_id, NULL)"), ignorenulls=True).over(backwards)
+    needy = F.last(F.expr("if(gives, NULL, store_id)"), ignorenulls=True).over(backwards)
+    stretch = F.col("ends_at") - F.lead("ends_at", default=0).over(backwards)
+    transfers = ends.select(
+        "isbn", donor.alias("from_store_id"), needy.alias("to_store_id"), stretch.alias("quantity")
     )
+    return transfers.dropna().where("quantity > 0")
 
 
 def rebalance_plan(
@@ -92,6 +91,7 @@ def rebalance_plan(
         raise ValueError("a donor must keep at least what a shelf is refilled to")
     shop = open_shop(spark, source)
     route = ["isbn", "from_store_id", "to_store_id"]
-    plan = numbered(plan_refills(in_known_stores(shop, shop.stock()), refill_to, keep), route, "seq")
+    transfers = plan_refills(in_known_stores(shop, shop.stock()), refill_to, keep)
+    plan = numbered(transfers, route, "seq")
     requests = conform(plan.withColumn("seq", F.col("seq") + (first_seq - 1)), MOVE_REQUESTS)
     return write_snapshot(requests, output, "move_requests").selectExpr(*route, "bigint(quantity)")

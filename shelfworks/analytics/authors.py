@@ -14,7 +14,9 @@ from shelfworks.functions.money import line_value
 from shelfworks.functions.text import full_name
 from shelfworks.functions.times import completed_years, local_time
 from shelfworks.operators.joins import lookup
-from shelfworks.reports.figures import AUTHOR_IDENTITY, stock_per_book
+from shelfworks.operators.unions import union_totals
+from shelfworks.reports.figures import AUTHOR_IDENTITY, stock_per_book, units_per_isbn
+from shelfworks.sources.scratch import materialize
 from shelfworks.sources.shop import Source, open_shop
 
 
@@ -24,7 +26,7 @@ def author_catalog_figures(
     """Every author's true age, titles and stock value, also with co-written books shared evenly."""
     shop = open_shop(spark, source)
     links = known_author_links(shop)
-    units = shop.stock().groupBy("isbn").agg(F.sum("quantity").alias("units"))
+    units = units_per_isbn(shop.stock())
     books = (
         shop.books("price")
         .join(links.groupBy("isbn").agg(F.count("*").alias("writers")), "isbn")
@@ -102,26 +104,25 @@ def author_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """How readers rate each author. A review of several of the author's books counts once."""
     shop = open_shop(spark, source)
     credits = of_known_books(shop, shop.table("book_authors"))
-    ratings = linked_ratings(shop, "customer_id")
-    rated_books = (
-        lookup(credits, ratings.select("isbn").distinct(), "isbn", "left_semi")
-        .groupBy("author_id")
-        .agg(F.count("*").alias("rated_books"))
-    )
-    reviews = (
-        lookup(ratings, credits, "isbn")
-        .select("author_id", "review_id", "customer_id", "rating")
-        .distinct()
-        .groupBy("author_id")
-        .agg(
-            F.count("*").alias("ratings"),
-            F.count_distinct("customer_id").alias("reviewers"),
-            F.avg("rating").alias("mean_rating"),
+    # A book's audience has one row per review and one per reviewing customer.
+    audiences = materialize(
+        linked_ratings(shop, "customer_id")
+        .selectExpr(
+            "isbn",
+            "stack(2, 'review', review_id, 1, rating, 0, 'customer', customer_id, 0, 0, 1) "
+            "AS (kind, id, ratings, rating_sum, reviewers)",
         )
+        .dropna()
+        .distinct()
     )
+    amounts = ["ratings", "rating_sum", "reviewers"]
+    totals = union_totals(credits, audiences, "author_id", "isbn", ["kind", "id"], amounts)
     return (
         shop.authors()
-        .join(rated_books, "author_id", "left")
-        .join(reviews, "author_id", "left")
-        .select("author_id", *or_zero("rated_books", "ratings", "reviewers"), "mean_rating")
+        .join(totals.withColumnRenamed("sets", "rated_books"), "author_id", "left")
+        .select(
+            "author_id",
+            *or_zero("rated_books", "ratings", "reviewers"),
+            F.expr("rating_sum / ratings AS mean_rating"),
+        )
     )

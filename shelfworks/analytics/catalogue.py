@@ -12,6 +12,7 @@ from shelfworks.functions.money import line_value
 from shelfworks.functions.text import full_name, plain_title
 from shelfworks.operators.joins import lookup
 from shelfworks.operators.ranking import top_k
+from shelfworks.reports.figures import units_per_isbn
 from shelfworks.sources import files
 from shelfworks.sources.shop import Shop, Source, open_shop
 from shelfworks.sources.snapshots import Output, SnapshotFolder
@@ -36,9 +37,8 @@ def editions_per_work(spark: SparkSession, source: Source) -> DataFrame:
     Editions are one work when their titles, case and spacing aside, and their authors agree.
     """
     shop = open_shop(spark, source)
-    writers = (
-        shop.table("book_authors").groupBy("isbn").agg(set_fingerprint("author_id").alias("writers"))
-    )
+    credits = shop.table("book_authors")
+    writers = credits.groupBy("isbn").agg(set_fingerprint("author_id").alias("writers"))
     editions = (
         shop.books("title", "release_date")
         .withColumn("title", plain_title("title"))
@@ -64,7 +64,7 @@ def genre_publisher_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Titles, stock and ratings per genre and publisher. A book counts under each of its terms."""
     shop = open_shop(spark, source)
     links = shop.table("book_terms")
-    units = shop.stock().groupBy("isbn").agg(F.sum("quantity").alias("units"))
+    units = units_per_isbn(shop.stock())
     stock = (
         lookup(links, shop.books("price").join(units, "isbn", "left"), "isbn")
         .groupBy("term_id")
@@ -84,7 +84,7 @@ def genre_publisher_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def book_availability(spark: SparkSession, source: Source) -> DataFrame:
-    """For every book: its copies, the stores and cities that have any, and where most of them are."""
+    """Every book's copies, the stores and cities that have any, and where most of them are."""
     shop = open_shop(spark, source)
     on_shelf = lookup(shop.stock().where("quantity > 0"), shop.stores("city"), "store_id")
     fullest = F.min(F.struct((-F.col("quantity")).alias("rank"), "store_id", "quantity"))
@@ -137,7 +137,8 @@ def _list_by(order: str, value: Column | str, where: str = "true") -> Column:
 
 def book_pages(shop: Shop) -> DataFrame:
     """One nested row per book with all that its page in the web shop shows."""
-    writers = lookup(shop.table("book_authors"), shop.authors("first_name", "last_name"), "author_id")
+    names = shop.authors("first_name", "last_name")
+    writers = lookup(shop.table("book_authors"), names, "author_id")
     terms = lookup(shop.table("book_terms"), shop.terms("kind", "name").dropna(), "term_id")
     reviews = lookup(
         shop.table("book_reviews"), shop.reviews("rating", "date_submitted"), "review_id"

@@ -25,8 +25,9 @@ def approx_reviewers_per_genre(spark: SparkSession, source: Source) -> DataFrame
     """Estimated distinct reviewing customers per genre and year, and up to the end of that year."""
     shop = open_shop(spark, source)
     reviews = shop.reviews("customer_id", "date_submitted").dropna()
+    linked = lookup(shop.delivered("book_reviews"), reviews, "review_id")
     yearly = (
-        lookup(lookup(shop.delivered("book_reviews"), reviews, "review_id"), genre_links(shop), "isbn")
+        lookup(linked, genre_links(shop), "isbn")
         .groupBy("genre_id", F.year("date_submitted").alias("review_year"))
         .agg(F.hll_sketch_agg("customer_id", HLL_BITS).alias("sketch"))
     )

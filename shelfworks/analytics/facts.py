@@ -24,7 +24,7 @@ def holdings(shop: Shop, *book_columns: str) -> DataFrame:
 
 
 def linked_ratings(shop: Shop, *review_columns: str) -> DataFrame:
-    """``isbn``, ``review_id`` and ``rating`` for every link to a review with a rating on the scale."""
+    """``isbn``, ``review_id`` and ``rating`` for every link to a review rated on the scale."""
     rated = shop.reviews("rating", *review_columns).where(is_rated())
     return lookup(shop.table("book_reviews"), rated, "review_id")
 

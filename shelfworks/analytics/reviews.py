@@ -88,7 +88,8 @@ def monthly_genre_ratings(spark: SparkSession, source: Source) -> DataFrame:
     dated = linked_ratings(shop, "date_submitted").where("date_submitted IS NOT NULL")
     months = (
         lookup(dated, genre_links(shop), "isbn")
-        .select("genre_id", "review_id", "rating", month_start("date_submitted").alias("month_start"))
+        .withColumn("month_start", month_start("date_submitted"))
+        .select("genre_id", "month_start", "review_id", "rating")
         .distinct()
         .groupBy("genre_id", "month_start")
         .agg(F.count("*").alias("ratings"), F.sum("rating").alias("rating_sum"))

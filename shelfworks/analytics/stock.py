@@ -12,6 +12,7 @@ from shelfworks.functions.money import line_value
 from shelfworks.functions.text import folded
 from shelfworks.operators.joins import lookup, stack
 from shelfworks.operators.ranking import running, top_k
+from shelfworks.reports.figures import stock_per_store, units_per_isbn
 from shelfworks.sources.shop import Source, open_shop
 
 # The shares of the stock value, in percent, at which classes A and B end.
@@ -48,20 +49,12 @@ def stock_value_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """
     shop = open_shop(spark, source)
     stores = shop.stores("city").withColumn("city", folded("city"))
-    per_store = (
-        lookup(shop.stock(), shop.books("price"), "isbn", "left")
-        .groupBy("store_id")
-        .agg(
-            F.count("*").alias("titles"),
-            F.sum("quantity").alias("units"),
-            F.sum(line_value()).alias("stock_value"),
-        )
-    )
-    at_every_level = stores.join(per_store, "store_id", "left").selectExpr(
+    per_store = stock_per_store(spark, shop).join(stores, "store_id")
+    at_every_level = per_store.selectExpr(
         "units",
         "stock_value",
-        "stack(3, 'store', city, store_id, titles, 'city', city, NULL, 0L, 'chain', NULL, NULL, 0L) "
-        "AS (scope, city, store_id, titles)",
+        "stack(3, 'store', city, store_id, titles, 'city', city, NULL, 0L, "
+        "'chain', NULL, NULL, 0L) AS (scope, city, store_id, titles)",
     )
     listed = lookup(shop.delivered("stores_inventory"), stores, "store_id")
     listed = listed.select("city", "isbn").distinct()
@@ -101,10 +94,7 @@ def stock_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
     """All books ranked by the money tied up in them, classed A, B or C by cumulative share."""
     shop = open_shop(spark, source)
     values = (
-        shop.stock()
-        .where("quantity > 0")
-        .groupBy("isbn")
-        .agg(F.sum("quantity").alias("units"))
+        units_per_isbn(shop.stock().where("quantity > 0"))
         .join(shop.books("price"), "isbn")
         .select(F.col("isbn").alias("isbn13"), line_value("units").alias("stock_value"))
         .where("stock_value > 0")
@@ -129,7 +119,9 @@ def store_shelf_load(spark: SparkSession, source: Source) -> DataFrame:
     """The weight and volume of each store's stock, and how many copies lack the data for them."""
     shop = open_shop(spark, source)
     books = shop.books("weight", "dimensions").select(
-        "isbn", F.expr("if(weight > 0, weight, NULL) AS grams"), litres("dimensions").alias("volume")
+        "isbn",
+        F.expr("if(weight > 0, weight, NULL)").alias("grams"),
+        litres("dimensions").alias("volume"),
     )
     loads = (
         lookup(shop.stock().where("quantity > 0"), books, "isbn")

@@ -15,6 +15,7 @@ from shelfworks.integrity.checks import validate_database
 from shelfworks.schema import TABLES
 from shelfworks.session import build_session
 from shelfworks.sources.delimited import export_csv, load_csv
+from shelfworks.sources.scratch import cleaned_up
 from shelfworks.sources.shop import Shop
 from shelfworks.sources.snapshots import SnapshotFolder
 from shelfworks.streaming import demand, reviews, stock
@@ -45,7 +46,9 @@ _STREAMS = {
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit code is 1 for a failed audit or a refused move."""
     args = build_parser().parse_args(argv)
-    return args.run(spark or build_session(), args)
+    spark = spark or build_session()
+    with cleaned_up(spark):
+        return args.run(spark, args)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -25,7 +25,9 @@ from shelfworks.sources.scratch import materialize
 MENTIONS_PER_TASK = 1_000_000
 
 
-def refused_statements(mentions: DataFrame, mentions_per_task: int = MENTIONS_PER_TASK) -> DataFrame:
+def refused_statements(
+    mentions: DataFrame, mentions_per_task: int = MENTIONS_PER_TASK
+) -> DataFrame:
     """The ``statement_id`` of every statement that loses a key or lacks a parent."""
     refused = []
     mentions = materialize(_contested(mentions))
@@ -51,12 +53,14 @@ def _first_claims(mentions: DataFrame) -> DataFrame:
 
 def _settle_unblocked(mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One pass: return the statements that it refuses, and the mentions that are still open."""
+    first_claim = F.expr("is_claim AND first = statement_id")
+    unmet_need = F.expr("NOT is_claim AND (first < statement_id) IS NOT TRUE")
     verdicts = materialize(
         lookup(mentions, _first_claims(mentions), "key", "left")
         .groupBy("statement_id")
         .agg(
-            F.bool_and(F.expr("is_claim AND first = statement_id")).alias("wins"),
-            F.bool_or(F.expr("NOT is_claim AND (first < statement_id) IS NOT TRUE")).alias("orphan"),
+            F.bool_and(first_claim).alias("wins"),
+            F.bool_or(unmet_need).alias("orphan"),
         )
     )
     winners = verdicts.where("wins").select("statement_id")

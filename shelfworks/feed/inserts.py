@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfworks.feed.contention import MENTIONS_PER_TASK, refused_statements
 from shelfworks.feed.lines import by_target_sql, type_lines
 from shelfworks.integrity.rules import any_broken_sql, row_rules
-from shelfworks.operators.joins import flag_matches, lookup, stack
+from shelfworks.operators.joins import flag_matches, having_keys, lookup, stack
 from shelfworks.schema import FEED_TARGETS, TABLES, Table
 from shelfworks.sources.scratch import materialize
 from shelfworks.sources.shop import Shop, Source, conform, open_shop
@@ -32,7 +32,7 @@ def _key_sql(table_name: str, columns: Sequence[str]) -> str:
 
 
 def _mentions(shop: Shop, lines: DataFrame, targets: Sequence[Table]) -> DataFrame:
-    """The keys that each statement claims or needs, how many ``times``, and if they are ``stored``."""
+    """The keys that each statement claims or needs, how many ``times``, and if ``stored``."""
     keys = {
         table.name: [_key_sql(table.name, table.key)]
         + [_key_sql(field.parent, [field.name]) for field in table.foreign_keys]
@@ -46,8 +46,7 @@ def _mentions(shop: Shop, lines: DataFrame, targets: Sequence[Table]) -> DataFra
         shop.delivered(name).selectExpr(f"{_key_sql(name, TABLES[name].key)} AS key")
         for name in sorted(involved)
     )
-    # The stored tables are on the probing side, so a small feed never makes them shuffle.
-    stored = lookup(stored, mentioned.select("key").distinct(), "key", "left_semi").distinct()
+    stored = having_keys(stored, mentioned.select("key")).distinct()
     mentions = mentioned.groupBy("statement_id", "key", F.expr("position = 0").alias("is_claim"))
     return flag_matches(mentions.agg(F.count("*").alias("times")), stored, "key", "stored")
 
@@ -63,42 +62,43 @@ def judge_statements(
     ``lines`` are typed lines. The status is the first that applies of ``unreadable``, ``invalid``,
     ``duplicate_key`` and ``orphan``, or else ``inserted``. A refused statement leaves no trace.
     """
-    invalid = by_target_sql({table.name: any_broken_sql(row_rules(table)) for table in targets})
     mentions = materialize(_mentions(shop, lines, targets).where("is_claim OR NOT stored"))
-    findings = [
-        lines.selectExpr(
-            "statement_id", "1 AS line", "problem IS NOT NULL AS unreadable", f"{invalid} AS invalid"
-        ),
-        mentions.where("is_claim AND (stored OR times > 1)").selectExpr(
-            "statement_id", "true AS duplicate_key"
-        ),
-    ]
-    statements = materialize(
-        stack(findings)
+    statements = materialize(_own_faults(lines, mentions, targets))
+    faulty = statements.where("own_fault IS NOT NULL").select("statement_id")
+    contenders = lookup(mentions.drop("times", "stored"), faulty, "statement_id", "left_anti")
+    reasons = _reasons(contenders, refused_statements(contenders, mentions_per_task))
+    return statements.join(reasons, "statement_id", "left").selectExpr(
+        "statement_id", "line_count", "coalesce(own_fault, reason, 'inserted') AS status"
+    )
+
+
+def _own_faults(lines: DataFrame, mentions: DataFrame, targets: Sequence[Table]) -> DataFrame:
+    """Each statement's size, and the fault that refuses it whatever the other statements do."""
+    invalid = by_target_sql({table.name: any_broken_sql(row_rules(table)) for table in targets})
+    of_lines = lines.selectExpr("statement_id", "1 AS line", "problem", f"{invalid} AS invalid")
+    clashes = mentions.where("is_claim AND (stored OR times > 1)").select("statement_id", "key")
+    own_fault = (
+        F.when(F.count("problem") > 0, "unreadable")
+        .when(F.bool_or("invalid"), "invalid")
+        .when(F.count("key") > 0, "duplicate_key")
+    )
+    return (
+        stack([of_lines, clashes])
         .groupBy("statement_id")
-        .agg(
-            F.count("line").alias("line_count"),
-            F.when(F.bool_or("unreadable"), "unreadable")
-            .when(F.bool_or("invalid"), "invalid")
-            .when(F.bool_or("duplicate_key"), "duplicate_key")
-            .alias("own_fault"),
-        )
+        .agg(F.count("line").alias("line_count"), own_fault.alias("own_fault"))
     )
 
-    faulty = statements.where("own_fault IS NOT NULL").select("statement_id")
-    contenders = lookup(mentions.drop("times", "stored"), faulty, "statement_id", "left_anti")
-    refused = refused_statements(contenders, mentions_per_task)
-    claims = materialize(flag_matches(contenders.where("is_claim"), refused, "statement_id", "lost"))
+
+def _reasons(mentions: DataFrame, refused: DataFrame) -> DataFrame:
+    """Why each refused statement lost: an earlier one took a key, or else a parent was missing."""
+    claims = materialize(flag_matches(mentions.where("is_claim"), refused, "statement_id", "lost"))
     owners = claims.where("NOT lost").selectExpr("key", "statement_id AS owner")
     taken_earlier = F.bool_or(F.expr("owner < statement_id"))
-    reasons = (
+    return (
         lookup(claims.where("lost"), owners, "key", "left")
         .groupBy("statement_id")
         .agg(F.when(taken_earlier, "duplicate_key").otherwise("orphan").alias("reason"))
     )
-    return statements.join(reasons, "statement_id", "left").selectExpr(
-        "statement_id", "line_count", "coalesce(own_fault, reason, 'inserted') AS status"
-    )
 
 
 def insert_rows(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

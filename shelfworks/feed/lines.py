@@ -96,7 +96,7 @@ def quarantine_insert_feed(spark: SparkSession, source: Source, output: Output =
 
 
 def offered_stock_rows(spark: SparkSession, source: Source) -> DataFrame:
-    """The readable stock lines as typed rows: an omitted quantity is 0, an explicit null is null."""
+    """The readable stock lines, typed. An omitted quantity is 0; an explicit null stays null."""
     feed = open_shop(spark, source).delivered("insert_feed").drop("statement_id", "received_at")
     return (
         lines_for(feed, STORES_INVENTORY)

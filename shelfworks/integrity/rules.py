@@ -56,7 +56,8 @@ def row_rules(table: Table) -> list[Rule]:
             rules.append(Rule("not_null", field.name, f"{field.name} IS NULL"))
         if field.width is not None:
             length = trimmed_length_sql(field.name)
-            rules.append(Rule("width", field.name, f"{length} > {field.width}", length, field.width))
+            too_long = f"{length} > {field.width}"
+            rules.append(Rule("width", field.name, too_long, found=length, limit=field.width))
     return rules + _VALUE_RULES.get(table.name, [])
 
 

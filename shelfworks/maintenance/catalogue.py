@@ -64,12 +64,13 @@ def delete_books_restricted(
     )
     with SnapshotFolder(spark, output).create() as snapshot:
         verdicts = snapshot.write("verdicts", verdicts)
-        snapshot.write("books", shop.table("books").join(verdicts.where("deleted"), "isbn13", "anti"))
+        remaining = shop.table("books").join(verdicts.where("deleted"), "isbn13", "left_anti")
+        snapshot.write("books", remaining)
     return verdicts
 
 
 def stamp_missing_times(reviews: DataFrame, load_time: date | None = None) -> DataFrame:
-    """Give undated reviews the load time, which is one value for the whole query; add ``stamped``."""
+    """Give all undated reviews one and the same load time, and mark them as ``stamped``."""
     return reviews.withColumns(
         {
             "stamped": F.col("date_submitted").isNull(),

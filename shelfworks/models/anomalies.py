@@ -1,119 +1,121 @@
-"""Learns each store's transfer habits and flags the requests that break them."""
+"""Learns each store's transfer habits and flags the requests that break them.
+
+A store's habits are how many copies it sends, of what value, and at which hours. They are learnt
+from its *other* requests, so an outlier cannot hide by widening them, and are blended with the
+habits of the whole chain, so a quiet store is not judged on a handful of requests.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfworks.operators.joins import flag_matches, lookup
+from shelfworks.schema import MOVE_REQUESTS
 from shelfworks.sources.scratch import materialize
 from shelfworks.sources.shop import Shop, Source, open_shop
 
 # A store's habits are learnt as if it had also made this many requests typical of the chain.
 CHAIN_WEIGHT = 20
-# How many standard deviations above a store's habit, on a log scale, count as unusual.
-UNUSUAL_DEVIATIONS = 4
+# The spread of a habit, on a log scale, is never taken to be smaller than this.
 LEAST_DEVIATION = 0.25
-# An hour of the day with a smaller share of a store's requests is outside its working hours.
-RARE_HOUR_SHARE = 0.001
+
+# Each reason for a flag, with its test. Scores count standard deviations above the habit.
+SIGNS_OF_A_TYPING_ERROR = {
+    "non_positive_quantity": "quantity <= 0",
+    "same_store": "from_store_id = to_store_id",
+    "unknown_store": "NOT (known_source AND known_destination)",
+    "unknown_book": "chain_units IS NULL",
+    "outsized_quantity": "quantity_score > 4",
+    "exceeds_chain_stock": "quantity > chain_units AND quantity_score > 3",
+}
+SIGNS_OF_THEFT = {
+    "outsized_value": "value_score > 4",
+    "outside_working_hours": "hour_share < 0.001",
+}
+
+_HOURS = range(24)
+_POWERS = range(3)
 
 
 def flag_unusual_requests(spark: SparkSession, source: Source) -> DataFrame:
     """The requests that look like typing errors or theft, with the reasons and a score.
 
-    Each source store's habits are learnt from its other requests, so an outlier cannot hide by
-    widening them: how many copies it moves, of what value, and at which hours. The ``score`` is
-    how many standard deviations the quantity or the value lies above the habit.
-
     Impossible values, unknown stores or books and outsized quantities suggest a ``typing_error``.
     An otherwise plausible request of outsized value, or outside working hours, is a
-    ``possible_theft``.
+    ``possible_theft``. The ``score`` is how many standard deviations the quantity or the value
+    lies above the source store's habit.
     """
-    requests = _with_habits(materialize(_request_facts(open_shop(spark, source))))
-    slips = {
-        "non_positive_quantity": "quantity <= 0",
-        "same_store": "from_store_id = to_store_id",
-        "unknown_store": "NOT (known_source AND known_destination)",
-        "unknown_book": "NOT known_book",
-        "outsized_quantity": f"quantity_score > {UNUSUAL_DEVIATIONS}",
-        "exceeds_chain_stock": f"quantity > chain_units AND quantity_score > {UNUSUAL_DEVIATIONS - 1}",
-    }
-    signs_of_theft = {
-        "outsized_value": f"value_score > {UNUSUAL_DEVIATIONS}",
-        "outside_working_hours": f"hour IS NOT NULL AND hour_share < {RARE_HOUR_SHARE}",
-    }
-    reasons = (f"if({test}, '{name}', NULL)" for name, test in (slips | signs_of_theft).items())
-    is_slip = " OR ".join(f"({test})" for test in slips.values())
+    requests = _with_scores(materialize(_request_facts(open_shop(spark, source))))
+    signs = SIGNS_OF_A_TYPING_ERROR | SIGNS_OF_THEFT
+    reasons = ", ".join(f"if({test}, '{reason}', NULL)" for reason, test in signs.items())
+    mistyped = " OR ".join(f"({test})" for test in SIGNS_OF_A_TYPING_ERROR.values())
     return requests.selectExpr(
-        "seq",
-        "from_store_id",
-        "to_store_id",
-        "isbn",
-        "quantity",
-        "requested_at",
-        f"if({is_slip}, 'typing_error', 'possible_theft') AS suspicion",
-        f"concat_ws(', ', {', '.join(reasons)}) AS reasons",
+        *MOVE_REQUESTS.columns,
+        f"if({mistyped}, 'typing_error', 'possible_theft') AS suspicion",
+        f"concat_ws(', ', {reasons}) AS reasons",
         "round(greatest(quantity_score, value_score, 0), 2) AS score",
     ).where("reasons != ''")
 
 
 def _request_facts(shop: Shop) -> DataFrame:
     """Each request with what the other tables say about its stores and its book."""
-    copies = shop.stock().where("quantity > 0").groupBy("isbn").agg(F.sum("quantity").alias("units"))
-    books = shop.books("price").join(copies, "isbn", "left")
-    books = books.selectExpr("isbn", "price", "coalesce(units, 0) AS chain_units")
+    on_shelf = shop.stock().where("quantity > 0")
+    books = (
+        shop.books("price")
+        .join(on_shelf.groupBy("isbn").agg(F.sum("quantity").alias("chain_units")), "isbn", "left")
+        .fillna({"chain_units": 0})
+    )
     requests = lookup(shop.table("move_requests"), books, "isbn", "left")
     for column, flag in (("from_store_id", "known_source"), ("to_store_id", "known_destination")):
         requests = flag_matches(requests, shop.stores().toDF(column), column, flag)
-    return requests.withColumns(
-        {
-            "known_book": F.col("chain_units").isNotNull(),
-            "hour": F.hour("requested_at"),
-            "log_quantity": F.log("quantity"),
-            "log_value": F.log("quantity") + F.log("price"),
-        }
+    return requests.selectExpr(
+        "*",
+        "hour(requested_at) AS hour",
+        "ln(quantity) AS log_quantity",
+        "ln(quantity) + ln(price) AS log_value",
     )
 
 
-def _with_habits(requests: DataFrame) -> DataFrame:
-    """Add ``quantity_score``, ``value_score`` and ``hour_share``, each request itself left out."""
-    moments = {"timed": "count(hour)"}
-    for name in ("quantity", "value"):
-        moments |= {f"{name}_{power}": f"sum(pow(log_{name}, {power}))" for power in (0, 1, 2)}
-    sums = [F.expr(f"{moment} AS {name}") for name, moment in moments.items()]
-
-    # A store has one row per hour of the day here, and so has the chain.
-    store = Window.partitionBy("from_store_id")
-    per_store = requests.groupBy("from_store_id", F.coalesce("hour", F.lit(-1)).alias("slot"))
-    per_store = per_store.agg(*sums).select(
-        "from_store_id",
-        "slot",
-        F.col("timed").alias("store_in_hour"),
-        F.struct([F.sum(name).over(store).alias(name) for name in moments]).alias("store"),
+def _with_scores(requests: DataFrame) -> DataFrame:
+    """Add ``quantity_score``, ``value_score`` and ``hour_share``."""
+
+    def power_sums(measure: str) -> str:
+        return f"array({', '.join(f'sum(pow({measure}, {power}))' for power in _POWERS)})"
+
+    per_hour = ", ".join(f"count_if(hour = {hour})" for hour in _HOURS)
+    habits = F.expr(
+        f"struct({power_sums('log_quantity')} AS log_quantity, "
+        f"{power_sums('log_value')} AS log_value, "
+        f"array({per_hour}) AS per_hour, count(hour) AS timed)"
     )
-    per_hour = requests.groupBy("hour").agg(F.count("hour").alias("chain_in_hour"))
-    chain = requests.agg(*sums).select(F.struct(*moments)).scalar()
-
-    def score(name: str) -> str:
-        def moment(power: int) -> str:
-            own = f"pow(log_{name}, {power})"
-            of_chain = f"try_divide(chain.{name}_{power} - {own}, chain.{name}_0 - 1)"
-            return (
-                f"(store.{name}_{power} - {own} + {CHAIN_WEIGHT} * {of_chain}) "
-                f"/ (store.{name}_0 - 1 + {CHAIN_WEIGHT})"
-            )
-
-        variance = f"greatest({moment(2)} - pow({moment(1)}, 2), {LEAST_DEVIATION**2})"
-        return f"(log_{name} - {moment(1)}) / sqrt({variance}) AS {name}_score"
-
-    hour_share = (
-        f"(store_in_hour - 1 + {CHAIN_WEIGHT} * try_divide(chain_in_hour, chain.timed)) "
-        f"/ (store.timed - 1 + {CHAIN_WEIGHT}) AS hour_share"
+    stores = requests.groupBy("from_store_id").agg(habits.alias("store"))
+    hour_share = _blended_sql("per_hour[hour]", own="1", count="timed")
+    return (
+        lookup(requests, stores, "from_store_id", "left")
+        .withColumn("chain", requests.agg(habits).scalar())
+        .selectExpr(
+            *requests.columns,
+            f"{_score_sql('log_quantity')} AS quantity_score",
+            f"{_score_sql('log_value')} AS value_score",
+            f"{hour_share} AS hour_share",
+        )
     )
-    slotted = requests.withColumn("slot", F.coalesce("hour", F.lit(-1)))
-    habits = lookup(slotted, per_store, ["from_store_id", "slot"], "left")
+
+
+def _blended_sql(total: str, own: str, count: str) -> str:
+    """A mean over the store's other requests, drawn towards the mean over the chain's."""
+    of_chain = f"try_divide(chain.{total} - {own}, chain.{count} - 1)"
     return (
-        habits.join(F.broadcast(per_hour), "hour", "left")
-        .withColumn("chain", chain)
-        .selectExpr(*requests.columns, score("quantity"), score("value"), hour_share)
+        f"((store.{total} - {own} + {CHAIN_WEIGHT} * {of_chain}) "
+        f"/ (store.{count} - 1 + {CHAIN_WEIGHT}))"
+    )
+
+
+def _score_sql(measure: str) -> str:
+    mean, mean_square = (
+        _blended_sql(f"{measure}[{power}]", own=f"pow({measure}, {power})", count=f"{measure}[0]")
+        for power in (1, 2)
     )
+    variance = f"greatest({mean_square} - pow({mean}, 2), {LEAST_DEVIATION**2})"
+    return f"({measure} - {mean}) / sqrt({variance})"

@@ -44,7 +44,8 @@ def forecast_store_requests(
     return (
         stores.withColumn("request_date", F.explode(days))
         .join(daily.where(F.col("request_date") >= first_day), ["store_id", "request_date"], "left")
-        .select("store_id", "request_date", *or_zero("actual"), (share * chain_total).alias("forecast"))
+        .withColumn("forecast", share * chain_total)
+        .select("store_id", "request_date", *or_zero("actual"), "forecast")
     )
 
 

@@ -1,4 +1,9 @@
-"""Learns the genres of books from their titles and authors."""
+"""Learns the genres of books from their titles and authors.
+
+The model is naive Bayes over *clues*: title words and author ids. It has a clue for every author
+and so grows with the catalogue, which is why it is a table that is joined to and not a vector
+that is broadcast. Only the pairs of clue and genre that were seen together are stored.
+"""
 
 from __future__ import annotations
 
@@ -13,54 +18,63 @@ from shelfworks.models.cut_offs import BOOKS_BEFORE, released_before
 from shelfworks.operators.joins import flag_matches, lookup, stack
 from shelfworks.operators.ranking import top_k
 from shelfworks.sources.scratch import materialize
-from shelfworks.sources.shop import Source, open_shop
+from shelfworks.sources.shop import Shop, Source, open_shop
 
 # A clue's genres are smoothed as if this many further books with it had the overall genre mix.
 WORD_SMOOTHING = 20
 AUTHOR_SMOOTHING = 1
 
 
+def _clues(shop: Shop, books: DataFrame) -> DataFrame:
+    """Each book's distinct clues. An author's starts with #, which no word can."""
+    title_words = books.select(
+        "isbn",
+        F.explode(F.array_distinct(words("title"))).alias("clue"),
+        F.lit(WORD_SMOOTHING).alias("smoothing"),
+    )
+    writers = lookup(shop.table("book_authors"), books.select("isbn"), "isbn", "left_semi")
+    return title_words.union(
+        writers.select("isbn", F.expr("concat('#', author_id)"), F.lit(AUTHOR_SMOOTHING))
+    )
+
+
+def _genre_shares(labels: DataFrame) -> DataFrame:
+    counts = materialize(labels.groupBy("genre_id").count())
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    return counts.select("genre_id", share.alias("share"))
+
+
+def _evidence(clues: DataFrame, genres: DataFrame, shares: DataFrame) -> DataFrame:
+    """How much each clue speaks for each genre, as a decimal that sums alike in any order."""
+    seen = lookup(clues, genres, "isbn").groupBy("clue", "smoothing", "genre_id").count()
+    return lookup(seen, shares, "genre_id").selectExpr(
+        "clue", "genre_id", "CAST(log1p(count / (smoothing * share)) AS decimal(8,5)) AS evidence"
+    )
+
+
 def suggest_genres(
     spark: SparkSession, source: Source, train_before: date = BOOKS_BEFORE
 ) -> DataFrame:
-    """Suggest a genre for each new, undated or unsorted book from its title words and authors.
-
-    The model is naive Bayes. It has a clue for every author and so grows with the catalogue,
-    which is why it is a table that is joined to, not a vector that is broadcast. Only the
-    pairs of clue and genre that were seen are stored; the commonest genre stands for the others.
-    """
+    """Suggest a genre for each new, undated or unsorted book from its title words and authors."""
     shop = open_shop(spark, source)
-    genres = genre_links(shop)
-    books = flag_matches(
-        shop.books("title", "release_date"), genres.select("isbn").distinct(), "isbn", "has_genre"
-    )
-    books = materialize(books.withColumn("trains", F.col("has_genre") & released_before(train_before)))
-    labels = lookup(genres, books.where("trains").select("isbn"), "isbn", "left_semi")
-    counts = materialize(labels.groupBy("genre_id").count())
-    shares = counts.select(
-        "genre_id", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share")
-    )
+    genres = materialize(genre_links(shop))
+    sorted_isbns = genres.select("isbn").distinct()
+    books = flag_matches(shop.books("title", "release_date"), sorted_isbns, "isbn", "has_genre")
+    books = materialize(books)
+    trains = F.col("has_genre") & released_before(train_before)
+    training, others = books.where(trains), books.where(~trains)
 
-    def clues(of: DataFrame) -> DataFrame:
-        title_words = of.select("isbn", F.explode(F.array_distinct(words("title"))).alias("clue"))
-        writers = lookup(shop.table("book_authors"), of.select("isbn"), "isbn", "left_semi")
-        return title_words.union(writers.selectExpr("isbn", "concat('#', author_id)"))
-
-    smoothing = f"if(startswith(clue, '#'), {AUTHOR_SMOOTHING}, {WORD_SMOOTHING})"
-    # Evidence is summed as a decimal, so that ties do not depend on the order of the terms.
-    evidence = (
-        lookup(lookup(clues(books.where("trains")), genres, "isbn"), shares, "genre_id")
-        .groupBy("clue", "genre_id", "share")
-        .agg(F.expr(f"CAST(log1p(count(*) / ({smoothing} * share)) AS decimal(8,5)) AS evidence"))
-        .drop("share")
-    )
-    others = books.where("NOT trains")
-    commonest = counts.orderBy(F.desc("count"), "genre_id").limit(1).select("genre_id").scalar()
-    scores = (
-        stack([lookup(clues(others), evidence, "clue"), others.select("isbn", commonest.alias("genre_id"))])
+    shares = _genre_shares(lookup(genres, training, "isbn", "left_semi"))
+    evidence = _evidence(_clues(shop, training), genres, shares)
+
+    # Of the genres for which a book has no evidence, only the commonest can win.
+    commonest = shares.orderBy(F.desc("share"), "genre_id").limit(1).select("genre_id").scalar()
+    fallback = others.select("isbn", commonest.alias("genre_id"), F.lit(0).alias("evidence"))
+    totals = (
+        stack([lookup(_clues(shop, others), evidence, "clue"), fallback])
         .groupBy("isbn", "genre_id")
         .agg(F.sum("evidence").alias("evidence"))
     )
-    score = F.expr("coalesce(evidence, 0) + ln(share)")
-    best = top_k(lookup(scores, shares, "genre_id"), "isbn", [score.desc(), "genre_id"], 1)
+    likeliest_first = [F.expr("evidence + ln(share)").desc(), "genre_id"]
+    best = top_k(lookup(totals, shares, "genre_id"), "isbn", likeliest_first, 1)
     return others.join(best, "isbn", "left").selectExpr("isbn AS isbn13", "has_genre", "genre_id")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from datetime import date
+from math import inf
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfworks.functions.books import litres
@@ -16,8 +17,27 @@ from shelfworks.models.cut_offs import BOOKS_BEFORE, released_before
 from shelfworks.sources.scratch import materialize
 from shelfworks.sources.shop import Source, open_shop
 
+CATEGORIES = ["format", "language"]
+# Categories are hashed, so the model has a fixed size however many spellings occur.
 HASHED_CATEGORIES = 512
-PRICE_RIDGE = 1e-3
+RIDGE = 1e-3
+
+
+def _numeric_features(base_year: int) -> dict[str, Column]:
+    """Each measure, with 0 where it is unusable, and a flag that tells the two cases apart."""
+    measures = {
+        "log_pages": F.log("pages"),
+        "log_weight": F.log("weight"),
+        "log_volume": F.log(litres("dimensions")),
+        "log_edition": F.log("edition"),
+        "year": F.year("release_date") - base_year,
+    }
+    features = {}
+    for name, measure in measures.items():
+        usable = F.coalesce(F.abs(measure) < inf, F.lit(False))
+        features[name] = F.when(usable, measure).otherwise(0.0)
+        features[f"has_{name}"] = usable.cast("double")
+    return features
 
 
 def estimate_book_prices(
@@ -28,42 +48,29 @@ def estimate_book_prices(
     Binding, language and size scale a price rather than add to it, so the model is a ridge
     regression on its logarithm. Estimates are kept within the range of the training prices.
     """
-    measures = {
-        "pages": F.log("pages"),
-        "weight": F.log("weight"),
-        "volume": F.log(litres("dimensions")),
-        "edition": F.log("edition"),
-        "year": F.year("release_date") - train_before.year,
-    }
-    numbers = {}
-    for name, measure in measures.items():
-        usable = F.coalesce(F.abs(measure) < float("inf"), F.lit(False))
-        numbers[f"{name}_measure"] = F.when(usable, measure).otherwise(0.0)
-        numbers[f"{name}_known"] = usable.cast("double")
+    numbers = _numeric_features(train_before.year)
     books = materialize(
         open_shop(spark, source)
-        .books("price", "pages", "format", "language", "edition", "dimensions", "weight", "release_date")
+        .table("books")
         .select(
-            F.col("isbn").alias("isbn13"),
+            "isbn13",
             "price",
             F.when(released_before(train_before), F.log("price")).alias("log_price"),
-            folded("format").alias("format"),
-            folded("language").alias("language"),
+            *[folded(name).alias(name) for name in CATEGORIES],
             *[number.alias(name) for name, number in numbers.items()],
         )
     )
     training, others = books.where("log_price IS NOT NULL"), books.where("log_price IS NULL")
     lowest, highest = training.agg(F.min("price"), F.max("price")).first()
     if lowest == highest:
-        return others.select("isbn13", "price", F.lit(lowest).cast("double").alias("estimated_price"))
+        only_price = F.lit(lowest).cast("double")
+        return others.select("isbn13", "price", only_price.alias("estimated_price"))
 
     model = Pipeline(
         stages=[
-            FeatureHasher(
-                inputCols=["format", "language"], outputCol="kinds", numFeatures=HASHED_CATEGORIES
-            ),
+            FeatureHasher(inputCols=CATEGORIES, outputCol="kinds", numFeatures=HASHED_CATEGORIES),
             VectorAssembler(inputCols=["kinds", *numbers], outputCol="features"),
-            LinearRegression(labelCol="log_price", regParam=PRICE_RIDGE, solver="normal"),
+            LinearRegression(labelCol="log_price", regParam=RIDGE, solver="normal"),
         ]
     ).fit(training)
     estimate = F.greatest(F.least(F.exp("prediction"), F.lit(highest)), F.lit(lowest))

@@ -18,7 +18,7 @@ KMEANS_ITERATIONS = 100
 
 
 def genre_profiles(shop: Shop) -> DataFrame:
-    """Per store: how many genre links its books on the shelf have, and each genre's share of them."""
+    """Per store: the genre links of its books on the shelf, and each genre's share of them."""
     on_shelf = in_known_stores(shop, shop.stock().where("quantity > 0"))
     genres = shop.terms("kind").where("kind = 'genre'")
     return (
@@ -43,11 +43,10 @@ def _with_distances(assigned: DataFrame) -> DataFrame:
     """Add each store's distance to the mean profile of its segment."""
     mean = vector_to_array(Summarizer.mean(array_to_vector("profile")))
     squares = "zip_with(profile, centre, (a, b) -> (a - b) * (a - b))"
+    distance = F.expr(f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))")
     # There is one centre per segment.
     centres = F.broadcast(assigned.groupBy("segment").agg(mean.alias("centre")))
-    return assigned.join(centres, "segment").selectExpr(
-        *assigned.columns, f"sqrt(aggregate({squares}, 0D, (sum, square) -> sum + square)) AS distance"
-    )
+    return assigned.join(centres, "segment").withColumn("distance", distance).drop("centre")
 
 
 def fill_empty_segments(assigned: DataFrame, segments: int) -> DataFrame:

@@ -38,6 +38,14 @@ def flag_matches(
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
+def having_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a table that agree with some row of ``keys`` on all its columns.
+
+    The table is on the probing side, so while the keys are few it is scanned but not shuffled.
+    """
+    return lookup(table, keys.distinct(), keys.columns, "left_semi")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -19,7 +19,7 @@ LARGEST_EXPANDED_GROUP = 128
 
 
 class Partners:
-    """Distinct ``memberships`` of an ``item`` in a ``group``. Items sharing a group are partners."""
+    """Items that share a group, given the distinct ``memberships`` of items in groups."""
 
     def __init__(
         self,
@@ -104,6 +104,8 @@ class Partners:
     def _class_pairs(self) -> DataFrame:
         """Each class with every class that it meets in a group other than its own largest."""
         classes = self._classes.select("class").distinct()
-        lesser_groups = classes.selectExpr("class", "explode(slice(class.grp, 2, size(class))) AS grp")
+        lesser_groups = classes.selectExpr(
+            "class", "explode(slice(class.grp, 2, size(class))) AS grp"
+        )
         all_groups = classes.selectExpr("class AS other_class", "explode(class.grp) AS grp")
         return lookup(all_groups, lesser_groups, "grp").drop("grp").distinct()

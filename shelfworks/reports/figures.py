@@ -32,13 +32,15 @@ def age_in_report(as_of: date | None) -> Column:
     return year_boundaries("date_of_birth", end)
 
 
+def units_per_isbn(stock: DataFrame) -> DataFrame:
+    return stock.groupBy("isbn").agg(F.sum("quantity").alias("units"))
+
+
 def stock_per_book(spark: SparkSession, source: Source) -> DataFrame:
     """Units and stock value of every known book that has a stock row, at any store."""
     shop = open_shop(spark, source)
-    units = shop.stock().groupBy("isbn").agg(F.sum("quantity").alias("units"))
-    return units.join(shop.books("price"), "isbn").select(
-        "isbn", "units", line_value("units").alias("stock_value")
-    )
+    books = units_per_isbn(shop.stock()).join(shop.books("price"), "isbn")
+    return books.select("isbn", "units", line_value("units").alias("stock_value"))
 
 
 def stock_per_store(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +13,9 @@ from shelfworks.functions.money import line_value
 from shelfworks.functions.text import full_name
 from shelfworks.operators.joins import lookup
 from shelfworks.reports import figures
+from shelfworks.session import CATALOG_NAMES
 from shelfworks.sources.shop import Shop, Source, open_shop
 
-# View names belong to the session, so threads take turns to define a view and read it.
-_VIEW_NAMES = RLock()
-
 
 def titles_per_author(spark: SparkSession, source: Source, as_of: date | None = AS_OF) -> DataFrame:
     """Each author's age, number of stocked titles and the value of that stock."""
@@ -101,7 +98,7 @@ def book_review_list(spark: SparkSession, source: Source) -> DataFrame:
 
 def define_view(name: str, report: DataFrame) -> DataFrame:
     """Define or replace a named view of the session, and read it by that name."""
-    with _VIEW_NAMES:
+    with CATALOG_NAMES:
         report.createOrReplaceTempView(name)
         return report.sparkSession.table(name)
 
@@ -129,6 +126,6 @@ def query_views(
     as_of: date | None = AS_OF,
 ) -> DataFrame:
     """Run a Spark SQL statement in which the five reports can be read like tables."""
-    with _VIEW_NAMES:
+    with CATALOG_NAMES:
         define_views(open_shop(spark, source), as_of)
         return spark.sql(statement)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,9 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Names of views and tables are shared, so threads take turns to define one and read it back.
+CATALOG_NAMES = RLock()
+
 SETTINGS = {
     # Joins rely on adaptive execution to split hot keys and to broadcast by measured size.
     "spark.sql.adaptive.enabled": "true",

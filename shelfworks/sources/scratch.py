@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfworks.sources import files
 
+_working_folders: ContextVar[list[str] | None] = ContextVar("working_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -29,6 +34,31 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/shelfworks-{application}/{label}-{uuid4().hex}"
 
 
+def working_folder(spark: SparkSession) -> str:
+    """An unused path for intermediate tables, which the enclosing ``cleaned_up`` block removes."""
+    path = new_folder(spark, "step")
+    if (made := _working_folders.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def cleaned_up(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that the block made when it ends. Job output is kept.
+
+    A result that is still lazy may read those tables, so write or fetch it inside the block.
+    """
+    made = []
+    token = _working_folders.set(made)
+    try:
+        yield
+    finally:
+        _working_folders.reset(token)
+        for path in made:
+            file_system, location = files.resolve(spark, path)
+            file_system.delete(location, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Write rows to the shared folder and return them as a table.
 
@@ -36,6 +66,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     table is columnar and has a true size, so later steps prune it and plan their joins well.
     """
     spark = frame.sparkSession
-    path = new_folder(spark, "step")
+    path = working_folder(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(files.literal(path))

@@ -12,9 +12,9 @@ from functools import cache
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfworks.schema import TABLES, Table
+from shelfworks.operators.joins import having_keys
+from shelfworks.schema import TABLES, Field, Table
 
 # Master lists, maintained by hand and delivered exactly once.
 DELIVERED_ONCE = frozenset({"stores", "catalog_terms"})
@@ -65,6 +65,16 @@ class Shop:
             self._unique | set(frames),
         )
 
+    def limited_to(self, **keys: DataFrame) -> Shop:
+        """The same shop with some tables cut down to the given keys, for work on a small batch."""
+        _require_known(keys)
+
+        def load(name: str) -> DataFrame:
+            rows = self._load(name)
+            return having_keys(rows, keys[name].toDF(*TABLES[name].key)) if name in keys else rows
+
+        return Shop(self.spark, load, self._unique)
+
     def delivered(self, name: str) -> DataFrame:
         """A table as it was delivered, repeats included."""
         return self._load(name)
@@ -119,13 +129,14 @@ def conform(frame: DataFrame, table: Table) -> DataFrame:
     given = set(frame.columns)
     if unknown := given - set(table.columns):
         raise ValueError(f"{table.name} has no column {', '.join(sorted(unknown))}")
-    return frame.select(
-        [
-            (F.col(field.name) if field.name in given else F.lit(field.default))
-            .cast(field.type)
-            .alias(field.name)
-            for field in table.fields
-        ]
+
+    def value(field: Field) -> str:
+        if field.name in given:
+            return field.name
+        return "NULL" if field.default is None else str(field.default)
+
+    return frame.selectExpr(
+        [f"CAST({value(field)} AS {field.type}) AS {field.name}" for field in table.fields]
     )
 
 

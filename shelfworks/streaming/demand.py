@@ -64,11 +64,11 @@ def start_hourly_requests(
 def start_picking_sessions(
     requests: DataFrame, output: Output, every: str | None = None, pause: timedelta = LONGEST_PAUSE
 ) -> StreamingQuery:
-    """Keep ``SESSIONS`` current: each store's runs of requests with no gap longer than ``pause``."""
+    """Keep ``SESSIONS`` current: a store's runs of requests at most ``pause`` apart."""
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
         bursts = batch.append(_BURSTS, _bursts(arrived, pause))
-        stored = batch.before.current(SESSIONS, matching=bursts.select("from_store_id").distinct())
+        stored = batch.before.current(SESSIONS, matching=bursts.select("from_store_id"))
         batch.upsert(SESSIONS, _session_changes(stored, bursts, pause))
 
     return start_stream(_countable(requests), apply, output, every)
@@ -117,7 +117,9 @@ def hourly_requests_stream(spark: SparkSession, source: Source, output: Output =
     return backfill(shop, start_hourly_requests, _REQUESTS_IN_ORDER, output).current(HOURS)
 
 
-def picking_sessions_stream(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def picking_sessions_stream(
+    spark: SparkSession, source: Source, output: Output = None
+) -> DataFrame:
     """Stream the stored requests and return each store's picking sessions, open ones too."""
     shop = open_shop(spark, source)
     return backfill(shop, start_picking_sessions, _REQUESTS_IN_ORDER, output).current(SESSIONS)

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfworks.operators.joins import lookup
+from shelfworks.operators.joins import having_keys, lookup, stack
 from shelfworks.schema import Table
 from shelfworks.sources import files
+from shelfworks.sources.scratch import cleaned_up
 from shelfworks.sources.shop import conform
 from shelfworks.sources.snapshots import Output, Snapshot, SnapshotFolder
 
@@ -56,7 +57,7 @@ class Results:
             self.snapshots[last_full_copy:], table.name, f"{table.ddl}, deleted boolean, batch int"
         )
         if matching is not None:
-            versions = lookup(versions, matching, matching.columns, "left_semi")
+            versions = having_keys(versions, matching)
         values = [name for name in (*table.columns, "deleted") if name not in table.key]
         return (
             versions.groupBy(*table.key)
@@ -99,14 +100,14 @@ class Batch:
         return self._snapshot.write(table.name, conform(rows.select(*table.columns), table))
 
     def upsert(self, table: Table, changes: DataFrame) -> None:
-        """Replace or add one row per key. A row whose ``deleted`` column is true removes its key."""
+        """Replace or add one row per key. A row with a true ``deleted`` column removes its key."""
         deleted = "deleted" if "deleted" in changes.columns else "false AS deleted"
         typed = [f"CAST({field.name} AS {field.type})" for field in table.fields]
         rows = changes.selectExpr(*typed, deleted)
         if not self.is_first and self._snapshot.number % BATCHES_PER_FULL_COPY == 0:
             rows = self._snapshot.write(f"{table.name}_changes", rows)
             untouched = self.before.current(table).join(rows, list(table.key), "left_anti")
-            rows = rows.where("NOT deleted").unionByName(untouched.withColumn("deleted", F.lit(False)))
+            rows = stack([rows.where("NOT deleted"), untouched.selectExpr("*", "false AS deleted")])
         self._snapshot.write(table.name, rows.withColumn("batch", F.lit(self._snapshot.number)))
 
 
@@ -126,7 +127,7 @@ def start_stream(
     def apply_once(batch_rows: DataFrame, batch_id: int) -> None:
         done = folder.complete()
         if batch_id == len(done):
-            with folder.create() as snapshot:
+            with cleaned_up(spark), folder.create() as snapshot:
                 apply(batch_rows, Batch(Results(spark, done), snapshot))
         elif batch_id == len(done) - 1:
             # The batch is stored already, but its rows must flow for Spark to commit its state.

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfworks.feed.lines import lines_for
 from shelfworks.functions.books import is_rated
 from shelfworks.integrity.rules import any_broken_sql, row_rules, with_parents_looked_up
-from shelfworks.operators.joins import flag_matches, lookup, stack
+from shelfworks.operators.joins import flag_matches, having_keys, lookup, stack
 from shelfworks.reports.figures import with_reviewer
 from shelfworks.schema import BOOK_REVIEWS, INSERT_FEED, REVIEWS, Table
 from shelfworks.session import side_by_side
@@ -52,11 +52,12 @@ def judge_review_lines(shop: Shop, lines: DataFrame, taken_ids: DataFrame) -> Da
 
     Only the key makes a line depend on another: the first sound line for an id takes it.
     """
-    lines, orphan_rules = with_parents_looked_up(lines, REVIEWS, shop.keys)
-    invalid, orphan = any_broken_sql(row_rules(REVIEWS)), any_broken_sql(orphan_rules)
     lines = materialize(lines)
+    parents = shop.limited_to(customers=lines.select("customer_id"))
+    lines, orphan_rules = with_parents_looked_up(lines, REVIEWS, parents.keys)
+    invalid, orphan = any_broken_sql(row_rules(REVIEWS)), any_broken_sql(orphan_rules)
     sound = lines.where(f"problem IS NULL AND NOT {invalid} AND NOT {orphan}")
-    taken = lookup(taken_ids, lines.select("id").distinct(), "id", "left_semi")
+    taken = having_keys(taken_ids, lines.select("id"))
     holders = (
         stack([sound.select("id", "line_id"), taken.withColumn("stored", F.lit(True))])
         .groupBy("id")
@@ -75,7 +76,7 @@ def judge_review_lines(shop: Shop, lines: DataFrame, taken_ids: DataFrame) -> Da
 def start_review_inserts(
     shop: Shop, feed: DataFrame, output: Output, every: str | None = None
 ) -> StreamingQuery:
-    """Judge the feed's review lines singly. Appends to ``REVIEWS``, ``QUARANTINE``, ``VERDICTS``."""
+    """Judge review lines singly, appending to ``REVIEWS``, ``QUARANTINE`` and ``VERDICTS``."""
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
         lines = lines_for(batch.unseen(arrived, VERDICTS), REVIEWS)
@@ -98,18 +99,20 @@ def start_book_ratings(
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
         fresh = batch.append(_ARRIVED_REVIEWS, arrived)
-        linked = lookup(shop.delivered("book_reviews"), fresh, "review_id").distinct()
-        added = (
-            linked.groupBy("isbn")
+        links = having_keys(shop.delivered("book_reviews"), fresh.select("review_id")).distinct()
+        added = materialize(
+            lookup(links, fresh, "review_id")
+            .groupBy("isbn")
             .agg(
                 F.count("*").alias("ratings"),
                 F.sum("rating").alias("rating_sum"),
                 F.max("date_submitted").alias("latest_at"),
             )
-            .join(shop.books(), "isbn", "left_semi")
         )
+        isbns = added.select("isbn")
+        added = added.join(shop.limited_to(books=isbns).books(), "isbn", "left_semi")
         totals = (
-            stack([added, batch.before.current(RATINGS, matching=added.select("isbn"))])
+            stack([added, batch.before.current(RATINGS, matching=isbns)])
             .groupBy("isbn")
             .agg(
                 F.sum("ratings").alias("ratings"),
@@ -134,19 +137,19 @@ def start_review_links(
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
         fresh = batch.append(_ARRIVALS, arrived)
-        all_reviews = stack([fresh, batch.before.appended(_ARRIVALS)]).where("isbn IS NULL")
         open_links = stack(
             [
                 fresh.where("isbn IS NOT NULL").selectExpr("isbn", "review_id", "false AS waited"),
                 batch.before.current(WAITING_LINKS).withColumn("waited", F.lit(True)),
             ]
         )
-        matched = materialize(flag_matches(open_links, all_reviews.drop("isbn"), "review_id", "met"))
+        all_reviews = stack([fresh, batch.before.appended(_ARRIVALS)]).where("isbn IS NULL")
+        wanted = having_keys(all_reviews.drop("isbn"), open_links.select("review_id"))
+        matched = materialize(flag_matches(open_links, wanted, "review_id", "met"))
         # The waiting list changes by the new links that found no review and the old ones that did.
         waiting = matched.where("met = waited").withColumnRenamed("met", "deleted")
-        signed = with_reviewer(shop, matched.where("met"))
         writes = [
-            partial(batch.append, PUBLISHED, lookup(signed, shop.books("title"), "isbn")),
+            partial(batch.append, PUBLISHED, _with_title_and_reviewer(shop, matched.where("met"))),
             partial(batch.upsert, WAITING_LINKS, waiting),
         ]
         side_by_side(shop.spark, writes)
@@ -156,6 +159,11 @@ def start_review_links(
     return start_stream(arrivals, apply, output, every)
 
 
+def _with_title_and_reviewer(shop: Shop, pairs: DataFrame) -> DataFrame:
+    shop = shop.limited_to(books=pairs.select("isbn"), customers=pairs.select("customer_id"))
+    return lookup(with_reviewer(shop, pairs), shop.books("title"), "isbn")
+
+
 def insert_reviews_stream(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Stream the stored insert feed and return the status of every line offered to the reviews."""
     shop = open_shop(spark, source)
@@ -164,7 +172,7 @@ def insert_reviews_stream(spark: SparkSession, source: Source, output: Output =
 
 
 def book_ratings_stream(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Stream the stored reviews and return each book's rating count, mean and latest review time."""
+    """Stream the stored reviews and return each book's rating count, mean and latest time."""
     shop = open_shop(spark, source)
     results = backfill(shop, partial(start_book_ratings, shop), {"reviews": "id"}, output)
     return results.current(RATINGS).drop("rating_sum")

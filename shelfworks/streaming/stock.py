@@ -17,6 +17,7 @@ from shelfworks.functions.money import MONEY, line_value
 from shelfworks.operators.joins import lookup, stack
 from shelfworks.schema import MOVE_REQUESTS, SHELF, Table
 from shelfworks.session import side_by_side
+from shelfworks.sources.scratch import materialize
 from shelfworks.sources.shop import Shop, Source, open_shop
 from shelfworks.sources.snapshots import Output
 from shelfworks.streaming.inbox import backfill
@@ -73,7 +74,7 @@ def start_transfers(
 def _apply_new_requests(shop: Shop, arrived: DataFrame, batch: Batch) -> DataFrame:
     stock = shop.delivered("stores_inventory")
     if not batch.is_first:
-        stock = batch.before.current(STOCK, matching=ordered.named_shelves(arrived))
+        stock = materialize(batch.before.current(STOCK, matching=ordered.named_shelves(arrived)))
     applied = ordered.apply_to_stock(stock, batch.unseen(arrived, OUTCOMES), shop.stores())
     return batch.append(OUTCOMES, ordered.with_status(applied))
 
@@ -93,6 +94,8 @@ def _summary(shop: Shop, applied: DataFrame, batch: Batch) -> DataFrame:
     if batch.is_first:
         opening = shop.stock().selectExpr(*SHELF, "quantity AS units", "1 AS titles")
         changes = changes.unionByName(opening)
+    else:
+        shop = shop.limited_to(books=applied.select("isbn"))
     changes = lookup(changes, shop.books("price"), "isbn", "left").withColumns(
         {
             "stock_value": line_value("units"),

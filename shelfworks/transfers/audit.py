@@ -73,7 +73,9 @@ def stockout_spells(spark: SparkSession, source: Source) -> DataFrame:
     refusal = "from_store_id, if(source_before IS NULL, 'refusal', NULL)"
     events = materialize(
         apply_requests(open_shop(spark, source))
-        .selectExpr("seq", "isbn", f"stack(3, {emptying}, {refill}, {refusal}) AS (store_id, event)")
+        .selectExpr(
+            "seq", "isbn", f"stack(3, {emptying}, {refill}, {refusal}) AS (store_id, event)"
+        )
         .dropna()
     )
     emptied_by = F.when(F.col("event") == "emptying", F.col("seq"))

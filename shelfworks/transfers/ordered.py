@@ -20,11 +20,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfworks.operators.joins import flag_matches, lookup, stack
+from shelfworks.operators.joins import flag_matches, having_keys, lookup, stack
 from shelfworks.operators.ranking import numbered
 from shelfworks.schema import SHELF
 from shelfworks.sources import files
-from shelfworks.sources.scratch import materialize, new_folder
+from shelfworks.sources.scratch import materialize, working_folder
 from shelfworks.sources.shop import Shop
 from shelfworks.transfers import fold
 
@@ -127,7 +127,7 @@ class _SlicedFold:
                 return
 
     def _one_pass(self, requests: DataFrame, pass_number: int) -> DataFrame | None:
-        folder = new_folder(self._spark, "slices")
+        folder = working_folder(self._spark)
         pattern = files.literal(folder)
         (
             numbered(requests, ["seq"], "turn", by=["isbn"])
@@ -149,7 +149,7 @@ class _SlicedFold:
 
     def _fold(self, offered: DataFrame, first_pass: int, retry: bool) -> DataFrame:
         """Fold one slice, numbering its passes and steps after those of the slices before it."""
-        shelves = lookup(self._stock, named_shelves(offered), SHELF, "left_semi")
+        shelves = having_keys(self._stock, named_shelves(offered))
         return _fold_books(shelves, offered, self._rule, retry).withColumns(
             {
                 "moved_in_pass": F.col("moved_in_pass") + (first_pass - 1),
@@ -163,9 +163,7 @@ class _SlicedFold:
 
 def named_shelves(requests: DataFrame) -> DataFrame:
     """The store and ISBN pairs that the requests could touch."""
-    return requests.selectExpr(
-        "explode(array(from_store_id, to_store_id)) AS store_id", "isbn"
-    ).distinct()
+    return requests.selectExpr("explode(array(from_store_id, to_store_id)) AS store_id", "isbn")
 
 
 def with_status(applied: DataFrame) -> DataFrame:

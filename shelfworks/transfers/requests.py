@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfworks.functions.times import duration, whole_periods
-from shelfworks.operators.joins import flag_matches, lookup
+from shelfworks.operators.joins import flag_matches, having_keys, lookup
 from shelfworks.operators.ranking import running
 from shelfworks.sources.scratch import materialize
 from shelfworks.sources.shop import Source, open_shop
@@ -18,7 +18,7 @@ def requested_shelves(spark: SparkSession, source: Source) -> DataFrame:
     """The stock rows whose store and ISBN some request names as its source."""
     shop = open_shop(spark, source)
     asked = shop.delivered("move_requests").selectExpr("from_store_id AS store_id", "isbn")
-    return shop.stock().join(asked.distinct(), ["store_id", "isbn"], "left_semi")
+    return having_keys(shop.delivered("stores_inventory"), asked).distinct()
 
 
 def destination_actions(spark: SparkSession, source: Source) -> DataFrame:

@@ -105,7 +105,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     books = [book(isbn) for isbn in ISBNS]
     books[1:4] = [(isbn, *books[0][1:]) for isbn in ISBNS[1:4]]
     births = [date(1980, 12, 31), date(1980, 6, 1), date(1560, 2, 29), None]
-    emails = [f"{name}@example.org" for name in "abcdefghijkl"] + [" A@Example.org ", "saknas", None]
+    emails = [f"{name}@example.org" for name in "abcdefghijkl"]
+    emails += [" A@Example.org ", "saknas", None]
     phones = [f"+999 000 0{n:02d}" for n in range(25)] + ["999-000-001", "123456", "1" * 21, None]
     cities = ["Umeå", "UMEÅ", "Umeå ", "Lund", None]
     quantities = [0, 1, 2, 3, 3, 5, 11, 12, 14, -1, -2, 2**31 - 1, None]
@@ -137,7 +138,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             for n in range(1, 201)
         ],
         "stores_inventory": [
-            (*shelf, pick(quantities)) for shelf in pairs([*range(1, 9), 99], isbns[:8] + isbns[14:], 250)
+            (*shelf, pick(quantities))
+            for shelf in pairs([*range(1, 9), 99], isbns[:8] + isbns[14:], 250)
         ],
         "book_authors": pairs(isbns[4:10] + isbns[14:], range(1, 64), 50)
         + [(isbn, author) for isbn in ISBNS[:4] for author in (1, 2)],

@@ -1,4 +1,4 @@
-"""Builds small tables. A row is a tuple of its leading columns, or a dict of the ones that matter."""
+"""Builds small tables. A row is a tuple of its leading columns, or a dict of those that matter."""
 
 from __future__ import annotations
 

@@ -61,7 +61,7 @@ def test_every_dominant_book_is_found_and_no_rare_one(spark, folder):
 def test_a_dominant_book_is_found_among_more_books_than_the_sketch_holds(spark):
     requests = spark.range(300_000).selectExpr(
         "id AS seq",
-        "CASE WHEN id % 100 = 0 THEN 'hot' WHEN id % 250 = 1 THEN 'warm' ELSE string(id) END AS isbn",
+        "if(id % 100 = 0, 'hot', if(id % 250 = 1, 'warm', string(id))) AS isbn",
         "TIMESTAMP_NTZ '2024-05-05 10:00:00' AS requested_at",
     )
     shop = Shop.from_frames(spark, move_requests=requests)

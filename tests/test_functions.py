@@ -75,7 +75,7 @@ def test_isbn_check_digit(check):
 @pytest.mark.parametrize(
     ("data_type", "accepted", "refused"),
     [
-        ("int", {"-007": -7, "2147483647": 2**31 - 1}, ["", " 1", "1\n", "+1", "3.5", "2147483648"]),
+        ("int", {"-07": -7, "2147483647": 2**31 - 1}, ["", " 1", "1\n", "+1", "3.5", "2147483648"]),
         ("bigint", {"4000000000": 4 * 10**9}, ["9223372036854775808", "١"]),
         ("double", {"84.50": 84.5, "-3": -3.0}, ["84,50", ".5", "1.", "1e3", "NaN", "1" * 13]),
         ("date", {"1582-10-10": date(1582, 10, 10)}, ["2023-02-30", "0000-01-01", "2024-1-01"]),

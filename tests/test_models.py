@@ -22,7 +22,7 @@ from tests.comparison import assert_rows, connect, rows
 
 OLD, NEW = datetime(2023, 1, 1), datetime(2024, 2, 1)
 GENRES = f"({sql_definition('genre_links')})"
-REVIEWED = "(SELECT DISTINCT * FROM reviews JOIN book_reviews ON id = review_id)"
+REVIEWED = "(SELECT *, year(date_submitted) AS yr FROM reviews JOIN book_reviews ON id = review_id)"
 
 
 @pytest.fixture
@@ -81,7 +81,7 @@ def test_the_end_of_a_long_text_counts_and_blank_texts_are_left_out(spark, shop_
 
 def test_recommendations_beat_random_books_fivefold(ask):
     value = ask(recommend_books)
-    later = f"(SELECT DISTINCT customer_id, isbn FROM {REVIEWED} WHERE year(date_submitted) >= 2024)"
+    later = f"(SELECT DISTINCT customer_id, isbn FROM {REVIEWED} WHERE yr >= 2024)"
     hits = value(f"SELECT count(*) FROM result JOIN {later} USING (customer_id, isbn)")
     chances = value(f"SELECT count(*) FROM result JOIN {later} USING (customer_id)")
     books = value("SELECT count(DISTINCT isbn) FROM stores_inventory WHERE quantity > 0")
@@ -96,7 +96,7 @@ def test_everyone_gets_ten_new_books_in_stock_or_all_there_are(spark, shop_of):
         books=[(isbn,) for isbn in [*isbns, "sold out"]],
         stores_inventory=[(1, isbn, 1) for isbn in [*isbns, "unknown"]] + [(1, "sold out", 0)],
         reviews=[(n, n, None, None, OLD) for n in (*read, 99)] + [(6, 6, None, 5, NEW)],
-        book_reviews=[(isbn, n) for n, own in {**read, 6: isbns, 99: isbns}.items() for isbn in own],
+        book_reviews=[(isbn, n) for n in (*read, 6, 99) for isbn in read.get(n, isbns)],
     )
     lists = defaultdict(list)
     for customer, *entry in sorted(rows(recommend_books(spark, shop))):

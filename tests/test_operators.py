@@ -56,10 +56,8 @@ def test_top_k_cuts_each_partition_before_the_shuffle(spark):
 
 def test_running_aggregates_continue_across_ranges(spark, many_partitions):
     random = Random(1)
-    data = [
-        (random.choice(["hot", "hot", "hot", "a", "z", None]), at, random.choice([None, at % 7 - 3]))
-        for at in range(600)
-    ]
+    teams = ["hot", "hot", "hot", "a", "z", None]
+    data = [(random.choice(teams), at, random.choice([None, at % 7 - 3])) for at in range(600)]
     expected, seen = [], defaultdict(list)
     for team, at, value in reversed(data):
         so_far = seen[team] = seen[team] + ([] if value is None else [value])
@@ -105,7 +103,8 @@ def test_linked_groups_follow_long_chains_and_hubs(spark, edges_per_task):
     chain = list(range(200))
     Random(2).shuffle(chain)
     links = [(node, f"link {at}") for at, pair in enumerate(pairwise(chain)) for node in pair]
-    links += [(node, "hub") for node in range(200, 300)] + [(300, "alone"), (301, None), (302, None)]
+    links += [(node, "hub") for node in range(200, 300)]
+    links += [(300, "alone"), (301, None), (302, None)]
     groups = linked_groups(
         spark.range(304).toDF("node"),
         frame(spark, "node bigint, via string", links),
@@ -131,12 +130,10 @@ def test_partners_are_exact_wherever_the_line_to_large_groups_is_drawn(spark, la
     for items in groups.values():
         for item, other in permutations(items, 2):
             shared[item][other] += 1
-    closest = [
-        (item, other, times, place)
-        for item, others in shared.items()
-        for place, (other, times) in enumerate(sorted(others.items(), key=lambda o: (-o[1], o[0])), 1)
-        if place <= 3 and times >= 2
-    ]
+    closest = []
+    for item, others in shared.items():
+        best = sorted(others.items(), key=lambda other: (-other[1], other[0]))[:3]
+        closest += [(item, *other, place) for place, other in enumerate(best, 1) if other[1] >= 2]
 
     members = [(item, group) for group, items in groups.items() for item in items]
     partners = Partners(frame(spark, "i int, g int", members), "i", "g", largest_expanded)
@@ -157,7 +154,9 @@ def test_overlap_counts_match_counting_pairs(spark, settings, many_partitions, o
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     groups = random_groups(4)
     shared = Counter(
-        pair for owners in groups.values() for pair in combinations_with_replacement(sorted(owners), 2)
+        pair
+        for owners in groups.values()
+        for pair in combinations_with_replacement(sorted(owners), 2)
     )
     holdings = [(owner, item) for item, owners in groups.items() for owner in owners]
     holdings = frame(spark, "owner bigint, item int", holdings * 2)

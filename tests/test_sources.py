@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from shelfworks import Shop, SnapshotFolder
-from shelfworks.sources import scratch
+from shelfworks.sources import files, scratch
 from shelfworks.sources.delimited import export_csv, load_csv, read_csv
 from shelfworks.sources.snapshots import write_snapshot
 from tests.builders import frame
@@ -16,7 +16,8 @@ from tests.comparison import assert_rows
 def test_csv_round_trip_keeps_every_text_and_time(spark, shop_of, tmp_path):
     # The texts are made up to be hostile to a CSV parser.
     texts = [None, "", "NULL", "\\N", "#x", "﻿x", "\ta\t", "😀", " ", '\r\n"å' * 50_000]
-    texts += ["".join(text) for size in (1, 2, 3, 4) for text in product('",\n\r\\ a\0', repeat=size)]
+    for size in (1, 2, 3, 4):
+        texts += map("".join, product('",\n\r\\ a\0', repeat=size))
     times = [None, datetime(2024, 3, 31, 2, 30, 0, 1), datetime.min, datetime.max]
     reviews = [
         (2**62 + number, None, text, -1, time)
@@ -58,6 +59,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_cleaning_up_removes_only_the_blocks_own_intermediate_tables(spark):
+    earlier = scratch.materialize(spark.range(2))
+    with scratch.cleaned_up(spark):
+        step = scratch.materialize(spark.range(3))
+        output = write_snapshot(step, None, "numbers")
+    assert not files.matching(spark, step.inputFiles()[0])
+    assert (earlier.count(), output.count()) == (2, 3)
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

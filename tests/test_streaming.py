@@ -106,7 +106,8 @@ def test_late_requests_extend_and_bridge_sessions(run):
     start = demand.start_picking_sessions
     first = run(start, move_requests=[request(1, 0), request(2, 60), request(3, 91)])
     assert first.current(demand.SESSIONS).count() == 3
-    final = run(start, move_requests=[request(1, 0), request(4, 30), request(5, -30), request(6, 91)])
+    late = [request(1, 0), request(4, 30), request(5, -30), request(6, 91)]
+    final = run(start, move_requests=late)
     sessions = [(1, at(-30), at(60), 4, 4), (1, at(91), at(91), 2, 2)]
     assert_rows(final.current(demand.SESSIONS), sessions)
 

@@ -121,12 +121,13 @@ def test_a_rebalance_plan_can_be_applied_as_it_is_written(spark, shop_of, tmp_pa
 _STORE = st.sampled_from([*STORES[:3], 99])
 _ISBN = st.sampled_from("abc")
 _QUANTITY = st.none() | st.integers(-2, 4)
+_CALL = st.tuples(_STORE | st.none(), _STORE | st.none(), _ISBN, _QUANTITY)
 
 
 @hypothesis_settings(max_examples=300, deadline=None, database=None)
 @given(
     shelves=st.dictionaries(st.tuples(_STORE, _ISBN), _QUANTITY),
-    calls=st.lists(st.tuples(_STORE | st.none(), _STORE | st.none(), _ISBN, _QUANTITY), max_size=40),
+    calls=st.lists(_CALL, max_size=40),
     batch_rows=st.integers(1, 9),
     retry=st.booleans(),
 )
@@ -142,9 +143,8 @@ def test_the_fold_is_exact_for_any_batch_size_even_when_books_share_a_lane(
         | {"known_destination": pa.bool_(), "lane": pa.int64()}
     )
     mixed = requests[::-1] + [(None, store, None, isbn, held) for store, isbn, held in stock]
-    table = pa.Table.from_pylist(
-        [dict(zip(schema.names, (*row, row[2] in STORES, lanes[row[3]]))) for row in mixed * 2], schema
-    )
+    mixed = [(*row, row[2] in STORES, lanes[row[3]]) for row in mixed * 2]
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in mixed], schema)
     batches = fold.fold_partition(table.sort_by("lane").to_batches(batch_rows), fold.guarded, retry)
     folded = [(row["seq"], row["moved_in_pass"]) for batch in batches for row in batch.to_pylist()]
     assert Counter(folded) == Counter(replay(stock, requests, retry)[1].items())
