@@ -13,6 +13,7 @@ from shelfworks.operators.joins import lookup
 from shelfworks.operators.partners import Partners
 from shelfworks.operators.ranking import top_k
 from shelfworks.schema import MAX_RATING, MIN_RATING
+from shelfworks.sources.scratch import materialize
 from shelfworks.sources.shop import Source, open_shop
 
 # A book's score is its mean rating after adding this many ratings of this value.
@@ -148,7 +149,7 @@ def books_also_liked(spark: SparkSession, source: Source, places: int = 5) -> Da
     liked = linked_ratings(shop, "customer_id").where(F.col("rating") >= LOWEST_FAN_RATING)
     fans = of_known_books(shop, liked).select("isbn", "customer_id").dropna().distinct()
     return (
-        Partners(fans, item="isbn", group="customer_id")
+        Partners(materialize(fans), item="isbn", group="customer_id")
         .closest(places)
         .selectExpr("item AS isbn", "place", "other AS other_isbn", "shared AS shared_fans")
     )

@@ -1,9 +1,9 @@
 """Exact questions about items that share groups, without pairing up the items of a large group.
 
 Groups up to a fixed size are expanded into pairs, which costs a constant per row. For the larger
-groups, items are sorted into classes by *which* large groups they are in. All items of a class
-relate alike through those groups, so classes stand in for items there, and the largest group of a
-class is never expanded at all.
+groups, items are sorted into *classes* by which of those groups they are in. All items of a class
+relate alike through the large groups, so classes stand in for items there. The largest group of a
+class is not even expanded into classes: it is only asked whether a given class is in it.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfworks.operators.joins import lookup, stack
+from shelfworks.functions.aggregates import set_fingerprint
+from shelfworks.operators.joins import flag_matches, lookup, stack
 from shelfworks.operators.ranking import top_k
 from shelfworks.sources.scratch import materialize
 
@@ -30,29 +31,36 @@ class Partners:
     ) -> None:
         members = memberships.selectExpr(f"{item} AS item", f"{group} AS grp")
         sizes = members.groupBy("grp").agg(F.count("*").alias("size")).where("size > 1")
-        members = materialize(lookup(members, sizes, "grp"))
-        self._small = members.where(F.col("size") <= largest_expanded)
-        # An item's class lists its large groups, largest first.
-        self._classes = (
-            members.where(F.col("size") > largest_expanded)
+        members = lookup(members, sizes, "grp")
+        is_large = F.col("size") > largest_expanded
+        classes = (
+            members.where(is_large)
             .groupBy("item")
-            .agg(F.sort_array(F.collect_list(F.struct("size", "grp")), asc=False).alias("class"))
+            .agg(
+                set_fingerprint("grp").alias("class"),
+                F.max(F.struct("size", "grp"))["grp"].alias("largest"),
+            )
         )
+        members = materialize(lookup(members, classes, "item", "left"))
+        self._small = members.where(~is_large)
+        # One row per item that has a class, with the size of that class's largest group.
+        self._classed = members.where("grp = largest").select("item", "class", "size")
+        self._class_groups = members.where(is_large).select("class", "largest", "grp").distinct()
 
     def counts(self) -> DataFrame:
         """``item`` and its number of distinct ``partners``, for the items that have any."""
         only_in_small_groups = (
             self._small_group_pairs().where("shared_large = 0").selectExpr("item", "1 AS partners")
         )
-        class_sizes = self._classes.groupBy(F.col("class").alias("other_class")).count()
+        class_sizes = self._classed.groupBy(F.col("class").alias("other_class")).count()
         beyond_largest_group = (
-            lookup(self._class_pairs(), class_sizes, "other_class")
-            .where("NOT array_contains(other_class, class[0])")
+            lookup(self._with_shared_large(self._class_pairs()), class_sizes, "other_class")
+            .where("NOT in_largest")
             .groupBy("class")
             .agg(F.sum("count").alias("beyond"))
         )
-        in_large_groups = lookup(self._classes, beyond_largest_group, "class", "left").selectExpr(
-            "item", "class[0].size - 1 + coalesce(beyond, 0) AS partners"
+        in_large_groups = lookup(self._classed, beyond_largest_group, "class", "left").selectExpr(
+            "item", "size - 1 + coalesce(beyond, 0) AS partners"
         )
         return (
             stack([only_in_small_groups, in_large_groups])
@@ -64,48 +72,50 @@ class Partners:
         """Each item's ``k`` partners that share most groups with it, and at least two.
 
         Returns ``item``, ``other``, ``shared`` and ``place``; ties go to the lowest ``other``.
-        A partner through large groups alone can only place if it is among the best k + 1 of the
+        A partner through large groups alone can only place if it is among the best k + 1 for the
         item's class, the extra one allowing for the item itself.
         """
         order = [F.desc("shared"), "other"]
-        spokesmen = top_k(self._classes, "class", ["item"], k + 1)
-        spokesmen = spokesmen.selectExpr("class AS other_class", "item AS other")
-        offers = lookup(self._class_pairs(), spokesmen, "other_class").selectExpr(
-            "class", "other", "bigint(size(array_intersect(class, other_class))) AS shared"
+        lowest_items = top_k(self._classed, "class", ["item"], k + 1)
+        lowest_items = lowest_items.selectExpr("class AS other_class", "item AS other")
+        related = self._with_shared_large(self._class_pairs()).where("shared_large >= 2")
+        offers = lookup(related, lowest_items, "other_class")
+        offers = offers.selectExpr("class", "other", "shared_large AS shared")
+        through_large = lookup(self._classed, top_k(offers, "class", order, k + 1), "class")
+        through_small = self._small_group_pairs().selectExpr(
+            "item", "other", "shared_small + shared_large AS shared"
         )
-        best_offers = top_k(offers.where("shared >= 2"), "class", order, k + 1).drop("place")
-        candidates = stack(
-            [
-                lookup(self._classes, best_offers, "class").drop("class").where("item != other"),
-                self._small_group_pairs()
-                .selectExpr("item", "other", "shared_small + shared_large AS shared")
-                .where("shared >= 2"),
-            ]
+        exact = (
+            stack([through_large, through_small])
+            .where("item != other AND shared >= 2")
+            .groupBy("item", "other")
+            .agg(F.max("shared").alias("shared"))
         )
-        exact = candidates.groupBy("item", "other").agg(F.max("shared").alias("shared"))
         return top_k(exact, "item", order, k)
 
     def _small_group_pairs(self) -> DataFrame:
         """Ordered pairs that share a small group, with their numbers of shared groups."""
+        others = self._small.selectExpr("grp", "item AS other", "class AS other_class")
         pairs = (
-            self._small.groupBy("grp")
-            .agg(F.collect_list("item").alias("items"))
-            .selectExpr("explode(items) AS item", "items")
-            .selectExpr("item", "explode(items) AS other")
+            self._small.join(others, "grp")
             .where("item != other")
-            .groupBy("item", "other")
+            .groupBy("item", "other", "class", "other_class", "largest")
             .agg(F.count("*").alias("shared_small"))
         )
-        pairs = lookup(pairs, self._classes, "item", "left")
-        pairs = lookup(pairs, self._classes.toDF("other", "other_class"), "other", "left")
-        shared_large = "coalesce(array_size(array_intersect(class, other_class)), 0)"
-        return pairs.selectExpr("item", "other", "shared_small", f"{shared_large} AS shared_large")
+        class_pairs = self._class_pairs().drop("largest")
+        return self._with_shared_large(lookup(pairs, class_pairs, ["class", "other_class"], "left"))
 
     def _class_pairs(self) -> DataFrame:
-        """Each class with every class that it meets in a group other than its own largest."""
-        classes = self._classes.select("class").distinct()
-        lesser_groups = classes.selectExpr(
-            "class", "explode(slice(class.grp, 2, size(class))) AS grp"
+        """In how many groups, other than its own largest, a class meets each class."""
+        others = self._class_groups.selectExpr("class AS other_class", "grp")
+        return (
+            lookup(others, self._class_groups.where("grp != largest"), "grp")
+            .groupBy("class", "other_class", "largest")
+            .agg(F.count("*").alias("shared_lesser"))
         )
-        all_groups = classes.selectExpr("class AS other_class", "explode(class.grp) AS grp")
-        return lookup(all_groups, lesser_groups, "grp").drop("grp").distinct()
+
+    def _with_shared_large(self, pairs: DataFrame) -> DataFrame:
+        """Complete ``shared_lesser`` to ``shared_large`` by looking up the largest group."""
+        holders = self._class_groups.selectExpr("class AS other_class", "grp AS largest")
+        pairs = flag_matches(pairs, holders, ["other_class", "largest"], "in_largest")
+        return pairs.selectExpr("*", "coalesce(shared_lesser, 0) + int(in_largest) AS shared_large")

@@ -43,6 +43,9 @@ def backfill(
     """
     folder = output_folder(shop.spark, output)
     inbox = f"{folder}/inbox"
+    if files.matching(shop.spark, files.literal(inbox)):
+        # A stopped backfill may have left half a delivery, so the rest must arrive along with it.
+        deliveries = 1
     parts = {
         name: _consecutive_parts(shop.delivered(name), column, deliveries)
         for name, column in arrival_order.items()
@@ -57,6 +60,8 @@ def backfill(
 
 def _consecutive_parts(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
     """Cut rows into parts of about equal size, in ascending order of a column."""
+    if parts == 1:
+        return [rows]
     shares = [number / parts for number in range(1, parts)]
     cuts = rows.approxQuantile(column, shares, 0.01) or [0] * len(shares)
     borders = [-(2**63), *map(int, cuts), None]

@@ -85,6 +85,14 @@ def test_transfers_survive_crashes_repeats_and_full_copies(spark, shop_of, run,
     assert_rows(summary, rows(recomputed.drop("name")))
 
 
+def test_a_backfill_that_stopped_in_mid_delivery_still_applies_in_order(spark, shop_of, tmp_path):
+    opening, requests = random_case(seed=9)
+    stores = [(store,) for store in STORES]
+    shop = shop_of(stores=stores, stores_inventory=opening, move_requests=requests)
+    deliver(tmp_path / "inbox", "move_requests", requests[:100])
+    assert_rows(stock.move_books_stream(spark, shop, tmp_path), replay(opening, requests)[2])
+
+
 def test_a_late_request_applies_on_arrival_and_a_refilled_shelf_alerts_again(shop_of, run):
     shop = shop_of(stores=[(1,), (2,)], books=[(B1,)], stores_inventory=[(1, B1, 3)])
     start = partial(stock.start_transfers, shop)
