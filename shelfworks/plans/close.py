@@ -15,8 +15,9 @@ from shelfworks.plans.publish import write_reports
 from shelfworks.reports.figures import stock_per_store
 from shelfworks.sources.shop import Source, open_shop
 from shelfworks.sources.snapshots import Output, Snapshot, SnapshotFolder, output_folder
+from shelfworks.transfers.ledger import ledger_entries
 from shelfworks.transfers.moves import write_transfers
-from shelfworks.transfers.ordered import apply_requests, ledger_entries
+from shelfworks.transfers.ordered import apply_requests
 
 
 def load_move_and_report(

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The plan is described anew after every stage, so the short form saves time in long plans.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

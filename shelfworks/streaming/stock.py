@@ -22,7 +22,7 @@ from shelfworks.sources.shop import Shop, Source, open_shop
 from shelfworks.sources.snapshots import Output
 from shelfworks.streaming.inbox import backfill
 from shelfworks.streaming.results import Batch, Results, start_stream
-from shelfworks.transfers import ordered
+from shelfworks.transfers import ledger, ordered
 from shelfworks.transfers.fold import RESULT_DDL
 
 LOW_STOCK = 3
@@ -76,19 +76,19 @@ def _apply_new_requests(shop: Shop, arrived: DataFrame, batch: Batch) -> DataFra
     if not batch.is_first:
         stock = materialize(batch.before.current(STOCK, matching=ordered.named_shelves(arrived)))
     applied = ordered.apply_to_stock(stock, batch.unseen(arrived, OUTCOMES), shop.stores())
-    return batch.append(OUTCOMES, ordered.with_status(applied))
+    return batch.append(OUTCOMES, ledger.with_status(applied))
 
 
 def _stock_changes(shop: Shop, applied: DataFrame, batch: Batch) -> DataFrame:
     if batch.is_first:
-        return ordered.stock_after(shop.delivered("stores_inventory"), applied)
-    return ordered.shelf_changes(applied)
+        return ledger.stock_after(shop.delivered("stores_inventory"), applied)
+    return ledger.shelf_changes(applied)
 
 
 def _summary(shop: Shop, applied: DataFrame, batch: Batch) -> DataFrame:
     """Every store's figures after the batch: the figures before it, plus its ledger entries."""
     rows_added = "CASE action WHEN 'insert' THEN 1 WHEN 'delete' THEN -1 ELSE 0 END"
-    changes = ordered.ledger_entries(applied).selectExpr(
+    changes = ledger.ledger_entries(applied).selectExpr(
         *SHELF, "delta AS units", f"{rows_added} AS titles"
     )
     if batch.is_first:

@@ -17,8 +17,9 @@ from shelfworks.sources.scratch import materialize
 from shelfworks.sources.shop import Shop, Source, open_shop
 from shelfworks.sources.snapshots import Output
 from shelfworks.transfers import fold
+from shelfworks.transfers.ledger import ledger_entries
 from shelfworks.transfers.moves import run_transfers
-from shelfworks.transfers.ordered import apply_requests, ledger_entries
+from shelfworks.transfers.ordered import apply_requests
 
 DETAIL_VIEW = "store_detail_rows"
 

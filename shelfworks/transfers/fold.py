@@ -92,7 +92,7 @@ def _fold(whole_lanes: list[pa.RecordBatch], rule: Rule, retry: bool) -> list[pa
     )
     for name, column in _offer(held.tolist(), moves, _numpy(requests["lane"]), rule, retry).items():
         requests = requests.append_column(name, column)
-    return requests.drop_columns("lane").to_batches()
+    return requests.to_batches()
 
 
 def _offer(

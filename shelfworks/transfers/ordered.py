@@ -1,8 +1,8 @@
 """Applies transfer requests as if they were made one by one, in ``seq`` order.
 
 One move can fund or starve the next, so net sums give wrong answers. But a request touches a
-single ISBN, so books are independent: stock and requests are shuffled by ISBN once, and all books
-are worked through side by side.
+single ISBN, so books are independent: stock and requests are shuffled once by *lane*, a hash of the
+ISBN, and all books are worked through side by side.
 
 A book with more rows than one task should take is set apart. Salting would break its order, so
 its requests are cut into consecutive slices instead. Each slice gets only the shelves it names,
@@ -17,25 +17,22 @@ from functools import partial
 from itertools import count
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfworks.operators.joins import flag_matches, having_keys, lookup, stack
 from shelfworks.operators.ranking import numbered
-from shelfworks.schema import SHELF
 from shelfworks.sources import files
 from shelfworks.sources.scratch import materialize, working_folder
 from shelfworks.sources.shop import Shop
 from shelfworks.transfers import fold
+from shelfworks.transfers.ledger import stock_after
 
 # The fold travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(fold)
 
 ROWS_PER_TASK = 1_000_000
 
-# What a store is told when the source cannot cover its request.
-INSUFFICIENT_STOCK_MESSAGE = "Inte tillräckligt med böcker på lager!"
-
 
 def apply_requests(shop: Shop, rule: fold.Rule = fold.guarded, retry: bool = False) -> DataFrame:
     """Apply the shop's requests to its opening stock, as ``apply_to_stock`` does."""
@@ -62,29 +59,33 @@ def apply_to_stock(
         "to_store_id",
         "known_destination",
     )
+    # Requests without an ISBN affect nothing, so they are spread over the lanes by seq.
+    requests = requests.selectExpr("*", "xxhash64(coalesce(isbn, string(seq))) AS lane")
+    stock = _in_lanes(stock)
     busy_lanes = (
-        stack([stock.select(F.xxhash64("isbn").alias("lane")), requests.select(_lane())])
+        stack([stock.select("lane"), requests.select("lane")])
         .groupBy("lane")
         .count()
         .where(F.col("count") > rows_per_task)
     )
     if busy_lanes.isEmpty():
-        return _fold_books(stock, requests, rule, retry)
+        return _fold_books(stock, requests, rule, retry).drop("lane")
 
     busy_lanes = materialize(busy_lanes)
 
-    def part(rows: DataFrame, how: str) -> DataFrame:
-        by_lane = rows.withColumn("lane", F.xxhash64("isbn"))
-        return lookup(by_lane, busy_lanes, "lane", how).select(*rows.columns).distinct()
+    def quiet(rows: DataFrame) -> DataFrame:
+        return lookup(rows, busy_lanes, "lane", "left_anti")
+
+    def busy(rows: DataFrame) -> DataFrame:
+        return materialize(lookup(rows, busy_lanes, "lane", "left_semi").distinct())
 
-    quiet = _fold_books(part(stock, "left_anti"), part(requests, "left_anti"), rule, retry)
-    busy = _SlicedFold(part(stock, "left_semi"), rule, rows_per_task)
-    return stack([quiet, *busy.apply(part(requests, "left_semi"), retry)])
+    in_slices = _SlicedFold(busy(stock), rule, rows_per_task).apply(busy(requests), retry)
+    at_once = _fold_books(quiet(stock), quiet(requests), rule, retry)
+    return stack([at_once, *in_slices]).drop("lane")
 
 
-def _lane() -> Column:
-    """A hash of the ISBN. Requests without one affect nothing, so they are spread by ``seq``."""
-    return F.xxhash64("isbn", F.when(F.col("isbn").isNull(), F.col("seq"))).alias("lane")
+def _in_lanes(stock: DataFrame) -> DataFrame:
+    return stock.withColumn("lane", F.xxhash64("isbn"))
 
 
 def _fold_books(stock: DataFrame, requests: DataFrame, rule: fold.Rule, retry: bool) -> DataFrame:
@@ -92,8 +93,7 @@ def _fold_books(stock: DataFrame, requests: DataFrame, rule: fold.Rule, retry: b
     columns = ", ".join(f"{name} {data_type}" for name, data_type in requests.dtypes)
     work = partial(fold.fold_partition, rule=rule, retry=retry)
     return (
-        stack([requests, stock.selectExpr("store_id AS from_store_id", "isbn", "quantity")])
-        .select("*", _lane())
+        stack([requests, stock.selectExpr("lane", "store_id AS from_store_id", "isbn", "quantity")])
         .repartition("lane")
         .sortWithinPartitions("lane")
         .mapInArrow(work, f"{columns}, {fold.RESULT_DDL}")
@@ -143,7 +143,7 @@ class _SlicedFold:
             applied = self._fold(offered, pass_number, retry=False)
             applied.write.parquet(f"{folder}/applied/{number}")
             applied = self._read(f"{pattern}/applied/{number}", like=applied)
-            self._stock = materialize(stock_after(self._stock, applied))
+            self._stock = _in_lanes(materialize(stock_after(self._stock, applied)))
             self._slices_done += 1
         return self._read(f"{pattern}/applied/*", like=applied)
 
@@ -164,66 +164,3 @@ class _SlicedFold:
 def named_shelves(requests: DataFrame) -> DataFrame:
     """The store and ISBN pairs that the requests could touch."""
     return requests.selectExpr("explode(array(from_store_id, to_store_id)) AS store_id", "isbn")
-
-
-def with_status(applied: DataFrame) -> DataFrame:
-    """Add each request's ``status`` and the ``message`` for the store that made it."""
-    status = (
-        F.when(F.expr("moved_in_pass IS NOT NULL"), "moved")
-        .when(F.expr("(source_before >= quantity) IS NOT TRUE"), "insufficient_stock")
-        .when(F.expr("quantity <= 0"), "invalid_quantity")
-        .when(F.expr("from_store_id = to_store_id"), "same_store")
-        .when(F.expr("NOT known_destination"), "unknown_store")
-        .otherwise("null_destination")
-    )
-    message = F.when(F.col("status") == "insufficient_stock", INSUFFICIENT_STOCK_MESSAGE)
-    return applied.withColumn("status", status).withColumn("message", message)
-
-
-def ledger_entries(applied: DataFrame) -> DataFrame:
-    """The debit and the credit of every move, with the shelf's balance afterwards.
-
-    ``action`` tells what became of the stock row, and ``step`` orders the entries of one book.
-    """
-    debit = (
-        "true, from_store_id, -quantity, source_before - quantity, "
-        "if(source_before = quantity, 'delete', 'update'), 2 * step"
-    )
-    credit = (
-        "credited, to_store_id, quantity, coalesce(destination_before, 0) + quantity, "
-        "if(destination_before IS NULL, 'insert', 'update'), 2 * step + 1"
-    )
-    return (
-        applied.where("moved_in_pass IS NOT NULL")
-        .selectExpr(
-            "seq",
-            "isbn",
-            "requested_at",
-            f"stack(2, {debit}, {credit}) AS (booked, store_id, delta, balance, action, step)",
-        )
-        .where("booked")
-        .drop("booked")
-    )
-
-
-def shelf_changes(applied: DataFrame) -> DataFrame:
-    """The last state of every shelf that the moves touched; ``deleted`` if its row vanished."""
-    return _last_states(_shelf_states(applied))
-
-
-def stock_after(stock: DataFrame, applied: DataFrame) -> DataFrame:
-    """The stock that the moves leave. Repeated opening rows collapse in the same shuffle."""
-    opening = stock.selectExpr(*SHELF, "quantity", "false AS deleted", "-1L AS step")
-    states = _last_states(opening.unionByName(_shelf_states(applied)))
-    return states.where("NOT deleted").drop("deleted")
-
-
-def _shelf_states(applied: DataFrame) -> DataFrame:
-    entries = ledger_entries(applied)
-    return entries.selectExpr(*SHELF, "balance AS quantity", "action = 'delete' AS deleted", "step")
-
-
-def _last_states(states: DataFrame) -> DataFrame:
-    return states.groupBy(*SHELF).agg(
-        F.max_by("quantity", "step").alias("quantity"), F.max_by("deleted", "step").alias("deleted")
-    )

@@ -20,8 +20,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Tests run many short plans, for which the optimising compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "2m",
+            "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving exposes any step that lets it shift a local time.
             "spark.sql.session.timeZone": "Europe/Stockholm",

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from shelfworks import SnapshotFolder
 from shelfworks.analytics.assortment import rebalance_plan
-from shelfworks.transfers import audit, fold, moves, ordered
+from shelfworks.transfers import audit, fold, ledger, moves, ordered
 from tests.builders import B1, B2, B3
 from tests.comparison import assert_rows, rows
 from tests.golden import CLOSING_STOCK, GOLDEN, REQUEST_STATUSES
@@ -39,8 +39,8 @@ def test_a_batch_equals_the_same_calls_made_one_by_one(shop_of, settings, rows_p
     statuses, _, closing = replay(stock, requests)
     shop = shop_of(stores=STORE_ROWS, stores_inventory=stock, move_requests=requests)
     applied = apply(shop, rows_per_task=rows_per_task)
-    assert_rows(ordered.with_status(applied).select("seq", "status"), statuses.items())
-    assert_rows(ordered.stock_after(shop.delivered("stores_inventory"), applied), closing)
+    assert_rows(ledger.with_status(applied).select("seq", "status"), statuses.items())
+    assert_rows(ledger.stock_after(shop.delivered("stores_inventory"), applied), closing)
 
 
 @pytest.mark.parametrize("rows_per_task", [ordered.ROWS_PER_TASK, 110, 70])
@@ -51,7 +51,7 @@ def test_retries_equal_repeated_passes(shop_of, rows_per_task):
     shop = shop_of(stores=STORE_ROWS, stores_inventory=stock, move_requests=requests)
     applied = apply(shop, retry=True, rows_per_task=rows_per_task)
     assert_rows(applied.select("seq", "moved_in_pass"), passes.items())
-    assert_rows(ordered.stock_after(shop.delivered("stores_inventory"), applied), closing)
+    assert_rows(ledger.stock_after(shop.delivered("stores_inventory"), applied), closing)
 
 
 def test_a_chain_offered_backwards_takes_one_pass_per_link(spark, shop_of, tmp_path):
@@ -72,8 +72,8 @@ def test_slicing_does_not_change_unguarded_moves(shop_of):
     whole = apply(shop, rule=fold.unguarded)
     sliced = apply(shop, rule=fold.unguarded, rows_per_task=50)
     assert_rows(sliced.drop("step"), rows(whole.drop("step")))
-    closing = rows(ordered.stock_after(shop.stock(), whole))
-    assert_rows(ordered.stock_after(shop.stock(), sliced), closing)
+    closing = rows(ledger.stock_after(shop.stock(), whole))
+    assert_rows(ledger.stock_after(shop.stock(), sliced), closing)
 
 
 def test_a_single_call_moves_one_copy_by_default_and_keeps_older_stock(spark, shop_of, tmp_path):
