@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfworks.analytics.facts import known_author_links, linked_ratings, of_known_books
@@ -59,18 +59,18 @@ def top_authors_by_stock_value(spark: SparkSession, source: Source, places: int
     """The authors whose books tie up the most money; each co-author gets a book's full value."""
     shop = open_shop(spark, source)
     valued = stock_per_book(spark, shop).where("stock_value IS NOT NULL")
-    order = [F.desc("stock_value"), "author_id"]
     leaders = (
         lookup(shop.table("book_authors"), valued, "isbn")
         .groupBy("author_id")
         .agg(F.sum("stock_value").alias("stock_value"))
         .join(shop.authors("first_name", "last_name"), "author_id")
-        .orderBy(*order)
+        .orderBy(F.desc("stock_value"), "author_id")
         .limit(places)
     )
-    place = F.row_number().over(Window.orderBy(*order))
-    return leaders.select(
-        place.alias("place"), "author_id", full_name().alias("name"), "stock_value"
+    # Only the rows within the limit are gathered and numbered.
+    entry = F.struct(-F.col("stock_value"), "author_id", full_name().alias("name"), "stock_value")
+    return leaders.select(F.posexplode(F.sort_array(F.collect_list(entry)))).selectExpr(
+        "pos + 1 AS place", "col.author_id", "col.name", "col.stock_value"
     )
 
 

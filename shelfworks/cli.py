@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from shelfworks.definitions import Job, find_jobs
 from shelfworks.integrity.checks import validate_database
+from shelfworks.plans.load import LoadedTables
 from shelfworks.schema import TABLES
 from shelfworks.session import build_session
 from shelfworks.sources.delimited import export_csv, load_csv
@@ -51,53 +52,65 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return args.run(spark, args)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfworks", description=__doc__)
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="shelfworks", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, documented: Callable | None = None):
+    def command(name: str, run: Callable, documented: Callable | None = None) -> ArgumentParser:
         description = inspect.getdoc(documented or run)
         summary = description.splitlines()[0].replace("%", "%%")
         options = commands.add_parser(name, help=summary, description=description)
         options.set_defaults(run=run)
-        options.add_argument("source", help="the folder to read from")
-        options.add_argument(
-            "--latest",
-            nargs=2,
-            action="append",
-            default=[],
-            metavar=("TABLE", "FOLDER"),
-            help="read a table from the newest snapshot in a job's output folder instead",
-        )
         return options
 
     for name, job in find_jobs().items():
-        _add_job_options(command(name, partial(_run_job, job), job), job)
+        _add_job_options(_with_source(command(name, partial(_run_job, job), job)), job)
 
-    move = command("move_book", _move_book)
+    move = _with_source(command("move_book", _move_book))
     move.add_argument("--from-store", type=int, required=True)
     move.add_argument("--to-store", type=int, required=True)
     move.add_argument("--isbn", required=True)
     move.add_argument("--quantity", type=int, default=1)
 
-    stream = command("stream", _stream)
+    stream = _with_source(command("stream", _stream))
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, help="holds a folder of Parquet files per feed")
     stream.add_argument("--every", help="keep running, with a batch this often, such as '1 minute'")
 
-    csv_commands = [command("export_csv", _export_csv), command("load_csv", _load_csv)]
-    for options in csv_commands:
-        options.add_argument("--table", choices=TABLES, required=True)
-    for options in (move, stream, *csv_commands):
+    export = _with_source(command("export_csv", _export_csv))
+    export.add_argument("--table", choices=TABLES, required=True)
+
+    load = command("load_csv", _load_csv)
+    load.add_argument("source", help="a folder of CSV files")
+    load.add_argument("--table", choices=TABLES, required=True)
+    load.add_argument("--crlf", action="store_true", help="rows end in CR LF rather than LF")
+
+    for options in (move, stream, export, load):
         options.add_argument("--output", metavar="FOLDER", required=True)
     return parser
 
 
+def _with_source(options: ArgumentParser) -> ArgumentParser:
+    options.add_argument("source", help="a folder with one <table>.parquet per table")
+    options.add_argument(
+        "--loaded", metavar="FOLDER", help="read the stored tables from a load's output instead"
+    )
+    options.add_argument(
+        "--latest",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "FOLDER"),
+        help="read a table from the newest snapshot in a job's output folder instead",
+    )
+    return options
+
+
 def _job_parameters(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def _add_job_options(options: argparse.ArgumentParser, job: Job) -> None:
+def _add_job_options(options: ArgumentParser, job: Job) -> None:
     for parameter in _job_parameters(job):
         read, placeholder = _OPTION_TYPES[parameter.annotation]
         flag = f"--{parameter.name.replace('_', '-')}"
@@ -112,15 +125,18 @@ def _add_job_options(options: argparse.ArgumentParser, job: Job) -> None:
     options.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
 
 
-def _shop(spark: SparkSession, args: argparse.Namespace) -> Shop:
+def _shop(spark: SparkSession, args: Namespace) -> Shop:
+    shop = Shop.from_folder(spark, args.source)
+    if args.loaded:
+        shop = LoadedTables(SnapshotFolder(spark, args.loaded).latest()).in_place_of(shop)
     newer = {
         name: SnapshotFolder(spark, folder).latest().read(name).select(*TABLES[name].columns)
         for name, folder in args.latest
     }
-    return Shop.from_folder(spark, args.source).replace(**newer)
+    return shop.replace(**newer)
 
 
-def _run_job(job: Job, spark: SparkSession, args: argparse.Namespace) -> int:
+def _run_job(job: Job, spark: SparkSession, args: Namespace) -> int:
     options = {parameter.name: getattr(args, parameter.name) for parameter in _job_parameters(job)}
     result = job(spark, _shop(spark, args), **options)
     if args.save:
@@ -134,7 +150,7 @@ def _run_job(job: Job, spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if passed else 1
 
 
-def _move_book(spark: SparkSession, args: argparse.Namespace) -> int:
+def _move_book(spark: SparkSession, args: Namespace) -> int:
     """Move copies of one book between two stores and write the new stock."""
     call = (args.from_store, args.to_store, args.isbn, args.quantity)
     result = move_book(_shop(spark, args), *call, output=args.output)
@@ -142,7 +158,7 @@ def _move_book(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if result.status == "moved" else 1
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
+def _stream(spark: SparkSession, args: Namespace) -> int:
     """Work through what has arrived in an inbox, resuming where the last run stopped."""
     start, feeds, needs_shop = _STREAMS[args.name]
     if needs_shop:
@@ -152,13 +168,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
-def _export_csv(spark: SparkSession, args: argparse.Namespace) -> int:
+def _export_csv(spark: SparkSession, args: Namespace) -> int:
     """Write a table as CSV files to a new folder."""
     export_csv(_shop(spark, args).delivered(args.table), args.output)
     return 0
 
 
-def _load_csv(spark: SparkSession, args: argparse.Namespace) -> int:
+def _load_csv(spark: SparkSession, args: Namespace) -> int:
     """Load a table from a folder of CSV files into a snapshot."""
-    load_csv(spark, args.source, args.table, args.output)
+    load_csv(spark, args.source, args.table, args.output, "\r\n" if args.crlf else "\n")
     return 0

@@ -35,7 +35,7 @@ SIGNS_OF_THEFT = {
 }
 
 _HOURS = range(24)
-_POWERS = range(3)
+_MEASURES = ("log_quantity", "log_value")
 
 
 def flag_unusual_requests(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,43 +79,37 @@ def _request_facts(shop: Shop) -> DataFrame:
 
 def _with_scores(requests: DataFrame) -> DataFrame:
     """Add ``quantity_score``, ``value_score`` and ``hour_share``."""
-
-    def power_sums(measure: str) -> str:
-        return f"array({', '.join(f'sum(pow({measure}, {power}))' for power in _POWERS)})"
-
-    per_hour = ", ".join(f"count_if(hour = {hour})" for hour in _HOURS)
-    habits = F.expr(
-        f"struct({power_sums('log_quantity')} AS log_quantity, "
-        f"{power_sums('log_value')} AS log_value, "
-        f"array({per_hour}) AS per_hour, count(hour) AS timed)"
-    )
-    stores = requests.groupBy("from_store_id").agg(habits.alias("store"))
-    hour_share = _blended_sql("per_hour[hour]", own="1", count="timed")
-    return (
-        lookup(requests, stores, "from_store_id", "left")
-        .withColumn("chain", requests.agg(habits).scalar())
-        .selectExpr(
-            *requests.columns,
-            f"{_score_sql('log_quantity')} AS quantity_score",
-            f"{_score_sql('log_value')} AS value_score",
-            f"{hour_share} AS hour_share",
-        )
+    return lookup(requests, _habits(requests), "from_store_id", "left").selectExpr(
+        *requests.columns,
+        f"{_score_sql('log_quantity')} AS quantity_score",
+        f"{_score_sql('log_value')} AS value_score",
+        "(per_hour[hour] - 1) / (hour_count - 1) AS hour_share",
     )
 
 
-def _blended_sql(total: str, own: str, count: str) -> str:
-    """A mean over the store's other requests, drawn towards the mean over the chain's."""
-    of_chain = f"try_divide(chain.{total} - {own}, chain.{count} - 1)"
-    return (
-        f"((store.{total} - {own} + {CHAIN_WEIGHT} * {of_chain}) "
-        f"/ (store.{count} - 1 + {CHAIN_WEIGHT}))"
-    )
+def _habits(requests: DataFrame) -> DataFrame:
+    """Each source store's counts and sums, with the typical requests of the chain added in."""
+    terms = {f"at_{hour}": f"int(hour = {hour})" for hour in _HOURS}
+    for measure in _MEASURES:
+        terms |= {f"{measure}_sum": measure, f"{measure}_squares": f"{measure} * {measure}"}
+    typical = requests.selectExpr(
+        [f"coalesce(avg({term}), 0) AS {name}" for name, term in terms.items()]
+    ).first()
+
+    sums = [
+        (F.expr(f"sum({term})") + CHAIN_WEIGHT * typical[name]).alias(name)
+        for name, term in terms.items()
+    ]
+    counts = [
+        (F.count(name) + CHAIN_WEIGHT).alias(f"{name}_count") for name in (*_MEASURES, "hour")
+    ]
+    habits = requests.groupBy("from_store_id").agg(*sums, *counts)
+    return habits.withColumn("per_hour", F.array([f"at_{hour}" for hour in _HOURS]))
 
 
 def _score_sql(measure: str) -> str:
-    mean, mean_square = (
-        _blended_sql(f"{measure}[{power}]", own=f"pow({measure}, {power})", count=f"{measure}[0]")
-        for power in (1, 2)
-    )
+    """Standard deviations above the mean, both taken with the request's own value left out."""
+    mean = f"({measure}_sum - {measure}) / ({measure}_count - 1)"
+    mean_square = f"({measure}_squares - {measure} * {measure}) / ({measure}_count - 1)"
     variance = f"greatest({mean_square} - pow({mean}, 2), {LEAST_DEVIATION**2})"
     return f"({measure} - {mean}) / sqrt({variance})"

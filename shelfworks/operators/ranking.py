@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from shelfworks.operators.joins import lookup
 from shelfworks.sources.scratch import materialize
 
 Order = Sequence[Column | str]
+Measure = tuple[Callable[[Column | str], Column], Column | str]
 
 # How a running aggregate continues from the value that earlier ranges reached.
 _CONTINUE = {
@@ -34,10 +35,7 @@ def top_k(frame: DataFrame, by: str | Sequence[str], order: Order, k: int) -> Da
 
 
 def running(
-    frame: DataFrame,
-    order: Order,
-    by: Sequence[str] = (),
-    **measures: tuple[Callable[[Column | str], Column], Column | str],
+    frame: DataFrame, order: Order, by: Sequence[str] = (), **measures: Measure
 ) -> DataFrame:
     """Add running aggregates over each group's rows up to and including the current one.
 
@@ -47,37 +45,38 @@ def running(
     are written down, since their sampled borders could differ if they were computed again.
     """
     ranged = materialize(
-        frame.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    ).withColumn("_group", F.struct(F.lit(0), *by))
-
-    before = Window.partitionBy("_group").orderBy("_range")
-    before = before.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        ranged.groupBy("_group", "_range")
-        .agg(*[aggregate(value).alias(name) for name, (aggregate, value) in measures.items()])
-        .select(
-            "_group",
-            "_range",
-            F.count("*").over(before).alias("_earlier"),
-            *[
-                aggregate(name).over(before).alias(f"_earlier_{name}")
-                for name, (aggregate, _) in measures.items()
-            ],
+        frame.repartitionByRange(*by, *order).selectExpr(
+            "*", "spark_partition_id() AS _range", "0 AS _all"
         )
-        .where("_earlier > 0")
     )
+    # A struct joins on null keys too, and makes the whole table one group when there is no key.
+    ranged = ranged.withColumn("_group", F.struct("_all", *by))
+    # Only the first group of a range can continue an earlier one: one row per partition at most.
+    carried = F.broadcast(_carried_over(ranged, measures))
 
-    so_far = Window.partitionBy("_group", "_range").orderBy(*order)
+    so_far = Window.partitionBy("_range", "_group").orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Only the first group of a range can continue an earlier one: one row per partition at most.
-    return ranged.join(F.broadcast(carried), ["_group", "_range"], "left").select(
-        *frame.columns,
-        *[
-            _CONTINUE[aggregate](F.col(f"_earlier_{name}"), aggregate(value).over(so_far)).alias(
-                name
-            )
-            for name, (aggregate, value) in measures.items()
-        ],
+    results = [
+        _CONTINUE[aggregate](F.col(f"_earlier_{name}"), aggregate(value).over(so_far)).alias(name)
+        for name, (aggregate, value) in measures.items()
+    ]
+    return ranged.join(carried, ["_range", "_group"], "left").select(*frame.columns, *results)
+
+
+def _carried_over(ranged: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    """For each group that began in an earlier range, what its measures had reached by then."""
+    earlier = Window.partitionBy("_group").orderBy("_range")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    totals = [aggregate(value).alias(name) for name, (aggregate, value) in measures.items()]
+    reached = [
+        aggregate(name).over(earlier).alias(f"_earlier_{name}")
+        for name, (aggregate, _) in measures.items()
+    ]
+    return (
+        ranged.groupBy("_range", "_group")
+        .agg(*totals)
+        .select("_range", "_group", F.count("*").over(earlier).alias("_ranges"), *reached)
+        .where("_ranges > 0")
     )
 
 

@@ -53,9 +53,8 @@ class Results:
     def current(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """A keyed table as it stands, or its rows that agree with ``matching`` on key columns."""
         last_full_copy = (len(self.snapshots) - 1) // BATCHES_PER_FULL_COPY * BATCHES_PER_FULL_COPY
-        versions = self._read(
-            self.snapshots[last_full_copy:], table.name, f"{table.ddl}, deleted boolean, batch int"
-        )
+        schema = f"{table.ddl}, deleted boolean, batch int"
+        versions = self._read(self.snapshots[last_full_copy:], _versions_of(table), schema)
         if matching is not None:
             versions = having_keys(versions, matching)
         values = [name for name in (*table.columns, "deleted") if name not in table.key]
@@ -108,7 +107,13 @@ class Batch:
             rows = self._snapshot.write(f"{table.name}_changes", rows)
             untouched = self.before.current(table).join(rows, list(table.key), "left_anti")
             rows = stack([rows.where("NOT deleted"), untouched.selectExpr("*", "false AS deleted")])
-        self._snapshot.write(table.name, rows.withColumn("batch", F.lit(self._snapshot.number)))
+        versions = rows.withColumn("batch", F.lit(self._snapshot.number))
+        self._snapshot.write(_versions_of(table), versions)
+
+
+def _versions_of(table: Table) -> str:
+    """Not the table's own name, so that one batch's changes cannot be mistaken for the table."""
+    return f"{table.name}_versions"
 
 
 def start_stream(

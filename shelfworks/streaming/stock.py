@@ -17,7 +17,6 @@ from shelfworks.functions.money import MONEY, line_value
 from shelfworks.operators.joins import lookup, stack
 from shelfworks.schema import MOVE_REQUESTS, SHELF, Table
 from shelfworks.session import side_by_side
-from shelfworks.sources.scratch import materialize
 from shelfworks.sources.shop import Shop, Source, open_shop
 from shelfworks.sources.snapshots import Output
 from shelfworks.streaming.inbox import backfill
@@ -74,8 +73,9 @@ def start_transfers(
 def _apply_new_requests(shop: Shop, arrived: DataFrame, batch: Batch) -> DataFrame:
     stock = shop.delivered("stores_inventory")
     if not batch.is_first:
-        stock = materialize(batch.before.current(STOCK, matching=ordered.named_shelves(arrived)))
-    applied = ordered.apply_to_stock(stock, batch.unseen(arrived, OUTCOMES), shop.stores())
+        stock = batch.before.current(STOCK, matching=ordered.named_shelves(arrived))
+    requests = batch.unseen(arrived, OUTCOMES)
+    applied = ordered.apply_to_stock(stock, requests, shop.stores(), narrowed=not batch.is_first)
     return batch.append(OUTCOMES, ledger.with_status(applied))
 
 

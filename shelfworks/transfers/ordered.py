@@ -46,12 +46,15 @@ def apply_to_stock(
     stores: DataFrame,
     rule: fold.Rule = fold.guarded,
     retry: bool = False,
+    narrowed: bool = False,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Return each request once, with what it met. Stock and requests may hold repeated rows.
 
     The added columns are those of ``fold.RESULT_DDL``; ``moved_in_pass`` is null for a refused
     request. With ``retry``, refused requests are offered again until a whole pass moves nothing.
+    ``narrowed`` says that the stock holds only ``named_shelves``, once each, and so need not be
+    counted to find the busy books.
     """
     requests = flag_matches(
         requests.withColumn("quantity", F.col("quantity").cast("bigint")),
@@ -62,12 +65,8 @@ def apply_to_stock(
     # Requests without an ISBN affect nothing, so they are spread over the lanes by seq.
     requests = requests.selectExpr("*", "xxhash64(coalesce(isbn, string(seq))) AS lane")
     stock = _in_lanes(stock)
-    busy_lanes = (
-        stack([stock.select("lane"), requests.select("lane")])
-        .groupBy("lane")
-        .count()
-        .where(F.col("count") > rows_per_task)
-    )
+    lanes = stack(rows.select("lane") for rows in ([requests] if narrowed else [requests, stock]))
+    busy_lanes = lanes.groupBy("lane").count().where(F.col("count") > rows_per_task)
     if busy_lanes.isEmpty():
         return _fold_books(stock, requests, rule, retry).drop("lane")
 

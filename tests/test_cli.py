@@ -34,11 +34,13 @@ def test_a_job_takes_its_parameters_as_options(spark, command, golden_dir, tmp_p
     assert spark.read.parquet(str(tmp_path / "stores")).count() == 3
 
 
-def test_the_audit_passes_or_fails(command, golden_dir, awkward_dir, tmp_path, capsys):
-    assert command("validate_database", golden_dir, "--output", tmp_path) == 0
-    assert capsys.readouterr().out.endswith("PASS\n")
-    assert command("validate_database", awkward_dir, "--output", tmp_path) == 1
+def test_the_audit_fails_before_a_load_and_passes_after_it(command, awkward_dir, tmp_path, capsys):
+    audit = ["validate_database", awkward_dir, "--output", tmp_path / "audit"]
+    assert command(*audit) == 1
     assert capsys.readouterr().out.endswith("FAIL\n")
+    command("load_database", awkward_dir, "--output", tmp_path / "load")
+    assert command(*audit, "--loaded", tmp_path / "load") == 0
+    assert capsys.readouterr().out.endswith("PASS\n")
 
 
 def test_a_move_can_build_on_the_last_one(command, golden_dir, tmp_path, capsys):

@@ -141,7 +141,7 @@ def test_ratings_rewrite_only_the_books_that_changed(spark, shop_of, run, tmp_pa
     run(start, reviews=[(1, None, None, 5, NOON)])
     final = run(start, reviews=[(1, None, None, 5, NOON), (2, None, None, 2)])
     assert_rows(final.current(reviews.RATINGS), [(B1, 2, 3.5, NOON, 7), (B2, 1, 5.0, NOON, 5)])
-    last_batch = SnapshotFolder(spark, tmp_path / "out").latest().read(reviews.RATINGS.name)
+    last_batch = SnapshotFolder(spark, tmp_path / "out").latest().read("book_ratings_versions")
     assert_rows(last_batch.select("isbn"), [(B1,)])
 
 
