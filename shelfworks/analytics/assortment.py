@@ -1,18 +1,16 @@
-"""What the stores carry compared with each other, and which transfers would even that out."""
+"""What the stores carry, compared with each other."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfworks.analytics.facts import holdings, in_known_stores
 from shelfworks.operators.joins import lookup
 from shelfworks.operators.overlap import overlap_counts
 from shelfworks.operators.ranking import first_free_ranks, numbered
-from shelfworks.schema import MOVE_REQUESTS
 from shelfworks.sources.scratch import materialize
-from shelfworks.sources.shop import Source, conform, open_shop
-from shelfworks.sources.snapshots import Output, write_snapshot
+from shelfworks.sources.shop import Source, open_shop
 
 
 def store_assortment_gaps(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
@@ -43,55 +41,3 @@ def store_overlap(spark: SparkSession, source: Source) -> DataFrame:
             "shared / (titles_a + titles_b - shared) AS jaccard",
         )
     )
-
-
-def plan_refills(stock: DataFrame, refill_to: int, keep: int) -> DataFrame:
-    """Per book, match the shelves below ``refill_to`` with those above ``keep``.
-
-    Lay a book's needs end to end on a line, neediest first, and its spare copies likewise, fullest
-    first. Between two neighbouring end points exactly one donor faces one needy store, and that
-    stretch is a transfer. So no donor is ever paired with a store that it does not serve. A book
-    has at most one row per store, and all the steps share one shuffle.
-    """
-    uneven = stock.where(f"quantity BETWEEN 0 AND {refill_to - 1} OR quantity > {keep}")
-    shelves = uneven.selectExpr(
-        "isbn",
-        "store_id",
-        f"quantity > {keep} AS gives",
-        f"greatest(quantity - {keep}, {refill_to} - quantity) AS copies",
-    )
-    queue = Window.partitionBy("isbn").orderBy(F.desc("copies"), "store_id")
-    given = F.sum(F.expr("if(gives, copies, 0)")).over(queue)
-    needed = F.sum(F.expr("if(gives, 0, copies)")).over(queue)
-    ends = shelves.withColumn("ends_at", F.when(F.col("gives"), given).otherwise(needed))
-
-    backwards = Window.partitionBy("isbn").orderBy(F.desc("ends_at"), "gives")
-    donor = F.last(F.expr("if(gives, store_id, NULL)"), ignorenulls=True).over(backwards)
-    needy = F.last(F.expr("if(gives, NULL, store_id)"), ignorenulls=True).over(backwards)
-    stretch = F.col("ends_at") - F.lead("ends_at", default=0).over(backwards)
-    transfers = ends.select(
-        "isbn", donor.alias("from_store_id"), needy.alias("to_store_id"), stretch.alias("quantity")
-    )
-    return transfers.dropna().where("quantity > 0")
-
-
-def rebalance_plan(
-    spark: SparkSession,
-    source: Source,
-    output: Output = None,
-    refill_to: int = 3,
-    keep: int = 10,
-    first_seq: int = 1,
-) -> DataFrame:
-    """Propose transfers that refill low shelves from stores with a surplus of the same book.
-
-    The plan is written as ``move_requests``, numbered from ``first_seq``, ready to be applied.
-    """
-    if keep < refill_to:
-        raise ValueError("a donor must keep at least what a shelf is refilled to")
-    shop = open_shop(spark, source)
-    route = ["isbn", "from_store_id", "to_store_id"]
-    transfers = plan_refills(in_known_stores(shop, shop.stock()), refill_to, keep)
-    plan = numbered(transfers, route, "seq")
-    requests = conform(plan.withColumn("seq", F.col("seq") + (first_seq - 1)), MOVE_REQUESTS)
-    return write_snapshot(requests, output, "move_requests").selectExpr(*route, "bigint(quantity)")

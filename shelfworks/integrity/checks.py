@@ -16,8 +16,8 @@ from shelfworks.integrity.rules import (
     violations,
     with_parents_looked_up,
 )
-from shelfworks.operators.joins import stack
-from shelfworks.schema import STORED_TABLES, Table
+from shelfworks.operators.joins import lookup, stack
+from shelfworks.schema import AUTHORS, BOOK_AUTHORS, BOOK_REVIEWS, STORED_TABLES, Table
 from shelfworks.sources.shop import Shop, Source, open_shop
 from shelfworks.sources.snapshots import Output, write_snapshot
 
@@ -130,6 +130,36 @@ def check_isbn_digits(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def check_date_order(spark: SparkSession, source: Source) -> DataFrame:
+    """Dates that cannot both be right, although no declared rule forbids them.
+
+    These are a death before birth, a book released before its author was born, and a review
+    written before its book came out.
+    """
+    shop = open_shop(spark, source)
+    authors, books = shop.authors("date_of_birth"), shop.books("release_date")
+    credits = lookup(lookup(shop.table("book_authors"), books, "isbn"), authors, "author_id")
+    reviews = lookup(shop.table("book_reviews"), shop.reviews("date_submitted"), "review_id")
+    reviews = lookup(reviews, books, "isbn")
+
+    def too_early(rows: DataFrame, table: Table, column: str, earliest: str) -> DataFrame:
+        return rows.where(f"date({column}) < {earliest}").select(
+            F.lit(table.name).alias("table_name"),
+            row_key(table),
+            F.lit(f"{column} before {earliest}").alias("problem"),
+            F.col(column).cast("date").alias("found"),
+            F.col(earliest).alias("earliest"),
+        )
+
+    return stack(
+        [
+            too_early(shop.table("authors"), AUTHORS, "date_of_death", "date_of_birth"),
+            too_early(credits, BOOK_AUTHORS, "release_date", "date_of_birth"),
+            too_early(reviews, BOOK_REVIEWS, "date_submitted", "release_date"),
+        ]
+    )
+
+
 def all_violations(shop: Shop) -> DataFrame:
     """Every broken rule of every stored row, found in one pass over each table.
 

@@ -8,7 +8,7 @@ from random import Random
 STORES = (1, 2, 3, 4, 5)
 
 
-def call(shelves: dict, source, destination, isbn, quantity) -> str:
+def call(shelves: dict, stores, source, destination, isbn, quantity) -> str:
     """Make one request against ``{(store, isbn): quantity}`` and return its status."""
     supply = shelves.get((source, isbn))
     if supply is None or quantity is None or supply < quantity:
@@ -17,7 +17,7 @@ def call(shelves: dict, source, destination, isbn, quantity) -> str:
         return "invalid_quantity"
     if source == destination:
         return "same_store"
-    if destination not in STORES:
+    if destination not in stores:
         return "unknown_store"
     if shelves.get((destination, isbn), 0) is None:
         return "null_destination"
@@ -28,14 +28,14 @@ def call(shelves: dict, source, destination, isbn, quantity) -> str:
     return "moved"
 
 
-def replay(stock, requests, retry=False) -> tuple[dict, dict, list[tuple]]:
+def replay(stock, requests, retry=False, stores=STORES) -> tuple[dict, dict, list[tuple]]:
     """Each request's last status, the pass in which it moved, and the closing stock."""
     shelves = {(store, isbn): quantity for store, isbn, quantity in stock}
     calls = {request[0]: request[1:5] for request in requests}
     statuses, passes = {}, dict.fromkeys(calls)
     for number in count(1):
         for seq in sorted(seq for seq in calls if passes[seq] is None):
-            statuses[seq] = call(shelves, *calls[seq])
+            statuses[seq] = call(shelves, stores, *calls[seq])
             passes[seq] = number if statuses[seq] == "moved" else None
         if not retry or number not in passes.values():
             return statuses, passes, [(*shelf, quantity) for shelf, quantity in shelves.items()]

@@ -6,9 +6,8 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from shelfworks import SnapshotFolder
-from shelfworks.analytics.assortment import rebalance_plan
-from shelfworks.transfers import audit, fold, ledger, moves, ordered
+from shelfworks import Shop, SnapshotFolder
+from shelfworks.transfers import audit, fold, ledger, moves, ordered, planning
 from tests.builders import B1, B2, B3
 from tests.comparison import assert_rows, rows
 from tests.golden import CLOSING_STOCK, GOLDEN, REQUEST_STATUSES
@@ -54,6 +53,14 @@ def test_retries_equal_repeated_passes(shop_of, rows_per_task):
     assert_rows(ledger.stock_after(shop.delivered("stores_inventory"), applied), closing)
 
 
+def test_retries_on_the_delivered_tables(spark, data_dir):
+    shop = Shop.from_folder(spark, data_dir / "sf0.01")
+    tables = (rows(shop.delivered(name)) for name in ("stores_inventory", "move_requests"))
+    stores = {store for (store,) in rows(shop.stores())}
+    _, passes, _ = replay(*tables, retry=True, stores=stores)
+    assert_rows(moves.retry_refused_moves(spark, shop), passes.items())
+
+
 def test_a_chain_offered_backwards_takes_one_pass_per_link(spark, shop_of, tmp_path):
     links = 300
     shop = shop_of(
@@ -111,7 +118,7 @@ def test_the_detail_view_shows_the_closing_stock_afterwards(spark, shop_of):
 def test_a_rebalance_plan_can_be_applied_as_it_is_written(spark, shop_of, tmp_path):
     stock = [(1, B1, 14), (2, B1, 11), (3, B1, 0), (4, B1, 2), (5, B1, 0)]
     shop = shop_of(stores=STORE_ROWS, stores_inventory=stock)
-    rebalance_plan(spark, shop, tmp_path, first_seq=100)
+    planning.rebalance_plan(spark, shop, tmp_path, first_seq=100)
     plan = SnapshotFolder(spark, tmp_path).latest().read("move_requests")
     written = moves.run_transfers(shop.replace(move_requests=plan))
     assert_rows(written.outcomes.select("seq", "status"), [(n, "moved") for n in (100, 101, 102)])
