@@ -30,6 +30,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    file_system, origin = resolve(spark, path)
+    _, target = resolve(spark, destination)
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(origin, target)):
+        raise OSError(f"could not move {path} to {destination}")
+
+
 def make_empty_file(spark: SparkSession, path: str) -> None:
     file_system, location = resolve(spark, path)
     file_system.create(location, False).close()

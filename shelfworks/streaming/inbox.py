@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from itertools import pairwise
 from os import PathLike
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,32 +41,29 @@ def backfill(
     orders it. The stream is started anew from its checkpoint for every delivery, as a scheduled
     job would be, and can go on with live deliveries to the same inbox afterwards.
     """
-    folder = output_folder(shop.spark, output)
-    inbox = f"{folder}/inbox"
-    if files.matching(shop.spark, files.literal(inbox)):
+    spark = shop.spark
+    folder = output_folder(spark, output)
+    inbox, run = f"{folder}/inbox", f"backfill-{uuid4().hex[:12]}"
+    if files.matching(spark, files.literal(inbox)):
         # A stopped backfill may have left half a delivery, so the rest must arrive along with it.
         deliveries = 1
-    parts = {
-        name: _consecutive_parts(shop.delivered(name), column, deliveries)
-        for name, column in arrival_order.items()
-    }
+    for name, column in arrival_order.items():
+        rows = shop.delivered(name)
+        rows = rows.withColumn("delivery", _delivery_number(rows, column, deliveries))
+        rows.write.partitionBy("delivery").parquet(f"{folder}/{run}/{name}")
+
     for number in range(deliveries):
-        for name in parts:
-            parts[name][number].write.mode("append").parquet(f"{inbox}/{name}")
-        streams = [read_inbox(shop.spark, inbox, name) for name in parts]
+        for name in arrival_order:
+            waiting = f"{folder}/{run}/{name}/delivery={number}"
+            files.make_folder(spark, waiting)
+            files.move(spark, waiting, f"{inbox}/{name}/{run}-{number}")
+        streams = [read_inbox(spark, inbox, name) for name in arrival_order]
         start(*streams, folder).awaitTermination()
-    return Results.in_folder(shop.spark, folder)
+    return Results.in_folder(spark, folder)
 
 
-def _consecutive_parts(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
-    """Cut rows into parts of about equal size, in ascending order of a column."""
-    if parts == 1:
-        return [rows]
-    shares = [number / parts for number in range(1, parts)]
-    cuts = rows.approxQuantile(column, shares, 0.01) or [0] * len(shares)
-    borders = [-(2**63), *map(int, cuts), None]
-    value = F.col(column)
-    return [
-        rows.where(value >= low if high is None else (value >= low) & (value < high))
-        for low, high in pairwise(borders)
-    ]
+def _delivery_number(rows: DataFrame, column: str, deliveries: int) -> Column:
+    """Cuts rows into parts of about equal size, numbered in ascending order of a column."""
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts = rows.approxQuantile(column, shares, 0.01) if shares else []
+    return sum(((F.col(column) >= int(cut)).cast("int") for cut in cuts), F.lit(0))

@@ -22,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "2m",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving exposes any step that lets it shift a local time.
