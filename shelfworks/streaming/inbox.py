@@ -44,7 +44,7 @@ def backfill(
     spark = shop.spark
     folder = output_folder(spark, output)
     inbox, run = f"{folder}/inbox", f"backfill-{uuid4().hex[:12]}"
-    if files.matching(spark, files.literal(inbox)):
+    if files.exists(spark, inbox):
         # A stopped backfill may have left half a delivery, so the rest must arrive along with it.
         deliveries = 1
     for name, column in arrival_order.items():
@@ -55,7 +55,9 @@ def backfill(
     for number in range(deliveries):
         for name in arrival_order:
             waiting = f"{folder}/{run}/{name}/delivery={number}"
-            files.make_folder(spark, waiting)
+            if not files.exists(spark, waiting):
+                # An empty delivery still makes a batch, so that the opening state gets stored.
+                shop.delivered(name).limit(0).write.parquet(waiting)
             files.move(spark, waiting, f"{inbox}/{name}/{run}-{number}")
         streams = [read_inbox(spark, inbox, name) for name in arrival_order]
         start(*streams, folder).awaitTermination()
@@ -66,4 +68,4 @@ def _delivery_number(rows: DataFrame, column: str, deliveries: int) -> Column:
     """Cuts rows into parts of about equal size, numbered in ascending order of a column."""
     shares = [number / deliveries for number in range(1, deliveries)]
     cuts = rows.approxQuantile(column, shares, 0.01) if shares else []
-    return sum(((F.col(column) >= int(cut)).cast("int") for cut in cuts), F.lit(0))
+    return sum(((F.col(column) >= cut).cast("int") for cut in cuts), F.lit(0))

@@ -128,6 +128,10 @@ def start_stream(
     """
     spark = rows.sparkSession
     folder = SnapshotFolder(spark, output)
+    checkpoint = f"{folder.path}/checkpoint"
+    mismatch = f"the checkpoint and the results in {folder.path} do not match"
+    if folder.complete() and not files.exists(spark, checkpoint):
+        raise RuntimeError(mismatch)
 
     def apply_once(batch_rows: DataFrame, batch_id: int) -> None:
         done = folder.complete()
@@ -138,12 +142,12 @@ def start_stream(
             # The batch is stored already, but its rows must flow for Spark to commit its state.
             batch_rows.write.format("noop").mode("append").save()
         else:
-            raise RuntimeError(f"the checkpoint and the results in {folder.path} do not match")
+            raise RuntimeError(mismatch)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = rows.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
     with _unless_set(spark, _STATE_SETTINGS):
-        return writer.option("checkpointLocation", f"{folder.path}/checkpoint").start()
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
 @contextmanager

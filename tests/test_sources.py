@@ -64,7 +64,7 @@ def test_cleaning_up_removes_only_the_blocks_own_intermediate_tables(spark):
     with scratch.cleaned_up(spark):
         step = scratch.materialize(spark.range(3))
         output = write_snapshot(step, None, "numbers")
-    assert not files.matching(spark, step.inputFiles()[0])
+    assert not files.exists(spark, step.inputFiles()[0])
     assert (earlier.count(), output.count()) == (2, 3)
 
 

@@ -159,9 +159,23 @@ def test_a_link_may_come_before_or_after_its_review(shop_of, run):
     assert_rows(final.current(reviews.WAITING_LINKS), [(B1, 3)])
 
 
-def test_results_without_their_checkpoint_stop_the_stream(spark, run, tmp_path):
-    for _ in range(2):
+def test_a_backfill_without_requests_stores_the_opening_stock(spark, shop_of):
+    shop = shop_of(stores=[(1,)], stores_inventory=[(1, B1, 3)])
+    assert_rows(stock.move_books_stream(spark, shop), [(1, B1, 3)])
+
+
+def test_keys_are_remembered_on_disk_without_changing_the_session(spark, run, tmp_path):
+    run(demand.start_hourly_requests, move_requests=[request(1, 0)])
+    assert "RocksDB" in (tmp_path / "out/checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+@pytest.mark.parametrize(("batches", "error"), [(0, RuntimeError), (1, StreamingQueryException)])
+def test_results_that_the_checkpoint_does_not_know_stop_it(spark, run, tmp_path, batches, error):
+    for _ in range(batches):
+        run(demand.start_hourly_requests, move_requests=[request(1, 0)])
+    for _ in range(batches + 1):
         with SnapshotFolder(spark, tmp_path / "out").create():
             pass
-    with pytest.raises(StreamingQueryException, match="do not match"):
-        run(demand.start_hourly_requests, move_requests=[request(1, 0)])
+    with pytest.raises(error, match="do not match"):
+        run(demand.start_hourly_requests, move_requests=[request(2, 0)])
