@@ -11,6 +11,7 @@ from shelfworks.analytics.facts import known_author_links, linked_ratings, of_kn
 from shelfworks.defaults import AS_OF
 from shelfworks.functions.aggregates import or_zero
 from shelfworks.functions.money import line_value
+from shelfworks.functions.rows import fan_out_sql
 from shelfworks.functions.text import full_name
 from shelfworks.functions.times import completed_years, local_time
 from shelfworks.operators.joins import lookup
@@ -105,18 +106,14 @@ def author_ratings(spark: SparkSession, source: Source) -> DataFrame:
     shop = open_shop(spark, source)
     credits = of_known_books(shop, shop.table("book_authors"))
     # A book's audience has one row per review and one per reviewing customer.
-    audiences = materialize(
-        linked_ratings(shop, "customer_id")
-        .selectExpr(
-            "isbn",
-            "stack(2, 'review', review_id, 1, rating, 0, 'customer', customer_id, 0, 0, 1) "
-            "AS (kind, id, ratings, rating_sum, reviewers)",
-        )
-        .dropna()
-        .distinct()
+    members = fan_out_sql(
+        {"id": "review_id", "ratings": "1", "rating_sum": "rating", "reviewers": "0"},
+        {"id": "customer_id", "ratings": "0", "rating_sum": "0", "reviewers": "1"},
     )
+    audiences = linked_ratings(shop, "customer_id").selectExpr("isbn", members).dropna().distinct()
+    audiences = materialize(audiences).withColumn("is_review", F.col("ratings") == 1)
     amounts = ["ratings", "rating_sum", "reviewers"]
-    totals = union_totals(credits, audiences, "author_id", "isbn", ["kind", "id"], amounts)
+    totals = union_totals(credits, audiences, "author_id", "isbn", ["is_review", "id"], amounts)
     return (
         shop.authors()
         .join(totals.withColumnRenamed("sets", "rated_books"), "author_id", "left")

@@ -9,8 +9,9 @@ from shelfworks.analytics.facts import holdings
 from shelfworks.functions.aggregates import or_zero, total
 from shelfworks.functions.books import litres
 from shelfworks.functions.money import line_value
+from shelfworks.functions.rows import fan_out_sql
 from shelfworks.functions.text import folded
-from shelfworks.operators.joins import lookup, stack
+from shelfworks.operators.joins import lookup, union_all
 from shelfworks.operators.ranking import running, top_k
 from shelfworks.reports.figures import stock_per_store, units_per_isbn
 from shelfworks.sources.shop import Source, open_shop
@@ -50,12 +51,12 @@ def stock_value_rollup(spark: SparkSession, source: Source) -> DataFrame:
     shop = open_shop(spark, source)
     stores = shop.stores("city").withColumn("city", folded("city"))
     per_store = stock_per_store(spark, shop).join(stores, "store_id")
-    at_every_level = per_store.selectExpr(
-        "units",
-        "stock_value",
-        "stack(3, 'store', city, store_id, titles, 'city', city, NULL, 0L, "
-        "'chain', NULL, NULL, 0L) AS (scope, city, store_id, titles)",
+    levels = fan_out_sql(
+        {"scope": "'store'", "city": "city", "store_id": "store_id", "titles": "titles"},
+        {"scope": "'city'", "city": "city", "store_id": "NULL", "titles": "NULL"},
+        {"scope": "'chain'", "city": "NULL", "store_id": "NULL", "titles": "NULL"},
     )
+    at_every_level = per_store.selectExpr("units", "stock_value", levels)
     listed = lookup(shop.delivered("stores_inventory"), stores, "store_id")
     listed = listed.select("city", "isbn").distinct()
     city_titles = listed.groupBy(F.lit("city").alias("scope"), "city").agg(
@@ -63,7 +64,7 @@ def stock_value_rollup(spark: SparkSession, source: Source) -> DataFrame:
     )
     chain_titles = listed.selectExpr("'chain' AS scope", "count(DISTINCT isbn) AS titles")
     return (
-        stack([at_every_level, city_titles, chain_titles])
+        union_all([at_every_level, city_titles, chain_titles])
         .groupBy("scope", "city", "store_id")
         .agg(*[total(name).alias(name) for name in ("titles", "units", "stock_value")])
     )

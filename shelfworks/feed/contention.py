@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfworks.operators.joins import lookup, stack
+from shelfworks.operators.joins import lookup, union_all
 from shelfworks.sources.scratch import materialize
 
 MENTIONS_PER_TASK = 1_000_000
@@ -34,7 +34,7 @@ def refused_statements(
     while mentions.count() > mentions_per_task:
         losers, mentions = _settle_unblocked(mentions)
         refused.append(losers)
-    return stack([*refused, _settle_in_order(mentions)])
+    return union_all([*refused, _settle_in_order(mentions)])
 
 
 def _contested(mentions: DataFrame) -> DataFrame:

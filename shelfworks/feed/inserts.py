@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfworks.feed.contention import MENTIONS_PER_TASK, refused_statements
 from shelfworks.feed.lines import by_target_sql, type_lines
 from shelfworks.integrity.rules import any_broken_sql, row_rules
-from shelfworks.operators.joins import flag_matches, having_keys, lookup, stack
+from shelfworks.operators.joins import flag_matches, having_keys, lookup, union_all
 from shelfworks.schema import FEED_TARGETS, TABLES, Table
 from shelfworks.sources.scratch import materialize
 from shelfworks.sources.shop import Shop, Source, conform, open_shop
@@ -42,7 +42,7 @@ def _mentions(shop: Shop, lines: DataFrame, targets: Sequence[Table]) -> DataFra
     mentioned = lines.selectExpr("statement_id", f"posexplode({own_key_first}) AS (position, key)")
     mentioned = mentioned.where("key IS NOT NULL")
     involved = {*keys, *(field.parent for table in targets for field in table.foreign_keys)}
-    stored = stack(
+    stored = union_all(
         shop.delivered(name).selectExpr(f"{_key_sql(name, TABLES[name].key)} AS key")
         for name in sorted(involved)
     )
@@ -83,7 +83,7 @@ def _own_faults(lines: DataFrame, mentions: DataFrame, targets: Sequence[Table])
         .when(F.count("key") > 0, "duplicate_key")
     )
     return (
-        stack([of_lines, clashes])
+        union_all([of_lines, clashes])
         .groupBy("statement_id")
         .agg(F.count("line").alias("line_count"), own_fault.alias("own_fault"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfworks.feed.lines import lines_for, names_sql
 from shelfworks.integrity.rules import row_rules
-from shelfworks.operators.joins import lookup, stack
+from shelfworks.operators.joins import lookup, union_all
 from shelfworks.schema import BOOKS, INSERT_FEED
 from shelfworks.sources.scratch import materialize
 from shelfworks.sources.shop import Shop, Source, open_shop
@@ -41,7 +41,7 @@ def _with_skip_reasons(shop: Shop) -> DataFrame:
     )
     stored = shop.delivered("books").selectExpr("isbn13", "true AS stored")
     existence = (
-        stack([complete.select("isbn13", "line_id"), stored])
+        union_all([complete.select("isbn13", "line_id"), stored])
         .groupBy("isbn13")
         .agg(F.min("line_id").alias("added_by"), F.bool_or("stored").alias("stored"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfworks.functions.books import cleaned_isbn, has_isbn_digits, has_valid_check_digit
+from shelfworks.functions.rows import fan_out_sql
 from shelfworks.integrity.rules import (
     Rule,
     any_broken_sql,
@@ -16,7 +17,7 @@ from shelfworks.integrity.rules import (
     violations,
     with_parents_looked_up,
 )
-from shelfworks.operators.joins import lookup, stack
+from shelfworks.operators.joins import lookup, union_all
 from shelfworks.schema import AUTHORS, BOOK_AUTHORS, BOOK_REVIEWS, STORED_TABLES, Table
 from shelfworks.sources.shop import Shop, Source, open_shop
 from shelfworks.sources.snapshots import Output, write_snapshot
@@ -28,7 +29,7 @@ def _row_violations(shop: Shop, *rule_names: str) -> DataFrame:
     for table in STORED_TABLES:
         if rules := [rule for rule in row_rules(table) if rule.name in rule_names]:
             found.append(violations(shop.delivered(table.name), table, rules))
-    return stack(found).distinct()
+    return union_all(found).distinct()
 
 
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
@@ -64,7 +65,7 @@ def check_value_rules(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _repeated_keys(shop: Shop, tables: Iterable[Table]) -> DataFrame:
-    return stack(
+    return union_all(
         shop.delivered(table.name)
         .groupBy(*table.key)
         .agg(F.count("*").alias("copies"))
@@ -98,18 +99,19 @@ def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
     def orphans(table: Table) -> DataFrame:
         rows, rules = with_parents_looked_up(shop.delivered(table.name), table, shop.keys)
         sides = (
-            f"{rule.broken}, '{field.name}', '{field.parent}', string({field.name})"
+            {
+                "is_orphan": rule.broken,
+                "column_name": f"'{field.name}'",
+                "parent_table": f"'{field.parent}'",
+                "missing_value": f"string({field.name})",
+            }
             for field, rule in zip(table.foreign_keys, rules, strict=True)
         )
         return rows.where(any_broken_sql(rules)).select(
-            F.lit(table.name).alias("table_name"),
-            row_key(table),
-            F.expr(f"stack({len(rules)}, {', '.join(sides)})").alias(
-                "is_orphan", "column_name", "parent_table", "missing_value"
-            ),
+            F.lit(table.name).alias("table_name"), row_key(table), F.expr(fan_out_sql(*sides))
         )
 
-    found = stack(orphans(table) for table in STORED_TABLES if table.foreign_keys)
+    found = union_all(orphans(table) for table in STORED_TABLES if table.foreign_keys)
     return found.where("is_orphan").drop("is_orphan").distinct()
 
 
@@ -151,7 +153,7 @@ def check_date_order(spark: SparkSession, source: Source) -> DataFrame:
             F.col(earliest).alias("earliest"),
         )
 
-    return stack(
+    return union_all(
         [
             too_early(shop.table("authors"), AUTHORS, "date_of_death", "date_of_birth"),
             too_early(credits, BOOK_AUTHORS, "release_date", "date_of_birth"),
@@ -174,7 +176,7 @@ def all_violations(shop: Shop) -> DataFrame:
         unique = Rule("primary_key", "|".join(table.key), "copies > 1")
         return violations(rows, table, [*rules, *foreign_keys, unique])
 
-    return stack(map(of_table, STORED_TABLES))
+    return union_all(map(of_table, STORED_TABLES))
 
 
 def validate_database(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

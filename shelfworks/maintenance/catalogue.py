@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfworks.defaults import AS_OF
 from shelfworks.functions.times import local_time
-from shelfworks.operators.joins import stack
+from shelfworks.operators.joins import union_all
 from shelfworks.schema import STORED_TABLES, TABLES
 from shelfworks.sources.shop import Shop, Source, open_shop
 from shelfworks.sources.snapshots import Output, SnapshotFolder, write_snapshot
@@ -28,7 +28,7 @@ def judge_deletes(shop: Shop, table_name: str, keys: DataFrame) -> DataFrame:
         for field in child.foreign_keys
         if field.parent == table_name
     }
-    mentions = stack(
+    mentions = union_all(
         shop.delivered(child)
         .select(*dict.fromkeys([*TABLES[child].key, column]))
         .distinct()

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfworks.defaults import SEED
-from shelfworks.operators.joins import lookup, stack
+from shelfworks.functions.rows import fan_out_sql
+from shelfworks.operators.joins import lookup, union_all
 from shelfworks.schema import SHELF
 from shelfworks.sources.shop import Source, open_shop
 from shelfworks.sources.snapshots import Output, write_snapshot
@@ -19,7 +20,7 @@ def _with_deltas(stock: DataFrame, deltas: DataFrame) -> DataFrame:
 
     One grouping stands in for dropping repeated stock rows, summing the deltas and a full join.
     """
-    rows = stack([stock.withColumn("stored", F.lit(True)), deltas.select(*SHELF, "delta")])
+    rows = union_all([stock.withColumn("stored", F.lit(True)), deltas.select(*SHELF, "delta")])
     return rows.groupBy(*SHELF).agg(
         F.max("quantity").alias("quantity"),
         F.sum("delta").alias("delta"),
@@ -50,13 +51,12 @@ def add_or_insert(stock: DataFrame, deltas: DataFrame) -> DataFrame:
 def update_quantity(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Project the existing stock rows as if every request were met, with no test of stock."""
     shop = open_shop(spark, source)
-    deltas = (
-        shop.requests("from_store_id", "to_store_id", "isbn", "quantity")
-        .where("quantity > 0")
-        .selectExpr(
-            "isbn", "stack(2, from_store_id, -quantity, to_store_id, quantity) AS (store_id, delta)"
-        )
+    both_sides = fan_out_sql(
+        {"store_id": "from_store_id", "delta": "-quantity"},
+        {"store_id": "to_store_id", "delta": "quantity"},
     )
+    requests = shop.requests("from_store_id", "to_store_id", "isbn", "quantity")
+    deltas = requests.where("quantity > 0").selectExpr("isbn", both_sides)
     projected = add_to_stored_rows(shop.delivered("stores_inventory"), deltas)
     return write_snapshot(projected, output, "stores_inventory")
 

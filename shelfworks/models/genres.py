@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfworks.analytics.facts import genre_links
 from shelfworks.functions.text import words
 from shelfworks.models.cut_offs import BOOKS_BEFORE, released_before
-from shelfworks.operators.joins import flag_matches, lookup, stack
+from shelfworks.operators.joins import flag_matches, lookup, union_all
 from shelfworks.operators.ranking import top_k
 from shelfworks.sources.scratch import materialize
 from shelfworks.sources.shop import Shop, Source, open_shop
@@ -71,7 +71,7 @@ def suggest_genres(
     commonest = shares.orderBy(F.desc("share"), "genre_id").limit(1).select("genre_id").scalar()
     fallback = others.select("isbn", commonest.alias("genre_id"), F.lit(0).alias("evidence"))
     totals = (
-        stack([lookup(_clues(shop, others), evidence, "clue"), fallback])
+        union_all([lookup(_clues(shop, others), evidence, "clue"), fallback])
         .groupBy("isbn", "genre_id")
         .agg(F.sum("evidence").alias("evidence"))
     )

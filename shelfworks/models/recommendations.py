@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfworks.models.cut_offs import REVIEWS_BEFORE, submitted_before
-from shelfworks.operators.joins import lookup, stack
+from shelfworks.operators.joins import lookup, union_all
 from shelfworks.operators.partners import Partners
 from shelfworks.operators.ranking import first_free_ranks, numbered, top_k
 from shelfworks.sources.scratch import materialize
@@ -60,7 +60,7 @@ def recommend_books(
     # Affinities are summed as decimals, so that ties do not depend on the order of the terms.
     affinity = F.sum(F.col("affinity").cast("decimal(18,15)")).cast("double")
     candidates = (
-        stack([popular, akin, history.withColumn("reviewed", F.lit(True))])
+        union_all([popular, akin, history.withColumn("reviewed", F.lit(True))])
         .groupBy("customer_id", "isbn")
         .agg(affinity.alias("affinity"), F.max("reviewed").alias("reviewed"))
         .where("reviewed IS NULL")

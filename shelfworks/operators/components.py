@@ -1,9 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each pass every node joins the neighbour with the lowest hash, and the edges are rewritten
-between those leaders. The graph shrinks by a constant factor whatever its shape, so even a long
-chain takes a logarithmic number of passes. A hub is only ever grouped or looked up, never
-collected. A remainder of checked size is finished in one task.
+In each pass every node picks a leader, the one with the lowest hash among itself and its
+neighbours, and the edges are rewritten between the leaders. The graph shrinks by a constant factor
+whatever its shape, so even a long chain takes a logarithmic number of passes. A hub is only ever
+grouped or looked up, never collected. A remainder of checked size is finished in one task.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfworks.functions.rows import fan_out_sql
 from shelfworks.operators.joins import lookup
 from shelfworks.sources.scratch import materialize
 
@@ -46,11 +47,12 @@ def linked_groups(
 
 def _component_labels(edges: DataFrame, edges_per_task: int) -> DataFrame:
     """For every node ``a`` of the edges ``(a, b)``, a ``label`` that its whole component shares."""
+    ends_and_candidates = fan_out_sql(*({"a": end, "b": other} for end in "ab" for other in "ab"))
     contractions = []
     edges = materialize(_tidy(edges))
     while edges.count() > edges_per_task:
         leaders = materialize(
-            edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (a, b)")
+            edges.selectExpr(ends_and_candidates)
             .groupBy("a")
             .agg(F.min_by("b", F.xxhash64(F.lit(len(contractions)), "b")).alias("leader"))
         )

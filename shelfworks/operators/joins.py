@@ -46,6 +46,6 @@ def having_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(table, keys.distinct(), keys.columns, "left_semi")
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -7,7 +7,7 @@ holds one row per pair of owners and task, and never one per pair and item.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from math import ceil
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 # Owners are hashed into tiles of about this size, which bounds the matrices that a task holds.
 OWNERS_PER_TILE = 1024
+ITEMS_PER_BLOCK = 4096
 
 
 def overlap_counts(
@@ -40,6 +41,12 @@ def overlap_counts(
             .select(*blocks.columns)
             .sortWithinPartitions("tile", "other_tile")
         )
+    partial_counts = blocks.mapInArrow(_multiplier(tiles), "a bigint, b bigint, shared bigint")
+    return partial_counts.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+
+
+def _multiplier(tiles: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The work of one task. It is a closure, so that it travels to executors by value."""
 
     def incidence(lists: pa.ListArray) -> pd.DataFrame:
         owner_codes = lists.flatten().dictionary_encode()
@@ -49,8 +56,8 @@ def overlap_counts(
 
     def products(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pd.DataFrame]]:
         for batch in batches:
-            for start in range(0, len(batch), 4 * OWNERS_PER_TILE):
-                rows = batch.slice(start, 4 * OWNERS_PER_TILE)
+            for start in range(0, len(batch), ITEMS_PER_BLOCK):
+                rows = batch.slice(start, ITEMS_PER_BLOCK)
                 tile_pairs = rows["tile"].to_numpy() * tiles + rows["other_tile"].to_numpy()
                 for tile_pair in np.unique(tile_pairs):
                     block = rows.filter(tile_pairs == tile_pair)
@@ -66,5 +73,4 @@ def overlap_counts(
             counts = shared.to_numpy()[i, j].astype(np.int64)
             yield pa.record_batch({"a": a[i], "b": b[j], "shared": counts})
 
-    partial_counts = blocks.mapInArrow(multiply, "a bigint, b bigint, shared bigint")
-    return partial_counts.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    return multiply

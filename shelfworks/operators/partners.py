@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfworks.functions.aggregates import set_fingerprint
-from shelfworks.operators.joins import flag_matches, lookup, stack
+from shelfworks.operators.joins import flag_matches, lookup, union_all
 from shelfworks.operators.ranking import top_k
 from shelfworks.sources.scratch import materialize
 
@@ -63,7 +63,7 @@ class Partners:
             "item", "size - 1 + coalesce(beyond, 0) AS partners"
         )
         return (
-            stack([only_in_small_groups, in_large_groups])
+            union_all([only_in_small_groups, in_large_groups])
             .groupBy("item")
             .agg(F.sum("partners").alias("partners"))
         )
@@ -86,7 +86,7 @@ class Partners:
             "item", "other", "shared_small + shared_large AS shared"
         )
         exact = (
-            stack([through_large, through_small])
+            union_all([through_large, through_small])
             .where("item != other AND shared >= 2")
             .groupBy("item", "other")
             .agg(F.max("shared").alias("shared"))

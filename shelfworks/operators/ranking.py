@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfworks.functions.rows import fan_out_sql
 from shelfworks.operators.joins import lookup
 from shelfworks.sources.scratch import materialize
 
@@ -97,9 +98,10 @@ def first_free_ranks(owners: DataFrame, taken: DataFrame, owner: str, k: int) ->
     if not 1 <= k <= _BLOCK:
         raise ValueError(f"k must be between 1 and {_BLOCK}")
     block, bit = f"(rank - 1) div {_BLOCK}", f"int((rank - 1) % {_BLOCK})"
-    marks = taken.selectExpr(
-        owner, f"stack(2, {block}, shiftleft(1L, {bit}), {block} + 1, 0L) AS (block, bits)"
+    own_and_next_block = fan_out_sql(
+        {"block": block, "bits": f"shiftleft(1L, {bit})"}, {"block": f"{block} + 1", "bits": "0L"}
     )
+    marks = taken.selectExpr(owner, own_and_next_block)
     open_blocks = (
         marks.unionByName(owners.selectExpr(owner, "0L AS block", "0L AS bits"))
         .groupBy(owner, "block")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfworks.operators.joins import lookup, stack
+from shelfworks.operators.joins import lookup, union_all
 from shelfworks.operators.ranking import top_k
 from shelfworks.sources.scratch import materialize
 
@@ -41,7 +41,7 @@ def union_totals(
     )
     extra = lookup(from_lesser, members.select(via, *member), [via, *member], "left_anti")
     return (
-        stack([largest, extra, owned.selectExpr(owner, "1 AS sets")])
+        union_all([largest, extra, owned.selectExpr(owner, "1 AS sets")])
         .groupBy(owner)
         .agg(F.count("sets").alias("sets"), *sums)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfworks.defaults import AS_OF
-from shelfworks.operators.joins import stack
+from shelfworks.operators.joins import union_all
 from shelfworks.reports.views import define_views
 from shelfworks.sources.shop import Shop, Source, open_shop
 from shelfworks.sources.snapshots import Output, Snapshot, SnapshotFolder
@@ -25,7 +25,7 @@ def publish_reports(
     """Publish the five reports as one snapshot and count the rows written for each."""
     with SnapshotFolder(spark, output).create() as snapshot:
         written = write_reports(open_shop(spark, source), snapshot, as_of)
-    return stack(
+    return union_all(
         report.select(F.lit(name).alias("report"), F.count("*").alias("row_count"))
         for name, report in written.items()
     )

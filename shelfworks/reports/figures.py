@@ -16,7 +16,7 @@ from shelfworks.functions.aggregates import or_zero, total
 from shelfworks.functions.money import line_value
 from shelfworks.functions.text import full_name
 from shelfworks.functions.times import local_time, year_boundaries
-from shelfworks.operators.joins import lookup, stack
+from shelfworks.operators.joins import lookup, union_all
 from shelfworks.sources.shop import Shop, Source, open_shop
 
 # Authors who agree on these columns are one person to the author report, whatever their ids.
@@ -101,7 +101,7 @@ def under_every_store(shop: Shop, stock_lines: DataFrame) -> DataFrame:
     stores = shop.stores("name")
     stocked = shop.delivered("stores_inventory").select("store_id").distinct()
     empty = stores.join(stocked, "store_id", "left_anti")
-    return stack([lookup(stock_lines, stores, "store_id"), empty])
+    return union_all([lookup(stock_lines, stores, "store_id"), empty])
 
 
 def term_lists(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,4 +1,4 @@
 SELECT isbn,
-       regexp_replace(format('{:,.2f}', rounded_price::DECIMAL(18, 2)), '^(-?)(\d\.)', '\10\2') || ':-'
+       regexp_replace(format('{:,.2f}', rounded_price::DECIMAL(26, 2)), '^(-?)(\d\.)', '\10\2') || ':-'
            AS label
 FROM {{book_rows}}

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfworks.operators.joins import having_keys, lookup, stack
+from shelfworks.operators.joins import having_keys, lookup
 from shelfworks.schema import Table
 from shelfworks.sources import files
 from shelfworks.sources.scratch import cleaned_up
@@ -106,7 +106,8 @@ class Batch:
         if not self.is_first and self._snapshot.number % BATCHES_PER_FULL_COPY == 0:
             rows = self._snapshot.write(f"{table.name}_changes", rows)
             untouched = self.before.current(table).join(rows, list(table.key), "left_anti")
-            rows = stack([rows.where("NOT deleted"), untouched.selectExpr("*", "false AS deleted")])
+            rows = untouched.withColumn("deleted", F.lit(False)).unionByName(rows)
+            rows = rows.where("NOT deleted")
         versions = rows.withColumn("batch", F.lit(self._snapshot.number))
         self._snapshot.write(_versions_of(table), versions)
 

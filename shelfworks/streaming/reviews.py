@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfworks.feed.lines import lines_for
 from shelfworks.functions.books import is_rated
 from shelfworks.integrity.rules import any_broken_sql, row_rules, with_parents_looked_up
-from shelfworks.operators.joins import flag_matches, having_keys, lookup, stack
+from shelfworks.operators.joins import flag_matches, having_keys, lookup, union_all
 from shelfworks.reports.figures import with_reviewer
 from shelfworks.schema import BOOK_REVIEWS, INSERT_FEED, REVIEWS, Table
 from shelfworks.session import side_by_side
@@ -59,7 +59,7 @@ def judge_review_lines(shop: Shop, lines: DataFrame, taken_ids: DataFrame) -> Da
     sound = lines.where(f"problem IS NULL AND NOT {invalid} AND NOT {orphan}")
     taken = having_keys(taken_ids, lines.select("id"))
     holders = (
-        stack([sound.select("id", "line_id"), taken.withColumn("stored", F.lit(True))])
+        union_all([sound.select("id", "line_id"), taken.withColumn("stored", F.lit(True))])
         .groupBy("id")
         .agg(F.min("line_id").alias("taken_by"), F.bool_or("stored").alias("stored"))
     )
@@ -80,7 +80,7 @@ def start_review_inserts(
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
         lines = lines_for(batch.unseen(arrived, VERDICTS), REVIEWS)
-        taken = stack([shop.delivered("reviews"), batch.before.appended(REVIEWS)]).select("id")
+        taken = union_all([shop.delivered("reviews"), batch.before.appended(REVIEWS)]).select("id")
         judged = materialize(judge_review_lines(shop, lines, taken))
         parts = [
             (REVIEWS, judged.where("status = 'inserted'")),
@@ -112,7 +112,7 @@ def start_book_ratings(
         isbns = added.select("isbn")
         added = added.join(shop.limited_to(books=isbns).books(), "isbn", "left_semi")
         totals = (
-            stack([added, batch.before.current(RATINGS, matching=isbns)])
+            union_all([added, batch.before.current(RATINGS, matching=isbns)])
             .groupBy("isbn")
             .agg(
                 F.sum("ratings").alias("ratings"),
@@ -137,13 +137,13 @@ def start_review_links(
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
         fresh = batch.append(_ARRIVALS, arrived)
-        open_links = stack(
+        open_links = union_all(
             [
                 fresh.where("isbn IS NOT NULL").selectExpr("isbn", "review_id", "false AS waited"),
                 batch.before.current(WAITING_LINKS).withColumn("waited", F.lit(True)),
             ]
         )
-        all_reviews = stack([fresh, batch.before.appended(_ARRIVALS)]).where("isbn IS NULL")
+        all_reviews = union_all([fresh, batch.before.appended(_ARRIVALS)]).where("isbn IS NULL")
         wanted = having_keys(all_reviews.drop("isbn"), open_links.select("review_id"))
         matched = materialize(flag_matches(open_links, wanted, "review_id", "met"))
         # The waiting list changes by the new links that found no review and the old ones that did.
@@ -155,7 +155,7 @@ def start_review_links(
         side_by_side(shop.spark, writes)
 
     # Both feeds share one stream, in which a review is the row without an ISBN.
-    arrivals = stack([_without_text(reviews), links]).dropDuplicates(["review_id", "isbn"])
+    arrivals = union_all([_without_text(reviews), links]).dropDuplicates(["review_id", "isbn"])
     return start_stream(arrivals, apply, output, every)
 
 

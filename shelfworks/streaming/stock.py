@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfworks.functions.aggregates import total
 from shelfworks.functions.money import MONEY, line_value
-from shelfworks.operators.joins import lookup, stack
+from shelfworks.operators.joins import lookup, union_all
 from shelfworks.schema import MOVE_REQUESTS, SHELF, Table
 from shelfworks.session import side_by_side
 from shelfworks.sources.shop import Shop, Source, open_shop
@@ -105,7 +105,7 @@ def _summary(shop: Shop, applied: DataFrame, batch: Batch) -> DataFrame:
     )
     figures = SUMMARY.columns[1:]
     return (
-        stack([changes, batch.before.current(SUMMARY), shop.stores()])
+        union_all([changes, batch.before.current(SUMMARY), shop.stores()])
         .groupBy("store_id")
         .agg(*[total(name).alias(name) for name in figures])
         .join(shop.stores(), "store_id", "left_semi")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfworks.functions.aggregates import total
 from shelfworks.functions.money import line_value
+from shelfworks.functions.rows import fan_out_sql
 from shelfworks.functions.times import month_start
-from shelfworks.operators.joins import lookup, stack
+from shelfworks.operators.joins import lookup, union_all
 from shelfworks.operators.ranking import running
 from shelfworks.reports.figures import store_detail_rows
 from shelfworks.reports.views import define_view
@@ -53,7 +54,7 @@ def month_end_store_stock(spark: SparkSession, source: Source) -> DataFrame:
     # The opening stock has no month, which sorts it first. A store has one row per month here.
     to_date = Window.partitionBy("store_id").orderBy(F.asc_nulls_first("month_start"))
     return (
-        stack([booked, idle_months, opening])
+        union_all([booked, idle_months, opening])
         .groupBy("store_id", "month_start")
         .agg(*[total(name).alias(name) for name in ("units_in", "units_out", "change")])
         .withColumn("closing_units", F.sum("change").over(to_date))
@@ -69,16 +70,15 @@ def stockout_spells(spark: SparkSession, source: Source) -> DataFrame:
     A shelf can only be refilled, or be asked in vain, while it has no row. So each such event
     belongs to the spell that the shelf's latest emptying began.
     """
-    emptying = "from_store_id, if(credited AND source_before = quantity, 'emptying', NULL)"
-    refill = "to_store_id, if(credited AND destination_before IS NULL, 'refill', NULL)"
-    refusal = "from_store_id, if(source_before IS NULL, 'refusal', NULL)"
-    events = materialize(
-        apply_requests(open_shop(spark, source))
-        .selectExpr(
-            "seq", "isbn", f"stack(3, {emptying}, {refill}, {refusal}) AS (store_id, event)"
-        )
-        .dropna()
+    emptying = "if(credited AND source_before = quantity, 'emptying', NULL)"
+    refill = "if(credited AND destination_before IS NULL, 'refill', NULL)"
+    refusal = "if(source_before IS NULL, 'refusal', NULL)"
+    both_shelves = fan_out_sql(
+        {"store_id": "from_store_id", "event": f"coalesce({emptying}, {refusal})"},
+        {"store_id": "to_store_id", "event": refill},
     )
+    applied = apply_requests(open_shop(spark, source))
+    events = materialize(applied.selectExpr("seq", "isbn", both_shelves).dropna())
     emptied_by = F.when(F.col("event") == "emptying", F.col("seq"))
     return (
         running(events, ["seq"], SHELF, start_seq=(F.max, emptied_by))
@@ -143,15 +143,17 @@ def unguarded_move_losses(spark: SparkSession, source: Source) -> DataFrame:
     the destination is unknown or uncounted. This job measures what the other guards are worth.
     """
     shop = open_shop(spark, source)
-    debit = "from_store_id, -quantity, 1L, if(credited, 0, quantity)"
-    credit = "to_store_id, if(credited, quantity, 0), 0L, 0L"
-    bookings = (
-        apply_requests(shop, fold.unguarded)
-        .where("moved_in_pass IS NOT NULL")
-        .selectExpr("isbn", f"stack(2, {debit}, {credit}) AS (store_id, quantity, passed, lost)")
-    )
+    debit = {"store_id": "from_store_id", "quantity": "-quantity", "passed": "1", "lost": "0L"}
+    credit = {
+        "store_id": "to_store_id",
+        "quantity": "if(credited, quantity, 0)",
+        "passed": "0",
+        "lost": "if(credited, 0, quantity)",
+    }
+    passed = apply_requests(shop, fold.unguarded).where("moved_in_pass IS NOT NULL")
+    bookings = passed.selectExpr("isbn", fan_out_sql(debit, credit))
     return (
-        stack([bookings, shop.stock()])
+        union_all([bookings, shop.stock()])
         .groupBy(*SHELF)
         .agg(*[total(name).alias(name) for name in ("quantity", "passed", "lost")])
         .groupBy("isbn")

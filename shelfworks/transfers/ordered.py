@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfworks.operators.joins import flag_matches, having_keys, lookup, stack
+from shelfworks.operators.joins import flag_matches, having_keys, lookup, union_all
 from shelfworks.operators.ranking import numbered
 from shelfworks.sources import files
 from shelfworks.sources.scratch import materialize, working_folder
@@ -65,8 +65,8 @@ def apply_to_stock(
     # Requests without an ISBN affect nothing, so they are spread over the lanes by seq.
     requests = requests.selectExpr("*", "xxhash64(coalesce(isbn, string(seq))) AS lane")
     stock = _in_lanes(stock)
-    lanes = stack(rows.select("lane") for rows in ([requests] if narrowed else [requests, stock]))
-    busy_lanes = lanes.groupBy("lane").count().where(F.col("count") > rows_per_task)
+    counted = requests if narrowed else requests.select("lane").union(stock.select("lane"))
+    busy_lanes = counted.groupBy("lane").count().where(F.col("count") > rows_per_task)
     if busy_lanes.isEmpty():
         return _fold_books(stock, requests, rule, retry).drop("lane")
 
@@ -80,7 +80,7 @@ def apply_to_stock(
 
     in_slices = _SlicedFold(busy(stock), rule, rows_per_task).apply(busy(requests), retry)
     at_once = _fold_books(quiet(stock), quiet(requests), rule, retry)
-    return stack([at_once, *in_slices]).drop("lane")
+    return union_all([at_once, *in_slices]).drop("lane")
 
 
 def _in_lanes(stock: DataFrame) -> DataFrame:
@@ -91,8 +91,9 @@ def _fold_books(stock: DataFrame, requests: DataFrame, rule: fold.Rule, retry: b
     """Fold books that each fit a task, with one shuffle and a sort on a single number."""
     columns = ", ".join(f"{name} {data_type}" for name, data_type in requests.dtypes)
     work = partial(fold.fold_partition, rule=rule, retry=retry)
+    shelves = stock.selectExpr("lane", "store_id AS from_store_id", "isbn", "quantity")
     return (
-        stack([requests, stock.selectExpr("lane", "store_id AS from_store_id", "isbn", "quantity")])
+        union_all([requests, shelves])
         .repartition("lane")
         .sortWithinPartitions("lane")
         .mapInArrow(work, f"{columns}, {fold.RESULT_DDL}")

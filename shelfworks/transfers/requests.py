@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfworks.functions.rows import fan_out_sql
 from shelfworks.functions.times import duration, whole_periods
 from shelfworks.operators.joins import flag_matches, having_keys, lookup
 from shelfworks.operators.ranking import running
@@ -72,30 +73,14 @@ def returned_requests(
     request appears on both routes, once asking and once offering itself as a return, and one scan
     backwards in time hands every asker the nearest offer.
     """
-    requests = (
-        open_shop(spark, source)
-        .requests("from_store_id", "to_store_id", "isbn", "quantity", "requested_at")
-        .dropna()
-        .where("quantity > 0 AND from_store_id != to_store_id")
-        .selectExpr(
-            "*",
-            "least(from_store_id, to_store_id) AS low",
-            "greatest(from_store_id, to_store_id) AS high",
-        )
-    )
-    link = ["isbn", "low", "high"]
-    two_way = (
-        requests.groupBy(*link)
-        .agg(F.expr("min(from_store_id) != max(from_store_id) AS two_way"))
-        .where("two_way")
+    requests = open_shop(spark, source).table("move_requests").dropna()
+    requests = _on_two_way_routes(requests.where("quantity > 0 AND from_store_id != to_store_id"))
+    asking_and_offering = fan_out_sql(
+        {"from_store_id": "from_store_id", "to_store_id": "to_store_id", "is_offer": "false"},
+        {"from_store_id": "to_store_id", "to_store_id": "from_store_id", "is_offer": "true"},
     )
-    both_routes = materialize(lookup(requests, two_way, link, "left_semi")).selectExpr(
-        "seq",
-        "isbn",
-        "quantity",
-        "requested_at",
-        "stack(2, from_store_id, to_store_id, false, to_store_id, from_store_id, true) "
-        "AS (from_store_id, to_store_id, is_offer)",
+    both_routes = materialize(requests).selectExpr(
+        "seq", "isbn", "quantity", "requested_at", asking_and_offering
     )
     offer = F.when(F.col("is_offer"), F.struct("requested_at", "seq", "quantity"))
     # At equal times askers are scanned first, since a return must be strictly later.
@@ -117,3 +102,13 @@ def returned_requests(
             "least(quantity, back.quantity) AS returned_units",
         )
     )
+
+
+def _on_two_way_routes(requests: DataFrame) -> DataFrame:
+    """The requests whose book is ever asked for in the opposite direction too; most are not."""
+    stores = ("from_store_id", "to_store_id")
+    requests = requests.withColumns({"low": F.least(*stores), "high": F.greatest(*stores)})
+    route = ["isbn", "low", "high"]
+    both_ways = F.min("from_store_id") != F.max("from_store_id")
+    routes = requests.groupBy(*route).agg(both_ways.alias("both_ways"))
+    return lookup(requests, routes.where("both_ways"), route, "left_semi").drop("low", "high")

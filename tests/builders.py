@@ -59,6 +59,8 @@ def write_folder(folder: Path, **tables: Rows) -> Path:
 
 
 def deliver(inbox: Path, name: str, rows: Rows) -> None:
-    """Put one file of a feed into a stream's inbox."""
+    """Put one file of a feed into a stream's inbox, so that it appears whole."""
     (inbox / name).mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(TABLES[name], rows), inbox / name / f"{uuid4().hex}.parquet")
+    unfinished = inbox / f"{uuid4().hex}.parquet"
+    pq.write_table(arrow_table(TABLES[name], rows), unfinished)
+    unfinished.rename(inbox / name / unfinished.name)

@@ -110,6 +110,20 @@ def test_a_late_request_corrects_its_hour_and_a_repeat_does_not(run, crash):
     assert_rows(final.current(demand.HOURS), [(1, NOON, 2, 2), (1, at(60_000), 1, 1)])
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "out"
+    deliver(inbox, "move_requests", [request(1, 0)])
+    requests = read_inbox(spark, inbox, "move_requests")
+    query = demand.start_hourly_requests(requests, output, every="1 second")
+    try:
+        query.processAllAvailable()
+        deliver(inbox, "move_requests", [request(2, 1)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(results.Results.in_folder(spark, output).current(demand.HOURS), [(1, NOON, 2, 2)])
+
+
 def test_late_requests_extend_and_bridge_sessions(run):
     start = demand.start_picking_sessions
     first = run(start, move_requests=[request(1, 0), request(2, 60), request(3, 91)])
