@@ -1,4 +1,5 @@
 SELECT isbn,
-       regexp_replace(format('{:,.2f}', rounded_price::DECIMAL(26, 2)), '^(-?)(\d\.)', '\10\2') || ':-'
-           AS label
+       regexp_replace(
+           reverse(regexp_replace(reverse(rounded_price::DECIMAL(26, 2)::VARCHAR), '(\d{3})\B', '\1,', 'g')),
+           '^(-?)(\d\.)', '\10\2') || ':-' AS label
 FROM {{book_rows}}

@@ -74,6 +74,15 @@ def test_a_cluster_without_a_shared_folder_is_an_error():
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_without_a_shared_folder_gets_one_and_keeps_it():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert scratch.shared_folder(session) == scratch.shared_folder(session) == chosen[1]
+
+
 def test_frames_take_defaults_and_unknown_names_are_refused(spark):
     requests = frame(spark, "seq int, isbn string", [(1, "a")])
     shop = Shop.from_frames(spark, move_requests=requests)
