@@ -81,9 +81,12 @@ class SnapshotFolder:
         return max((snapshot.number + 1 for snapshot in self.complete()), default=0)
 
     @contextmanager
-    def create(self) -> Iterator[Snapshot]:
-        """A new snapshot, which becomes visible when the block ends without an error."""
-        number = self.next_number()
+    def create(self, number: int | None = None) -> Iterator[Snapshot]:
+        """A new snapshot, which becomes visible when the block ends without an error.
+
+        A writer that knows the next ``number`` can give it, and spare listing the folder.
+        """
+        number = self.next_number() if number is None else number
         snapshot = Snapshot(self.spark, number, f"{self.path}/{number:08d}-{uuid4().hex[:12]}")
         yield snapshot
         files.make_empty_file(self.spark, snapshot.location(COMPLETE_MARK))

@@ -131,14 +131,15 @@ def start_stream(
     folder = SnapshotFolder(spark, output)
     checkpoint = f"{folder.path}/checkpoint"
     mismatch = f"the checkpoint and the results in {folder.path} do not match"
-    if folder.complete() and not files.exists(spark, checkpoint):
+    done = folder.complete()
+    if done and not files.exists(spark, checkpoint):
         raise RuntimeError(mismatch)
 
     def apply_once(batch_rows: DataFrame, batch_id: int) -> None:
-        done = folder.complete()
         if batch_id == len(done):
-            with cleaned_up(spark), folder.create() as snapshot:
+            with cleaned_up(spark), folder.create(batch_id) as snapshot:
                 apply(batch_rows, Batch(Results(spark, done), snapshot))
+            done.append(snapshot)
         elif batch_id == len(done) - 1:
             # The batch is stored already, but its rows must flow for Spark to commit its state.
             batch_rows.write.format("noop").mode("append").save()
