@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfworks.operators.joins import having_keys, lookup
 from shelfworks.schema import Table
+from shelfworks.session import is_local
 from shelfworks.sources import files
 from shelfworks.sources.scratch import cleaned_up
 from shelfworks.sources.shop import conform
@@ -148,7 +149,11 @@ def start_stream(
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = rows.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
-    with _unless_set(spark, _STATE_SETTINGS):
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition has its own state store, and one machine gains nothing from 200 of them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _unless_set(spark, settings):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
