@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 
 def lookup(
@@ -20,9 +21,11 @@ def lookup(
     Joining on the key's hash as well changes no result but gives the join shuffles of its own.
 
     There is no broadcast hint: Spark broadcasts a side only while its size is under the threshold.
+
+    A key must have one type on both sides, or be a whole number of any width on both.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = f"hash({', '.join(keys)}) AS _route"
+    route = f"hash({', '.join(_hashed_form(facts, dimension, key) for key in keys)}) AS _route"
     return (
         facts.selectExpr("*", route)
         .join(dimension.selectExpr("*", route), [*keys, "_route"], how)
@@ -30,6 +33,17 @@ def lookup(
     )
 
 
+def _hashed_form(left: DataFrame, right: DataFrame, key: str) -> str:
+    """SQL for a key that hashes alike on both sides; an int and the same bigint would not."""
+    types = [side.schema[key].dataType for side in (left, right)]
+    names = [data_type.simpleString() for data_type in types]
+    if names[0] == names[1]:
+        return key
+    if all(isinstance(data_type, IntegralType) for data_type in types):
+        return f"bigint({key})"
+    raise TypeError(f"cannot look up {key}: it is {names[0]} in one table, {names[1]} in the other")
+
+
 def flag_matches(
     facts: DataFrame, keys: DataFrame, on: str | Sequence[str], flag: str
 ) -> DataFrame:

@@ -57,13 +57,16 @@ class Shop:
         return cls(spark, load)
 
     def replace(self, **frames: DataFrame) -> Shop:
-        """The same shop with some tables swapped for ones without repeats, such as a snapshot."""
+        """The same shop with some tables swapped for ones without repeats, such as a snapshot.
+
+        The new tables are cast to the declared types.
+        """
         _require_known(frames)
-        return Shop(
-            self.spark,
-            lambda name: frames[name] if name in frames else self._load(name),
-            self._unique | set(frames),
-        )
+
+        def load(name: str) -> DataFrame:
+            return conform(frames[name], TABLES[name]) if name in frames else self._load(name)
+
+        return Shop(self.spark, load, self._unique | set(frames))
 
     def limited_to(self, **keys: DataFrame) -> Shop:
         """The same shop with some tables cut down to the given keys, for work on a small batch."""
