@@ -1,9 +1,10 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by randomised contraction.
 
-In each pass every node picks a leader, the one with the lowest hash among itself and its
-neighbours, and the edges are rewritten between the leaders. The graph shrinks by a constant factor
-whatever its shape, so even a long chain takes a logarithmic number of passes. A hub is only ever
-grouped or looked up, never collected. A remainder of checked size is finished in one task.
+In each pass every partition merges the nodes that its own edges connect, under a root drawn by
+hash. A node that lies in several partitions ties their roots together, and those ties are the
+edges of the next pass. The graph shrinks by a constant factor whatever its shape, so even a long
+chain takes a logarithmic number of passes, and passes go on until no edge is left. The edges of a
+hub are split over tasks like any others.
 """
 
 from __future__ import annotations
@@ -15,75 +16,75 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfworks.functions.rows import fan_out_sql
 from shelfworks.operators.joins import lookup
 from shelfworks.sources.scratch import materialize
 
-EDGES_PER_TASK = 1_000_000
 
-
-def linked_groups(
-    nodes: DataFrame, links: DataFrame, node: str, via: str, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def linked_groups(nodes: DataFrame, links: DataFrame, node: str, via: str) -> DataFrame:
     """Group the nodes that share a ``via`` value in ``links``, directly or through any chain.
 
     Returns every one of the distinct ``nodes`` with ``group_id``, the lowest node of its group,
     and ``group_size``.
     """
     # Tying every holder of a value to its lowest holder connects them as well as all pairs would.
-    hubs = links.groupBy(via).agg(F.min(node).alias("b"))
-    edges = lookup(links, hubs, via).selectExpr(f"{node} AS a", "b")
-    labels = materialize(_component_labels(edges, edges_per_task))
-    groups = labels.groupBy("label").agg(
-        F.min("a").alias("group_id"), F.count("*").alias("group_size")
-    )
-    members = lookup(labels, groups, "label").selectExpr(f"a AS {node}", "group_id", "group_size")
-    return nodes.join(members, node, "left").selectExpr(
+    hubs = links.groupBy(via).agg(F.min(node).alias("_hub"))
+    members = components(lookup(links, hubs, via).select(node, "_hub"))
+    return nodes.join(members.withColumnRenamed("node", node), node, "left").selectExpr(
         *nodes.columns,
         f"coalesce(group_id, {node}) AS group_id",
         "coalesce(group_size, 1) AS group_size",
     )
 
 
-def _component_labels(edges: DataFrame, edges_per_task: int) -> DataFrame:
-    """For every node ``a`` of the edges ``(a, b)``, a ``label`` that its whole component shares."""
-    ends_and_candidates = fan_out_sql(*({"a": end, "b": other} for end in "ab" for other in "ab"))
+def components(edges: DataFrame) -> DataFrame:
+    """The components of a graph whose edges are given as two integer columns.
+
+    Returns every ``node`` that has an edge to another, with ``group_id``, the lowest node that it
+    can reach, and ``group_size``. If one end of an edge tends to be a hub, put that end second.
+    """
+    edges = edges.toDF("a", "b").selectExpr("bigint(a) AS a", "bigint(b) AS b").where("a != b")
     contractions = []
-    edges = materialize(_tidy(edges))
-    while edges.count() > edges_per_task:
-        leaders = materialize(
-            edges.selectExpr(ends_and_candidates)
-            .groupBy("a")
-            .agg(F.min_by("b", F.xxhash64(F.lit(len(contractions)), "b")).alias("leader"))
-        )
-        for _ in ("one end", "other end"):
-            edges = lookup(edges, leaders, "a").selectExpr("b AS a", "leader AS b")
-        edges = materialize(_tidy(edges))
-        contractions.append(leaders)
+    while not contractions or not edges.isEmpty():
+        merged = materialize(_contract(edges, seed=len(contractions)))
+        contractions.append(merged.select("node", "leader"))
+        edges = merged.selectExpr("explode(other_roots) AS a", "leader AS b")
 
-    labels = _label_in_one_task(edges)
+    labels = contractions.pop().toDF("node", "label")
     for leaders in reversed(contractions):
         labels = lookup(leaders, labels.toDF("leader", "label"), "leader", "left")
-        labels = labels.selectExpr("a", "coalesce(label, leader) AS label")
-    return labels
-
+        labels = labels.selectExpr("node", "coalesce(label, leader) AS label")
+    groups = labels.groupBy("label").agg(
+        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+    )
+    return lookup(labels, groups, "label").select("node", "group_id", "group_size")
 
-def _tidy(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
+def _contract(edges: DataFrame, seed: int) -> DataFrame:
+    """Every node with its ``leader`` and its ``other_roots``, of which each partition gives one."""
 
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [np.stack(batch.columns) for batch in batches]
+        if not parts:
             return
-        nodes, ends = np.unique(np.hstack(pairs).ravel(), return_inverse=True)
-        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        ends, draws = np.hstack(parts).reshape(2, -1)
+        # A node's draw is a one-to-one hash, so this numbers the nodes in the order of their draws.
+        _, first, places = np.unique(draws, return_index=True, return_inverse=True)
+        nodes, places, root = ends[first], places.reshape(2, -1), np.arange(len(first))
+        while (places[0] != places[1]).any():
+            np.minimum.at(root, places.max(axis=0), places.min(axis=0))
             while (root != root[root]).any():
                 root = root[root]
-            ends = root[ends]
-        yield pa.record_batch({"a": nodes, "label": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "a bigint, label bigint")
+            places = root[places]
+        yield pa.record_batch({"node": nodes, "root": nodes[root]})
+
+    return (
+        edges.hint("rebalance", "b")
+        .selectExpr("a", "b", f"xxhash64({seed}, a) AS draw_a", f"xxhash64({seed}, b) AS draw_b")
+        .mapInArrow(merge, "node bigint, root bigint")
+        .groupBy("node")
+        .agg(
+            F.expr(f"min_by(root, xxhash64({seed}, root))").alias("leader"),
+            F.collect_set("root").alias("roots"),
+        )
+        .selectExpr("node", "leader", "array_remove(roots, leader) AS other_roots")
+    )

@@ -48,6 +48,13 @@ def test_lookup_matches_no_null_key(spark):
     assert_rows(lookup(keys, keys, "key"), [(1,)])
 
 
+def test_lookup_matches_whole_numbers_of_any_width_and_refuses_other_mixed_types(spark):
+    narrow = frame(spark, "key int", [(1,), (2,)])
+    assert_rows(lookup(narrow, frame(spark, "key bigint", [(2,), (3,)]), "key"), [(2,)])
+    with pytest.raises(TypeError, match="int in one table, string in the other"):
+        lookup(narrow, frame(spark, "key string", [("2",)]), "key")
+
+
 def test_top_k_cuts_each_partition_before_the_shuffle(spark):
     best = top_k(spark.range(1000).withColumn("team", F.col("id") % 2), "team", [F.desc("id")], 2)
     assert_rows(best, [(998, 0, 1), (996, 0, 2), (999, 1, 1), (997, 1, 2)])
@@ -98,20 +105,16 @@ def test_lowest_share_takes_exactly_the_lowest_draws(spark):
     assert_rows(lowest_share(data, "team", F.col("draw"), ["id"], 20), expected)
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 40, 10_000])
-def test_linked_groups_follow_long_chains_and_hubs(spark, edges_per_task):
+@pytest.mark.parametrize("partitions", ["1", "8", "50"])
+def test_linked_groups_follow_long_chains_and_hubs(spark, settings, many_partitions, partitions):
+    settings({"spark.sql.shuffle.partitions": partitions})
     chain = list(range(200))
     Random(2).shuffle(chain)
     links = [(node, f"link {at}") for at, pair in enumerate(pairwise(chain)) for node in pair]
     links += [(node, "hub") for node in range(200, 300)]
     links += [(300, "alone"), (301, None), (302, None)]
-    groups = linked_groups(
-        spark.range(304).toDF("node"),
-        frame(spark, "node bigint, via string", links),
-        "node",
-        "via",
-        edges_per_task,
-    )
+    links = frame(spark, "node bigint, via string", links)
+    groups = linked_groups(spark.range(304).toDF("node"), links, "node", "via")
     expected = [(node, 0, 200) for node in range(200)]
     expected += [(node, 200, 100) for node in range(200, 300)]
     assert_rows(groups, expected + [(node, node, 1) for node in range(300, 304)])
