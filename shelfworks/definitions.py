@@ -20,13 +20,29 @@ from pyspark.sql import DataFrame
 Job = Callable[..., DataFrame]
 
 _PACKAGE = Path(__file__).parent
+_JOB_PACKAGES = (
+    "analytics",
+    "feed",
+    "integrity",
+    "maintenance",
+    "models",
+    "plans",
+    "reports",
+    "streaming",
+    "transfers",
+)
 
 
 def find_jobs() -> dict[str, Job]:
     """Every job, by name."""
     jobs = {}
-    for found in pkgutil.walk_packages([str(_PACKAGE)], f"{__package__}."):
-        for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
+    modules = (
+        import_module(f"{__package__}.{package}.{found.name}")
+        for package in _JOB_PACKAGES
+        for found in pkgutil.iter_modules([str(_PACKAGE / package)])
+    )
+    for module in modules:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
             parameters = list(inspect.signature(function).parameters)
             returns = function.__annotations__.get("return")
             if parameters[:2] == ["spark", "source"] and returns == "DataFrame" and name[0] != "_":

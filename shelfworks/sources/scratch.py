@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -14,18 +13,23 @@ from shelfworks.session import is_local
 from shelfworks.sources import files
 
 _working_folders: ContextVar[list[str] | None] = ContextVar("working_folders", default=None)
+_local_folder: str | None = None
+
+
+def use_in_local_sessions(folder: str | None) -> None:
+    """Name the folder that stands in for an unset ``spark.checkpoint.dir`` outside a cluster."""
+    global _local_folder
+    _local_folder = folder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not is_local(spark):
+    """The session's checkpoint folder."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and is_local(spark):
+        folder = _local_folder
+    if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfworks-"))
-    return context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -59,13 +63,14 @@ def cleaned_up(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write rows to the shared folder and return them as a table.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the
     table is columnar and has a true size, so later steps prune it and plan their joins well.
+    ``options`` go to the Parquet writer.
     """
     spark = frame.sparkSession
     path = working_folder(spark)
-    frame.write.parquet(path)
+    frame.write.options(**(options or {})).parquet(path)
     return spark.read.schema(frame.schema).parquet(files.literal(path))

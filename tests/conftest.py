@@ -27,6 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving exposes any step that lets it shift a local time.
             "spark.sql.session.timeZone": "Europe/Stockholm",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }
     )

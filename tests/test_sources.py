@@ -68,19 +68,20 @@ def test_cleaning_up_removes_only_the_blocks_own_intermediate_tables(spark):
     assert (earlier.count(), output.count()) == (2, 3)
 
 
-def test_a_cluster_without_a_shared_folder_is_an_error():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+def session_on(master, **conf):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf=conf, sparkContext=context)
 
 
-def test_a_local_session_without_a_shared_folder_gets_one_and_keeps_it():
-    chosen = [None]
-    context = SimpleNamespace(
-        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
-    )
-    session = SimpleNamespace(conf={}, sparkContext=context)
-    assert scratch.shared_folder(session) == scratch.shared_folder(session) == chosen[1]
+def test_only_a_local_session_may_use_a_stand_in_for_the_shared_folder():
+    scratch.use_in_local_sessions("/stand-in")
+    assert scratch.shared_folder(session_on("local[2]")) == "/stand-in"
+    assert scratch.shared_folder(session_on("local", **{"spark.checkpoint.dir": "/set"})) == "/set"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(session_on("yarn"))
+    scratch.use_in_local_sessions(None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(session_on("local[2]"))
 
 
 def test_frames_take_defaults_and_unknown_names_are_refused(spark):
