@@ -56,6 +56,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile("&#([0-9]{9,})")
@@ -157,7 +158,7 @@ def _lines(html: str) -> Iterator[_Line]:
             while (closed := open_elements.pop().name) != name:
                 open_names[closed] -= 1
             open_names[name] -= 1
-        elif name and not (closing or name in _VOID or attributes.endswith((" /", '"/'))):
+        elif name and not (closing or name in _VOID or _SELF_CLOSING.search(attributes)):
             open_elements.append(_opened(name, attributes, inside))
             open_names[name] += 1
         # An article is one piece, whatever is set into it.

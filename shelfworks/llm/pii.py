@@ -52,7 +52,7 @@ def fit_span_model(
     # A candidate is right if it and a true span of its kind cover nearly the same characters.
     right = """coalesce(exists(spans, truth -> truth.kind = own.kind
         AND least(truth.`end`, own.`end`) - greatest(truth.start, own.start)
-            >= 0.8 * (greatest(truth.`end`, own.`end`) - least(truth.start, own.start))), false)"""
+            >= 0.9 * (greatest(truth.`end`, own.`end`) - least(truth.start, own.start))), false)"""
     held_out = f"pmod(xxhash64(text), {_CALIBRATION_ONE_IN}) = 0 AS held_out"
     patterns = (
         labelled.selectExpr("spans", held_out, f"explode({candidates_sql('text')}) AS own")

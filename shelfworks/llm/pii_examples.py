@@ -77,7 +77,7 @@ _HARMLESS_SHAPES = (
     "~~~~~ at ~~~~~.~~~ dot",
     "~~~~~~-~~~~-~~~~~~~-####",
 )
-_ENDINGS = ("", " and so on", ".", '"', ", which is", ")", " 12/28", "\nNext")
+_ENDINGS = ("", " and so on", ".", '"', ", which is", ")", " 12/28", " 20240601", "\nNext")
 _UNIT_ENDINGS = (" kr", " bytes", " copies")
 
 
