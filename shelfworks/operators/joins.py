@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+_SEEK_RANGES = 16
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -60,6 +63,19 @@ def having_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(table, keys.distinct(), keys.columns, "left_semi")
 
 
+def seek(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """``having_keys`` for a table whose files are sorted by the last column of ``keys``.
+
+    A few ranges that cover all the keys are fetched first and pushed down to the scan, so Parquet
+    skips the pages outside them. The fewer the keys, the narrower the ranges.
+    """
+    column = keys.columns[-1]
+    ranges = keys.groupBy(F.pmod(F.hash(column), F.lit(_SEEK_RANGES)))
+    ranges = ranges.agg(F.min(column), F.max(column)).collect()
+    within = (F.col(column).between(low, high) for _, low, high in ranges)
+    return having_keys(table.where(reduce(or_, within, F.lit(False))), keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -12,8 +12,9 @@ from functools import cache
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfworks.operators.joins import having_keys
+from shelfworks.operators.joins import seek
 from shelfworks.schema import TABLES, Field, Table
 
 # Master lists, maintained by hand and delivered exactly once.
@@ -59,12 +60,21 @@ class Shop:
     def replace(self, **frames: DataFrame) -> Shop:
         """The same shop with some tables swapped for ones without repeats, such as a snapshot.
 
-        The new tables are cast to the declared types.
+        Columns are cast to their declared types, except that a total in 64 bits keeps them.
         """
         _require_known(frames)
 
         def load(name: str) -> DataFrame:
-            return conform(frames[name], TABLES[name]) if name in frames else self._load(name)
+            if name not in frames:
+                return self._load(name)
+            given = dict(frames[name].dtypes)
+            casts = {
+                field.name: F.col(field.name).cast(field.type)
+                for field in TABLES[name].fields
+                if given.get(field.name, field.type) != field.type
+                and (given[field.name], field.type) != ("bigint", "int")
+            }
+            return frames[name].withColumns(casts)
 
         return Shop(self.spark, load, self._unique | set(frames))
 
@@ -74,10 +84,29 @@ class Shop:
 
         def load(name: str) -> DataFrame:
             rows = self._load(name)
-            return having_keys(rows, keys[name].toDF(*TABLES[name].key)) if name in keys else rows
+            return seek(rows, keys[name].toDF(*TABLES[name].key)) if name in keys else rows
 
         return Shop(self.spark, load, self._unique)
 
+    def partitioned(self, **keys: str) -> Shop:
+        """The same shop with some tables dealt out by one column of their key.
+
+        Repeats are then dropped in the very shuffle that a join or grouping on that column needs.
+        Use it only where no value of the column has many rows.
+        """
+        _require_known(keys)
+
+        def load(name: str) -> DataFrame:
+            if name in keys and not self.is_unique(name):
+                return self._load(name).repartition(keys[name])
+            return self._load(name)
+
+        return Shop(self.spark, load, self._unique)
+
+    def is_unique(self, name: str) -> bool:
+        """Whether a table is known to hold no repeated rows."""
+        return name in self._unique
+
     def delivered(self, name: str) -> DataFrame:
         """A table as it was delivered, repeats included."""
         return self._load(name)

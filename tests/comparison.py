@@ -8,6 +8,7 @@ from math import isclose
 from pathlib import Path
 
 import duckdb
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 from shelfworks.schema import TABLES
@@ -39,6 +40,28 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
+def plan_nodes(frame: DataFrame, name: str) -> list[JavaObject]:
+    """The steps of the physical plan whose names start with ``name``, once the query has run."""
+    frame.collect()
+    found, waiting = [], [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName().startswith(name):
+            found.append(node)
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        else:
+            waiting += [node.children().apply(at) for at in range(node.children().size())]
+    return found
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    scans = plan_nodes(frame, "Scan parquet")
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 class Result:
     """A DataFrame's columns and rows, fetched."""
 
