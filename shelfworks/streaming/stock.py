@@ -1,7 +1,7 @@
 """Applies transfer requests as they arrive, and keeps summaries and alerts in step with the stock.
 
 Requests take effect in ``seq`` order within a batch and in order of arrival between batches.
-A batch reads and writes only the shelves that its requests name.
+A batch reads the ranges of ISBNs that its requests name, and writes only the shelves that change.
 """
 
 from __future__ import annotations
@@ -75,13 +75,13 @@ def _apply_new_requests(shop: Shop, arrived: DataFrame, batch: Batch) -> DataFra
     if not batch.is_first:
         stock = batch.before.current(STOCK, matching=ordered.named_shelves(arrived))
     requests = batch.unseen(arrived, OUTCOMES)
-    applied = ordered.apply_to_stock(stock, requests, shop.stores(), narrowed=not batch.is_first)
+    applied = ordered.apply_to_stock(stock, requests, shop.stores())
     return batch.append(OUTCOMES, ledger.with_status(applied))
 
 
 def _stock_changes(shop: Shop, applied: DataFrame, batch: Batch) -> DataFrame:
     if batch.is_first:
-        return ledger.stock_after(shop.delivered("stores_inventory"), applied)
+        return ledger.stock_after(shop, applied)
     return ledger.shelf_changes(applied)
 
 

@@ -1,17 +1,21 @@
 """The one step of a transfer run that no built-in can do: taking a book's requests in turn.
 
-It runs inside tasks, on rows that Spark has partitioned and sorted by ``lane``, a hash of the ISBN.
-A row with a null ``seq`` is a stock row. The fold only records what each request met and whether it
-passed; statuses, ledgers and the closing stock are derived from that by ordinary queries.
+It runs inside tasks, on rows that Spark has sorted by ``lane``, a hash of the ISBN, and by ``seq``.
+A row with a null ``seq`` is a stock row, and comes first. The fold only records what each request
+met and whether it passed; statuses, ledgers and the closing stock are derived by ordinary queries.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, count
+from itertools import chain, count, groupby
+from operator import itemgetter
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # A shelf is one store's stock of one book. These two states lie below every real quantity.
 NO_ROW = -(2**63)
@@ -19,11 +23,15 @@ UNCOUNTED = NO_ROW + 1
 # Stands for a request's null quantity, which no shelf can cover.
 UNCOVERABLE = 2**63 - 1
 
+# Requests that wait for another pass are spilled to the task's disk beyond this many bytes.
+_WAITING_IN_MEMORY = 64 << 20
+
 # The columns that are added to each request. ``step`` orders the moves of one book.
 RESULT_DDL = (
     "source_before bigint, destination_before bigint, credited boolean, "
     "moved_in_pass int, step bigint"
 )
+_RESULTS = [column.split()[0] for column in RESULT_DDL.split(", ")]
 
 # Source shelf, destination shelf, quantity, and whether the destination store is known.
 Move = tuple[int, int, int, bool]
@@ -61,67 +69,107 @@ def unguarded(held: list[int], moves: Iterable[Move]) -> Iterator[Result]:
 def fold_partition(
     batches: Iterable[pa.RecordBatch], rule: Rule, retry: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Apply a partition's requests, holding no more than a batch or one lane at a time."""
-    unfinished = []
+    """Apply a partition's requests, holding no more than a batch and one lane's shelves."""
+    for _, stretch in groupby(_stretches(batches), itemgetter(0)):
+        shelves = _Shelves(rule)
+        applied = (shelves.apply(rows, 1) for _, rows in stretch)
+        yield from _retried(applied, shelves) if retry else applied
+
+
+def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows less repeated requests, in pieces. Pieces with one number hold whole lanes."""
+    number, last_seq = 0, None
     for batch in filter(len, batches):
-        lanes = _numpy(batch["lane"])
-        last_lane = np.searchsorted(lanes, lanes[-1])
+        seq = batch["seq"]
+        before = pa.concat_arrays([pa.array([last_seq], seq.type), seq[:-1]])
+        rows, last_seq = batch.filter(pc.not_equal(seq, before).fill_null(True)), seq[-1].as_py()
+        last_lane = np.searchsorted(_numpy(rows["lane"]), batch["lane"][-1].as_py())
         if last_lane > 0:
-            yield from _fold([*unfinished, batch.slice(0, last_lane)], rule, retry)
-            unfinished = []
-        unfinished.append(batch.slice(last_lane))
-    if unfinished:
-        yield from _fold(unfinished, rule, retry)
-
-
-def _fold(whole_lanes: list[pa.RecordBatch], rule: Rule, retry: bool) -> list[pa.RecordBatch]:
-    rows = pa.Table.from_batches(whole_lanes)
-    is_request = _numpy(rows["seq"].is_valid())
-    source, target = _shelf_numbers(rows)
-    held = np.full(2 * len(rows), NO_ROW)
-    held[source[~is_request]] = _numpy(rows["quantity"].fill_null(UNCOUNTED))[~is_request]
-
-    _, once_in_order = np.unique(_numpy(rows["seq"].drop_null()), return_index=True)
-    turns = np.flatnonzero(is_request)[once_in_order]
-    requests = rows.take(turns)
-    moves = (
-        source[turns],
-        target[turns],
-        _numpy(requests["quantity"].fill_null(UNCOVERABLE)),
-        _numpy(requests["known_destination"]),
-    )
-    for name, column in _offer(held.tolist(), moves, _numpy(requests["lane"]), rule, retry).items():
-        requests = requests.append_column(name, column)
-    return requests.to_batches()
-
-
-def _offer(
-    held: list[int], moves: tuple[np.ndarray, ...], lane: np.ndarray, rule: Rule, retry: bool
-) -> dict[str, pa.Array]:
-    """Offer the moves once or, with ``retry``, again in every lane whose last pass moved any."""
-    results = np.zeros((len(lane), 4), np.int64)
-    moved_in_pass = np.zeros(len(lane), np.int32)
-    offered = np.arange(len(lane))
-    for pass_number in count(1):
-        in_turn = zip(*(part[offered].tolist() for part in moves), strict=True)
-        flat = np.fromiter(chain.from_iterable(rule(held, in_turn)), np.int64)
-        results[offered] = flat.reshape(-1, 4)
-        moved = results[offered, 2] == 1
-        moved_in_pass[offered[moved]] = pass_number
-        if not (retry and moved.any()):
-            break
-        offered = offered[~moved & np.isin(lane[offered], lane[offered[moved]])]
-
-    supply, stock, _, credited = results.T
-    refused = moved_in_pass == 0
-    step = (moved_in_pass.astype(np.int64) - 1) * len(lane) + np.arange(len(lane))
-    return {
-        "source_before": pa.array(supply, mask=supply <= UNCOUNTED),
-        "destination_before": pa.array(stock, mask=stock <= UNCOUNTED),
-        "credited": pa.array(credited == 1),
-        "moved_in_pass": pa.array(moved_in_pass, mask=refused),
-        "step": pa.array(step, mask=refused),
-    }
+            yield number, rows.slice(0, last_lane)
+            number += 1
+        yield number, rows.slice(last_lane)
+
+
+class _Shelves:
+    """The stock of a few lanes, which is carried from one piece of their rows to the next."""
+
+    def __init__(self, rule: Rule) -> None:
+        self._rule = rule
+        self._stock: list[pa.Table] = []
+        self._steps = 0
+
+    def apply(self, piece: pa.RecordBatch, pass_number: int) -> pa.RecordBatch:
+        """Take in the stock rows, and return the requests with their results."""
+        rows = pa.concat_tables([pa.table(piece), *self._stock], promote_options="default")
+        is_request = _numpy(rows["seq"].is_valid())
+        numbers = _shelf_numbers(rows)
+        held = np.full(numbers.max(initial=-1) + 1, NO_ROW)
+        held[numbers[0, ~is_request]] = _numpy(rows["quantity"].fill_null(UNCOUNTED))[~is_request]
+
+        requests, held = piece.filter(is_request[: len(piece)]), held.tolist()
+        moves = (
+            *numbers[:, is_request],
+            _numpy(requests["quantity"].fill_null(UNCOVERABLE)),
+            _numpy(requests["known_destination"]),
+        )
+        results = self._rule(held, zip(*(part.tolist() for part in moves), strict=True))
+        results = np.fromiter(chain.from_iterable(results), np.int64).reshape(-1, 4)
+        self._keep(rows, numbers, np.array(held, np.int64))
+
+        supply, stock, debited, credited = results.T
+        steps = np.arange(self._steps, self._steps + len(requests))
+        self._steps += len(requests)
+        added = (
+            pa.array(supply, mask=supply <= UNCOUNTED),
+            pa.array(stock, mask=stock <= UNCOUNTED),
+            pa.array(credited == 1),
+            pa.array(np.full(len(steps), pass_number, np.int32), mask=debited == 0),
+            pa.array(steps, mask=debited == 0),
+        )
+        return pa.record_batch([*requests.columns, *added], [*piece.column_names, *_RESULTS])
+
+    def _keep(self, rows: pa.Table, numbers: np.ndarray, held: np.ndarray) -> None:
+        """Remember, as stock rows, the shelves that now have a row."""
+        mention = np.empty(len(held), np.int64)
+        mention[numbers.ravel()] = np.arange(numbers.size)
+        mention = mention[held != NO_ROW]
+        stores = pa.chunked_array(rows["from_store_id"].chunks + rows["to_store_id"].chunks)
+        shelves = {"from_store_id": stores.take(mention), "quantity": held[held != NO_ROW]}
+        self._stock = [pa.table(shelves | {"isbn": rows["isbn"].take(mention % max(len(rows), 1))})]
+
+
+def _retried(applied: Iterable[pa.RecordBatch], shelves: _Shelves) -> Iterator[pa.RecordBatch]:
+    """Offer the refused requests again, in every lane whose last pass moved any."""
+    for pass_number in count(2):
+        moving_lanes, waiting, pieces = set(), SpooledTemporaryFile(_WAITING_IN_MEMORY), 0
+        for results in applied:
+            moved = results.filter(results["step"].is_valid())
+            moving_lanes.update(moved["lane"].unique().to_pylist())
+            pickle.dump(results.filter(results["step"].is_null()), waiting)
+            pieces += 1
+            yield moved
+        refused = _read_back(waiting, pieces)
+        if not moving_lanes:
+            yield from refused
+            return
+        applied = _offered_again(refused, list(moving_lanes), shelves, pass_number)
+
+
+def _read_back(waiting: SpooledTemporaryFile, pieces: int) -> Iterator[pa.RecordBatch]:
+    with waiting:
+        waiting.seek(0)
+        yield from (pickle.load(waiting) for _ in range(pieces))
+
+
+def _offered_again(
+    refused: Iterable[pa.RecordBatch], lanes: list[int], shelves: _Shelves, pass_number: int
+) -> Iterator[pa.RecordBatch]:
+    for results in refused:
+        again = np.isin(results["lane"], lanes)
+        if not again.all():
+            yield results.filter(~again)
+        if again.any():
+            yield shelves.apply(results.filter(again).drop_columns(_RESULTS), pass_number)
 
 
 def _shelf_numbers(rows: pa.Table) -> np.ndarray:

@@ -4,35 +4,25 @@ One move can fund or starve the next, so net sums give wrong answers. But a requ
 single ISBN, so books are independent: stock and requests are shuffled once by *lane*, a hash of the
 ISBN, and all books are worked through side by side.
 
-A book with more rows than one task should take is set apart. Salting would break its order, so
-its requests are cut into consecutive slices instead. Each slice gets only the shelves it names,
-and its result is written down before the next begins: no task ever holds more than a slice, and a
-lost executor costs one slice at most.
+Spark sorts each lane, stock first and then by ``seq``, and the rows stream through the fold. A task
+holds one batch of rows and one book's shelves, however many requests that book has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import count
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfworks.operators.joins import flag_matches, having_keys, lookup, union_all
-from shelfworks.operators.ranking import numbered
-from shelfworks.sources import files
-from shelfworks.sources.scratch import materialize, working_folder
+from shelfworks.operators.joins import flag_matches, union_all
 from shelfworks.sources.shop import Shop
 from shelfworks.transfers import fold
-from shelfworks.transfers.ledger import stock_after
 
 # The fold travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(fold)
 
-ROWS_PER_TASK = 1_000_000
-
 
 def apply_requests(shop: Shop, rule: fold.Rule = fold.guarded, retry: bool = False) -> DataFrame:
     """Apply the shop's requests to its opening stock, as ``apply_to_stock`` does."""
@@ -46,121 +36,32 @@ def apply_to_stock(
     stores: DataFrame,
     rule: fold.Rule = fold.guarded,
     retry: bool = False,
-    narrowed: bool = False,
-    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Return each request once, with what it met. Stock and requests may hold repeated rows.
 
     The added columns are those of ``fold.RESULT_DDL``; ``moved_in_pass`` is null for a refused
     request. With ``retry``, refused requests are offered again until a whole pass moves nothing.
-    ``narrowed`` says that the stock holds only ``named_shelves``, once each, and so need not be
-    counted to find the busy books.
     """
-    requests = flag_matches(
-        requests.withColumn("quantity", F.col("quantity").cast("bigint")),
-        stores.selectExpr("store_id AS to_store_id"),
-        "to_store_id",
-        "known_destination",
-    )
+    destinations = stores.selectExpr("store_id AS to_store_id")
+    requests = flag_matches(requests, destinations, "to_store_id", "known_destination")
     # Requests without an ISBN affect nothing, so they are spread over the lanes by seq.
     requests = requests.selectExpr("*", "xxhash64(coalesce(isbn, string(seq))) AS lane")
-    stock = _in_lanes(stock)
-    counted = requests if narrowed else requests.select("lane").union(stock.select("lane"))
-    busy_lanes = counted.groupBy("lane").count().where(F.col("count") > rows_per_task)
-    if busy_lanes.isEmpty():
-        return _fold_books(stock, requests, rule, retry).drop("lane")
-
-    busy_lanes = materialize(busy_lanes)
-
-    def quiet(rows: DataFrame) -> DataFrame:
-        return lookup(rows, busy_lanes, "lane", "left_anti")
-
-    def busy(rows: DataFrame) -> DataFrame:
-        return materialize(lookup(rows, busy_lanes, "lane", "left_semi").distinct())
-
-    in_slices = _SlicedFold(busy(stock), rule, rows_per_task).apply(busy(requests), retry)
-    at_once = _fold_books(quiet(stock), quiet(requests), rule, retry)
-    return union_all([at_once, *in_slices]).drop("lane")
-
-
-def _in_lanes(stock: DataFrame) -> DataFrame:
-    return stock.withColumn("lane", F.xxhash64("isbn"))
-
-
-def _fold_books(stock: DataFrame, requests: DataFrame, rule: fold.Rule, retry: bool) -> DataFrame:
-    """Fold books that each fit a task, with one shuffle and a sort on a single number."""
-    columns = ", ".join(f"{name} {data_type}" for name, data_type in requests.dtypes)
+    shelves = stock.selectExpr(
+        "xxhash64(isbn) AS lane", "store_id AS from_store_id", "isbn", "quantity"
+    )
+    rows = union_all([requests, shelves]).withColumns(
+        {name: F.col(name).cast("bigint") for name in ("from_store_id", "to_store_id", "quantity")}
+    )
+    columns = ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
     work = partial(fold.fold_partition, rule=rule, retry=retry)
-    shelves = stock.selectExpr("lane", "store_id AS from_store_id", "isbn", "quantity")
     return (
-        union_all([requests, shelves])
-        .repartition("lane")
-        .sortWithinPartitions("lane")
+        rows.repartition("lane")
+        .sortWithinPartitions("lane", "seq")
         .mapInArrow(work, f"{columns}, {fold.RESULT_DDL}")
+        .drop("lane")
     )
 
 
-class _SlicedFold:
-    """Folds books of any size, ``slice_rows`` requests of each at a time."""
-
-    def __init__(self, stock: DataFrame, rule: fold.Rule, slice_rows: int) -> None:
-        self._spark = stock.sparkSession
-        self._stock = stock
-        self._rule = rule
-        self._slice_rows = slice_rows
-        self._slices_done = 0
-
-    def apply(self, requests: DataFrame, retry: bool) -> Iterator[DataFrame]:
-        """The applied requests, in one part per pass."""
-        for pass_number in count(1):
-            applied = self._one_pass(requests, pass_number)
-            if applied is None:
-                return
-            moved = applied.where("moved_in_pass IS NOT NULL")
-            if not retry or moved.isEmpty():
-                yield applied
-                return
-            yield moved
-            requests = applied.where("moved_in_pass IS NULL").select(*requests.columns)
-            if requests.count() <= self._slice_rows:
-                yield self._fold(requests, pass_number + 1, retry=True)
-                return
-
-    def _one_pass(self, requests: DataFrame, pass_number: int) -> DataFrame | None:
-        folder = working_folder(self._spark)
-        pattern = files.literal(folder)
-        (
-            numbered(requests, ["seq"], "turn", by=["isbn"])
-            .withColumn("slice", F.expr(f"(turn - 1) div {self._slice_rows}"))
-            .write.partitionBy("slice")
-            .parquet(f"{folder}/offered")
-        )
-        slices = len(files.matching(self._spark, f"{pattern}/offered/slice=*"))
-        if not slices:
-            return None
-        for number in range(slices):
-            offered = self._read(f"{pattern}/offered/slice={number}", like=requests)
-            applied = self._fold(offered, pass_number, retry=False)
-            applied.write.parquet(f"{folder}/applied/{number}")
-            applied = self._read(f"{pattern}/applied/{number}", like=applied)
-            self._stock = _in_lanes(materialize(stock_after(self._stock, applied)))
-            self._slices_done += 1
-        return self._read(f"{pattern}/applied/*", like=applied)
-
-    def _fold(self, offered: DataFrame, first_pass: int, retry: bool) -> DataFrame:
-        """Fold one slice, numbering its passes and steps after those of the slices before it."""
-        shelves = having_keys(self._stock, named_shelves(offered))
-        return _fold_books(shelves, offered, self._rule, retry).withColumns(
-            {
-                "moved_in_pass": F.col("moved_in_pass") + (first_pass - 1),
-                "step": F.col("step") + (self._slices_done << 32),
-            }
-        )
-
-    def _read(self, pattern: str, like: DataFrame) -> DataFrame:
-        return self._spark.read.schema(like.schema).parquet(pattern)
-
-
 def named_shelves(requests: DataFrame) -> DataFrame:
     """The store and ISBN pairs that the requests could touch."""
     return requests.selectExpr("explode(array(from_store_id, to_store_id)) AS store_id", "isbn")

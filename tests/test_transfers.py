@@ -5,8 +5,10 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfworks import Shop, SnapshotFolder
+from shelfworks.reports.views import store_inventory_details
 from shelfworks.transfers import audit, fold, ledger, moves, ordered, planning
 from tests.builders import B1, B2, B3
 from tests.comparison import assert_rows, rows
@@ -14,11 +16,7 @@ from tests.golden import CLOSING_STOCK, GOLDEN, REQUEST_STATUSES
 from tests.one_by_one import STORES, random_case, replay
 
 STORE_ROWS = [(store,) for store in STORES]
-
-
-def apply(shop, **options):
-    tables = map(shop.delivered, ("stores_inventory", "move_requests"))
-    return ordered.apply_to_stock(*tables, shop.stores(), **options)
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def test_hand_worked_requests_meet_every_status(spark, shop_of):
@@ -31,26 +29,57 @@ def test_hand_worked_requests_meet_every_status(spark, shop_of):
     )
 
 
-@pytest.mark.parametrize("rows_per_task", [ordered.ROWS_PER_TASK, 70, 25])
-def test_a_batch_equals_the_same_calls_made_one_by_one(shop_of, settings, rows_per_task):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
-    stock, requests = random_case(seed=rows_per_task, requests=250)
+@pytest.mark.parametrize("batch_rows", [10_000, 70, 7])
+def test_a_batch_equals_the_same_calls_made_one_by_one(shop_of, settings, batch_rows):
+    settings({BATCH_ROWS: str(batch_rows)})
+    stock, requests = random_case(seed=batch_rows, requests=250)
     statuses, _, closing = replay(stock, requests)
     shop = shop_of(stores=STORE_ROWS, stores_inventory=stock, move_requests=requests)
-    applied = apply(shop, rows_per_task=rows_per_task)
+    applied = ordered.apply_requests(shop)
     assert_rows(ledger.with_status(applied).select("seq", "status"), statuses.items())
-    assert_rows(ledger.stock_after(shop.delivered("stores_inventory"), applied), closing)
+    assert_rows(ledger.stock_after(shop, applied), closing)
+    assert_rows(ledger.stock_after(shop.replace(stores_inventory=shop.stock()), applied), closing)
 
 
-@pytest.mark.parametrize("rows_per_task", [ordered.ROWS_PER_TASK, 110, 70])
-def test_retries_equal_repeated_passes(shop_of, rows_per_task):
+@pytest.mark.parametrize("batch_rows", [10_000, 70, 7])
+def test_retries_equal_repeated_passes(shop_of, settings, monkeypatch, batch_rows):
+    settings({BATCH_ROWS: str(batch_rows)})
+    monkeypatch.setattr(fold, "_WAITING_IN_MEMORY", 100 * batch_rows)
     stock, requests = random_case(seed=5, requests=250)
     _, passes, closing = replay(stock, requests, retry=True)
     assert max(filter(None, passes.values())) >= 2
     shop = shop_of(stores=STORE_ROWS, stores_inventory=stock, move_requests=requests)
-    applied = apply(shop, retry=True, rows_per_task=rows_per_task)
+    applied = ordered.apply_requests(shop, retry=True)
     assert_rows(applied.select("seq", "moved_in_pass"), passes.items())
-    assert_rows(ledger.stock_after(shop.delivered("stores_inventory"), applied), closing)
+    assert_rows(ledger.stock_after(shop, applied), closing)
+
+
+def test_one_copy_goes_round_through_millions_of_requests(spark, shop_of):
+    requests = spark.range(2_000_002).selectExpr(
+        "id AS seq",
+        "id % 5 + 1 AS from_store_id",
+        "(id + 1) % 5 + 1 AS to_store_id",
+        f"'{B1}' AS isbn",
+        "1 AS quantity",
+        "CAST(NULL AS timestamp_ntz) AS requested_at",
+    )
+    shop = shop_of(stores=STORE_ROWS, stores_inventory=[(1, B1, 1)]).replace(move_requests=requests)
+    written = moves.run_transfers(shop)
+    assert_rows(written.outcomes.groupBy("status").count(), [("moved", 2_000_002)])
+    assert_rows(written.stock, [(3, B1, 1)])
+
+
+def test_narrow_ids_give_the_same_outcomes_and_reports(spark, shop_of):
+    wide = shop_of(**GOLDEN)
+    narrow = {
+        name: wide.table(name).withColumns({key: F.col(key).cast("int") for key in keys})
+        for name, keys in (
+            ("stores_inventory", ["store_id"]),
+            ("move_requests", ["seq", "from_store_id", "to_store_id"]),
+        )
+    }
+    for job in (moves.move_outcomes, moves.move_books_batch, store_inventory_details):
+        assert_rows(job(spark, wide.replace(**narrow)), rows(job(spark, wide)))
 
 
 def test_retries_on_the_delivered_tables(spark, data_dir):
@@ -73,14 +102,15 @@ def test_a_chain_offered_backwards_takes_one_pass_per_link(spark, shop_of, tmp_p
     assert_rows(SnapshotFolder(spark, tmp_path).latest().read("stores_inventory"), [(links, B1, 1)])
 
 
-def test_slicing_does_not_change_unguarded_moves(shop_of):
+def test_small_batches_do_not_change_unguarded_moves(shop_of, settings):
     stock, requests = random_case(seed=6, requests=250)
     shop = shop_of(stores=STORE_ROWS, stores_inventory=stock, move_requests=requests)
-    whole = apply(shop, rule=fold.unguarded)
-    sliced = apply(shop, rule=fold.unguarded, rows_per_task=50)
-    assert_rows(sliced.drop("step"), rows(whole.drop("step")))
-    closing = rows(ledger.stock_after(shop.stock(), whole))
-    assert_rows(ledger.stock_after(shop.stock(), sliced), closing)
+    whole = ordered.apply_requests(shop, fold.unguarded)
+    outcomes, closing = rows(whole.drop("step")), rows(ledger.stock_after(shop, whole))
+    settings({BATCH_ROWS: "5"})
+    in_pieces = ordered.apply_requests(shop, fold.unguarded)
+    assert_rows(in_pieces.drop("step"), outcomes)
+    assert_rows(ledger.stock_after(shop, in_pieces), closing)
 
 
 def test_a_single_call_moves_one_copy_by_default_and_keeps_older_stock(spark, shop_of, tmp_path):
@@ -152,6 +182,7 @@ def test_the_fold_is_exact_for_any_batch_size_even_when_books_share_a_lane(
     mixed = requests[::-1] + [(None, store, None, isbn, held) for store, isbn, held in stock]
     mixed = [(*row, row[2] in STORES, lanes[row[3]]) for row in mixed * 2]
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in mixed], schema)
-    batches = fold.fold_partition(table.sort_by("lane").to_batches(batch_rows), fold.guarded, retry)
+    table = table.sort_by([("lane", "ascending"), ("seq", "ascending")], null_placement="at_start")
+    batches = fold.fold_partition(table.to_batches(batch_rows), fold.guarded, retry)
     folded = [(row["seq"], row["moved_in_pass"]) for batch in batches for row in batch.to_pylist()]
     assert Counter(folded) == Counter(replay(stock, requests, retry)[1].items())
