@@ -5,92 +5,90 @@ statement would insert; the other mentions are parents that it needs and that ar
 statement succeeds if no earlier successful one claimed any of its keys, and earlier successful
 ones claimed every parent that it needs.
 
-That rule is sequential, but most verdicts do not wait for any other. Each pass settles all those
-at once, with groupings and joins, and drops them. Once the rest is small enough for one task, it
-is finished there in order, which spares one pass per link of a chain of dependent statements.
+That rule is sequential, but most verdicts do not wait for any other. Those are settled first, with
+groupings and joins, which also disposes of the keys that crowds of statements mention. The rest
+falls apart into groups of statements that share keys. The groups are settled side by side, each in
+statement order, so a chain of dependent statements costs no more jobs for being long.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfworks.operators.joins import lookup, union_all
+from shelfworks.operators.components import components
+from shelfworks.operators.joins import flag_matches, lookup
 from shelfworks.sources.scratch import materialize
 
-MENTIONS_PER_TASK = 1_000_000
 
+def refusals(mentions: DataFrame) -> DataFrame:
+    """The ``statement_id`` and ``reason`` of every statement that is refused.
 
-def refused_statements(
-    mentions: DataFrame, mentions_per_task: int = MENTIONS_PER_TASK
-) -> DataFrame:
-    """The ``statement_id`` of every statement that loses a key or lacks a parent."""
-    refused = []
-    mentions = materialize(_contested(mentions))
-    while mentions.count() > mentions_per_task:
-        losers, mentions = _settle_unblocked(mentions)
-        refused.append(losers)
-    return union_all([*refused, _settle_in_order(mentions)])
-
-
-def _contested(mentions: DataFrame) -> DataFrame:
-    """Drop the claims on keys that no other statement mentions, since they decide nothing."""
-    contested = (
-        mentions.groupBy("key")
-        .agg(F.count("*").alias("mentions"), F.bool_and("is_claim").alias("only_claims"))
-        .where("mentions > 1 OR NOT only_claims")
-    )
-    return lookup(mentions, contested.select("key"), "key", "left_semi")
-
-
-def _first_claims(mentions: DataFrame) -> DataFrame:
-    return mentions.where("is_claim").groupBy("key").agg(F.min("statement_id").alias("first"))
+    The reason is ``duplicate_key`` if an earlier statement took one of its keys, else ``orphan``.
+    """
+    refused, still_open = _settle_unblocked(mentions)
+    return refused.unionByName(_settle_in_groups(still_open))
 
 
 def _settle_unblocked(mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One pass: return the statements that it refuses, and the mentions that are still open."""
-    first_claim = F.expr("is_claim AND first = statement_id")
-    unmet_need = F.expr("NOT is_claim AND (first < statement_id) IS NOT TRUE")
-    verdicts = materialize(
-        lookup(mentions, _first_claims(mentions), "key", "left")
-        .groupBy("statement_id")
-        .agg(
-            F.bool_and(first_claim).alias("wins"),
-            F.bool_or(unmet_need).alias("orphan"),
-        )
+    """The refusals that are certain already, and the mentions of the undecided statements.
+
+    An open mention has ``first``, the first statement to claim its key, unless it is a need that
+    nothing can meet.
+    """
+    firsts = mentions.where("is_claim").groupBy("key").agg(F.min("statement_id").alias("first"))
+    marked = lookup(mentions, firsts, "key", "left").withColumn(
+        "first", F.expr("if(is_claim OR first < statement_id, first, NULL)")
     )
-    winners = verdicts.where("wins").select("statement_id")
-    won = _first_claims(lookup(mentions, winners, "statement_id", "left_semi"))
-    others = lookup(lookup(mentions, winners, "statement_id", "left_anti"), won, "key", "left")
-    losers = materialize(
-        others.where("is_claim AND first IS NOT NULL")
-        .select("statement_id")
-        .union(verdicts.where("orphan").select("statement_id"))
-        .distinct()
+    winners = (
+        marked.groupBy("statement_id")
+        .agg(F.bool_and(F.expr("first <=> statement_id")).alias("wins"))
+        .where("wins")
+        .selectExpr("statement_id AS first")
     )
-    still_open = lookup(others.where("first IS NULL"), losers, "statement_id", "left_anti")
-    return losers, materialize(still_open.drop("first"))
+    others = flag_matches(marked, winners, "first", "taken")
+    others = materialize(others.where("NOT (taken AND first = statement_id)"))
 
+    # An orphan's reason is certain only if it is first in line for all of its keys.
+    reason = """CASE WHEN bool_or(is_claim AND taken) THEN 'duplicate_key'
+        WHEN bool_or(first IS NULL) AND bool_and(NOT is_claim OR first = statement_id)
+        THEN 'orphan' END AS reason"""
+    refused = others.groupBy("statement_id").agg(F.expr(reason)).where("reason IS NOT NULL")
+    return refused, lookup(others.where("NOT taken"), refused, "statement_id", "left_anti")
 
-def _settle_in_order(mentions: DataFrame) -> DataFrame:
-    """Settle a remainder whose size has been checked, in one task."""
 
+def _settle_in_groups(mentions: DataFrame) -> DataFrame:
     def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inserted, refused = set(), []
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for statement_id, group in groupby(rows, lambda row: row["statement_id"]):
-            claims, needs = set(), set()
-            for row in group:
-                (claims if row["is_claim"] else needs).add(row["key"])
-            if inserted.isdisjoint(claims) and needs <= inserted:
-                inserted |= claims
-            else:
-                refused.append(statement_id)
-        yield pa.record_batch({"statement_id": pa.array(refused, pa.int64())})
-
-    in_order = mentions.coalesce(1).sortWithinPartitions("statement_id")
-    return in_order.mapInArrow(settle, "statement_id bigint")
+        group, inserted = None, set()
+        for batch in batches:
+            reasons = []
+            columns = (batch[name].to_pylist() for name in ("group_id", "claims", "needs"))
+            for group_id, claims, needs in zip(*columns, strict=True):
+                if group_id != group:
+                    group, inserted = group_id, set()
+                if not inserted.isdisjoint(claims):
+                    reasons.append("duplicate_key")
+                elif not inserted.issuperset(needs):
+                    reasons.append("orphan")
+                else:
+                    reasons.append(None)
+                    inserted.update(claims)
+            reason = pa.array(reasons, pa.string())
+            yield batch.select(["statement_id"]).append_column("reason", reason).drop_null()
+
+    groups = components(mentions.select("statement_id", "first"))
+    return (
+        mentions.groupBy("statement_id")
+        .agg(
+            F.collect_list(F.expr("if(is_claim, key, NULL)")).alias("claims"),
+            F.collect_list(F.expr("if(is_claim, NULL, key)")).alias("needs"),
+        )
+        .join(groups.selectExpr("node AS statement_id", "group_id"), "statement_id", "left")
+        .withColumn("group_id", F.coalesce("group_id", "statement_id"))
+        .repartition("group_id")
+        .sortWithinPartitions("group_id", "statement_id")
+        .mapInArrow(settle, "statement_id bigint, reason string")
+    )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfworks.feed.contention import MENTIONS_PER_TASK, refused_statements
+from shelfworks.feed.contention import refusals
 from shelfworks.feed.lines import by_target_sql, type_lines
 from shelfworks.integrity.rules import any_broken_sql, row_rules
 from shelfworks.operators.joins import flag_matches, having_keys, lookup, union_all
@@ -52,10 +52,7 @@ def _mentions(shop: Shop, lines: DataFrame, targets: Sequence[Table]) -> DataFra
 
 
 def judge_statements(
-    shop: Shop,
-    lines: DataFrame,
-    targets: Sequence[Table] = FEED_TARGETS,
-    mentions_per_task: int = MENTIONS_PER_TASK,
+    shop: Shop, lines: DataFrame, targets: Sequence[Table] = FEED_TARGETS
 ) -> DataFrame:
     """Each statement's ``line_count`` and ``status``, as if they were run in id order.
 
@@ -66,8 +63,7 @@ def judge_statements(
     statements = materialize(_own_faults(lines, mentions, targets))
     faulty = statements.where("own_fault IS NOT NULL").select("statement_id")
     contenders = lookup(mentions.drop("times", "stored"), faulty, "statement_id", "left_anti")
-    reasons = _reasons(contenders, refused_statements(contenders, mentions_per_task))
-    return statements.join(reasons, "statement_id", "left").selectExpr(
+    return statements.join(refusals(contenders), "statement_id", "left").selectExpr(
         "statement_id", "line_count", "coalesce(own_fault, reason, 'inserted') AS status"
     )
 
@@ -89,18 +85,6 @@ def _own_faults(lines: DataFrame, mentions: DataFrame, targets: Sequence[Table])
     )
 
 
-def _reasons(mentions: DataFrame, refused: DataFrame) -> DataFrame:
-    """Why each refused statement lost: an earlier one took a key, or else a parent was missing."""
-    claims = materialize(flag_matches(mentions.where("is_claim"), refused, "statement_id", "lost"))
-    owners = claims.where("NOT lost").selectExpr("key", "statement_id AS owner")
-    taken_earlier = F.bool_or(F.expr("owner < statement_id"))
-    return (
-        lookup(claims.where("lost"), owners, "key", "left")
-        .groupBy("statement_id")
-        .agg(F.when(taken_earlier, "duplicate_key").otherwise("orphan").alias("reason"))
-    )
-
-
 def insert_rows(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Apply the feed's insert statements in order and return the status of each.
 
