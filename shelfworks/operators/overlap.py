@@ -34,13 +34,11 @@ def overlap_counts(
     holders = holdings.groupBy(item, F.pmod(F.xxhash64(owner), F.lit(tiles)).alias("tile")).agg(
         F.collect_set(owner).alias("a")
     )
-    blocks = holders.selectExpr("tile", "tile AS other_tile", "a", "a AS b")
-    if tiles > 1:
-        blocks = (
-            holders.join(holders.toDF(item, "other_tile", "b"), item)
-            .select(*blocks.columns)
-            .sortWithinPartitions("tile", "other_tile")
-        )
+    blocks = (
+        holders.join(holders.toDF(item, "other_tile", "b"), item)
+        .drop(item)
+        .sortWithinPartitions("tile", "other_tile")
+    )
     partial_counts = blocks.mapInArrow(_multiplier(tiles), "a bigint, b bigint, shared bigint")
     return partial_counts.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 

@@ -1,9 +1,11 @@
-"""Exact questions about items that share groups, without pairing up the items of a large group.
+"""Exact questions about items that share groups, without pairing up the items of a giant group.
 
-Groups up to a fixed size are expanded into pairs, which costs a constant per row. For the larger
-groups, items are sorted into *classes* by which of those groups they are in. All items of a class
-relate alike through the large groups, so classes stand in for items there. The largest group of a
-class is not even expanded into classes: it is only asked whether a given class is in it.
+Groups are put in order of size. Within a group, items that belong to the same larger groups form a
+*class*, and only a class's lowest items are offered as partners there. That loses nothing: at the
+smallest group that two items share, everything they share is a matter of their classes. The largest
+group has one class and the next at most two, so the giants cost a few rows per member.
+
+A group still costs its size times its number of classes.
 """
 
 from __future__ import annotations
@@ -11,111 +13,72 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfworks.functions.aggregates import set_fingerprint
-from shelfworks.operators.joins import flag_matches, lookup, union_all
-from shelfworks.operators.ranking import top_k
+from shelfworks.operators.joins import lookup, union_all
+from shelfworks.operators.ranking import running, top_k
 from shelfworks.sources.scratch import materialize
 
-LARGEST_EXPANDED_GROUP = 128
+# Within a group, a class is known by two sums of hashes over the groups up to that one.
+_CLASS = ["grp", "digest_1", "digest_2"]
 
 
 class Partners:
     """Items that share a group, given the distinct ``memberships`` of items in groups."""
 
-    def __init__(
-        self,
-        memberships: DataFrame,
-        item: str,
-        group: str,
-        largest_expanded: int = LARGEST_EXPANDED_GROUP,
-    ) -> None:
+    def __init__(self, memberships: DataFrame, item: str, group: str) -> None:
         members = memberships.selectExpr(f"{item} AS item", f"{group} AS grp")
         sizes = members.groupBy("grp").agg(F.count("*").alias("size")).where("size > 1")
-        members = lookup(members, sizes, "grp")
-        is_large = F.col("size") > largest_expanded
-        classes = (
-            members.where(is_large)
-            .groupBy("item")
-            .agg(
-                set_fingerprint("grp").alias("class"),
-                F.max(F.struct("size", "grp"))["grp"].alias("largest"),
-            )
-        )
-        members = materialize(lookup(members, classes, "item", "left"))
-        self._small = members.where(~is_large)
-        # One row per item that has a class, with the size of that class's largest group.
-        self._classed = members.where("grp = largest").select("item", "class", "size")
-        self._class_groups = members.where(is_large).select("class", "largest", "grp").distinct()
+        digests = {
+            name: (F.sum, F.xxhash64(F.lit(name), "grp").cast("decimal(20,0)"))
+            for name in _CLASS[1:]
+        }
+        largest_first = [F.desc("size"), "grp"]
+        classed = running(lookup(members, sizes, "grp"), largest_first, ["item"], **digests)
+        self._members = materialize(classed.drop("size"))
 
     def counts(self) -> DataFrame:
-        """``item`` and its number of distinct ``partners``, for the items that have any."""
-        only_in_small_groups = (
-            self._small_group_pairs().where("shared_large = 0").selectExpr("item", "1 AS partners")
-        )
-        class_sizes = self._classed.groupBy(F.col("class").alias("other_class")).count()
-        beyond_largest_group = (
-            lookup(self._with_shared_large(self._class_pairs()), class_sizes, "other_class")
-            .where("NOT in_largest")
-            .groupBy("class")
-            .agg(F.sum("count").alias("beyond"))
-        )
-        in_large_groups = lookup(self._classed, beyond_largest_group, "class", "left").selectExpr(
-            "item", "size - 1 + coalesce(beyond, 0) AS partners"
-        )
+        """``item`` and its number of distinct ``partners``, for the items that have any.
+
+        A whole class is counted, through its lowest item, at the largest group that it shares.
+        """
         return (
-            union_all([only_in_small_groups, in_large_groups])
+            self._pairs(offers_per_class=1)
+            .where("shared_unoffered = 0")
             .groupBy("item")
-            .agg(F.sum("partners").alias("partners"))
+            .agg((F.sum("class_size") - 1).alias("partners"))
         )
 
     def closest(self, k: int) -> DataFrame:
         """Each item's ``k`` partners that share most groups with it, and at least two.
 
         Returns ``item``, ``other``, ``shared`` and ``place``; ties go to the lowest ``other``.
-        A partner through large groups alone can only place if it is among the best k + 1 for the
-        item's class, the extra one allowing for the item itself.
+        A class offers k + 1 items, the extra one allowing for the item itself.
         """
-        order = [F.desc("shared"), "other"]
-        lowest_items = top_k(self._classed, "class", ["item"], k + 1)
-        lowest_items = lowest_items.selectExpr("class AS other_class", "item AS other")
-        related = self._with_shared_large(self._class_pairs()).where("shared_large >= 2")
-        offers = lookup(related, lowest_items, "other_class")
-        offers = offers.selectExpr("class", "other", "shared_large AS shared")
-        through_large = lookup(self._classed, top_k(offers, "class", order, k + 1), "class")
-        through_small = self._small_group_pairs().selectExpr(
-            "item", "other", "shared_small + shared_large AS shared"
-        )
-        exact = (
-            union_all([through_large, through_small])
-            .where("item != other AND shared >= 2")
-            .groupBy("item", "other")
-            .agg(F.max("shared").alias("shared"))
-        )
-        return top_k(exact, "item", order, k)
+        pairs = self._pairs(offers_per_class=k + 1).where("item != other AND shared >= 2")
+        best = top_k(pairs, "item", [F.desc("shared"), "other"], k)
+        return best.select("item", "other", "shared", "place")
 
-    def _small_group_pairs(self) -> DataFrame:
-        """Ordered pairs that share a small group, with their numbers of shared groups."""
-        others = self._small.selectExpr("grp", "item AS other", "class AS other_class")
-        pairs = (
-            self._small.join(others, "grp")
-            .where("item != other")
-            .groupBy("item", "other", "class", "other_class", "largest")
-            .agg(F.count("*").alias("shared_small"))
-        )
-        class_pairs = self._class_pairs().drop("largest")
-        return self._with_shared_large(lookup(pairs, class_pairs, ["class", "other_class"], "left"))
+    def _offers(self, per_class: int) -> DataFrame:
+        sizes = self._members.groupBy(*_CLASS).agg(F.count("*").alias("class_size"))
+        lowest = lookup(top_k(self._members, _CLASS, ["item"], per_class), sizes, _CLASS)
+        return materialize(lowest.selectExpr("grp", "item AS other", "class_size"))
 
-    def _class_pairs(self) -> DataFrame:
-        """In how many groups, other than its own largest, a class meets each class."""
-        others = self._class_groups.selectExpr("class AS other_class", "grp")
+    def _pairs(self, offers_per_class: int) -> DataFrame:
+        """The pairs that meet, the groups they share, and in how many ``other`` is not offered."""
+        members, offers = self._members.select("item", "grp"), self._offers(offers_per_class)
+        met = materialize(
+            lookup(members, offers, "grp")
+            .groupBy("item", "other")
+            .agg(F.count("*").alias("offered"), F.max("class_size").alias("class_size"))
+        )
+        unoffered = members.toDF("other", "grp").join(offers, ["other", "grp"], "left_anti")
+        asked = lookup(met.select("item", "other"), unoffered, "other")
+        also_shared = asked.join(members, ["item", "grp"], "left_semi")
         return (
-            lookup(others, self._class_groups.where("grp != largest"), "grp")
-            .groupBy("class", "other_class", "largest")
-            .agg(F.count("*").alias("shared_lesser"))
+            union_all([met, also_shared])
+            .groupBy("item", "other")
+            .agg(
+                (F.sum("offered") + F.count("grp")).alias("shared"),
+                F.count("grp").alias("shared_unoffered"),
+                F.max("class_size").alias("class_size"),
+            )
         )
-
-    def _with_shared_large(self, pairs: DataFrame) -> DataFrame:
-        """Complete ``shared_lesser`` to ``shared_large`` by looking up the largest group."""
-        holders = self._class_groups.selectExpr("class AS other_class", "grp AS largest")
-        pairs = flag_matches(pairs, holders, ["other_class", "largest"], "in_largest")
-        return pairs.selectExpr("*", "coalesce(shared_lesser, 0) + int(in_largest) AS shared_large")

@@ -1,4 +1,4 @@
-"""The building blocks against brute force, with limits so low that every distributed path runs."""
+"""The building blocks against brute force."""
 
 from collections import Counter, defaultdict
 from itertools import combinations_with_replacement, count, islice, pairwise, permutations
@@ -7,11 +7,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from shelfworks.operators import partners as partners_module
 from shelfworks.operators.components import linked_groups
 from shelfworks.operators.joins import lookup
 from shelfworks.operators.overlap import overlap_counts
 from shelfworks.operators.partners import Partners
 from shelfworks.operators.ranking import first_free_ranks, lowest_share, running, top_k
+from shelfworks.sources.scratch import materialize
 from tests.builders import frame
 from tests.comparison import assert_rows, final_plan, rows
 
@@ -126,9 +128,9 @@ def random_groups(seed):
     return {group: random.sample(range(90), size) for group, size in enumerate(sizes)}
 
 
-@pytest.mark.parametrize("largest_expanded", [1, 4, 10, 60, 100])
-def test_partners_are_exact_wherever_the_line_to_large_groups_is_drawn(spark, largest_expanded):
-    groups = random_groups(3)
+@pytest.mark.parametrize("seed", [3, 5, 6])
+def test_partners_match_counting_pairs(spark, seed):
+    groups = random_groups(seed)
     shared = defaultdict(Counter)
     for items in groups.values():
         for item, other in permutations(items, 2):
@@ -139,7 +141,7 @@ def test_partners_are_exact_wherever_the_line_to_large_groups_is_drawn(spark, la
         closest += [(item, *other, place) for place, other in enumerate(best, 1) if other[1] >= 2]
 
     members = [(item, group) for group, items in groups.items() for item in items]
-    partners = Partners(frame(spark, "i int, g int", members), "i", "g", largest_expanded)
+    partners = Partners(frame(spark, "i int, g int", members), "i", "g")
     assert_rows(partners.counts(), [(item, len(others)) for item, others in shared.items()])
     assert_rows(partners.closest(3), closest)
 
@@ -152,6 +154,26 @@ def test_partners_do_not_pair_up_giant_groups(spark):
     assert_rows(partners.closest(1).groupBy("other").count(), [(0, size - 1), (1, 1)])
 
 
+def test_partners_cost_linear_work_with_giant_and_many_middling_groups(spark, monkeypatch):
+    sizes = []
+
+    def counting(rows):
+        stored = materialize(rows)
+        sizes[-1] += stored.count()
+        return stored
+
+    monkeypatch.setattr(partners_module, "materialize", counting)
+    for items in (5000, 10_000):
+        random = Random(items)
+        groups = [random.sample(range(items), 200) for _ in range(items // 100)]
+        groups += [range(items)] * 2
+        members = [(item, group) for group, own in enumerate(groups) for item in own]
+        sizes.append(0)
+        Partners(frame(spark, "i int, g int", members), "i", "g").closest(5)
+    assert sizes[1] < 2.3 * sizes[0]
+    assert sizes[1] < 110 * len(members)
+
+
 @pytest.mark.parametrize("owners_per_tile", [25, 1000])
 def test_overlap_counts_match_counting_pairs(spark, settings, many_partitions, owners_per_tile):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
