@@ -22,6 +22,7 @@ LEAST_DEVIATION = 0.25
 
 # Each reason for a flag, with its test. Scores count standard deviations above the habit.
 SIGNS_OF_A_TYPING_ERROR = {
+    "missing_quantity": "quantity IS NULL",
     "non_positive_quantity": "quantity <= 0",
     "same_store": "from_store_id = to_store_id",
     "unknown_store": "NOT (known_source AND known_destination)",

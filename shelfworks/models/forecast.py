@@ -14,17 +14,15 @@ from shelfworks.functions.aggregates import or_zero, total
 from shelfworks.sources.scratch import materialize
 from shelfworks.sources.shop import Source, open_shop
 
-# The chain's level is the median of this many weeks, which a seasonal peak barely moves.
-LEVEL_WEEKS = 12
-
 
 def forecast_store_requests(
-    spark: SparkSession, source: Source, month: date = date(2024, 5, 1)
+    spark: SparkSession, source: Source, month: date = date(2024, 5, 1), level_weeks: int = 12
 ) -> DataFrame:
     """Forecast each store's incoming requests for every day of a month, beside the actual counts.
 
     A store's own daily counts are too sparse to fit, so the forecast is the chain's weekly level,
-    times the weekday's share of a week, times the store's share of the chain.
+    times the weekday's share of a week, times the store's share of the chain. The shares come from
+    all history. The level is the median of the last ``level_weeks``, which a peak barely moves.
     """
     shop = open_shop(spark, source)
     first_day = month.replace(day=1)
@@ -39,7 +37,7 @@ def forecast_store_requests(
     stores = shop.stores().join(received, "store_id", "left")
     stores = stores.selectExpr("store_id", "coalesce(received, 0) + 0.5D AS weight")
     share = F.col("weight") / stores.agg(F.sum("weight")).scalar()
-    chain_total = F.lit(_weekday_totals(past, first_day))[F.weekday("request_date")]
+    chain_total = F.lit(_weekday_totals(past, first_day, level_weeks))[F.weekday("request_date")]
     days = F.sequence(F.lit(first_day), F.last_day(F.lit(first_day)))
     return (
         stores.withColumn("request_date", F.explode(days))
@@ -49,7 +47,7 @@ def forecast_store_requests(
     )
 
 
-def _weekday_totals(past: DataFrame, first_day: date) -> list[float]:
+def _weekday_totals(past: DataFrame, first_day: date, level_weeks: int) -> list[float]:
     """The chain's expected requests on a Monday, a Tuesday and so on."""
     weeks_back = F.floor((F.datediff(F.lit(first_day), "request_date") - 1) / 7)
 
@@ -59,7 +57,7 @@ def _weekday_totals(past: DataFrame, first_day: date) -> list[float]:
     start, by_weekday, by_week = past.agg(
         F.min("request_date"),
         totals_by(F.weekday("request_date"), 7),
-        totals_by(weeks_back, LEVEL_WEEKS),
+        totals_by(weeks_back, level_weeks),
     ).first()
     days = (first_day - start).days if start else 0
     if days < 7:

@@ -18,8 +18,6 @@ from shelfworks.sources.scratch import materialize
 from shelfworks.sources.shop import Source, open_shop
 
 CATEGORIES = ["format", "language"]
-# Categories are hashed, so the model has a fixed size however many spellings occur.
-HASHED_CATEGORIES = 512
 RIDGE = 1e-3
 
 
@@ -41,12 +39,14 @@ def _numeric_features(base_year: int) -> dict[str, Column]:
 
 
 def estimate_book_prices(
-    spark: SparkSession, source: Source, train_before: date = BOOKS_BEFORE
+    spark: SparkSession, source: Source, train_before: date = BOOKS_BEFORE, slots: int = 512
 ) -> DataFrame:
     """Propose a price for each new, undated or unpriced book from its physical details.
 
     Binding, language and size scale a price rather than add to it, so the model is a ridge
     regression on its logarithm. Estimates are kept within the range of the training prices.
+    Bindings and languages are hashed into ``slots`` weights, so that the model has a fixed size
+    however many spellings occur; spellings that collide share a weight.
     """
     numbers = _numeric_features(train_before.year)
     books = materialize(
@@ -68,7 +68,7 @@ def estimate_book_prices(
 
     model = Pipeline(
         stages=[
-            FeatureHasher(inputCols=CATEGORIES, outputCol="kinds", numFeatures=HASHED_CATEGORIES),
+            FeatureHasher(inputCols=CATEGORIES, outputCol="kinds", numFeatures=slots),
             VectorAssembler(inputCols=["kinds", *numbers], outputCol="features"),
             LinearRegression(labelCol="log_price", regParam=RIDGE, solver="normal"),
         ]

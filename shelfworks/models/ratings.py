@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
+from math import log
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfworks.analytics.facts import linked_ratings
+from shelfworks.functions.aggregates import total
 from shelfworks.functions.books import is_rated
 from shelfworks.functions.text import words
 from shelfworks.models.cut_offs import REVIEWS_BEFORE, submitted_before
@@ -25,7 +23,6 @@ MID_SCALE = (MIN_RATING + MAX_RATING) / 2
 # An offset is estimated as if this many further ratings had shown no offset at all.
 OFFSET_DAMPING = 2
 
-VOCABULARY_SIZE = 1 << 18
 WORD_SMOOTHING = 1.0
 
 
@@ -72,6 +69,7 @@ def rating_from_text(
 
     Naive Bayes over the distinct words of the whole text gives each rating a probability, and the
     prediction is their weighted mean. A text of unknown words gets the mean of the training set.
+    The model is a table with a row for every word of the training texts, and is joined to.
     """
     is_past = submitted_before(train_before)
     reviews = materialize(
@@ -86,17 +84,27 @@ def rating_from_text(
         )
     )
     training, others = reviews.where("trains"), reviews.where("NOT trains")
-    seen_ratings = training.agg(F.sort_array(F.collect_set("rating"))).first()[0]
-    if len(seen_ratings) < 2 or training.where("size(words) > 0").isEmpty():
-        mean = training.agg(F.coalesce(F.avg("rating"), F.lit(MID_SCALE))).scalar()
-        return others.select("review_id", "rating", mean.alias("predicted"))
-
-    model = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-            NaiveBayes(labelCol="rating", smoothing=WORD_SMOOTHING),
-        ]
-    ).fit(training)
-    chances = model.transform(others).withColumn("chance", vector_to_array("probability"))
-    expected = sum(F.col("chance")[index] * rating for index, rating in enumerate(seen_ratings))
-    return chances.select("review_id", "rating", _on_scale(expected).alias("predicted"))
+    sizes = training.groupBy("rating").agg(F.count("*"), F.sum(F.size("words"))).collect()
+    if not sizes:
+        return others.select("review_id", "rating", F.lit(MID_SCALE).alias("predicted"))
+
+    counts = materialize(
+        training.select("rating", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(*(F.expr(f"count_if(rating = {rating}) AS at_{rating}") for rating, *_ in sizes))
+    )
+    unseen = WORD_SMOOTHING * max(counts.count(), 1)
+    log_odds = {}
+    for rating, texts, total_words in sorted(sizes):
+        # As decimals, the terms sum alike in any order, so equal texts get equal predictions.
+        term = F.log((F.col(f"at_{rating}") + WORD_SMOOTHING) / (total_words + unseen))
+        log_odds[rating] = total(term.cast("decimal(8,5)")).cast("double") + log(texts)
+    highest = F.array_max(F.array(*log_odds.values()))
+    chances = {rating: F.exp(odds - highest) for rating, odds in log_odds.items()}
+    expected = sum(rating * chance for rating, chance in chances.items()) / sum(chances.values())
+    worded = others.select("review_id", "rating", F.explode_outer("words").alias("word"))
+    return (
+        lookup(worded, counts, "word", "left")
+        .groupBy("review_id", "rating")
+        .agg(_on_scale(expected).alias("predicted"))
+    )

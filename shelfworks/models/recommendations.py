@@ -1,4 +1,4 @@
-"""Recommends books from what customers with a similar history reviewed."""
+"""Recommends popular books, weighted by each customer's taste in genres."""
 
 from __future__ import annotations
 
@@ -7,18 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfworks.analytics.facts import genre_links
 from shelfworks.models.cut_offs import REVIEWS_BEFORE, submitted_before
-from shelfworks.operators.joins import lookup, union_all
-from shelfworks.operators.partners import Partners
+from shelfworks.operators.joins import lookup
 from shelfworks.operators.ranking import first_free_ranks, numbered, top_k
 from shelfworks.sources.scratch import materialize
 from shelfworks.sources.shop import Shop, Source, open_shop
 
-# The model keeps this many related books per book; to any other book it is unrelated.
-RELATED_BOOKS = 20
-# A relation counts as if the book had this many further readers who did not share it.
-RELATION_DAMPING = 10
-RELATION_WEIGHT = 0.1
+# A customer's taste is estimated as if they had read this many further books like everyone else.
+TASTE_DAMPING = 2
 
 
 def review_history(shop: Shop, before: date) -> DataFrame:
@@ -29,44 +26,55 @@ def review_history(shop: Shop, before: date) -> DataFrame:
     return lookup(pairs, shop.customers(), "customer_id", "left_semi").distinct()
 
 
+def _sections(shop: Shop) -> DataFrame:
+    """The ``section`` of every book with a genre: the rarest of its genres, which says most."""
+    links = genre_links(shop)
+    rarest = F.min_by("genre_id", F.struct("count", "genre_id")).cast("string").alias("section")
+    return lookup(links, links.groupBy("genre_id").count(), "genre_id").groupBy("isbn").agg(rarest)
+
+
 def recommend_books(
     spark: SparkSession, source: Source, train_before: date = REVIEWS_BEFORE, places: int = 10
 ) -> DataFrame:
     """Recommend to each reviewing customer books in stock that they have not reviewed.
 
-    A book's score is its share of all reviews, plus an affinity if it is related to books in the
-    customer's history. The best books under that score are found exactly, without scoring every
-    pair: they either have an affinity or are among the most popular that the customer lacks.
+    The score is the chance that the customer turns to the book's section next, times the book's
+    share of that section's readers. Books without a genre form a section of their own. The best
+    books under that score are found exactly, without scoring every pair: each is among the most
+    popular that the customer lacks, either overall or in a section that the customer has read in.
     """
     shop = open_shop(spark, source)
-    history = materialize(review_history(shop, train_before))
-    readers = history.groupBy("isbn").agg(F.count("*").alias("readers"))
-    customers = history.groupBy("customer_id").agg(F.count("*").alias("books_read"))
+    sections = materialize(_sections(shop))
+
+    def in_sections(books: DataFrame) -> DataFrame:
+        return lookup(books, sections, "isbn", "left").fillna({"section": "none"})
+
+    def on_charts(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", "explode(array(section, 'overall')) AS chart")
+
+    history = materialize(in_sections(review_history(shop, train_before)))
+
+    def reads_by(*keys: str, name: str) -> DataFrame:
+        return history.groupBy(*keys).agg(F.count("*").alias(name))
 
     on_shelf = shop.delivered("stores_inventory").where("quantity > 0").select("isbn").distinct()
-    available = shop.books().join(on_shelf, "isbn", "left_semi").join(readers, "isbn", "left")
-    ranked = materialize(numbered(available.fillna(0), [F.desc("readers"), "isbn"], "rank"))
-    free = first_free_ranks(customers, lookup(history, ranked, "isbn"), "customer_id", places)
-    popular = lookup(free, ranked, "rank").selectExpr("customer_id", "isbn", "0D AS affinity")
-
-    related = Partners(history, item="isbn", group="customer_id").closest(RELATED_BOOKS)
-    related = related.withColumnRenamed("item", "isbn").join(readers, "isbn")
-    akin = lookup(lookup(history, customers, "customer_id"), related, "isbn").selectExpr(
-        "customer_id",
-        "other AS isbn",
-        f"(shared - 1) / (readers + {RELATION_DAMPING}) / sqrt(books_read) AS affinity",
-    )
+    available = in_sections(shop.books().join(on_shelf, "isbn", "left_semi"))
+    available = available.join(reads_by("isbn", name="readers"), "isbn", "left").fillna(0)
+    most_read = [F.desc("readers"), "isbn"]
+    charts = materialize(numbered(on_charts(available), most_read, "rank", by=["chart"]))
 
-    # Affinities are summed as decimals, so that ties do not depend on the order of the terms.
-    affinity = F.sum(F.col("affinity").cast("decimal(18,15)")).cast("double")
-    candidates = (
-        union_all([popular, akin, history.withColumn("reviewed", F.lit(True))])
-        .groupBy("customer_id", "isbn")
-        .agg(affinity.alias("affinity"), F.max("reviewed").alias("reviewed"))
-        .where("reviewed IS NULL")
-    )
-    score = F.col("readers") / max(history.count(), 1) + RELATION_WEIGHT * F.col("affinity")
-    scored = lookup(candidates, ranked, "isbn").withColumn("score", score)
+    reader = F.struct("customer_id", "chart").alias("reader")
+    taken = lookup(history.drop("section"), charts, "isbn").select(reader, "rank")
+    free = first_free_ranks(on_charts(history).select(reader), taken, "reader", places)
+    scored = lookup(free.select("reader.*", "rank"), charts, ["chart", "rank"])
+    scored = scored.select("customer_id", "isbn", "section", "readers").distinct()
+    counts = {"own": ["customer_id"], "own_here": ["customer_id", "section"], "here": ["section"]}
+    for name, keys in counts.items():
+        scored = lookup(scored, reads_by(*keys, name=name), keys, "left")
+
+    usual = (F.col("here") + 1) / (history.count() + 1)
+    taste = (F.col("own_here") + TASTE_DAMPING * usual) / (F.col("own") + TASTE_DAMPING)
+    scored = scored.fillna(0).withColumn("score", taste * F.expr("(readers + 1) / (here + 1)"))
     return top_k(scored, "customer_id", [F.desc("score"), "isbn"], places).select(
         "customer_id", "place", "isbn", "score"
     )

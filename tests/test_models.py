@@ -1,8 +1,9 @@
 """Models beat a plain baseline on held-out rows, never peek at them, and cope with odd input."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime
 from math import isfinite
+from random import Random
 
 import numpy as np
 import pytest
@@ -107,7 +108,38 @@ def test_everyone_gets_ten_new_books_in_stock_or_all_there_are(spark, shop_of):
         assert places == list(range(1, len(set(books)) + 1))
         assert set(books) <= set(isbns) - set(read[customer])
         assert scores == sorted(scores, reverse=True)
-    assert lists[3][0][2] > lists[4][0][2]
+
+
+def test_recommendations_follow_taste_and_are_the_exact_best(spark, shop_of):
+    random = Random(1)
+    genre = {f"book {n:02d}": n % 4 for n in range(60)}
+    read = {
+        customer: random.sample([isbn for isbn in genre if genre[isbn] == customer % 3], 4)
+        for customer in range(30)
+    }
+    shop = shop_of(
+        customers=zip(read),
+        books=zip(genre),
+        catalog_terms=[(term, "genre") for term in (1, 2, 3)],
+        book_terms=genre.items(),
+        stores_inventory=[(1, isbn, 1) for isbn in genre],
+        reviews=[(n, n, None, None, OLD) for n in read],
+        book_reviews=[(isbn, n) for n, own in read.items() for isbn in own],
+    )
+    readers = Counter(isbn for own in read.values() for isbn in own)
+    reads = Counter(genre[isbn] for isbn in readers.elements())
+
+    def score(customer, isbn):
+        taste = (4 * (genre[isbn] == customer % 3) + 2 * (reads[genre[isbn]] + 1) / 121) / 6
+        return taste * (readers[isbn] + 1) / (reads[genre[isbn]] + 1)
+
+    found = sorted(rows(recommend_books(spark, shop, places=15)))
+    for customer, own in read.items():
+        listed = [row for row in found if row[0] == customer]
+        best = sorted((score(customer, isbn) for isbn in set(genre) - set(own)), reverse=True)
+        assert [row[3] for row in listed] == pytest.approx(best[:15])
+        # Popularity alone would open every list with books of all three genres.
+        assert {genre[row[2]] for row in listed[:8]} == {customer % 3}
 
 
 def test_estimated_prices_beat_the_median(ask):
@@ -202,6 +234,7 @@ def test_unusual_requests_are_judged_by_each_stores_own_habits(spark, shop_of):
         (2, 1, 2, B1, 2, night): ("possible_theft", "outside_working_hours"),
         (3, 1, 2, B2, 2, day): ("possible_theft", "outsized_value"),
         (4, 1, 77, B1, 0, day): ("typing_error", "non_positive_quantity, unknown_store"),
+        (6, 1, 2, B1, None, day): ("typing_error", "missing_quantity"),
     }
     shop = shop_of(
         stores=[(1,), (2,)],
