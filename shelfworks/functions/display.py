@@ -1,11 +1,11 @@
-"""The Swedish display formats of the reports. A null stays null unless stated otherwise."""
+"""The Swedish display formats of the reports, as SQL that jobs and stored views share.
 
-from __future__ import annotations
+A null stays null unless stated otherwise, and so does a number that is too large to show.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from __future__ import annotations
 
-from shelfworks.functions.money import as_money
+from shelfworks.functions.money import money_sql
 
 # The texts that readers of the reports see after a figure, or in place of one.
 MONEY_SUFFIX = ":-"
@@ -31,43 +31,34 @@ SWEDISH_MONTHS = (
 )
 
 
-def with_suffix(value: Column, suffix: Column | str) -> Column:
-    """A value as text, followed by a suffix."""
-    return F.concat(value.cast("string"), F.lit(suffix))
-
-
-def _grouped(number: Column, pattern: str) -> Column:
-    return F.call_function("format_number", number, F.lit(pattern))
-
-
-def format_money(amount: str) -> Column:
+def money(amount: str) -> str:
     """Two decimals and at least two whole digits: ``05.00:-``, ``1,234.50:-``."""
-    return with_suffix(_grouped(as_money(amount), "#,#00.00"), MONEY_SUFFIX)
+    return f"concat(format_number({money_sql(amount)}, '#,#00.00'), '{MONEY_SUFFIX}')"
 
 
-def format_units(quantity: str) -> Column:
+def units(quantity: str) -> str:
     """At least two digits: ``05 st``, ``1,010 st``."""
-    return with_suffix(_grouped(F.col(quantity), "#,#00"), UNITS_SUFFIX)
+    return f"concat(format_number({quantity}, '#,#00'), '{UNITS_SUFFIX}')"
 
 
-def format_weight(grams: str) -> Column:
+def weight(grams: str) -> str:
     """Whole grams, halves away from zero: ``55g``, ``1200g``."""
-    return with_suffix(F.col(grams).cast("decimal(38,0)"), WEIGHT_SUFFIX)
+    return f"concat(string(try_cast({grams} AS decimal(38,0))), '{WEIGHT_SUFFIX}')"
 
 
-def format_rating(mean: str) -> Column:
+def rating(mean: str) -> str:
     """One decimal, halves away from zero; a dash when there is no rating."""
-    return F.coalesce(F.col(mean).cast("decimal(12,1)").cast("string"), F.lit(NO_RATING))
+    return f"coalesce(string(CAST({mean} AS decimal(12,1))), '{NO_RATING}')"
 
 
-def format_age(years: str, date_of_death: str) -> Column:
+def age(years: str, date_of_death: str) -> str:
     """``44 år`` for the living and ``60 år (Död)`` for the dead."""
-    suffix = F.when(F.col(date_of_death).isNull(), LIVING_SUFFIX).otherwise(DEAD_SUFFIX)
-    return with_suffix(F.col(years), suffix)
+    suffix = f"if({date_of_death} IS NULL, '{LIVING_SUFFIX}', '{DEAD_SUFFIX}')"
+    return f"concat(string({years}), {suffix})"
 
 
-def format_time(time: str) -> Column:
+def time(moment: str) -> str:
     """Time of day, then the date: ``09:07 - 3 maj 2024``."""
-    month = F.element_at(F.lit(list(SWEDISH_MONTHS)), F.month(time))
-    parts = (F.hour(time), F.minute(time), F.dayofmonth(time), month, F.year(time))
-    return F.when(F.col(time).isNotNull(), F.format_string("%02d:%02d - %d %s %04d", *parts))
+    month = f"element_at(array{SWEDISH_MONTHS}, month({moment}))"
+    parts = f"hour({moment}), minute({moment}), day({moment}), {month}, year({moment})"
+    return f"if({moment} IS NULL, NULL, format_string('%02d:%02d - %d %s %04d', {parts}))"

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 MONEY = "decimal(38,2)"
 
 
-def as_money(price: str) -> Column:
-    """A stored price rounded to cents, halves away from zero."""
-    return F.col(price).cast(MONEY)
+def money_sql(price: str) -> str:
+    """SQL for a price rounded to cents, halves away from zero; null if it has over 36 digits."""
+    return f"try_cast({price} AS {MONEY})"
+
+
+def line_value_sql(quantity: str = "quantity", price: str = "price") -> str:
+    """SQL for copies times the rounded price; null if either is null or the product too large."""
+    return f"try_multiply({quantity}, {money_sql(price)})"
 
 
 def line_value(quantity: str = "quantity", price: str = "price") -> Column:
-    """Copies times the rounded price; null if either is null."""
-    return F.col(quantity) * as_money(price)
+    return F.expr(line_value_sql(quantity, price))

@@ -32,22 +32,28 @@ def age_in_report(as_of: date | None) -> Column:
     return year_boundaries("date_of_birth", end)
 
 
+def by_book(shop: Shop) -> Shop:
+    """The books and the stock dealt out by ISBN. A book has at most one stock row per store."""
+    return shop.partitioned(books="isbn13", stores_inventory="isbn")
+
+
 def units_per_isbn(stock: DataFrame) -> DataFrame:
     return stock.groupBy("isbn").agg(F.sum("quantity").alias("units"))
 
 
 def stock_per_book(spark: SparkSession, source: Source) -> DataFrame:
     """Units and stock value of every known book that has a stock row, at any store."""
-    shop = open_shop(spark, source)
+    shop = by_book(open_shop(spark, source))
     books = units_per_isbn(shop.stock()).join(shop.books("price"), "isbn")
     return books.select("isbn", "units", line_value("units").alias("stock_value"))
 
 
 def stock_per_store(spark: SparkSession, source: Source) -> DataFrame:
     """Stock rows, units and stock value of every store; a sum over nothing is null."""
-    shop = open_shop(spark, source)
+    shop = by_book(open_shop(spark, source))
     totals = (
-        lookup(shop.stock(), shop.books("price"), "isbn", "left")
+        shop.stock()
+        .join(shop.books("price"), "isbn", "left")
         .groupBy("store_id")
         .agg(
             F.count("*").alias("titles"),
@@ -69,11 +75,16 @@ def stock_per_author(spark: SparkSession, source: Source, as_of: date | None = A
     title, but its value counts twice.
     """
     shop = open_shop(spark, source)
-    credits = lookup(shop.table("book_authors"), stock_per_book(spark, shop), "isbn")
+    links = shop.delivered("book_authors")
+    authors = shop.delivered("authors").selectExpr("id AS author_id", *AUTHOR_IDENTITY)
+    # Repeated links and authors vanish in the first grouping, which counts a book's distinct ids.
+    book_value = F.max("stock_value") * F.size(F.collect_set("author_id"))
     return (
-        lookup(credits, shop.authors(*AUTHOR_IDENTITY), "author_id")
+        lookup(links.join(stock_per_book(spark, shop), "isbn"), authors, "author_id")
+        .groupBy(*AUTHOR_IDENTITY, "isbn")
+        .agg(book_value.alias("stock_value"))
         .groupBy(*AUTHOR_IDENTITY)
-        .agg(F.count_distinct("isbn").alias("titles"), F.sum("stock_value").alias("stock_value"))
+        .agg(F.count("*").alias("titles"), F.sum("stock_value").alias("stock_value"))
         .withColumn("age", age_in_report(as_of))
     )
 
@@ -84,8 +95,9 @@ def store_detail_rows(spark: SparkSession, source: Source) -> DataFrame:
     Editions that agree on all three are one row. A store without stock has one row of nulls.
     """
     shop = open_shop(spark, source)
+    books = shop.delivered("books").selectExpr("isbn13 AS isbn", "title", "price")
     lines = (
-        lookup(shop.delivered("stores_inventory"), shop.books("title", "price"), "isbn", "left")
+        lookup(shop.delivered("stores_inventory"), books, "isbn", "left")
         .select("store_id", "title", "price", "quantity")
         .distinct()
     )
@@ -115,7 +127,9 @@ def term_lists(spark: SparkSession, source: Source) -> DataFrame:
         )
 
     return (
-        lookup(shop.table("book_terms"), shop.terms("kind", "name"), "term_id")
+        lookup(shop.delivered("book_terms"), shop.terms("kind", "name"), "term_id")
+        .repartition("isbn")
+        .distinct()
         .groupBy("isbn")
         .agg(names_of("genre").alias("genres"), names_of("publisher").alias("publishers"))
     )
@@ -123,8 +137,10 @@ def term_lists(spark: SparkSession, source: Source) -> DataFrame:
 
 def rating_totals(shop: Shop) -> DataFrame:
     """Per ISBN, the sum and number of the ratings of its known reviews, taken as stored."""
+    ratings = shop.delivered("reviews").selectExpr("id AS review_id", "rating")
     return (
-        lookup(shop.table("book_reviews"), shop.reviews("rating"), "review_id")
+        lookup(shop.delivered("book_reviews"), ratings, "review_id")
+        .distinct()
         .groupBy("isbn")
         .agg(F.sum("rating").alias("rating_sum"), F.count("rating").alias("ratings"))
     )
@@ -137,7 +153,7 @@ def exact_mean(rating_sum: Column, ratings: Column) -> Column:
 
 def catalogue_entries(spark: SparkSession, source: Source) -> DataFrame:
     """The catalogue with term lists and rating totals. Books that read alike pool their reviews."""
-    shop = open_shop(spark, source)
+    shop = by_book(open_shop(spark, source))
     return (
         shop.books(*ENTRY_IDENTITY)
         .join(term_lists(spark, shop), "isbn", "left")

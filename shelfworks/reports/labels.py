@@ -34,13 +34,13 @@ def books_under_swedish_headings(spark: SparkSession, source: Source) -> DataFra
 def price_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Every book's price, like ``1,234.50:-``."""
     books = open_shop(spark, source).books("price")
-    return books.select("isbn", display.format_money("price").alias("label"))
+    return books.select("isbn", F.expr(display.money("price")).alias("label"))
 
 
 def weight_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Every book's weight, like ``410g``."""
     books = open_shop(spark, source).books("weight")
-    return books.select("isbn", display.format_weight("weight").alias("label"))
+    return books.select("isbn", F.expr(display.weight("weight")).alias("label"))
 
 
 def rating_labels(spark: SparkSession, source: Source) -> DataFrame:
@@ -50,23 +50,23 @@ def rating_labels(spark: SparkSession, source: Source) -> DataFrame:
         shop.books()
         .join(figures.rating_totals(shop), "isbn", "left")
         .withColumn("mean", figures.exact_mean(F.col("rating_sum"), F.col("ratings")))
-        .select("isbn", display.format_rating("mean").alias("label"))
+        .select("isbn", F.expr(display.rating("mean")).alias("label"))
     )
 
 
 def quantity_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Every stock row's quantity, like ``05 st``."""
     stock = open_shop(spark, source).stock()
-    return stock.select("store_id", "isbn", display.format_units("quantity").alias("label"))
+    return stock.select("store_id", "isbn", F.expr(display.units("quantity")).alias("label"))
 
 
 def age_labels(spark: SparkSession, source: Source, as_of: date | None = AS_OF) -> DataFrame:
     """Every author's age, like ``44 år`` or ``60 år (Död)``."""
     ages = author_ages(spark, source, as_of)
-    return ages.select("author_id", display.format_age("age", "date_of_death").alias("label"))
+    return ages.select("author_id", F.expr(display.age("age", "date_of_death")).alias("label"))
 
 
 def review_time_labels(spark: SparkSession, source: Source) -> DataFrame:
     """When every review was written, like ``09:07 - 3 maj 2024``."""
     reviews = open_shop(spark, source).reviews("date_submitted")
-    return reviews.select("review_id", display.format_time("date_submitted").alias("label"))
+    return reviews.select("review_id", F.expr(display.time("date_submitted")).alias("label"))

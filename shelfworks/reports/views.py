@@ -35,9 +35,9 @@ def leading_author_lines(
 def _author_lines(authors: DataFrame) -> DataFrame:
     return authors.select(
         full_name().alias("Namn"),
-        display.format_age("age", "date_of_death").alias("Ålder"),
+        F.expr(display.age("age", "date_of_death")).alias("Ålder"),
         F.col("titles").alias("Titlar"),
-        display.format_money("stock_value").alias("Lagervärde (SEK)"),
+        F.expr(display.money("stock_value")).alias("Lagervärde (SEK)"),
     )
 
 
@@ -46,8 +46,8 @@ def store_inventory_summary(spark: SparkSession, source: Source) -> DataFrame:
     return figures.stock_per_store(spark, source).select(
         F.col("name").alias("Namn"),
         F.col("titles").alias("Titlar"),
-        display.format_units("units").alias("Totalt i lager"),
-        display.format_money("stock_value").alias("Lagervärde (SEK)"),
+        F.expr(display.units("units")).alias("Totalt i lager"),
+        F.expr(display.money("stock_value")).alias("Lagervärde (SEK)"),
     )
 
 
@@ -58,9 +58,9 @@ def store_inventory_details(spark: SparkSession, source: Source) -> DataFrame:
         F.col("store_id").alias("Butik ID"),
         F.col("name").alias("Butik"),
         F.col("title").alias("Titel"),
-        display.format_units("quantity").alias("Antal i lager"),
-        display.format_money("price").alias("Pris (SEK)"),
-        display.format_money("stock_value").alias("Lagervärde (SEK)"),
+        F.expr(display.units("quantity")).alias("Antal i lager"),
+        F.expr(display.money("price")).alias("Pris (SEK)"),
+        F.expr(display.money("stock_value")).alias("Lagervärde (SEK)"),
     )
 
 
@@ -71,11 +71,11 @@ def book_summary(spark: SparkSession, source: Source) -> DataFrame:
     return entries.select(
         F.col("title").alias("Titel"),
         F.col("genres").alias("Genre"),
-        display.format_rating("mean_rating").alias("Betyg"),
+        F.expr(display.rating("mean_rating")).alias("Betyg"),
         F.col("format").alias("Format"),
         F.col("dimensions").alias("Dimensioner"),
-        display.format_weight("weight").alias("Vikt"),
-        display.format_money("price").alias("Pris (SEK)"),
+        F.expr(display.weight("weight")).alias("Vikt"),
+        F.expr(display.money("price")).alias("Pris (SEK)"),
         F.col("publishers").alias("Förlag"),
         F.col("release_date").alias("Utgivningsdatum"),
     )
@@ -84,15 +84,23 @@ def book_summary(spark: SparkSession, source: Source) -> DataFrame:
 def book_review_list(spark: SparkSession, source: Source) -> DataFrame:
     """Every review by a known customer, once under each book that it is about."""
     shop = open_shop(spark, source)
-    reviews = shop.reviews("customer_id", "rating", "text", "date_submitted")
-    # Titles go onto the narrow links, so that review texts are not shuffled by ISBN as well.
-    links = lookup(shop.table("book_reviews"), shop.books("title"), "isbn")
-    return lookup(links, figures.with_reviewer(shop, reviews), "review_id").select(
+    # The bestseller and the busiest account are looked up on narrow rows. Texts join last, by their
+    # own id, so they are shuffled once.
+    titles = shop.delivered("books").selectExpr("isbn13 AS isbn", "title")
+    names = shop.delivered("customers").select("id", full_name()).toDF("customer_id", "reviewer")
+    writers = shop.delivered("reviews").selectExpr("id AS review_id", "customer_id")
+    rows = shop.partitioned(reviews="id").reviews("rating", "text", "date_submitted")
+    for narrow in (
+        lookup(writers, names, "customer_id"),
+        lookup(shop.delivered("book_reviews"), titles, "isbn"),
+    ):
+        rows = rows.join(narrow.repartition("review_id").distinct(), "review_id")
+    return rows.select(
         F.col("title").alias("Bok"),
         F.col("rating").alias("Betyg"),
         F.col("text").alias("Recension"),
         F.col("reviewer").alias("Användare"),
-        display.format_time("date_submitted").alias("Datum"),
+        F.expr(display.time("date_submitted")).alias("Datum"),
     )
 
 

@@ -3,7 +3,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from shelfworks.functions import books, display, text, times
+from shelfworks.functions import books, display, money, text, times
 from shelfworks.functions.parsing import parse_sql
 from tests.builders import frame
 from tests.comparison import rows
@@ -26,21 +26,31 @@ def parser(data_type):
     return lambda column: F.expr(parse_sql(column, data_type))
 
 
+def shown_by(label):
+    return lambda column: F.expr(label(column))
+
+
+def test_a_number_too_large_to_show_gives_no_label_rather_than_an_error(check):
+    check(shown_by(display.weight), "double", {1e40: None})
+    check(shown_by(display.money), "double", {-1e300: None})
+    check(lambda price: money.line_value("2000000000", price), "double", {1e35: None, 0.5: 10**9})
+
+
 def test_money_is_grouped_padded_and_rounded_away_from_zero(check):
     cases = {5.0: "05.00:-", 1234567.5: "1,234,567.50:-", 0.125: "00.13:-", -0.125: "-00.13:-"}
-    check(display.format_money, "double", {**cases, 1.005: "01.01:-", -0.001: "00.00:-"})
+    check(shown_by(display.money), "double", {**cases, 1.005: "01.01:-", -0.001: "00.00:-"})
 
 
 def test_units_weights_and_ratings(check):
-    check(display.format_units, "int", {0: "00 st", 1010: "1,010 st", -5: "-05 st"})
-    check(display.format_weight, "double", {54.5: "55g", 1200.0: "1200g", 0.4: "0g"})
-    check(display.format_rating, "double", {4.25: "4.3", 0.0: "0.0", None: "-"})
+    check(shown_by(display.units), "int", {0: "00 st", 1010: "1,010 st", -5: "-05 st"})
+    check(shown_by(display.weight), "double", {54.5: "55g", 1200.0: "1200g", 0.4: "0g"})
+    check(shown_by(display.rating), "double", {4.25: "4.3", 0.0: "0.0", None: "-"})
 
 
 def test_times_are_shown_and_cut_as_written(check):
     new_year = datetime(2023, 12, 31, 23, 59, 59)
     shown = {IN_THE_GAP: "02:30 - 31 mars 2024", new_year: "23:59 - 31 december 2023"}
-    check(display.format_time, "timestamp_ntz", shown)
+    check(shown_by(display.time), "timestamp_ntz", shown)
     check(times.hour_start, "timestamp_ntz", {IN_THE_GAP: datetime(2024, 3, 31, 2)})
 
 

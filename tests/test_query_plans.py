@@ -9,8 +9,10 @@ from shelfworks.analytics.stock import store_shelf_load
 from shelfworks.integrity.checks import all_violations, check_not_null
 from shelfworks.reports import views
 from shelfworks.reports.figures import stock_per_store
-from shelfworks.transfers.moves import move_outcomes
-from tests.comparison import final_plan
+from shelfworks.sources.scratch import materialize
+from shelfworks.transfers.ledger import stock_after
+from shelfworks.transfers.moves import apply_call, fullest_shelf_call, move_outcomes
+from tests.comparison import final_plan, plan_nodes
 
 REPORTS = [
     views.titles_per_author,
@@ -25,6 +27,10 @@ def shuffle_keys(frame):
     return re.findall(r"Exchange hashpartitioning\((.*)\)", final_plan(frame))
 
 
+def shuffled_columns(frame):
+    return [set(step.schema().fieldNames()) for step in plan_nodes(frame, "Exchange")]
+
+
 @pytest.fixture
 def shop(spark, data_dir):
     return Shop.from_folder(spark, data_dir / "sf0.001")
@@ -57,3 +63,27 @@ def test_tables_without_repeats_are_not_shuffled_to_remove_any(spark, shop):
     unique = shop.replace(**{name: shop.delivered(name) for name in ("books", "stores_inventory")})
     assert any("isbn" in keys for keys in shuffle_keys(stock_per_store(spark, shop)))
     assert not any("isbn" in keys for keys in shuffle_keys(stock_per_store(spark, unique)))
+
+
+@pytest.mark.parametrize(
+    ("report", "shuffles", "once"),
+    [
+        (views.titles_per_author, 7, "quantity"),
+        (views.store_inventory_summary, 4, "quantity"),
+        (views.store_inventory_details, 7, None),
+        (views.book_summary, 9, None),
+        (views.book_review_list, 7, "text"),
+    ],
+)
+def test_the_largest_data_crosses_one_shuffle(spark, shop, settings, report, shuffles, once):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffled = shuffled_columns(report(spark, shop))
+    assert len(shuffled) <= shuffles
+    assert once is None or sum(once in columns for columns in shuffled) == 1
+
+
+def test_one_move_does_not_shuffle_stock_that_has_no_repeats(shop):
+    unique = shop.replace(stores_inventory=materialize(shop.stock()))
+    applied = materialize(apply_call(unique, *fullest_shelf_call(unique), 1))
+    shuffles = plan_nodes(stock_after(unique, applied), "Exchange")
+    assert sum(step.metrics().apply("shuffleRecordsWritten").value() for step in shuffles) == 2
