@@ -10,35 +10,54 @@ from pyspark.sql import functions as F
 
 from shelfworks.defaults import AS_OF
 from shelfworks.functions.aggregates import or_zero
+from shelfworks.operators.joins import union_all
 from shelfworks.plans.load import LoadedTables, load_tables
 from shelfworks.plans.publish import write_reports
 from shelfworks.reports.figures import stock_per_store
-from shelfworks.sources.shop import Source, open_shop
+from shelfworks.schema import MOVE_REQUESTS, STORED_TABLES, Table
+from shelfworks.sources import files
+from shelfworks.sources.shop import Shop, Source, open_shop
 from shelfworks.sources.snapshots import Output, Snapshot, SnapshotFolder, output_folder
 from shelfworks.transfers.ledger import ledger_entries
 from shelfworks.transfers.moves import write_transfers
 from shelfworks.transfers.ordered import apply_requests
 
 
+def _content_digest(shop: Shop) -> str:
+    """Identifies the input of a run by its rows, in whatever order or files they come."""
+
+    def row_hashes(table: Table) -> DataFrame:
+        # A hash skips nulls, so it is told where they are.
+        parts = F.lit(table.name), *table.columns, *map(F.isnull, table.columns)
+        return shop.delivered(table.name).select(F.xxhash64(*parts).alias("row"))
+
+    hashes = union_all(map(row_hashes, (*STORED_TABLES, MOVE_REQUESTS)))
+    return str(hashes.agg(F.sum(F.col("row").cast("decimal(20,0)"))).first()[0])
+
+
 def load_move_and_report(
     spark: SparkSession, source: Source, output: Output = None, as_of: date | None = AS_OF
 ) -> DataFrame:
     """Load the tables, apply all transfers, publish the reports; return each store's figures.
 
     The stages write snapshots to ``load``, ``transfers`` and ``reports`` under the output folder.
-    A run that was stopped resumes after its last complete stage; once the reports are out, the
-    next call starts a new run.
+    A run that was stopped resumes after its last complete stage, unless the input has changed
+    since. Once the reports are out, the next call starts a new run.
     """
     delivered = open_shop(spark, source)
     folder = output_folder(spark, output)
     run = SnapshotFolder(spark, f"{folder}/reports").next_number()
+    mark = f"_RUN-{run}-{_content_digest(delivered)}"
 
     def stage(name: str, work: Callable[[Snapshot], object]) -> Snapshot:
         snapshots = SnapshotFolder(spark, f"{folder}/{name}")
-        if snapshots.next_number() <= run:
-            with snapshots.create() as snapshot:
-                work(snapshot)
-        return snapshots.latest()
+        for last in snapshots.complete()[-1:]:
+            if files.exists(spark, last.location(mark)):
+                return last
+        with snapshots.create() as snapshot:
+            work(snapshot)
+            files.make_empty_file(spark, snapshot.location(mark))
+        return snapshot
 
     load = stage("load", lambda into: load_tables(delivered, into))
     opening = LoadedTables(load).in_place_of(delivered)

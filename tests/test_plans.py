@@ -89,3 +89,13 @@ def test_a_stopped_close_resumes_without_moving_stock_again(spark, shop_of, tmp_
 
     next_run = close.load_move_and_report(spark, shop_of(stores=[(7,)]), tmp_path)
     assert_rows(next_run, [(7, 0, 0, 0, None, None)])
+
+
+def test_a_close_starts_afresh_if_its_input_has_changed(spark, shop_of, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(close, "write_reports", stop)
+        close.load_move_and_report(spark, shop_of(**GOLDEN), tmp_path)
+    corrected = close.load_move_and_report(spark, shop_of(stores=[(7, "Ny")]), tmp_path)
+    assert_rows(corrected, [(7, 0, 0, 0, None, None)])
+    (published,) = SnapshotFolder(spark, tmp_path / "reports").complete()
+    assert_rows(published.read("store_inventory_summary"), [("Ny", 0, None, None)])
