@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfworks.functions.times import duration, hour_start, local_time, whole_periods
+from shelfworks.operators.joins import lookup
 from shelfworks.schema import Table
+from shelfworks.sources.scratch import materialize
 from shelfworks.sources.shop import Source, open_shop
 from shelfworks.sources.snapshots import Output
 from shelfworks.streaming.inbox import backfill
-from shelfworks.streaming.results import Batch, start_stream
+from shelfworks.streaming.results import Batch, Results, start_stream
 
 LONGEST_PAUSE = timedelta(minutes=30)
 
@@ -31,7 +33,6 @@ SESSIONS = Table.of(
     "from_store_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, "
     "requests bigint, units bigint",
 )
-_BURSTS = Table("request_bursts", SESSIONS.key, SESSIONS.fields)
 
 _REQUESTS_IN_ORDER = {"move_requests": "seq"}
 
@@ -67,8 +68,8 @@ def start_picking_sessions(
     """Keep ``SESSIONS`` current: a store's runs of requests at most ``pause`` apart."""
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
-        bursts = batch.append(_BURSTS, _bursts(arrived, pause))
-        stored = batch.before.current(SESSIONS, matching=bursts.select("from_store_id"))
+        bursts = materialize(_bursts(arrived, pause)).select(*SESSIONS.columns)
+        stored = _sessions_near(batch.before, bursts, pause)
         batch.upsert(SESSIONS, _session_changes(stored, bursts, pause))
 
     return start_stream(_countable(requests), apply, output, every)
@@ -86,6 +87,23 @@ def _bursts(requests: DataFrame, pause: timedelta) -> DataFrame:
     )
 
 
+def _sessions_near(results: Results, bursts: DataFrame, pause: timedelta) -> DataFrame:
+    """The stored sessions within a pause of the time that their store's bursts span."""
+    reach = (
+        (F.min("first_at") - duration(pause)).alias("since"),
+        (F.max("last_at") + duration(pause)).alias("until"),
+    )
+    # The span of the whole batch goes to the scan. A session only ever grows, so it stays in it.
+    span = bursts.agg(*(time.cast("string") for time in reach)).first()
+    since, until = (F.lit(time).cast("timestamp_ntz") for time in span)
+    stored = results.current(SESSIONS, (F.col("last_at") >= since) & (F.col("first_at") <= until))
+    return (
+        lookup(stored, bursts.groupBy("from_store_id").agg(*reach), "from_store_id")
+        .where("last_at >= since AND first_at <= until")
+        .select(*SESSIONS.columns)
+    )
+
+
 def _session_changes(stored: DataFrame, bursts: DataFrame, pause: timedelta) -> DataFrame:
     """The sessions that new bursts start, extend or bridge, and the stored ones they swallow."""
     spans = stored.withColumn("is_new", F.lit(False)).unionByName(

@@ -19,12 +19,18 @@ from shelfworks.streaming.results import Results
 DELIVERIES = 3
 
 
-def read_inbox(spark: SparkSession, inbox: str | PathLike, table_name: str) -> DataFrame:
+def read_inbox(
+    spark: SparkSession, inbox: str | PathLike, table_name: str, batch_bytes: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive under ``<inbox>/<table>``, read with the declared schema.
 
     Where order matters, a delivery must appear whole: as one file, or as a folder moved into place.
+    ``batch_bytes`` cuts a backlog into batches of about that size, oldest files first. That may
+    part the files of one delivery.
     """
     reader = spark.readStream.schema(TABLES[table_name].ddl).option("recursiveFileLookup", True)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(files.literal(f"{inbox}/{table_name}"))
 
 

@@ -3,8 +3,10 @@
 All tables of a batch become visible together, and a batch whose snapshot is complete is not
 applied again, so every row takes effect exactly once across stops and restarts.
 
-A batch writes only the rows that it adds or changes. A keyed table is read by taking each key's
-newest row, and is written out in full now and then so that reading it stays cheap.
+A batch writes only the rows that it adds or changes, sorted by the last column of their key, so a
+later batch reads just the ranges that it touches. A keyed table is read by taking each key's newest
+row. Every 8th batch also merges the last 8, every 64th the last 64, and so on. The folders to read,
+and the times that a row is rewritten, thus grow only with the logarithm of the stream's age.
 """
 
 from __future__ import annotations
@@ -12,20 +14,20 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from shelfworks.operators.joins import having_keys, lookup
+from shelfworks.operators.joins import lookup, seek
 from shelfworks.schema import Table
-from shelfworks.session import is_local
 from shelfworks.sources import files
 from shelfworks.sources.scratch import cleaned_up
 from shelfworks.sources.shop import conform
 from shelfworks.sources.snapshots import Output, Snapshot, SnapshotFolder
 
 # Part of the layout on disk: changing it makes existing results unreadable.
-BATCHES_PER_FULL_COPY = 32
+BATCHES_PER_MERGE = 8
 
 # Repeats may arrive arbitrarily late, so the keys seen can never expire. They are kept on disk.
 _STATE_SETTINGS = {
@@ -47,27 +49,31 @@ class Results:
     def in_folder(cls, spark: SparkSession, output: Output) -> Results:
         return cls(spark, SnapshotFolder(spark, output).complete())
 
-    def appended(self, table: Table) -> DataFrame:
-        """Every row that was ever appended to a table."""
-        return self._read(self.snapshots, table.name, table.ddl)
-
-    def current(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """A keyed table as it stands, or its rows that agree with ``matching`` on key columns."""
-        last_full_copy = (len(self.snapshots) - 1) // BATCHES_PER_FULL_COPY * BATCHES_PER_FULL_COPY
-        schema = f"{table.ddl}, deleted boolean, batch int"
-        versions = self._read(self.snapshots[last_full_copy:], _versions_of(table), schema)
-        if matching is not None:
-            versions = having_keys(versions, matching)
-        values = [name for name in (*table.columns, "deleted") if name not in table.key]
-        return (
-            versions.groupBy(*table.key)
-            .agg(*[F.expr(f"max_by({name}, batch) AS {name}") for name in values])
-            .where("NOT deleted")
-            .select(*table.columns)
-        )
-
-    def _read(self, snapshots: Sequence[Snapshot], name: str, schema: str) -> DataFrame:
-        folders = [files.literal(snapshot.location(name)) for snapshot in snapshots]
+    def appended(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+        """The rows ever appended to a table, or those that agree with ``matching`` on its key."""
+        rows = self._read(table.name, table.ddl)
+        return rows if matching is None or not self.snapshots else seek(rows, matching)
+
+    def current(self, table: Table, matching: DataFrame | Column | None = None) -> DataFrame:
+        """A keyed table as it stands, or its rows that agree with ``matching`` on key columns.
+
+        ``matching`` may also be a condition, if no later version of a row can fail it once an
+        earlier one has met it.
+        """
+        versions = self._read(_versions_of(table), f"{table.ddl}, deleted boolean, batch int")
+        if isinstance(matching, Column):
+            versions = versions.where(matching)
+        elif matching is not None and self.snapshots:
+            versions = seek(versions, matching)
+        return _newest(table, versions).where("NOT deleted").select(*table.columns)
+
+    def _read(self, name: str, schema: StructType | str, first: int = 0) -> DataFrame:
+        """The rows of the batches from ``first`` on, through the fewest folders."""
+        folders, last = [], len(self.snapshots) - 1
+        while last >= first:
+            folder = self.snapshots[last].location(name if _span(last) == 1 else f"{name}_merged")
+            folders.append(files.literal(folder))
+            last -= _span(last)
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*folders)
@@ -85,32 +91,50 @@ class Batch:
         return self._snapshot.number == 0
 
     def unseen(self, rows: DataFrame, table: Table) -> DataFrame:
-        """The rows whose key is not yet in an appended table, for keys that mostly ascend.
-
-        Only stored keys from the batch's lowest on are read, which lets Parquet skip the rest.
-        """
-        (key,) = table.key
-        seen = self.before.appended(table).select(key)
-        if not self.is_first:
-            seen = seen.where(F.col(key) >= rows.agg(F.min(key)).first()[0])
-        return lookup(rows, seen, key, "left_anti")
+        """The rows whose key is not yet in an appended table."""
+        seen = self.before.appended(table, matching=rows.select(*table.key))
+        return lookup(rows, seen.select(*table.key), table.key, "left_anti")
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as written."""
-        return self._snapshot.write(table.name, conform(rows.select(*table.columns), table))
+        rows = conform(rows.select(*table.columns), table)
+        return self._store(table, table.name, rows, merge=lambda _, rows: rows)
 
     def upsert(self, table: Table, changes: DataFrame) -> None:
         """Replace or add one row per key. A row with a true ``deleted`` column removes its key."""
         deleted = "deleted" if "deleted" in changes.columns else "false AS deleted"
         typed = [f"CAST({field.name} AS {field.type})" for field in table.fields]
-        rows = changes.selectExpr(*typed, deleted)
-        if not self.is_first and self._snapshot.number % BATCHES_PER_FULL_COPY == 0:
-            rows = self._snapshot.write(f"{table.name}_changes", rows)
-            untouched = self.before.current(table).join(rows, list(table.key), "left_anti")
-            rows = untouched.withColumn("deleted", F.lit(False)).unionByName(rows)
-            rows = rows.where("NOT deleted")
-        versions = rows.withColumn("batch", F.lit(self._snapshot.number))
-        self._snapshot.write(_versions_of(table), versions)
+        versions = changes.selectExpr(*typed, deleted, f"{self._snapshot.number} AS batch")
+        self._store(table, _versions_of(table), versions, merge=self._compacted)
+
+    def _store(
+        self, table: Table, name: str, rows: DataFrame, merge: Callable[..., DataFrame]
+    ) -> DataFrame:
+        number, order = self._snapshot.number, table.key[-1]
+        written = self._snapshot.write(name, rows.sortWithinPartitions(order))
+        if _span(number) > 1:
+            earlier = self.before._read(name, written.schema, first=number + 1 - _span(number))
+            merged = merge(table, earlier.unionByName(written))
+            self._snapshot.write(f"{name}_merged", merged.sort(order))
+        return written
+
+    def _compacted(self, table: Table, versions: DataFrame) -> DataFrame:
+        """Each key's newest version. A deletion is needed only while older rows lie elsewhere."""
+        has_older = _span(self._snapshot.number) <= self._snapshot.number
+        return _newest(table, versions).where(f"{has_older} OR NOT deleted")
+
+
+def _span(number: int) -> int:
+    """How many batches, ending with this one, are stored together."""
+    span = 1
+    while (number + 1) % (span * BATCHES_PER_MERGE) == 0:
+        span *= BATCHES_PER_MERGE
+    return span
+
+
+def _newest(table: Table, versions: DataFrame) -> DataFrame:
+    values = (name for name in versions.columns if name not in table.key)
+    return versions.groupBy(*table.key).agg(*(F.max_by(v, "batch").alias(v) for v in values))
 
 
 def _versions_of(table: Table) -> str:
@@ -149,11 +173,7 @@ def start_stream(
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = rows.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
-    settings = dict(_STATE_SETTINGS)
-    if is_local(spark):
-        # Each partition has its own state store, and one machine gains nothing from 200 of them.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _unless_set(spark, settings):
+    with _unless_set(spark, _STATE_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).start()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfworks.feed.lines import lines_for
 from shelfworks.functions.books import is_rated
 from shelfworks.integrity.rules import any_broken_sql, row_rules, with_parents_looked_up
-from shelfworks.operators.joins import flag_matches, having_keys, lookup, union_all
+from shelfworks.operators.joins import flag_matches, lookup, seek, union_all
 from shelfworks.reports.figures import with_reviewer
 from shelfworks.schema import BOOK_REVIEWS, INSERT_FEED, REVIEWS, Table
 from shelfworks.session import side_by_side
@@ -57,7 +57,7 @@ def judge_review_lines(shop: Shop, lines: DataFrame, taken_ids: DataFrame) -> Da
     lines, orphan_rules = with_parents_looked_up(lines, REVIEWS, parents.keys)
     invalid, orphan = any_broken_sql(row_rules(REVIEWS)), any_broken_sql(orphan_rules)
     sound = lines.where(f"problem IS NULL AND NOT {invalid} AND NOT {orphan}")
-    taken = having_keys(taken_ids, lines.select("id"))
+    taken = seek(taken_ids, lines.select("id"))
     holders = (
         union_all([sound.select("id", "line_id"), taken.withColumn("stored", F.lit(True))])
         .groupBy("id")
@@ -98,8 +98,8 @@ def start_book_ratings(
     """Keep ``RATINGS`` current. A batch rewrites only the books that its reviews are about."""
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
-        fresh = batch.append(_ARRIVED_REVIEWS, arrived)
-        links = having_keys(shop.delivered("book_reviews"), fresh.select("review_id")).distinct()
+        fresh = materialize(arrived)
+        links = seek(shop.delivered("book_reviews"), fresh.select("review_id")).distinct()
         added = materialize(
             lookup(links, fresh, "review_id")
             .groupBy("isbn")
@@ -137,14 +137,14 @@ def start_review_links(
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
         fresh = batch.append(_ARRIVALS, arrived)
+        new_reviews, new_links = fresh.where("isbn IS NULL"), fresh.where("isbn IS NOT NULL")
+        waited = batch.before.current(WAITING_LINKS, matching=new_reviews.select("review_id"))
+        earlier = batch.before.appended(_ARRIVALS, matching=new_links.select("review_id"))
         open_links = union_all(
-            [
-                fresh.where("isbn IS NOT NULL").selectExpr("isbn", "review_id", "false AS waited"),
-                batch.before.current(WAITING_LINKS).withColumn("waited", F.lit(True)),
-            ]
+            links.selectExpr("isbn", "review_id", f"{links is waited} AS waited")
+            for links in (new_links, waited)
         )
-        all_reviews = union_all([fresh, batch.before.appended(_ARRIVALS)]).where("isbn IS NULL")
-        wanted = having_keys(all_reviews.drop("isbn"), open_links.select("review_id"))
+        wanted = union_all([new_reviews, earlier.where("isbn IS NULL")]).drop("isbn")
         matched = materialize(flag_matches(open_links, wanted, "review_id", "met"))
         # The waiting list changes by the new links that found no review and the old ones that did.
         waiting = matched.where("met = waited").withColumnRenamed("met", "deleted")

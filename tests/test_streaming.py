@@ -8,12 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from shelfworks import SnapshotFolder
 from shelfworks.reports.figures import stock_per_store
-from shelfworks.schema import REVIEWS
+from shelfworks.schema import BOOK_REVIEWS, REVIEWS
 from shelfworks.sources import files
 from shelfworks.streaming import demand, results, reviews, stock
 from shelfworks.streaming.inbox import read_inbox
-from tests.builders import B1, B2, deliver
-from tests.comparison import assert_rows, rows
+from tests.builders import B1, B2, deliver, frame
+from tests.comparison import assert_rows, rows, rows_scanned
 from tests.one_by_one import STORES, random_case, replay
 
 NOON = datetime(2024, 5, 1, 12)
@@ -60,8 +60,8 @@ def request(seq, minutes, quantity=1):
     return seq, 1, 2, B1, quantity, at(minutes)
 
 
-def test_transfers_survive_crashes_repeats_and_full_copies(spark, shop_of, run, crash, monkeypatch):
-    monkeypatch.setattr(results, "BATCHES_PER_FULL_COPY", 2)
+def test_transfers_survive_crashes_repeats_and_merges(spark, shop_of, run, crash, monkeypatch):
+    monkeypatch.setattr(results, "BATCHES_PER_MERGE", 2)
     opening, requests = random_case(seed=8)
     requests.sort(key=lambda row: row[0])
     shop = shop_of(
@@ -173,6 +173,76 @@ def test_a_link_may_come_before_or_after_its_review(shop_of, run):
     assert_rows(final.current(reviews.WAITING_LINKS), [(B1, 3)])
 
 
+@pytest.fixture
+def store(spark, tmp_path):
+    """Writes one batch without a stream around it, and reads the results."""
+
+    def write_batch(write):
+        before = results.Results.in_folder(spark, tmp_path)
+        with SnapshotFolder(spark, tmp_path).create() as snapshot:
+            write(results.Batch(before, snapshot))
+        return results.Results.in_folder(spark, tmp_path)
+
+    return write_batch
+
+
+def test_a_batch_of_one_row_reads_a_small_part_of_what_is_stored(spark, store):
+    size = 400_000
+    time = f"TIMESTAMP_NTZ '{NOON}' + make_dt_interval(0, int(n))"
+    values = {"isbn": "format_string('%06d', n)", "review_id": "n", "first_at": time}
+    values |= {"last_at": time, "from_store_id": "1", "store_id": "1"}
+    shuffled = spark.range(size, numPartitions=2).selectExpr(f"id * 7919 % {size} AS n")
+
+    def filled(table):
+        columns = [values.get(name, "NULL") for name in table.columns]
+        return shuffled.selectExpr(columns).toDF(*table.columns)
+
+    def write(batch):
+        for table in (stock.STOCK, reviews.RATINGS, demand.SESSIONS):
+            batch.upsert(table, filled(table))
+        batch.append(reviews._ARRIVALS, filled(reviews._ARRIVALS))
+
+    stored = store(write)
+    isbn, review = frame(spark, "isbn string", [("123456",)]), spark.range(7, 8).toDF("review_id")
+    burst = frame(spark, demand.SESSIONS.ddl, [(1, at(600_020), at(600_020), 1, 1)])
+    for found in (
+        stored.current(stock.STOCK, isbn),
+        stored.current(reviews.RATINGS, isbn),
+        stored.appended(reviews._ARRIVALS, review),
+        demand._sessions_near(stored, burst, demand.LONGEST_PAUSE),
+    ):
+        assert 0 < rows_scanned(found) <= size / 8
+        assert found.count() == 1
+
+
+def test_merging_keeps_the_folders_few_and_loses_nothing(spark, store, monkeypatch):
+    monkeypatch.setattr(results, "BATCHES_PER_MERGE", 2)
+    links = "isbn string, review_id bigint, deleted boolean"
+
+    def write(number, batch):
+        changes = frame(spark, links, [(B1, number, False), (B1, number - 5, True)])
+        batch.upsert(reviews.WAITING_LINKS, changes)
+        batch.append(BOOK_REVIEWS, changes.where("NOT deleted"))
+
+    for number in range(11):
+        stored = store(partial(write, number))
+    waiting, log = stored.current(reviews.WAITING_LINKS), stored.appended(BOOK_REVIEWS)
+    assert_rows(waiting, [(B1, number) for number in range(6, 11)])
+    assert_rows(log, [(B1, number) for number in range(11)])
+    for table in (waiting, log):
+        assert len({file.rpartition("/")[0] for file in table.inputFiles()}) == 3
+
+
+def test_a_backlog_can_be_cut_into_batches(spark, tmp_path):
+    for seq in range(2):
+        deliver(tmp_path, "move_requests", [request(seq, 0)])
+    requests = read_inbox(spark, tmp_path, "move_requests", batch_bytes=1)
+    demand.start_hourly_requests(requests, tmp_path / "out").awaitTermination()
+    stored = results.Results.in_folder(spark, tmp_path / "out")
+    assert len(stored.snapshots) == 2
+    assert_rows(stored.current(demand.HOURS), [(1, NOON, 2, 2)])
+
+
 def test_a_backfill_without_requests_stores_the_opening_stock(spark, shop_of):
     shop = shop_of(stores=[(1,)], stores_inventory=[(1, B1, 3)])
     assert_rows(stock.move_books_stream(spark, shop), [(1, B1, 3)])
