@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfworks.functions.text import trimmed_length_sql
 from shelfworks.operators.joins import flag_matches
-from shelfworks.schema import ISBN_LENGTH, MAX_RATING, MIN_RATING, Table
+from shelfworks.schema import ISBN_LENGTH, MAX_RATING, MIN_RATING, TERM_KINDS, Table
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,12 @@ def row_rules(table: Table) -> list[Rule]:
     return rules + _VALUE_RULES.get(table.name, [])
 
 
+def admission_rules(table: Table) -> list[Rule]:
+    """The ``row_rules``, and that a term is of a kind that the database has a table for."""
+    known_kind = Rule("term_kind", "kind", f"kind NOT IN {TERM_KINDS}")
+    return row_rules(table) + ([known_kind] if table.name == "catalog_terms" else [])
+
+
 def with_parents_looked_up(
     rows: DataFrame, table: Table, keys_of: Callable[[str], DataFrame]
 ) -> tuple[DataFrame, list[Rule]]:
@@ -77,7 +83,7 @@ def with_parents_looked_up(
 
 
 def any_broken_sql(rules: Iterable[Rule]) -> str:
-    return f"({' OR '.join(rule.broken for rule in rules)})"
+    return f"({' OR '.join(rule.broken for rule in rules) or 'false'})"
 
 
 def broken_rules(rules: Iterable[Rule]) -> Column:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from graphlib import TopologicalSorter
 
 ISBN_LENGTH = 13
 MIN_RATING = 0
@@ -203,3 +204,14 @@ STORED_TABLES = (
 FEED_TARGETS = (BOOKS, CUSTOMERS, REVIEWS, STORES_INVENTORY)
 
 TABLES = {table.name: table for table in (*STORED_TABLES, MOVE_REQUESTS, INSERT_FEED)}
+
+
+def generations() -> Iterator[tuple[str, ...]]:
+    """The stored tables in groups whose parents all lie in earlier groups."""
+    order = TopologicalSorter(
+        {table.name: [field.parent for field in table.foreign_keys] for table in STORED_TABLES}
+    )
+    order.prepare()
+    while names := order.get_ready():
+        yield names
+        order.done(*names)
