@@ -1,4 +1,4 @@
-"""The command line: every job by its name, plus single moves, live streams and CSV files."""
+"""The command line: every job by its name, plus single moves, additions, streams and CSV files."""
 
 from __future__ import annotations
 
@@ -8,13 +8,16 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfworks.definitions import Job, find_jobs
 from shelfworks.integrity.checks import validate_database
+from shelfworks.maintenance.additions import add_books, append_rows
 from shelfworks.plans.load import LoadedTables
 from shelfworks.schema import TABLES
 from shelfworks.session import build_session
+from shelfworks.sources import files
+from shelfworks.sources.database import as_shop
 from shelfworks.sources.delimited import export_csv, load_csv
 from shelfworks.sources.scratch import cleaned_up
 from shelfworks.sources.shop import Shop
@@ -47,7 +50,8 @@ _STREAMS = {
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit code is 1 for a failed audit or a refused move."""
     args = build_parser().parse_args(argv)
-    spark = spark or build_session()
+    settings = {"spark.checkpoint.dir": args.work_dir} if args.work_dir else None
+    spark = spark or build_session(settings)
     with cleaned_up(spark):
         return args.run(spark, args)
 
@@ -61,6 +65,9 @@ def build_parser() -> ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         options = commands.add_parser(name, help=summary, description=description)
         options.set_defaults(run=run)
+        options.add_argument(
+            "--work-dir", metavar="FOLDER", help="for intermediate tables: spark.checkpoint.dir"
+        )
         return options
 
     for name, job in find_jobs().items():
@@ -76,6 +83,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, help="holds a folder of Parquet files per feed")
     stream.add_argument("--every", help="keep running, with a batch this often, such as '1 minute'")
+    stream.add_argument("--batch-bytes", type=int, metavar="N", help="cut a backlog into batches")
 
     export = _with_source(command("export_csv", _export_csv))
     export.add_argument("--table", choices=TABLES, required=True)
@@ -85,7 +93,14 @@ def build_parser() -> ArgumentParser:
     load.add_argument("--table", choices=TABLES, required=True)
     load.add_argument("--crlf", action="store_true", help="rows end in CR LF rather than LF")
 
-    for options in (move, stream, export, load):
+    adders = [command(add.__name__, partial(_add, add), add) for add in (add_books, append_rows)]
+    for options in adders:
+        options.add_argument("source", help="a folder with one <table>.parquet per offered table")
+        options.add_argument(
+            "--to", metavar="FOLDER", required=True, help="the output of a load or of this command"
+        )
+
+    for options in (move, stream, export, load, *adders):
         options.add_argument("--output", metavar="FOLDER", required=True)
     return parser
 
@@ -158,12 +173,25 @@ def _move_book(spark: SparkSession, args: Namespace) -> int:
     return 0 if result.status == "moved" else 1
 
 
+def _add(add: Callable[..., DataFrame], spark: SparkSession, args: Namespace) -> int:
+    snapshot, nothing = SnapshotFolder(spark, args.to).latest(), Shop.from_frames(spark)
+    if files.exists(spark, snapshot.location("books")):
+        held = as_shop(spark, snapshot.read)
+    else:
+        held = LoadedTables(snapshot).in_place_of(nothing)
+    delivery = Shop.from_folder(spark, args.source)
+    given = (name for name in TABLES if files.exists(spark, f"{args.source}/{name}.parquet"))
+    offered = Shop.from_frames(spark, **{name: delivery.delivered(name) for name in given})
+    add(held, offered, args.output).groupBy("status").count().orderBy("status").show()
+    return 0
+
+
 def _stream(spark: SparkSession, args: Namespace) -> int:
     """Work through what has arrived in an inbox, resuming where the last run stopped."""
     start, feeds, needs_shop = _STREAMS[args.name]
     if needs_shop:
         start = partial(start, _shop(spark, args))
-    streams = [read_inbox(spark, args.inbox, feed) for feed in feeds]
+    streams = [read_inbox(spark, args.inbox, feed, args.batch_bytes) for feed in feeds]
     start(*streams, args.output, args.every).awaitTermination()
     return 0
 

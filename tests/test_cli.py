@@ -1,11 +1,13 @@
+import pyarrow.parquet as pq
 import pytest
 
 from shelfworks import SnapshotFolder
 from shelfworks.cli import build_parser, main
 from shelfworks.definitions import find_jobs
+from shelfworks.schema import BOOKS
 from shelfworks.streaming.results import Results
 from shelfworks.streaming.stock import STOCK
-from tests.builders import B3, deliver, write_folder
+from tests.builders import B3, arrow_table, deliver, write_folder
 from tests.comparison import assert_rows
 from tests.golden import CLOSING_STOCK, GOLDEN
 
@@ -64,3 +66,12 @@ def test_a_table_goes_out_to_csv_and_back(spark, command, golden_dir, tmp_path):
     command("load_csv", tmp_path / "csv", *table, "--output", tmp_path / "out")
     loaded = SnapshotFolder(spark, tmp_path / "out").latest().read("stores_inventory")
     assert_rows(loaded, GOLDEN["stores_inventory"])
+
+
+def test_additions_build_on_a_load_and_on_each_other(spark, command, golden_dir, tmp_path):
+    pq.write_table(arrow_table(BOOKS, [("9780000000009",)]), tmp_path / "books.parquet")
+    command("load_database", golden_dir, "--output", tmp_path / "load", "--database", "grown")
+    command("append_rows", tmp_path, "--to", tmp_path / "load", "--output", tmp_path / "out")
+    command("add_books", tmp_path, "--to", tmp_path / "out", "--output", tmp_path / "out")
+    for snapshot in SnapshotFolder(spark, tmp_path / "out").complete():
+        assert snapshot.read("books").count() == len(GOLDEN["books"]) + 1
