@@ -37,6 +37,8 @@ _FURNITURE = set(
     "aside audio button canvas dialog footer form header menu nav object select svg template "
     "video".split()
 )
+# Elements that may mark off the article, and how narrowly.
+_SCOPES = {"article": 2, "main": 1}
 # Words by which a class, id or role marks an element as furniture.
 _FURNITURE_WORDS = set(
     "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb "
@@ -77,14 +79,16 @@ class LineBlocks:
 
 class _Line(NamedTuple):
     text: str = ""
-    in_article: bool = False
+    scope: int = 0
+    is_title: bool = False
 
 
 class _Element(NamedTuple):
     name: str = ""
     furniture: str = ""
-    in_article: bool = False
+    scope: int = 0
     in_link: bool = False
+    lines_before: int = 0
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
@@ -113,14 +117,23 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The article of one page."""
-    lines = list(_lines(html))
-    if any(line.in_article for line in lines):
-        lines = [line if line.in_article else _Line() for line in lines]
+    lines = _within_article(list(_lines(html)))
     lengths = [len(line.text) - line.text.count(" ") for line in lines]
     kept = (line.text for surge, dive in _hills(lengths, blocks) for line in lines[surge:dive])
     return "\n\n".join(filter(None, kept))
 
 
+def _within_article(lines: list[_Line]) -> list[_Line]:
+    """Blank what lies outside the narrowest scope that has the title or half of the text."""
+    whole = sum(len(line.text) for line in lines)
+    for scope in _SCOPES.values():
+        inside = [line if line.scope >= scope else _Line() for line in lines]
+        size = sum(len(line.text) for line in inside)
+        if 2 * size >= whole or any(line.is_title for line in inside):
+            return inside
+    return lines
+
+
 def _hills(lengths: Sequence[int], blocks: LineBlocks) -> Iterator[tuple[int, int]]:
     """The lines at which each high enough hill of the window sums starts to rise and ends."""
     sums = [sum(lengths[at : at + blocks.window]) for at in range(len(lengths))]
@@ -137,35 +150,39 @@ def _hills(lengths: Sequence[int], blocks: LineBlocks) -> Iterator[tuple[int, in
 def _lines(html: str) -> Iterator[_Line]:
     """The page without its markup and furniture: a line per block, and blank lines for borders."""
     open_elements, open_names = [_Element()], Counter()
-    parts, linked, after_break = [], 0, False
+    parts, linked, after_break, lines = [], 0, False, 0
     for text, name, closing, attributes in _pieces(html):
         inside = open_elements[-1]
         if text and not inside.furniture:
             parts.append(text)
             linked += len(text.strip()) * inside.in_link
             after_break = after_break and text.isspace()
+        blanks = int(name in _CONTAINERS and not inside.furniture)
         if name in _PARAGRAPHS or name in _CONTAINERS or name == "br" and after_break:
             line = " ".join("".join(parts).split())
             # Outside running text, a line that is mostly links is a menu entry.
-            running = open_names["p"] or open_names["h1"] or inside.in_article and name[0] == "h"
+            running = open_names["p"] or open_names["h1"] or inside.scope and name[0] == "h"
             if line and (running or linked <= 0.8 * (len(line) - line.count(" "))):
-                yield _Line(line, inside.in_article)
+                lines += 1
+                yield _Line(line, inside.scope, open_names["h1"] > 0)
+            elif line:
+                blanks += 1
             parts, linked = [], 0
         if name == "br":
             parts.append(" ")
             after_break = True
         elif closing and open_names[name]:
-            while (closed := open_elements.pop().name) != name:
-                open_names[closed] -= 1
+            while (closed := open_elements.pop()).name != name:
+                open_names[closed.name] -= 1
             open_names[name] -= 1
+            # The end of a group of blocks parts more than that of a single block.
+            blanks += name in _CONTAINERS and lines - closed.lines_before > 1
         elif name and not (closing or name in _VOID or _SELF_CLOSING.search(attributes)):
-            open_elements.append(_opened(name, attributes, inside))
+            open_elements.append(_opened(name, attributes, inside, lines))
             open_names[name] += 1
         # An article is one piece, whatever is set into it.
-        sides = inside, open_elements[-1]
-        if name in _CONTAINERS and not all(side.in_article for side in sides):
-            if not inside.furniture:
-                yield _Line()
+        if not (inside.scope and open_elements[-1].scope == inside.scope):
+            yield from [_Line()] * blanks
 
 
 def _pieces(html: str) -> Iterator[tuple[str, str, bool, str]]:
@@ -185,7 +202,7 @@ def _decoded(text: str) -> str:
     return unescape(_LONG_REFERENCE.sub(lambda long: f"&#0{long[1].lstrip('0')[:8]}", text))
 
 
-def _opened(name: str, attributes: str, parent: _Element) -> _Element:
+def _opened(name: str, attributes: str, parent: _Element, lines_before: int) -> _Element:
     """An element with what it inherits. ``furniture`` tells what marked it or an ancestor."""
     inherited = parent.furniture
     # A form around the whole page, or a menu that was never closed, must not swallow the article.
@@ -194,12 +211,12 @@ def _opened(name: str, attributes: str, parent: _Element) -> _Element:
     own = name if name in _FURNITURE else ""
     if attributes and not own and name not in ("html", "body", "main"):
         own = _furniture_word(attributes)
-    if own == "header" and parent.in_article:
+    if own == "header" and parent.scope:
         own = ""
     # Links do not nest, and one that is left open ends with its paragraph.
     in_link = name == "a" and "href" in attributes.lower() or parent.in_link and name != "p"
-    in_article = parent.in_article or name in ("article", "main")
-    return _Element(name, inherited or own, in_article, in_link)
+    scope = max(parent.scope, _SCOPES.get(name, 0))
+    return _Element(name, inherited or own, scope, in_link, lines_before)
 
 
 def _furniture_word(attributes: str) -> str:

@@ -26,6 +26,7 @@ LAYOUTS = {
     "unnamed divisions": f"""<div><div>Our site</div></div><div><div>{MENU}</div></div>
         <div><div>ARTICLE</div></div><div><div>Buy one now</div></div>
         <div><div>&copy; The owner</div></div>""",
+    "close neighbours": "<div>ARTICLE</div><div>We use cookies</div><article>A teaser</article>",
     "inside a form": f"<form><nav>{MENU}<article>ARTICLE</article>{NOISE}</form>",
     "bare": "ARTICLE",
 }
@@ -49,8 +50,9 @@ def test_the_article_comes_back_exactly_from_any_layout(layout, block):
         (f"<nav>{MENU}</nav><footer>{NOISE}</footer>", ""),
         ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "\ufffdA"),
         ("<div><div>one</div></div><div><div>two</div></div>", "one\n\ntwo"),
+        (f"<main><article><h1>Short</h1></article><div>{NOISE}</div></main>", "Short"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_details_worked_out_by_hand(html, text):
     assert main_text(html) == text
