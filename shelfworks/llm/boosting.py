@@ -33,7 +33,7 @@ def logistic(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_trees(
-    examples: Examples, rounds: int = 30, depth: int = 4, rate: float = 0.5, penalty: float = 1.0
+    examples: Examples, count: int = 30, depth: int = 4, rate: float = 0.5, penalty: float = 1.0
 ) -> list[Split | float]:
     """Trees whose sum is a log-odds. Each takes a Newton step on the logistic loss."""
     features, totals = examples.features, examples.positives + examples.negatives
@@ -57,7 +57,7 @@ def fit_trees(
         return round(float(rate * whole[0] / (whole[1] + penalty)), 4)
 
     trees, margins = [], np.zeros(len(features))
-    for _ in range(rounds):
+    for _ in range(count):
         chance = logistic(margins)
         expected = totals * chance
         derivatives = np.stack((examples.positives - expected, expected * (1 - chance)))

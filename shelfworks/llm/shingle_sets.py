@@ -24,11 +24,8 @@ from shelfworks.llm.arrays import (
     run_starts,
 )
 from shelfworks.llm.blocks import Block, Blocks, Questions, encode_words, word_numbers
+from shelfworks.llm.copies import classes, find_copies
 
-# Copies of one text: the second half of their digest, their lowest id and their number.
-_COPIES = np.dtype([("digest", np.uint64), ("doc_id", np.int64), ("copies", np.int64)])
-# The same for the whole corpus, and whether the block that asked holds the row that stands for all.
-_CLASS = np.dtype([("doc_id", np.int64), ("copies", np.int64), ("leads", bool)])
 _LARGEST_COUNT = np.iinfo(np.uint32).max
 
 
@@ -40,17 +37,14 @@ def reduced_sets(docs: DataFrame, width: int, threshold: Fraction) -> Blocks:
     """
     blocks = Blocks.of(docs.select("doc_id", "text"), encode_words)
 
-    def own_classes(block: Block) -> Questions:
-        return _own_classes(block, *_shingles(block, width))[3]
-
     def own_counts(block: Block) -> Questions:
         shingles, _ = _memberships(*_shingles(block, width))
         starts = np.flatnonzero(run_starts(shingles))
         return shingles[starts], np.diff(starts, append=len(shingles))
 
-    classes = blocks.ask(own_classes, _merge_classes, _COPIES, _CLASS)
+    copies = find_copies(blocks, lambda block: _digests(*_shingles(block, width)))
     counts = blocks.count(own_counts, np.uint32)
-    return blocks.transform(partial(_reduce, width, threshold), classes, counts)
+    return blocks.transform(partial(_reduce, width, threshold), copies, counts)
 
 
 def _shingles(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,47 +70,21 @@ def _memberships(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray,
     return shingles[new], rows[new]
 
 
-def _classes(keys: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The class of each record; and by key, each class's record with the lowest id and its size."""
-    order = np.lexsort((copies["doc_id"], copies["digest"], keys))
-    new = run_starts(keys[order]) | run_starts(copies["digest"][order])
-    codes = np.empty(len(keys), np.int64)
-    codes[order] = np.cumsum(new) - 1
-    return codes, order[new], np.bincount(codes, copies["copies"])
-
-
-def _own_classes(
-    block: Block, shingles: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, Questions]:
-    """The rows with words and an id, their classes, each class's first row, and the classes."""
-    rows = np.flatnonzero((counts > 0) & block["has_id"])
-    keys = group_sums(shingles, counts, np.uint64)[rows]
-    copies = np.ones(len(rows), _COPIES)
-    copies["digest"] = group_sums(mix(shingles), counts, np.uint64)[rows]
-    copies["doc_id"] = block["doc_id"][rows]
-    codes, first, sizes = _classes(keys, copies)
-    copies["copies"][first] = sizes
-    return rows, codes, rows[first], (keys[first], copies[first])
-
-
-def _merge_classes(keys: np.ndarray, copies: np.ndarray) -> np.ndarray:
-    codes, first, sizes = _classes(keys, copies)
-    answers = np.zeros(len(keys), _CLASS)
-    answers["doc_id"], answers["copies"] = copies["doc_id"][first][codes], sizes[codes]
-    answers["leads"][first] = True
-    return answers
+def _digests(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    halves = (group_sums(terms, counts, np.uint64) for terms in (shingles, mix(shingles)))
+    return np.column_stack(list(halves))
 
 
 def _reduce(
-    width: int, threshold: Fraction, block: Block, classes: np.ndarray, counts: np.ndarray
+    width: int, threshold: Fraction, block: Block, copies: np.ndarray, counts: np.ndarray
 ) -> Block:
     windows, n_rows = _shingles(block, width), len(block["doc_id"])
-    classed, codes, first_rows, _ = _own_classes(block, *windows)
-    class_id = block["doc_id"].copy()
-    class_id[classed] = classes["doc_id"][codes]
-    # The rows that have a shingle when no other class has it. No count exceeds the default.
-    own_rows, leads = np.full(n_rows, _LARGEST_COUNT), classes["leads"]
-    own_rows[first_rows[leads]] = np.minimum(classes["copies"][leads], _LARGEST_COUNT - 1)
+    found = classes(block, _digests(*windows), copies)
+    can_link = (block["n_words"] > 0) & block["has_id"]
+    class_id = np.where(can_link, found.lowest_id, block["doc_id"])
+    # How many rows have a shingle that no other class has. Only a leading row keeps any shingles.
+    own_rows = np.minimum(found.copies, _LARGEST_COUNT - 1)
+    own_rows[~(found.leads & can_link)] = _LARGEST_COUNT
 
     shingles, rows = _memberships(*windows)
     is_shared = counts[np.cumsum(run_starts(shingles)) - 1] > own_rows[rows]
