@@ -1,8 +1,8 @@
 """An exact Jaccard self-join on word shingles, and the groups of near duplicates that it forms.
 
 ``shingle_sets`` reduces the documents and ``segment_index`` proposes candidates. Here they are
-verified on their sets. A set stays with its block, and a candidate is sent to a block once for all
-its partners there.
+verified on their sets. Each block's task holds its own part of every index list. A set visits the
+blocks that have members of the lists it probes, once each, so candidate pairs are never shuffled.
 
 Groups are found without listing the pairs inside them. First every set is tried against the most
 typical members of the lists that it probes, which joins up even a huge group in linear work. Then
@@ -11,6 +11,7 @@ every candidate pair that still lies in two groups is verified, so no link is lo
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial
@@ -21,16 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfworks.llm.arrays import borders, group_sums
-from shelfworks.llm.blocks import Block, id_column, stored
-from shelfworks.llm.segment_index import index_entries
+from shelfworks.llm.arrays import group_sums
+from shelfworks.llm.blocks import stored
+from shelfworks.llm.segment_index import indexed_sets
 from shelfworks.llm.shingle_sets import reduced_sets
 from shelfworks.operators.components import components
 from shelfworks.operators.joins import lookup, union_all
-from shelfworks.operators.ranking import top_k
 
 # How many partners each set is tried against first. This affects the work, never the result.
 _FIRST_TRIES = 3
+# Block numbers start with their input partition, so this many bits span a thousand partitions.
+_BLOCK_RANGE_BITS = 43
 _LINK = pa.struct({"doc_id": pa.int64(), "other_id": pa.int64(), "jaccard": pa.float64()})
 
 
@@ -50,11 +52,8 @@ class JaccardJoin:
         self._threshold = Fraction(threshold).limit_denominator(10_000)
         if width < 1 or not 0 < self._threshold <= 1:
             raise ValueError("a shingle has a word at least, and a threshold lies in (0, 1]")
-        blocks = reduced_sets(docs, width, self._threshold)
-        schema = "doc_id bigint, class_id bigint, size bigint, shared bigint, shingles binary"
-        self._rows = stored(blocks.to_rows(_set_rows, schema))
+        self._rows = indexed_sets(reduced_sets(docs, width, self._threshold), self._threshold)
         self._sets = self._rows.where("shared > 0")
-        self._entries = index_entries(blocks, self._threshold)
 
     def members(self) -> DataFrame:
         """Each ``doc_id`` with ``n_shingles`` and ``class_id``, the lowest id among its copies."""
@@ -62,18 +61,17 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between two classes: ``class_id``, a higher ``other_id``, and ``jaccard``."""
-        ranked = self._sets.withColumn("rank", F.col("doc_id"))
-        links = self._verified(self._visits_upward(ranked), every_link=True)
+        links = self._links_upward(self._sets.withColumn("rank", F.array("doc_id")))
         return links.selectExpr("other_id AS class_id", "doc_id AS other_id", "jaccard")
 
     def groups(self) -> DataFrame:
         """The ``members`` with ``component_id``, the lowest id that each reaches through links."""
-        links = stored(self._verified(self._visits_of_hubs(), every_link=True).drop("jaccard"))
-        found = stored(components(links).withColumnRenamed("node", "class_id"))
+        found = stored(components(self._links_to_hubs().drop("jaccard")))
+        found = found.withColumnRenamed("node", "class_id")
         # The larger of two groups is the one that is searched, so a huge group searches nothing.
-        rank = F.expr("struct(coalesce(group_size, 1) AS size, coalesce(group_id, doc_id) AS id)")
+        rank = F.expr("array(coalesce(group_size, 1), coalesce(group_id, doc_id))")
         ranked = self._sets.join(found, "class_id", "left").withColumn("rank", rank)
-        more = stored(self._verified(self._visits_upward(ranked), every_link=False).drop("jaccard"))
+        more = stored(self._links_upward(ranked).drop("jaccard"))
         if not more.isEmpty():
             known = found.select("class_id", "group_id")
             found = components(known.union(more)).withColumnRenamed("node", "class_id")
@@ -81,92 +79,98 @@ class JaccardJoin:
             "doc_id", "n_shingles", "coalesce(group_id, class_id) AS component_id", "class_id"
         )
 
-    def _visits_of_hubs(self) -> DataFrame:
-        """Send the most typical member of each list to the sets that probe the list."""
-        best = F.max_by("doc_id", "typicality").alias("hub"), F.max("typicality").alias("by")
-        hubs = self._entries.where("holds").groupBy("list").agg(*best)
-        proposed = (
-            lookup(self._entries.where("probes").select("list", "doc_id", "block"), hubs, "list")
-            .where("doc_id != hub")
-            .groupBy("doc_id", "block", "hub")
-            .agg(F.max("by").alias("by"))
+    def _links_to_hubs(self) -> DataFrame:
+        """The links from each set to the most typical members of the lists that it probes."""
+        hubs = (
+            self._sets.selectExpr("explode(holds) AS list", "struct(typicality, doc_id) AS hub")
+            .groupBy("list")
+            .agg(F.max("hub").alias("hub"))
         )
-        return (
-            top_k(proposed, "doc_id", [F.desc("by"), "hub"], _FIRST_TRIES)
-            .groupBy("hub", "block")
-            .agg(F.collect_list("doc_id").alias("hosts"))
-            .withColumnRenamed("hub", "doc_id")
+        probes = self._sets.selectExpr("doc_id", "block", "explode(probes) AS list")
+        best = F.slice(F.sort_array(F.collect_set("hub"), asc=False), 1, _FIRST_TRIES)
+        chosen = stored(
+            lookup(probes, hubs, "list")
+            .where("doc_id != hub.doc_id")
+            .groupBy("doc_id", "block")
+            .agg(best["doc_id"].alias("lists"))
         )
-
-    def _visits_upward(self, ranked: DataFrame) -> DataFrame:
-        """Send every set to all its candidates of a higher ``rank`` whose size allows a link."""
-        entries = self._entries.join(ranked.select("doc_id", "rank", "size", "shared"), "doc_id")
-        # No more than one block's sets are ever gathered, however long a list is.
+        # The sets that chose a hub form a list under its id, and the hub comes to them.
+        visits = chosen.selectExpr("explode(lists) AS doc_id", "block").distinct()
+        visitors = self._sets.selectExpr("*", "array(doc_id) AS lists", "array(0L) AS rank")
+        hosts = self._sets.selectExpr("*", "array(1L, doc_id) AS rank")
+        return self._verified(hosts.join(chosen, ["doc_id", "block"]), visitors, visits)
+
+    def _links_upward(self, ranked: DataFrame) -> DataFrame:
+        """For every set, one link to each higher ``rank`` that it has any link to."""
+        needed, out_of = self._threshold.as_integer_ratio()
+        largest_partner = f"({needed + out_of} * shared) div {needed} - size AS reach"
+        sized = ranked.selectExpr("*", largest_partner)
         held = (
-            entries.where("holds")
-            .groupBy("list", "block", F.col("rank").alias("host_rank"))
+            sized.withColumn("list", F.explode("holds"))
+            .groupBy(
+                "list",
+                F.col("rank").alias("host_rank"),
+                F.shiftright("block", _BLOCK_RANGE_BITS).alias("block_range"),
+            )
             .agg(
-                F.collect_list("doc_id").alias("hosts"),
+                F.collect_set("block").alias("blocks"),
                 F.min("size").alias("least_size"),
-                F.max("shared").alias("most_shared"),
+                F.max("reach").alias("most_reach"),
             )
         )
-        needed, out_of = self._threshold.as_integer_ratio()
-        most_common = "least(shared, most_shared)"
-        return (
-            lookup(entries.where("probes").drop("block"), held, "list")
-            .where("rank < host_rank")
-            .where(f"{out_of} * {most_common} >= {needed} * (size + least_size - {most_common})")
-            .groupBy("doc_id", "block", "host_rank")
-            .agg(F.array_distinct(F.flatten(F.collect_set("hosts"))).alias("hosts"))
+        probes = sized.selectExpr("doc_id", "rank", "size", "reach", "explode(probes) AS list")
+        visits = (
+            lookup(probes, held, "list")
+            .where("rank < host_rank AND reach >= least_size AND most_reach >= size")
+            .groupBy("doc_id", "block_range")
+            .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
+            .selectExpr("doc_id", "explode(blocks) AS block")
         )
+        hosts, visitors = (ranked.withColumnRenamed(own, "lists") for own in ("holds", "probes"))
+        return self._verified(hosts, visitors, stored(visits))
 
-    def _verified(self, visits: DataFrame, every_link: bool) -> DataFrame:
-        """The links from ``hosts`` in a ``block`` to their visitor, or each visit's closest."""
-        sets = self._sets.select("block", "doc_id", "size", "shingles")
-        visitors = lookup(visits.select("doc_id", "block", "hosts"), sets.drop("block"), "doc_id")
+    def _verified(self, hosts: DataFrame, visitors: DataFrame, visits: DataFrame) -> DataFrame:
+        """Send visitors to blocks, to meet the hosts of higher rank that share a list with them."""
+        columns = ["block", "doc_id", "size", "shingles", "rank", "lists"]
+        visitors = lookup(visits, visitors.drop("block"), "doc_id")
         return (
-            union_all([sets, visitors])
+            union_all([hosts.select(*columns), visitors.selectExpr(*columns, "true AS visits")])
             .repartition("block")
-            .sortWithinPartitions("block", F.col("hosts").isNotNull())
-            .mapInArrow(partial(_verify, self._threshold, every_link), from_arrow_type(_LINK))
+            .sortWithinPartitions("block", "visits")
+            .mapInArrow(partial(_verify, self._threshold), from_arrow_type(_LINK))
         )
 
 
-def _set_rows(block: Block) -> dict:
-    return {
-        "doc_id": id_column(block),
-        "class_id": id_column(block, "class_id"),
-        "size": block["size"],
-        "shared": block["shared"],
-        "shingles": [
-            own.tobytes() for own in np.split(block["shingles"], borders(block["shared"])[1:-1])
-        ],
-    }
-
-
-def _verify(
-    threshold: Fraction, every_link: bool, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _verify(threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold one block's sets at a time, and let its visitors stream past them."""
-    current, at_home = None, {}
+    current, hosts, members = None, [], defaultdict(list)
     for batch in batches:
         links = []
-        for row in batch.to_pylist():
-            own = np.frombuffer(row["shingles"], np.uint64)
+        for row in (row.as_py() for row in batch.to_struct_array()):
+            row["shingles"] = np.frombuffer(row["shingles"], np.uint64)
             if row["block"] != current:
-                current, at_home = row["block"], {}
-            if row["hosts"] is None:
-                at_home.setdefault(row["doc_id"], []).append((row["doc_id"], row["size"], own))
-                continue
-            ids, sizes, sets = zip(*(host for name in row["hosts"] for host in at_home[name]))
-            theirs = np.concatenate(sets)
-            is_common = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-            common = group_sums(is_common, np.array([len(shingles) for shingles in sets]))
-            either = np.array(sizes) + row["size"] - common
-            linked = np.flatnonzero(common * threshold.denominator >= either * threshold.numerator)
-            if len(linked) and not every_link:
-                linked = [np.argmax(common / either)]
-            links += [(ids[at], row["doc_id"], common[at] / either[at]) for at in linked]
+                current, hosts, members = row["block"], [], defaultdict(list)
+            if row["visits"]:
+                met = set().union(*(members.get(name, ()) for name in row["lists"]))
+                higher = [hosts[at] for at in met if hosts[at]["rank"] > row["rank"]]
+                links += _links(threshold, row, higher)
+            else:
+                for name in row.pop("lists"):
+                    members[name].append(len(hosts))
+                hosts.append(row)
         if links:
             yield pa.RecordBatch.from_struct_array(pa.array(links, _LINK))
+
+
+def _links(threshold: Fraction, visitor: dict, hosts: list[dict]) -> Iterable[tuple]:
+    """For each rank among the hosts, one that is similar enough to the visitor, if there is any."""
+    if not hosts:
+        return ()
+    own, theirs = visitor["shingles"], np.concatenate([host["shingles"] for host in hosts])
+    is_common = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
+    common = group_sums(is_common, np.array([len(host["shingles"]) for host in hosts]))
+    either = np.array([host["size"] for host in hosts]) + visitor["size"] - common
+    linked = np.flatnonzero(common * threshold.denominator >= either * threshold.numerator)
+    by_rank = {tuple(hosts[at]["rank"]): at for at in linked}
+    jaccard = common / either
+    return [(hosts[at]["doc_id"], visitor["doc_id"], jaccard[at]) for at in by_rank.values()]

@@ -6,6 +6,9 @@ segment, and under each such subset less one shingle. To search, it spreads H +
 segments: one in a segment finds the sets that agree with it there, and a second those that differ
 by one shingle. By the pigeonhole principle, every spread finds all similar sets, so each set takes
 the one whose index lists are shortest. That keeps boilerplate and empty segments out of the join.
+
+A list is named by a digest of its members. Two near copies that agree in hundreds of segments thus
+share one list rather than hundreds.
 """
 
 from __future__ import annotations
@@ -15,13 +18,24 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfworks.llm.arrays import borders, distinct, group_sums, mix, owners, ranges, scaled
-from shelfworks.llm.blocks import Block, Blocks, Questions, stored
+from shelfworks.llm.arrays import (
+    borders,
+    distinct,
+    group_sums,
+    mix,
+    owners,
+    ranges,
+    run_starts,
+    scaled,
+)
+from shelfworks.llm.blocks import Block, Blocks, Questions, id_column, stored
 
-# How many sets are indexed under a signature as their subset, and as their subset less one.
-_LENGTHS = np.dtype([("whole", np.float32), ("less_one", np.float32)])
+# How many sets have a signature as their subset, how many as their subset less one, and a digest
+# of which sets those are.
+_LISTS = np.dtype([("whole", np.float32), ("less_one", np.float32), ("members", np.uint64)])
 
 
 class _Signatures(NamedTuple):
@@ -35,24 +49,33 @@ class _Signatures(NamedTuple):
     less_one: np.ndarray
 
 
-def index_entries(sets: Blocks, threshold: Fraction) -> DataFrame:
-    """A stored table of which set ``holds`` a place in which ``list``, and which ``probes`` it.
+def indexed_sets(sets: Blocks, threshold: Fraction) -> DataFrame:
+    """The reduced sets as a stored table, with the lists that each ``holds`` and ``probes``.
 
-    Of two similar sets, each probes a list that the other is in. Sets are named by ``doc_id`` and
-    ``block``. Their ``typicality`` is higher the more sets share their subsets.
+    Of two similar sets, each probes a list in which the other holds a place. A set's ``typicality``
+    is higher the more sets share its subsets.
     """
 
-    def own_lengths(block: Block) -> Questions:
+    def own_lists(block: Block) -> Questions:
         found = _signatures(block, threshold)
         keys, _, codes = distinct(np.concatenate((found.whole, found.less_one)))
-        lengths = np.zeros(len(keys), _LENGTHS)
-        for name, own in zip(_LENGTHS.names, np.split(codes, [len(found.whole)]), strict=True):
-            lengths[name] = np.bincount(own, minlength=len(keys))
-        return keys, lengths
+        places = np.zeros(len(codes), _LISTS)
+        whole, less_one = np.split(places, [len(found.whole)])
+        whole["whole"] = less_one["less_one"] = 1
+        whole["members"] = np.repeat(mix(block["doc_id"][found.row]), found.n_segments)
+        less_one["members"] = np.repeat(mix(whole["members"]), found.segment_sizes)
+        return keys, _added_up(places, codes, len(keys))
+
+    def merge(keys: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        signatures, _, codes = distinct(keys)
+        return _added_up(lists, codes, len(signatures))[codes]
 
-    lengths = sets.ask(own_lengths, _add_lengths, _LENGTHS, _LENGTHS)
-    schema = "list bigint, doc_id bigint, typicality float, holds boolean, probes boolean"
-    return stored(sets.to_rows(partial(_entries, threshold), schema, lengths))
+    lists = sets.ask(own_lists, merge, _LISTS, _LISTS)
+    schema = (
+        "doc_id bigint, class_id bigint, size bigint, shared bigint, shingles binary, "
+        "typicality double, holds array<bigint>, probes array<bigint>"
+    )
+    return stored(sets.to_rows(partial(_indexed, threshold), schema, lists))
 
 
 def _signatures(block: Block, threshold: Fraction) -> _Signatures:
@@ -80,10 +103,10 @@ def _signatures(block: Block, threshold: Fraction) -> _Signatures:
     return _Signatures(row, n_probes, n_segments, sizes, sums, sums[segment] - terms)
 
 
-def _add_lengths(keys: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    codes, totals = distinct(keys).codes, np.zeros(len(keys), _LENGTHS)
-    for name in _LENGTHS.names:
-        totals[name] = np.bincount(codes, lengths[name])[codes]
+def _added_up(lists: np.ndarray, codes: np.ndarray, count: int) -> np.ndarray:
+    totals = np.zeros(count, _LISTS)
+    for name in _LISTS.names:
+        np.add.at(totals[name], codes, lists[name])
     return totals
 
 
@@ -99,36 +122,46 @@ def allocate(
     return np.bincount(segment[taken], minlength=len(first_cost))
 
 
-def _entries(threshold: Fraction, block: Block, lengths: np.ndarray) -> dict:
-    found = _signatures(block, threshold)
+def _indexed(threshold: Fraction, block: Block, lists: np.ndarray) -> dict:
+    found, n_rows = _signatures(block, threshold), len(block["doc_id"])
     codes = distinct(np.concatenate((found.whole, found.less_one))).codes
-    of_whole, of_less_one = np.split(lengths[codes], [len(found.whole)])
+    of_whole, of_less_one = np.split(lists[codes], [len(found.whole)])
     # The other sets that have the same subset, one shingle more, and a given shingle less.
     equal, larger, smaller = of_whole["whole"] - 1, of_whole["less_one"], of_less_one["whole"]
     one_apart = larger + group_sums(smaller, found.segment_sizes, np.float32)
     probes = allocate(equal, one_apart, found.n_segments, found.n_probes)
 
-    placement, segment = owners(found.n_segments), owners(found.segment_sizes)
-    finds = (probes > 0) & (equal > 0) | (probes > 1) & (one_apart > 0)
-    # A set whose own probes find nothing has no partner in the band, and needs no place in it.
-    has_candidates = group_sums(finds, found.n_segments) > 0
-    support = group_sums(np.log1p(equal) * found.segment_sizes, found.n_segments, np.float64)
-    typicality = (support / block["size"][found.row]).astype(np.float32)
-
-    # The lists of subsets less one shingle are named by the complement of the signature.
-    kinds = [
-        (found.whole, placement, equal + larger > 0, (probes > 0) & (equal > 0)),
-        (~found.whole, placement, False, (probes > 1) & (larger > 0)),
-        (found.less_one, placement[segment], False, (probes[segment] > 1) & (smaller > 0)),
-        (~found.less_one, placement[segment], smaller > 0, False),
+    row, segment = np.repeat(found.row, found.n_segments), owners(found.segment_sizes)
+    support = np.bincount(row, np.log1p(equal) * found.segment_sizes, n_rows)
+    n_placements = np.bincount(found.row, minlength=n_rows)
+    # A digest names the list of whole subsets, and its complement that of subsets less one.
+    held = [
+        (row, of_whole["members"], equal + larger > 0),
+        (row[segment], ~of_less_one["members"], smaller > 0),
+    ]
+    probed = [
+        (row, of_whole["members"], (probes > 0) & (equal > 0)),
+        (row, ~of_whole["members"], (probes > 1) & (larger > 0)),
+        (row[segment], of_less_one["members"], (probes[segment] > 1) & (smaller > 0)),
     ]
-    columns = zip(*(np.broadcast_arrays(*kind) for kind in kinds), strict=True)
-    lists, placement, holds, probing = map(np.concatenate, columns)
-    used = (holds | probing) & has_candidates[placement]
+    shingles = np.split(block["shingles"], borders(block["shared"])[1:-1])
     return {
-        "list": lists[used].view(np.int64),
-        "doc_id": block["doc_id"][found.row][placement[used]],
-        "typicality": typicality[placement[used]],
-        "holds": holds[used],
-        "probes": probing[used],
+        "doc_id": id_column(block),
+        "class_id": id_column(block, "class_id"),
+        "size": block["size"],
+        "shared": block["shared"],
+        "shingles": [own.tobytes() for own in shingles],
+        "typicality": support / np.maximum(n_placements * block["size"], 1),
+        "holds": _lists_by_row(held, n_rows),
+        "probes": _lists_by_row(probed, n_rows),
     }
+
+
+def _lists_by_row(kinds: list[tuple[np.ndarray, ...]], n_rows: int) -> pa.Array:
+    """Each row's distinct lists, from triples of rows, lists and which of them count."""
+    rows = np.concatenate([rows[chosen] for rows, _, chosen in kinds])
+    lists = np.concatenate([lists[chosen] for _, lists, chosen in kinds]).view(np.int64)
+    order = np.lexsort((lists, rows))
+    order = order[run_starts(rows[order]) | run_starts(lists[order])]
+    offsets = borders(np.bincount(rows[order], minlength=n_rows))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), lists[order])

@@ -2,7 +2,6 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from shelfworks.llm import blocks, jaccard_join
 from shelfworks.llm.jaccard_join import JaccardJoin
@@ -75,19 +74,19 @@ def test_the_threshold_itself_links_and_odd_ids_are_defined(spark):
 
 
 def test_a_huge_group_of_near_copies_costs_linear_work(spark, monkeypatch):
-    random, compared = Random(2), []
+    random, compared = Random(2), spark.sparkContext.accumulator(0)
     original = prose(random, 150)
     docs = [(n, edited(random, original, random.randint(0, 3))) for n in range(3000)]
-    verify = JaccardJoin._verified
+    verify = jaccard_join._links
 
-    def counting(join, visits, every_link):
-        compared.append(visits.agg(F.sum(F.size("hosts"))).first()[0] or 0)
-        return verify(join, visits, every_link)
+    def counting(threshold, visitor, hosts):
+        compared.add(len(hosts))
+        return verify(threshold, visitor, hosts)
 
-    monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    monkeypatch.setattr(jaccard_join, "_links", counting)
     groups = JaccardJoin(documents(spark, docs)).groups()
     assert_rows(groups.groupBy("component_id").count(), [(0, len(docs))])
-    assert sum(compared) < 5 * len(docs)
+    assert 0 < compared.value < 5 * len(docs)
 
 
 def test_probes_go_where_the_lists_are_shortest():
