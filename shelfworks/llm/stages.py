@@ -30,15 +30,17 @@ def keep_sound(spark: SparkSession, docs: DataFrame, folder: Folder) -> DataFram
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, folder: Folder) -> DataFrame:
     """Keep the document with the lowest id in each group of exact and near copies.
 
-    Of rows that share an id, the one with the first text stays. Rows without an id cannot be told
-    apart from their copies, and go.
+    Of rows that share an id, the one whose text sorts first stays. Rows without an id belong to no
+    group; each of their texts stays once.
     """
-    firsts = JaccardJoin(docs).groups().where("doc_id = component_id").select("doc_id")
-    carried = Carried(docs, ("doc_id", "text"))
+    groups = JaccardJoin(docs).groups()
+    later = groups.where("doc_id != component_id").selectExpr("doc_id AS key", "true AS has_id")
+    carried = Carried(docs, ("text",))
+    key = "coalesce(doc_id, xxhash64(text)) AS key", "doc_id IS NOT NULL AS has_id"
     kept = (
-        docs.selectExpr(carried.packed, "doc_id", "text")
-        .join(firsts, "doc_id", "left_semi")
-        .withColumn("place", F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
+        docs.selectExpr(carried.packed, "text", *key)
+        .join(later, later.columns, "left_anti")
+        .withColumn("place", F.row_number().over(Window.partitionBy(later.columns).orderBy("text")))
         .where("place = 1")
     )
     return carried.in_given_order(kept)

@@ -25,15 +25,17 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
     texts |= {300: f"{prose(RANDOM, 90)} {ITEM} {prose(RANDOM, 9)}"}
     # The address is made up for this test.
     texts[2] = f"{clean[2]} someone@mail.example"
+    nameless = prose(RANDOM, 50)
     given = [(n, text, None, "hot" if n % 3 else None, None) for n, text in texts.items()]
-    docs = with_clashing_columns(frame(spark, DOCS, [*given, given[4], (None, clean[5])]))
+    given += [given[4], (None, nameless), (None, nameless)]
+    docs = with_clashing_columns(frame(spark, DOCS, given))
     write_tables(spark, tmp_path, docs)
 
     survivors = [
-        [None, *sorted([*clean, 4]), 200, 201, 300],
-        [*clean, 300],
-        list(clean),
-        list(clean),
+        [None, None, *sorted([*clean, 4]), 200, 201, 300],
+        [None, *clean, 300],
+        [None, *clean],
+        [None, *clean],
     ]
     columns = docs.dtypes
     for (_, stage), expected in zip(corpus_pipeline.STAGES, survivors):
@@ -41,7 +43,7 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
         assert docs.dtypes == columns
         assert [doc_id for doc_id, in rows(docs.select("doc_id").orderBy("doc_id"))] == expected
 
-    clean[2] += " [EMAIL]"
+    clean |= {2: f"{clean[2]} [EMAIL]", None: nameless}
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, tmp_path)
     assert set(rows(mixed.select("doc_id", "text", "n_chars", "kept"))) == {
         (doc_id, text, len(text), "mine") for doc_id, text in clean.items()
