@@ -27,11 +27,12 @@ HOURS = Table.of(
     ["from_store_id", "hour_start"],
     "from_store_id bigint, hour_start timestamp_ntz, requests bigint, units bigint",
 )
+# A scan can skip by dates but not by times without a zone, hence first_day and last_day.
 SESSIONS = Table.of(
     "picking_sessions",
     ["from_store_id", "first_at"],
     "from_store_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, "
-    "requests bigint, units bigint",
+    "requests bigint, units bigint, first_day date, last_day date",
 )
 
 _REQUESTS_IN_ORDER = {"move_requests": "seq"}
@@ -68,7 +69,7 @@ def start_picking_sessions(
     """Keep ``SESSIONS`` current: a store's runs of requests at most ``pause`` apart."""
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
-        bursts = materialize(_bursts(arrived, pause)).select(*SESSIONS.columns)
+        bursts = materialize(_bursts(arrived, pause))
         stored = _sessions_near(batch.before, bursts, pause)
         batch.upsert(SESSIONS, _session_changes(stored, bursts, pause))
 
@@ -82,9 +83,8 @@ def _bursts(requests: DataFrame, pause: timedelta) -> DataFrame:
     store has a bounded number of rows per day, however many requests it makes.
     """
     slot = whole_periods(local_time(datetime.min), F.col("requested_at"), pause)
-    return requests.groupBy("from_store_id", slot).agg(
-        F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at"), *_volume()
-    )
+    span = F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at")
+    return requests.groupBy("from_store_id", slot.alias("slot")).agg(*span, *_volume()).drop("slot")
 
 
 def _sessions_near(results: Results, bursts: DataFrame, pause: timedelta) -> DataFrame:
@@ -94,13 +94,13 @@ def _sessions_near(results: Results, bursts: DataFrame, pause: timedelta) -> Dat
         (F.max("last_at") + duration(pause)).alias("until"),
     )
     # The span of the whole batch goes to the scan. A session only ever grows, so it stays in it.
-    span = bursts.agg(*(time.cast("string") for time in reach)).first()
-    since, until = (F.lit(time).cast("timestamp_ntz") for time in span)
-    stored = results.current(SESSIONS, (F.col("last_at") >= since) & (F.col("first_at") <= until))
+    days = bursts.agg(*(F.unix_date(time.cast("date")) for time in reach)).first()
+    since, until = (F.date_from_unix_date(F.lit(day)) for day in days)
+    stored = results.current(SESSIONS, (F.col("last_day") >= since) & (F.col("first_day") <= until))
     return (
         lookup(stored, bursts.groupBy("from_store_id").agg(*reach), "from_store_id")
         .where("last_at >= since AND first_at <= until")
-        .select(*SESSIONS.columns)
+        .select(*bursts.columns)
     )
 
 
@@ -126,6 +126,7 @@ def _session_changes(stored: DataFrame, bursts: DataFrame, pause: timedelta) ->
             }
         )
         .where("changed AND (opens OR NOT is_new)")
+        .selectExpr("*", "date(first_at) AS first_day", "date(last_at) AS last_day")
     )
 
 
@@ -140,4 +141,5 @@ def picking_sessions_stream(
 ) -> DataFrame:
     """Stream the stored requests and return each store's picking sessions, open ones too."""
     shop = open_shop(spark, source)
-    return backfill(shop, start_picking_sessions, _REQUESTS_IN_ORDER, output).current(SESSIONS)
+    results = backfill(shop, start_picking_sessions, _REQUESTS_IN_ORDER, output)
+    return results.current(SESSIONS).drop("first_day", "last_day")

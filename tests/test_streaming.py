@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelfworks import SnapshotFolder
 from shelfworks.reports.figures import stock_per_store
-from shelfworks.schema import BOOK_REVIEWS, REVIEWS
+from shelfworks.schema import BOOK_REVIEWS, MOVE_REQUESTS, REVIEWS
 from shelfworks.sources import files
 from shelfworks.streaming import demand, results, reviews, stock
 from shelfworks.streaming.inbox import read_inbox
@@ -131,7 +131,7 @@ def test_late_requests_extend_and_bridge_sessions(run):
     late = [request(1, 0), request(4, 30), request(5, -30), request(6, 91)]
     final = run(start, move_requests=late)
     sessions = [(1, at(-30), at(60), 4, 4), (1, at(91), at(91), 2, 2)]
-    assert_rows(final.current(demand.SESSIONS), sessions)
+    assert_rows(final.current(demand.SESSIONS).drop("first_day", "last_day"), sessions)
 
 
 def test_a_review_id_stays_taken_across_batches_unless_its_line_was_refused(shop_of, run):
@@ -190,7 +190,8 @@ def test_a_batch_of_one_row_reads_a_small_part_of_what_is_stored(spark, store):
     size = 400_000
     time = f"TIMESTAMP_NTZ '{NOON}' + make_dt_interval(0, int(n))"
     values = {"isbn": "format_string('%06d', n)", "review_id": "n", "first_at": time}
-    values |= {"last_at": time, "from_store_id": "1", "store_id": "1"}
+    values |= dict.fromkeys(["last_at", "first_day", "last_day"], time)
+    values |= {"from_store_id": "1", "store_id": "1"}
     shuffled = spark.range(size, numPartitions=2).selectExpr(f"id * 7919 % {size} AS n")
 
     def filled(table):
@@ -204,7 +205,8 @@ def test_a_batch_of_one_row_reads_a_small_part_of_what_is_stored(spark, store):
 
     stored = store(write)
     isbn, review = frame(spark, "isbn string", [("123456",)]), spark.range(7, 8).toDF("review_id")
-    burst = frame(spark, demand.SESSIONS.ddl, [(1, at(600_020), at(600_020), 1, 1)])
+    late = frame(spark, MOVE_REQUESTS.ddl, [request(1, 600_020)])
+    burst = demand._bursts(late, demand.LONGEST_PAUSE)
     for found in (
         stored.current(stock.STOCK, isbn),
         stored.current(reviews.RATINGS, isbn),
