@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 from pyspark.sql import SparkSession
@@ -67,3 +68,23 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def lose_shuffle_output(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """Forgets all shuffle output every few seconds, and whenever it is called."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    done = Event()
+
+    def lose() -> None:
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    def keep_losing() -> None:
+        while not done.wait(3):
+            lose()
+
+    thread = Thread(target=keep_losing)
+    thread.start()
+    yield lose
+    done.set()
+    thread.join()

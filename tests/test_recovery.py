@@ -1,7 +1,5 @@
 """Jobs give the same rows when their shuffle output keeps vanishing, as when executors are lost."""
 
-from threading import Event, Thread
-
 import pytest
 
 from shelfworks.analytics.stock import stock_abc_classes
@@ -11,26 +9,6 @@ from shelfworks.transfers.moves import move_books_batch
 from tests.comparison import Result, assert_matches_sql
 
 
-@pytest.fixture
-def lose_shuffle_output(spark):
-    """Forgets all shuffle output every few seconds, and whenever it is called."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    done = Event()
-
-    def lose():
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    def keep_losing():
-        while not done.wait(3):
-            lose()
-
-    thread = Thread(target=keep_losing)
-    thread.start()
-    yield lose
-    done.set()
-    thread.join()
-
-
 @pytest.mark.parametrize("job", [move_books_batch, stockout_spells, stock_abc_classes])
 def test_lost_shuffle_output_changes_no_row(spark, data_dir, lose_shuffle_output, job):
     result = job(spark, data_dir / "sf0.01")
