@@ -6,6 +6,7 @@ from html import unescape
 from zlib import crc32
 
 import duckdb
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,19 @@ from shelfworks.llm.url_filter import JUDGED_URLS_SQL
 from tests.comparison import assert_rows, rows
 from tests.llm import plain
 
+JOBS = [
+    jobs.judged_urls,
+    jobs.quality_verdicts,
+    jobs.page_texts,
+    jobs.quality_scores,
+    jobs.contaminated_documents,
+    jobs.personal_data_spans,
+    jobs.passage_removals,
+    jobs.language_model_scores,
+    jobs.near_duplicate_groups,
+    jobs.training_mixture,
+]
+
 
 @pytest.fixture(scope="module")
 def folder(data_dir):
@@ -125,3 +139,12 @@ def test_near_duplicate_groups_match_brute_force(spark, folder):
 def test_the_mixture_has_every_document(spark, folder):
     ids = pc.unique(pq.read_table(folder / "documents.parquet")["doc_id"]).to_pylist()
     assert_rows(jobs.training_mixture(spark, folder).where("epoch = 0").select("doc_id"), zip(ids))
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_tables_of_nothing_but_ids_give_a_row_for_each(spark, folder, tmp_path, job):
+    for name in ("documents", "pages", "labels", "benchmark"):
+        schema = pq.read_schema(folder / f"{name}.parquet")
+        bare = pa.Table.from_pylist([{schema.names[0]: number} for number in range(3)], schema)
+        pq.write_table(bare, tmp_path / f"{name}.parquet")
+    assert sorted(row[0] for row in rows(job(spark, tmp_path))) == [0, 1, 2]
