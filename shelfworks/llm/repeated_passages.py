@@ -8,10 +8,11 @@ In that order, suffixes that begin alike are neighbours, and a repeated phrase i
 
 Triggers are closed syncmers (Edgar, 2021), which puts one inside every string of the minimum
 length. So equal strings have the same first trigger, and that trigger decides which task sorts
-them. Two rounds find the repeats exactly:
+them. Three steps find the repeats exactly:
 
-1. Triggers are counted. One that the corpus has only once cannot lie in a repeat.
-2. The other phrases are sent off, each with as much of the parse as the minimum length reaches,
+1. Later copies of a whole text are set aside. They lose everything and take nothing new.
+2. Triggers are counted. One that the corpus has only once cannot lie in a repeat.
+3. The other phrases are sent off, each with as much of the parse as the minimum length reaches,
    and sorted as bytes. The suffixes of a very frequent trigger are spread over all tasks.
 """
 
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from hashlib import blake2b
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -39,6 +41,7 @@ from shelfworks.llm.arrays import (
     run_starts,
 )
 from shelfworks.llm.blocks import NO_ID, Block, Blocks, Questions, id_column
+from shelfworks.llm.copies import classes, find_copies
 from shelfworks.llm.texts import eight_bytes, hash_spans, text_bytes
 
 _LARGEST_COUNT = np.iinfo(np.uint16).max
@@ -116,19 +119,20 @@ def remove_repeated_passages(
         raise ValueError(f"min_length runs from 2 to 10000, hot_count from 2 to {_LARGEST_COUNT}")
     layout = _Layout(min_length)
 
-    def own_counts(block: Block) -> Questions:
-        triggers = _triggers(layout, block, _phrases(layout, block))
+    def own_counts(block: Block, copies: np.ndarray) -> Questions:
+        triggers = _triggers(layout, block, _phrases(layout, block, copies))
         return triggers.values, np.bincount(triggers.codes)
 
-    def own_entries(block: Block, counts: np.ndarray) -> Questions:
-        return _shared_phrases(layout, hot_count, block, counts)[2]
+    def own_entries(block: Block, copies: np.ndarray, counts: np.ndarray) -> Questions:
+        return _shared_phrases(layout, hot_count, block, copies, counts)[2]
 
     blocks = Blocks.of(docs.select("doc_id", "text"), partial(_parse, layout))
-    counts = blocks.count(own_counts, np.uint16)
+    known = [find_copies(blocks, _digests)]
+    known.append(blocks.count(own_counts, np.uint16, *known))
     sort = partial(_sort_shard, layout)
-    repeats = blocks.ask(own_entries, sort, layout.entry_type, layout.answer_type, counts)
+    known.append(blocks.ask(own_entries, sort, layout.entry_type, layout.answer_type, *known))
     schema = "doc_id bigint, n_bytes bigint, start array<bigint>, end array<bigint>, kept binary"
-    return blocks.to_rows(partial(_cut, layout, hot_count), schema, counts, repeats).selectExpr(
+    return blocks.to_rows(partial(_cut, layout, hot_count), schema, *known).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
@@ -148,17 +152,28 @@ def _parse(layout: _Layout, piece: pa.RecordBatch) -> Block:
         step = min(span, layout.leads + 1 - span)
         lowest, span = np.minimum(lowest[:-step], lowest[step:]), span + step
     cuts = (lowest == hashes[: len(lowest)]) | (lowest == hashes[layout.leads :])
-    return {"data": data, "sizes": sizes, "cuts": np.packbits(cuts)}
+    hashers = (blake2b(text, digest_size=16) for text in np.split(data, borders(sizes)[1:-1]))
+    digests = np.frombuffer(b"".join(hasher.digest() for hasher in hashers), np.uint64)
+    return {"data": data, "sizes": sizes, "cuts": np.packbits(cuts), "digests": digests}
 
 
-def _phrases(layout: _Layout, block: Block) -> _Phrases:
+def _digests(block: Block) -> np.ndarray:
+    return block["digests"].reshape(-1, 2)
+
+
+def _later_copies(block: Block, copies: np.ndarray) -> np.ndarray:
+    return block["doc_id"] > classes(block, _digests(block), copies).lowest_id
+
+
+def _phrases(layout: _Layout, block: Block, copies: np.ndarray) -> _Phrases:
     """The phrases in which a suffix starts that has the minimum length within its document."""
     at = np.flatnonzero(np.unpackbits(block["cuts"]).view(bool))
     limits = borders(block["sizes"])
     row = owners(np.diff(np.searchsorted(at, limits)))
     most_lead = np.minimum(np.diff(at, prepend=-1) - 1, at - limits[row])
     least_lead = np.maximum(at + layout.length - limits[row + 1], 0)
-    return _Phrases(at, least_lead, most_lead, block["doc_id"][row]).only(least_lead <= most_lead)
+    needed = (least_lead <= most_lead) & ~_later_copies(block, copies)[row]
+    return _Phrases(at, least_lead, most_lead, block["doc_id"][row]).only(needed)
 
 
 def _triggers(layout: _Layout, block: Block, phrases: _Phrases) -> Distinct:
@@ -167,10 +182,10 @@ def _triggers(layout: _Layout, block: Block, phrases: _Phrases) -> Distinct:
 
 
 def _shared_phrases(
-    layout: _Layout, hot_count: int, block: Block, counts: np.ndarray
+    layout: _Layout, hot_count: int, block: Block, copies: np.ndarray, counts: np.ndarray
 ) -> tuple[_Phrases, np.ndarray, Questions]:
     """The phrases whose trigger recurs, the entry that stands for each, and the keyed entries."""
-    phrases = _phrases(layout, block)
+    phrases = _phrases(layout, block, copies)
     count = counts[_triggers(layout, block, phrases).codes]
     phrases, hot = phrases.only(count > 1), count[count > 1] >= hot_count
     first, codes = _distinct_entries(_entries(layout, block["data"], phrases))
@@ -278,10 +293,9 @@ def _earliest_documents(layout: _Layout, entries: np.ndarray) -> np.ndarray:
     return earliest
 
 
-def _cut(
-    layout: _Layout, hot_count: int, block: Block, counts: np.ndarray, answers: np.ndarray
-) -> dict:
-    phrases, standing_for, (_, entries) = _shared_phrases(layout, hot_count, block, counts)
+def _cut(layout: _Layout, hot_count: int, block: Block, *known: np.ndarray) -> dict:
+    copies, counts, answers = known
+    phrases, standing_for, (_, entries) = _shared_phrases(layout, hot_count, block, copies, counts)
     data, limits = block["data"], borders(block["sizes"])
     repeats = np.unpackbits(answers["repeats"], axis=1).view(bool)
     later = phrases.doc_id > entries["doc_id"][standing_for]
@@ -292,6 +306,8 @@ def _cut(
         edges[starts] += 1
         edges[starts + layout.length] -= 1
     removed = np.cumsum(edges, dtype=np.int16) > 0
+    for row in np.flatnonzero(_later_copies(block, copies) & (block["sizes"] >= layout.length)):
+        removed[limits[row] : limits[row + 1]] = True
 
     # A run of removed bytes also ends where its document does.
     continues = removed & np.roll(removed, 1)
