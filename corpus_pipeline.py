@@ -8,6 +8,7 @@ Each stage reads all that the one before it kept, from Parquet in the folder tha
 
 from __future__ import annotations
 
+import tempfile
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,10 @@ from shelfworks.llm import stages
 from shelfworks.llm.blocks import stored
 from shelfworks.llm.jobs import Folder, read_table
 from shelfworks.session import build_session
-from shelfworks.sources.scratch import cleaned_up
+from shelfworks.sources.scratch import cleaned_up, use_in_local_sessions
+
+# Only for a local session that names no spark.checkpoint.dir; a cluster has to name one.
+use_in_local_sessions(tempfile.gettempdir())
 
 STAGES = [
     ("quality_rules", stages.keep_sound),
