@@ -15,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ from shelfworks.operators.joins import lookup, union_all
 _FIRST_TRIES = 3
 # Block numbers start with their input partition, so this many bits span a thousand partitions.
 _BLOCK_RANGE_BITS = 43
+_PARITY_BITS = 1024
 _LINK = pa.struct({"doc_id": pa.int64(), "other_id": pa.int64(), "jaccard": pa.float64()})
 
 
@@ -105,25 +107,26 @@ class JaccardJoin:
         needed, out_of = self._threshold.as_integer_ratio()
         largest_partner = f"({needed + out_of} * shared) div {needed} - size AS reach"
         sized = ranked.selectExpr("*", largest_partner)
+        bounds = map(F.expr, ("max(rank) AS rank", "min(size) AS size", "max(reach) AS reach"))
+        # A list is one row per range of blocks, however many sets and groups it holds.
         held = (
             sized.withColumn("list", F.explode("holds"))
-            .groupBy(
-                "list",
-                F.col("rank").alias("host_rank"),
-                F.shiftright("block", _BLOCK_RANGE_BITS).alias("block_range"),
-            )
+            .groupBy("list", "block")
+            .agg(*bounds)
+            .groupBy("list", F.shiftright("block", _BLOCK_RANGE_BITS).alias("block_range"))
             .agg(
-                F.collect_set("block").alias("blocks"),
-                F.min("size").alias("least_size"),
-                F.max("reach").alias("most_reach"),
+                F.collect_list(F.struct("block", "rank", "size", "reach")).alias("parts"),
+                F.max("rank").alias("top_rank"),
             )
         )
         probes = sized.selectExpr("doc_id", "rank", "size", "reach", "explode(probes) AS list")
+        promising = "part.rank > rank AND part.size <= reach AND part.reach >= size"
+        blocks = F.collect_set(F.expr(f"filter(parts, part -> {promising}).block"))
         visits = (
             lookup(probes, held, "list")
-            .where("rank < host_rank AND reach >= least_size AND most_reach >= size")
+            .where("rank < top_rank")
             .groupBy("doc_id", "block_range")
-            .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
+            .agg(F.array_distinct(F.flatten(blocks)).alias("blocks"))
             .selectExpr("doc_id", "explode(blocks) AS block")
         )
         hosts, visitors = (ranked.withColumnRenamed(own, "lists") for own in ("holds", "probes"))
@@ -141,36 +144,59 @@ class JaccardJoin:
         )
 
 
+class _Set(NamedTuple):
+    """A set in the task that verifies it. Each shingle flips one bit of ``parities``."""
+
+    doc_id: int
+    size: int
+    rank: tuple[int, ...]
+    shingles: np.ndarray
+    parities: int
+    slack: float
+
+    @classmethod
+    def of(cls, row: dict, threshold: Fraction) -> _Set:
+        shingles = np.frombuffer(row["shingles"], np.uint64)
+        bits = np.bincount(shingles.view(np.int64) % _PARITY_BITS, minlength=_PARITY_BITS) % 2
+        parities = int.from_bytes(np.packbits(bits), "big")
+        # Two linked sets differ in no more shared shingles than their slacks add up to.
+        slack = len(shingles) - 2 * row["size"] / (1 + 1 / float(threshold))
+        return cls(row["doc_id"], row["size"], tuple(row["rank"]), shingles, parities, slack)
+
+    def may_link_up_to(self, host: _Set) -> bool:
+        differing = (self.parities ^ host.parities).bit_count()
+        return differing < self.slack + host.slack + 1 and self.rank < host.rank
+
+
 def _verify(threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold one block's sets at a time, and let its visitors stream past them."""
     current, hosts, members = None, [], defaultdict(list)
     for batch in batches:
         links = []
         for row in (row.as_py() for row in batch.to_struct_array()):
-            row["shingles"] = np.frombuffer(row["shingles"], np.uint64)
+            own = _Set.of(row, threshold)
             if row["block"] != current:
                 current, hosts, members = row["block"], [], defaultdict(list)
             if row["visits"]:
                 met = set().union(*(members.get(name, ()) for name in row["lists"]))
-                higher = [hosts[at] for at in met if hosts[at]["rank"] > row["rank"]]
-                links += _links(threshold, row, higher)
+                close = [hosts[at] for at in met if own.may_link_up_to(hosts[at])]
+                links += _links(threshold, own, close)
             else:
-                for name in row.pop("lists"):
+                for name in row["lists"]:
                     members[name].append(len(hosts))
-                hosts.append(row)
+                hosts.append(own)
         if links:
             yield pa.RecordBatch.from_struct_array(pa.array(links, _LINK))
 
 
-def _links(threshold: Fraction, visitor: dict, hosts: list[dict]) -> Iterable[tuple]:
+def _links(threshold: Fraction, visitor: _Set, hosts: list[_Set]) -> Iterable[tuple]:
     """For each rank among the hosts, one that is similar enough to the visitor, if there is any."""
     if not hosts:
         return ()
-    own, theirs = visitor["shingles"], np.concatenate([host["shingles"] for host in hosts])
+    own, theirs = visitor.shingles, np.concatenate([host.shingles for host in hosts])
     is_common = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-    common = group_sums(is_common, np.array([len(host["shingles"]) for host in hosts]))
-    either = np.array([host["size"] for host in hosts]) + visitor["size"] - common
+    common = group_sums(is_common, np.array([len(host.shingles) for host in hosts]))
+    either = np.array([host.size for host in hosts]) + visitor.size - common
     linked = np.flatnonzero(common * threshold.denominator >= either * threshold.numerator)
-    by_rank = {tuple(hosts[at]["rank"]): at for at in linked}
-    jaccard = common / either
-    return [(hosts[at]["doc_id"], visitor["doc_id"], jaccard[at]) for at in by_rank.values()]
+    by_rank = {hosts[at].rank: at for at in linked}
+    return [(hosts[at].doc_id, visitor.doc_id, common[at] / either[at]) for at in by_rank.values()]
