@@ -11,8 +11,6 @@ import duckdb
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
-from shelfworks.schema import TABLES
-
 _SPARK_TYPES = {
     "varchar": "string",
     "integer": "int",
@@ -25,8 +23,8 @@ _SPARK_TYPES = {
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+    for table in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
     return connection
 
 
