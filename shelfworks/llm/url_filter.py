@@ -2,7 +2,8 @@
 
 The trie descends through the host's labels from right to left, so a rule for a domain lies on the
 way to all its subdomains. Under each host hangs a second trie of path segments. A lookup costs one
-step per label and segment, however many rules there are, and nothing is shuffled.
+step per label and segment, and one per length of rule in each folder that it passes, however many
+rules there are. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -102,13 +103,13 @@ def judge_urls(rows: DataFrame, rules: Iterable[Rule], default: str = ALLOW) ->
 
 
 def _build_trie(rules: Iterable[Rule]) -> dict:
-    """Nested dictionaries. A rule is kept in its last folder, under what follows that folder."""
+    """Nested dictionaries. A rule is kept in its last folder, by its rest's length and text."""
     root, nodes = {}, 0
     for rule in rules:
         host = rule.host.translate(_TO_LOWER)
         *folders, rest = rule.path.split("/")
         node = root
-        for key in (*reversed(host.split(".")), _NEXT, *folders, _NEXT):
+        for key in (*reversed(host.split(".")), _NEXT, *folders, _NEXT, len(rest)):
             nodes += key not in node
             node = node.setdefault(key, {})
         nodes += rest not in node
@@ -129,6 +130,7 @@ def _fitting(trie: dict, host: str, path: str) -> Iterator[tuple[int, int, str,
         for segment in segments:
             if folder is None:
                 break
-            rules = folder.get(_NEXT, {})
-            yield from (rule for rest, rule in rules.items() if segment.startswith(rest))
+            for length, rules in folder.get(_NEXT, {}).items():
+                if rule := rules.get(segment[:length]):
+                    yield rule
             folder = folder.get(segment)

@@ -1,5 +1,6 @@
 from itertools import product
 from random import Random
+from time import perf_counter
 
 import pytest
 
@@ -69,3 +70,12 @@ def test_malformed_rules_and_oversized_lists_are_refused(spark, monkeypatch):
     monkeypatch.setattr(url_filter, "MAX_TRIE_NODES", 10)
     with pytest.raises(ValueError, match="more than 10 nodes"):
         judge_urls(urls(spark, []), RULES)
+
+
+def test_a_folder_with_very_many_rules_is_not_read_rule_by_rule(spark):
+    rules = [Rule("block", "videos.example", f"/user{number}-") for number in range(100_000)]
+    urls = spark.range(200_000).selectExpr("concat('http://videos.example/user', id, '-a') AS url")
+    started = perf_counter()
+    verdicts = judge_urls(urls, rules).groupBy("verdict").count()
+    assert_rows(verdicts, [("block", 100_000), ("allow", 100_000)])
+    assert perf_counter() - started < 60
