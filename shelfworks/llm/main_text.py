@@ -9,11 +9,11 @@ zero. Pages are independent, so nothing is shuffled.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -49,6 +49,16 @@ _FURNITURE_WORDS = set(
 )
 # A class with one of these words describes a layout or a topic, as in "has-sidebar".
 _QUALIFIERS = {"category", "has", "no", "tag", "with", "without"}
+_SUBHEADINGS = {"h2", "h3", "h4", "h5", "h6"}
+# Headings that mark the section which they open as furniture, with or without a count.
+_FURNITURE_HEADING = re.compile(
+    r"""[\W\d]*(?:(?:reader\ |user\ )?comments?|kommentare?|commentaires?|comentarios?|replies
+    | leave\ a\ (?:comment|reply)|(?:related|popular|recent)\ (?:articles|posts|stories)
+    | most\ read|advertisements?|sponsored(?:\ content|\ links)?)[\W\d]*""",
+    re.IGNORECASE | re.VERBOSE,
+)
+# A stretch of this many characters without markup is running text rather than a label.
+_RUNNING_TEXT = 40
 
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
@@ -77,6 +87,15 @@ class LineBlocks:
     peak_share: float = 0.3
 
 
+class _Piece(NamedTuple):
+    """A stretch of decoded text, and the tag after it."""
+
+    text: str
+    name: str
+    closing: bool
+    attributes: str
+
+
 class _Line(NamedTuple):
     text: str = ""
     scope: int = 0
@@ -117,7 +136,12 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The article of one page."""
-    lines = _within_article(list(_lines(html)))
+    pieces = list(_pieces(html))
+    lines = list(_lines(pieces, set()))
+    # If the title was stripped, the article may have gone with it.
+    if not any(line.is_title for line in lines) and (wrappers := _wrappers(pieces, blocks)):
+        lines = list(_lines(pieces, wrappers))
+    lines = _within_article(lines)
     lengths = [len(line.text) - line.text.count(" ") for line in lines]
     kept = (line.text for surge, dive in _hills(lengths, blocks) for line in lines[surge:dive])
     return "\n\n".join(filter(None, kept))
@@ -147,11 +171,29 @@ def _hills(lengths: Sequence[int], blocks: LineBlocks) -> Iterator[tuple[int, in
         surge += len(heights)
 
 
-def _lines(html: str) -> Iterator[_Line]:
+def _wrappers(pieces: Sequence[_Piece], blocks: LineBlocks) -> set[int]:
+    """Where the containers open that hold a title and most of the page's running text."""
+    lengths = (len(piece.text.strip()) for piece in pieces)
+    so_far = list(accumulate(length * (length >= _RUNNING_TEXT) for length in lengths))
+    most = max(so_far[-1] / 2, blocks.surge)
+    opened, found, last_title = defaultdict(list), set(), -1
+    for at, (_, name, closing, _) in enumerate(pieces):
+        if name == "h1":
+            last_title = at
+        elif name in _CONTAINERS and not closing:
+            opened[name].append(at)
+        elif opened.get(name):
+            start = opened[name].pop()
+            if start < last_title and so_far[at] - so_far[start] > most:
+                found.add(start)
+    return found
+
+
+def _lines(pieces: Sequence[_Piece], wrappers: set[int]) -> Iterator[_Line]:
     """The page without its markup and furniture: a line per block, and blank lines for borders."""
     open_elements, open_names = [_Element()], Counter()
     parts, linked, after_break, lines = [], 0, False, 0
-    for text, name, closing, attributes in _pieces(html):
+    for at, (text, name, closing, attributes) in enumerate(pieces):
         inside = open_elements[-1]
         if text and not inside.furniture:
             parts.append(text)
@@ -162,7 +204,9 @@ def _lines(html: str) -> Iterator[_Line]:
             line = " ".join("".join(parts).split())
             # Outside running text, a line that is mostly links is a menu entry.
             running = open_names["p"] or open_names["h1"] or inside.scope and name[0] == "h"
-            if line and (running or linked <= 0.8 * (len(line) - line.count(" "))):
+            if _heads_furniture(line, open_elements, lines):
+                open_elements[-2] = open_elements[-2]._replace(furniture="heading")
+            elif line and (running or linked <= 0.8 * (len(line) - line.count(" "))):
                 lines += 1
                 yield _Line(line, inside.scope, open_names["h1"] > 0)
             elif line:
@@ -178,21 +222,29 @@ def _lines(html: str) -> Iterator[_Line]:
             # The end of a group of blocks parts more than that of a single block.
             blanks += name in _CONTAINERS and lines - closed.lines_before > 1
         elif name and not (closing or name in _VOID or _SELF_CLOSING.search(attributes)):
-            open_elements.append(_opened(name, attributes, inside, lines))
+            open_elements.append(_opened(name, attributes, inside, lines, at in wrappers))
             open_names[name] += 1
         # An article is one piece, whatever is set into it.
         if not (inside.scope and open_elements[-1].scope == inside.scope):
             yield from [_Line()] * blanks
 
 
-def _pieces(html: str) -> Iterator[tuple[str, str, bool, str]]:
-    """Each stretch of decoded text, with the name, direction and attributes of the tag after it."""
+def _heads_furniture(line: str, open_elements: Sequence[_Element], lines_before: int) -> bool:
+    """Whether a line is a heading such as "3 comments", and the first line of its section."""
+    if open_elements[-1].name not in _SUBHEADINGS:
+        return False
+    section = open_elements[-2]
+    opens_it = section.name in ("div", "section") and section.lines_before == lines_before
+    return opens_it and bool(_FURNITURE_HEADING.fullmatch(line))
+
+
+def _pieces(html: str) -> Iterator[_Piece]:
     at = 0
     for markup in _MARKUP.finditer(html):
         _, slash, name, attributes = markup.groups("")
-        yield _decoded(html[at : markup.start()]), name.lower(), bool(slash), attributes
+        yield _Piece(_decoded(html[at : markup.start()]), name.lower(), bool(slash), attributes)
         at = markup.end()
-    yield _decoded(html[at:]), "body", True, ""
+    yield _Piece(_decoded(html[at:]), "body", True, "")
 
 
 def _decoded(text: str) -> str:
@@ -202,14 +254,17 @@ def _decoded(text: str) -> str:
     return unescape(_LONG_REFERENCE.sub(lambda long: f"&#0{long[1].lstrip('0')[:8]}", text))
 
 
-def _opened(name: str, attributes: str, parent: _Element, lines_before: int) -> _Element:
+def _opened(
+    name: str, attributes: str, parent: _Element, lines_before: int, is_wrapper: bool
+) -> _Element:
     """An element with what it inherits. ``furniture`` tells what marked it or an ancestor."""
     inherited = parent.furniture
     # A form around the whole page, or a menu that was never closed, must not swallow the article.
     if name == "main" or name == "article" and inherited in ("form", "header", "nav"):
         inherited = ""
-    own = name if name in _FURNITURE else ""
-    if attributes and not own and name not in ("html", "body", "main"):
+    own = name if name in _FURNITURE and not (is_wrapper and name == "form") else ""
+    # The class of a wrapper describes the layout, as in "sidebar-left".
+    if attributes and not (own or is_wrapper or name in ("html", "body", "main")):
         own = _furniture_word(attributes)
     if own == "header" and parent.scope:
         own = ""

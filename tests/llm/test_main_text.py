@@ -51,8 +51,9 @@ def test_the_article_comes_back_exactly_from_any_layout(layout, block):
         ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "\ufffdA"),
         ("<div><div>one</div></div><div><div>two</div></div>", "one\n\ntwo"),
         (f"<main><article><h1>Short</h1></article><div>{NOISE}</div></main>", "Short"),
+        (f"<div><h1>Short</h1></div><div class=comments><h1>Talk</h1>{NOISE}</div>", "Short"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_details_worked_out_by_hand(html, text):
     assert main_text(html) == text
@@ -76,3 +77,28 @@ def test_every_row_gets_its_text_without_a_shuffle(spark):
     )
     assert "Exchange" not in final_plan(found)
     assert extract_main_text(frame(spark, "html string, text int", [])).collect() == []
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class='page sidebar-left'><div id=header-fixed>{}</div>SIDEBAR</div>",
+        "<article class='post comments-open'>{}</article>SIDEBAR",
+        "<form id=page><div>{}</div>SIDEBAR</form>",
+    ],
+)
+def test_a_wrapper_around_the_title_and_most_text_is_no_furniture(layout):
+    article = "<h1>Title</h1>" + "".join(map("<p>{}</p>".format, BLOCKS))
+    page = layout.format(article).replace("SIDEBAR", f"<div class=sidebar>{NOISE}</div>")
+    html = f"<div class=header><h1>Our site</h1>{MENU}</div>{page}"
+    assert main_text(html) == "\n\n".join(["Title", *BLOCKS])
+
+
+@pytest.mark.parametrize(
+    "heading, is_furniture",
+    [("12 Comments", True), ("Kommentare (3):", True), ("Comments on the law", False)],
+)
+def test_an_unnamed_section_is_judged_by_its_heading(heading, is_furniture):
+    section = f"<section><h2>{heading}</h2><article><p>{NOISE}</p></article></section>"
+    kept = [BLOCKS[1], *([] if is_furniture else [heading, NOISE]), "End"]
+    assert main_text(f"<article><p>{BLOCKS[1]}</p>{section}<p>End") == "\n\n".join(kept)
