@@ -47,8 +47,11 @@ _MATCH = pa.struct(
         "cosine": pa.float64(),
         "overlap": pa.float64(),
         "answer_found": pa.bool_(),
+        "quoted_words": pa.int64(),
     }
 )
+# The first of these decides which of two matches is the closer.
+_EVIDENCE = ("overlap", "cosine", "answer_found", "quoted_words")
 
 
 @dataclass(frozen=True)
@@ -60,7 +63,9 @@ class Search:
     is the share of the item, by IDF weight, that it has in the same order; of a long item, the
     three passages around the candidate count. It matches at ``min_overlap``, or at
     ``min_overlap_with_answer`` if the answer is near. An item without one takes its last
-    ``answer_words`` for it. Items are broadcast and sought about ``batch_chars`` at a time.
+    ``answer_words`` for it. A candidate that has ``min_quote`` of the item's words in a row matches
+    whatever its overlap. Fewer than ``min_words`` words in common are taken for chance, unless they
+    are the whole document. Items are broadcast and sought about ``batch_chars`` at a time.
     """
 
     passage_words: int = 32
@@ -70,6 +75,8 @@ class Search:
     min_overlap: float = 0.55
     min_overlap_with_answer: float = 0.35
     answer_words: int = 5
+    min_quote: int = 16
+    min_words: int = 5
     batch_chars: int = 250_000
 
 
@@ -92,7 +99,8 @@ def find_contamination(
     """Every ``doc_id`` and ``item_id`` where the document gives the benchmark item away.
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``. Case and punctuation do not
-    count. Also returns the evidence: ``cosine``, ``overlap`` and ``answer_found``.
+    count. Also returns the evidence: ``overlap``, ``cosine``, ``answer_found`` and
+    ``quoted_words``, the longest run of words that the compared passages share.
 
     A null or empty text, on either side, matches nothing, and long ones are searched whole. Null
     ids are reported as null. Equal items all match; repeated rows give their match once. If either
@@ -105,25 +113,27 @@ def find_contamination(
     answer = "string(answer)" if "answer" in benchmark.columns else "NULL"
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", text)
     items = benchmark.selectExpr("bigint(item_id) AS id", text, f"coalesce({answer}, '') AS answer")
+    items = items.distinct()
 
     size = items.agg(F.sum(F.length("text") + F.length("answer") + 1)).first()[0] or 1
     batches, found = -(-size // search.batch_chars), []
     for batch in range(batches):
         own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(batches)) == batch).toArrow()
-        index = context.broadcast(_build_index(docs, own.sort_by("id").combine_chunks(), search))
+        own = own.sort_by([(name, "ascending") for name in items.columns]).combine_chunks()
+        index = context.broadcast(_build_index(docs, own, search))
         matches = docs.mapInArrow(partial(_search, index, search), from_arrow_type(_MATCH))
         found.append(materialize(matches))
         index.unpersist()
-    evidence = F.max(F.struct("overlap", "cosine", "answer_found")).alias("best")
+    evidence = F.max(F.struct(*_EVIDENCE)).alias("best")
     matches = union_all(found).groupBy("doc_id", "item_id").agg(evidence)
-    return matches.select("doc_id", "item_id", "best.cosine", "best.overlap", "best.answer_found")
+    return matches.select("doc_id", "item_id", "best.*")
 
 
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, search: Search = Search()
 ) -> DataFrame:
     """One row per document: ``contaminated``, ``n_items``, and its closest match, if it has one."""
-    closest = F.max(F.struct("overlap", "cosine", "item_id", "answer_found")).alias("best")
+    closest = F.max(F.struct(*_EVIDENCE, "item_id")).alias("best")
     matches = find_contamination(docs, benchmark, search).groupBy(F.col("doc_id").alias("matched"))
     matches = matches.agg(F.count("*").alias("n_items"), closest)
     return (
@@ -133,7 +143,7 @@ def flag_contamination(
             "doc_id",
             "n_items IS NOT NULL AS contaminated",
             "coalesce(n_items, 0) AS n_items",
-            *(f"best.{name}" for name in ("item_id", "cosine", "overlap", "answer_found")),
+            *(f"best.{name}" for name in ("item_id", *_EVIDENCE)),
         )
     )
 
@@ -147,6 +157,14 @@ def weighted_lcs(item: np.ndarray, weights: np.ndarray, words: np.ndarray) -> fl
     return float(best[-1])
 
 
+def longest_quote(item: np.ndarray, words: np.ndarray) -> int:
+    """The most item words that ``words`` has in one unbroken run."""
+    runs, longest = item[:, None] == words, 0
+    while runs.any():
+        runs, longest = runs[:-1, :-1] & runs[1:, 1:], longest + 1
+    return longest
+
+
 def _plain_words(texts: pa.Array) -> Words:
     """Runs of letters and digits, in lower case."""
     data, sizes = text_bytes(pc.utf8_lower(texts), b" ")
@@ -296,18 +314,25 @@ def _candidates(
 
 def _evidence(
     index: dict, search: Search, query: int, words: np.ndarray, offset: int
-) -> tuple[float, bool]:
-    """The overlap of an item with the words around a candidate, and whether its answer is there."""
+) -> tuple[float, bool, int] | None:
+    """The overlap, answer and quote by which the words around a candidate match, if they do."""
     item, width = index["query_items"][query], search.passage_words
     at = index["query_offsets"][query]
     section = index["item_words"][item][max(at - width, 0) : at + 2 * width]
     answer = index["answers"][item]
     near = words[max(offset - len(section), 0) : offset + width + len(section) + len(answer)]
     weights = index["idf"][_term(section)].astype(float)
+    overlap = min(weighted_lcs(section, weights, near) / weights.sum(), 1.0)
+    quoted = longest_quote(section, near)
     answered = len(answer) <= len(near) and bool(
         (sliding_window_view(near, len(answer)) == answer).all(axis=1).any()
     )
-    return min(weighted_lcs(section, weights, near) / weights.sum(), 1.0), answered
+    least_overlap = search.min_overlap_with_answer if answered else search.min_overlap
+    if overlap < least_overlap and quoted < search.min_quote:
+        return None
+    if weighted_lcs(section, np.ones(len(section)), near) < min(search.min_words, len(words)):
+        return None
+    return round(overlap, 4), answered, quoted
 
 
 def _search(
@@ -324,9 +349,8 @@ def _search(
             if (row, item) in matches:
                 continue
             own = words.hashes[limits[row] : limits[row + 1]]
-            overlap, answered = _evidence(index, search, query, own, passages.offset[passage])
-            if overlap >= (search.min_overlap_with_answer if answered else search.min_overlap):
+            if evidence := _evidence(index, search, query, own, passages.offset[passage]):
                 ids = piece["doc_id"][row].as_py(), index["item_ids"][item]
-                matches[row, item] = (*ids, round(cosine, 4), round(overlap, 4), answered)
+                matches[row, item] = (*ids, round(cosine, 4), *evidence)
         if matches:
             yield pa.RecordBatch.from_struct_array(pa.array(matches.values(), _MATCH))

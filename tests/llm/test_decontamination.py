@@ -1,3 +1,4 @@
+from difflib import SequenceMatcher
 from functools import cache
 from random import Random
 
@@ -10,6 +11,7 @@ from shelfworks.llm.decontamination import (
     Search,
     find_contamination,
     flag_contamination,
+    longest_quote,
     weighted_lcs,
 )
 from tests.builders import frame
@@ -37,6 +39,13 @@ def test_weighted_lcs_matches_the_recursion(item, words):
     assert weighted_lcs(np.array(item), np.array(item, float), np.array(words)) == best(0, 0)
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 3), max_size=12), st.lists(st.integers(1, 3), max_size=20))
+def test_longest_quote_matches_the_standard_library(item, words):
+    longest = SequenceMatcher(None, item, words, autojunk=False).find_longest_match()
+    assert longest_quote(np.array(item), np.array(words)) == longest.size
+
+
 @pytest.mark.parametrize("search", [Search(), Search(rank=48, batch_chars=25_000)])
 def test_copies_and_paraphrases_are_found_and_clean_documents_left_alone(spark, search):
     random = Random(1)
@@ -84,3 +93,24 @@ def test_either_table_may_be_empty(spark):
     some = [(1, "a few words")]
     assert flag_contamination(documents(spark, []), frame(spark, ITEMS, some)).collect() == []
     assert not flag_contamination(documents(spark, some), frame(spark, ITEMS, [])).first()[1]
+
+
+def test_a_long_quotation_counts_however_little_of_the_item_it_is(spark):
+    random = Random(4)
+    items = [prose(random, 120).split() for _ in range(120)]
+    lengths = [24 if number % 2 else 8 for number in range(len(items))]
+    quotes = [item[random.randrange(80) :][:length] for item, length in zip(items, lengths)]
+    docs = documents(spark, enumerate(embedded(random, " ".join(quote)) for quote in quotes))
+    benchmark = frame(spark, ITEMS, enumerate(map(" ".join, items)))
+    found = rows(find_contamination(docs, benchmark).select("doc_id", "item_id"))
+    assert all(doc_id == item_id and lengths[doc_id] == 24 for doc_id, item_id in found)
+    assert len(found) >= 0.95 * lengths.count(24)
+
+
+def test_an_item_of_a_few_words_does_not_condemn_all_texts_that_use_them(spark):
+    random = Random(5)
+    texts = ["Forty-two.", *(embedded(random, "yes, forty two") for _ in range(20))]
+    texts += [prose(random, 200) for _ in range(200)]
+    benchmark = frame(spark, ITEMS, [(1, "yes"), (2, "forty two")])
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark)
+    assert_rows(found.select("doc_id", "item_id"), [(0, 2)])
