@@ -7,14 +7,14 @@ source is less than one block away from its share.
 
 Weights are whole numbers, so the timetable repeats after as many slots as they add up to. One
 period is worked out, and every document finds its slot by arithmetic on its rank in its source.
-Everything here is built-in SQL, and the documents are shuffled once.
+Everything here is built-in SQL, and the documents cross one shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from fractions import Fraction
-from math import gcd, lcm
+from math import fsum, gcd, lcm
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +28,9 @@ MAX_PERIOD = 10_000
 # A weight for each source. The key None stands for all sources not named, null ones included.
 Weights = Mapping[str | None, float]
 
+# A document's repeats are made in *laps* of this many, and different laps go to different tasks.
+_EPOCHS_PER_LAP = 32
+
 _RESULTS = ("target_weight", "epoch", "release", "deadline", "slot", "position")
 
 
@@ -35,17 +38,29 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.7, parts: int = 1000)
     """Weights that add up to about ``parts`` and follow each source's size to a power.
 
     An exponent under 1 keeps a dominant source from drowning the others. Null sources, and those
-    that would get less than one part, share the key None, so at most ``parts`` rows are fetched.
+    that would get less than one part, are pooled under the key None and weighed as one source, so
+    about ``parts`` rows are fetched at most. A pool that is still short of a part takes in the
+    smallest named source. That bounds the repeats, whatever the corpus: with the defaults, no
+    document comes more than about 30 times as often as another.
     """
-    sizes = docs.groupBy(F.col("source").cast("string").alias("source")).agg(
-        F.pow(F.count("*"), exponent).cast("decimal(28,6)").alias("mass")
-    )
-    total = sizes.agg(F.sum("mass")).first()[0]
+    if not 0 <= exponent <= 1:
+        raise ValueError("the exponent lies between 0 and 1")
+    counts = docs.groupBy(F.col("source").cast("string").alias("source")).count()
+    mass = F.pow("count", exponent).cast("decimal(28,6)")
+    total = counts.agg(F.sum(mass)).first()[0]
     if total is None:
         return {None: 1}
-    named = F.when(F.col("mass") * parts >= total, F.col("source"))
-    masses = sizes.groupBy(named).agg(F.sum("mass")).collect()
-    return {source: max(1, round(mass * parts / total)) for source, mass in masses}
+    named = F.when(mass * parts >= total, F.col("source"))
+    sizes = dict(counts.groupBy(named).sum("count").collect())
+    names = sorted(sizes.keys() - {None})
+    if names and _tempered(sizes, exponent, parts).get(None, 1) < 1:
+        sizes[None] += sizes.pop(min(names, key=sizes.get))
+    return {source: round(share) for source, share in _tempered(sizes, exponent, parts).items()}
+
+
+def _tempered(sizes: Mapping[str | None, int], exponent: float, parts: int) -> Weights:
+    total = fsum(size**exponent for size in sizes.values())
+    return {source: parts * size**exponent / total for source, size in sizes.items()}
 
 
 def mix_sources(
@@ -115,11 +130,22 @@ def mix_sources(
         streams = with_stream_figures(spark.range(len(names) + 1).selectExpr("int(id) AS stream"))
         last_turns = placed(streams.selectExpr("*", "size - 1 AS turn"))
         length = last_turns.agg(F.max("position") + 1).first()[0] or 0
+    all_turns = f"quota * {(length // (period * block_size) + 1) * block_size}"
+    lap_turns = f"(size * {_EPOCHS_PER_LAP})"
+
+    def for_each_lap(rows: DataFrame) -> DataFrame:
+        laps = f"explode(sequence(0, ({all_turns} - 1) div {lap_turns})) AS lap"
+        return with_stream_figures(rows).where("quota > 0").selectExpr(*rows.columns, laps)
+
     turns = (
-        with_stream_figures(_ranked(drawn, buckets))
-        .selectExpr("*", f"quota * {(length // (period * block_size) + 1) * block_size} AS turns")
-        .where("rank < turns")
-        .selectExpr("*", "explode(sequence(rank, turns - 1, size)) AS turn")
+        with_stream_figures(_ranked(for_each_lap(drawn), for_each_lap(_rows_before(buckets))))
+        .selectExpr(
+            "*",
+            f"lap * {lap_turns} + rank AS first_turn",
+            f"least((lap + 1) * {lap_turns}, {all_turns}) - 1 AS last_turn",
+        )
+        .where("first_turn <= last_turn")
+        .selectExpr("*", "explode(sequence(first_turn, last_turn, size)) AS turn")
         .selectExpr("*", f"quota / {period} AS target_weight", "turn div size AS epoch")
     )
     return carried.with_results(placed(turns).where(f"position < {length}"))
@@ -138,15 +164,19 @@ def _whole_numbers(weights: Mapping) -> dict:
     return whole
 
 
-def _ranked(drawn: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Add each row's ``rank`` in its stream: the rows of earlier buckets, then of its own."""
+def _rows_before(buckets: DataFrame) -> DataFrame:
+    """For each bucket, how many rows its stream has in ``earlier`` ones."""
     so_far = F.sum("count").over(Window.partitionBy("stream").orderBy("bucket"))
-    earlier = buckets.select("stream", "bucket", (so_far - F.col("count")).alias("earlier"))
-    place = F.row_number().over(Window.partitionBy("stream", "bucket").orderBy("draw"))
+    return buckets.select("stream", "bucket", (so_far - F.col("count")).alias("earlier"))
+
+
+def _ranked(drawn: DataFrame, rows_before: DataFrame) -> DataFrame:
+    """Add each row's ``rank`` in its stream: the rows of earlier buckets, then of its own."""
+    key = ["stream", "bucket", "lap"]
     return (
-        drawn.withColumn("place", place)
-        .join(earlier, ["stream", "bucket"])
-        .selectExpr("carried", "stream", "earlier + place - 1 AS rank")
+        drawn.withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy("draw")))
+        .join(rows_before, key)
+        .selectExpr("carried", "stream", "lap", "earlier + place - 1 AS rank")
     )
 
 

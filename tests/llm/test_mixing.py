@@ -71,7 +71,7 @@ def test_unnamed_absent_and_unwanted_sources(spark):
 
 def test_tempered_weights_pool_the_sources_too_small_for_a_part(spark):
     docs = corpus(spark, {"big": 100, "mid": 36, "x": 1, "y": 1, None: 4})
-    assert tempered_weights(docs, exponent=0.5, parts=10) == {"big": 5, "mid": 3, None: 2}
+    assert tempered_weights(docs, exponent=0.5, parts=10) == {"big": 5, "mid": 3, None: 1}
 
 
 def test_odd_rows_pass_through_and_no_rows_give_none(spark):
@@ -82,3 +82,26 @@ def test_odd_rows_pass_through_and_no_rows_give_none(spark):
     assert dict(mixed.dtypes)["slot"] == "bigint"
     nothing = corpus(spark, {})
     assert mix_sources(nothing, tempered_weights(nothing)).collect() == []
+
+
+@pytest.mark.parametrize("strays, exponent", [(1, 0.9), (100_000, 0.7)])
+def test_stray_sources_do_not_inflate_the_mixture(spark, strays, exponent):
+    source = "CASE WHEN id < 400000 THEN 'big' WHEN id < 500000 THEN 'small' ELSE string(id) END"
+    docs = spark.range(500_000 + strays).selectExpr(f"{source} AS source")
+    weights = tempered_weights(docs, exponent)
+    sizes = {"big": 400_000, "small": 100_000}
+    sizes[None] = strays + sum(size for name, size in sizes.items() if name not in weights)
+    turns_per_document = [weight / sizes[name] for name, weight in weights.items()]
+    assert None in weights and max(turns_per_document) < 2 * min(turns_per_document)
+
+
+def test_the_repeats_of_a_tiny_source_are_spread_over_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    source = "if(id = 0, 'tiny', 'large') AS source"
+    docs = spark.range(4001).selectExpr("id AS doc_id", "'' AS text", source)
+    mixed = mix_sources(docs, {"tiny": 1, "large": 1}, length=8000)
+    placed = rows(mixed.selectExpr("position", "doc_id", "epoch", "spark_partition_id()"))
+    assert sorted(position for position, *_ in placed) == list(range(8000))
+    repeats = [(epoch, task) for _, doc_id, epoch, task in sorted(placed) if doc_id == 0]
+    assert [epoch for epoch, _ in repeats] == list(range(4000))
+    assert max(Counter(task for _, task in repeats).values()) < 1000
