@@ -112,7 +112,7 @@ def mix_sources(
     def with_stream_figures(rows: DataFrame) -> DataFrame:
         for name, figures in (("size", sizes), ("quota", quotas)):
             in_order = ", ".join(f"{figures.get(at, 0)}L" for at in range(len(names) + 1))
-            rows = rows.selectExpr("*", f"array({in_order})[stream] AS {name}")
+            rows = rows.selectExpr("*", f"get(array({in_order}), stream) AS {name}")
         return rows
 
     def placed(turns: DataFrame) -> DataFrame:
