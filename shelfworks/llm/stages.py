@@ -21,7 +21,11 @@ from shelfworks.llm.quality_rules import apply_quality_rules
 
 
 def keep_sound(spark: SparkSession, docs: DataFrame, folder: Folder) -> DataFrame:
-    """Strip boilerplate lines, and drop what the quality rules reject, null and empty texts too."""
+    """Strip boilerplate lines, and drop what the quality rules reject, null and empty texts too.
+
+    Repeated rows all stay or all go, a count exactly at a limit passes, and null sources are one
+    host.
+    """
     carried = Carried(docs, ("text",))
     rows = docs.selectExpr(carried.packed, "doc_id", "source", "text")
     return _with_new_text(docs, carried, apply_quality_rules(rows).where("kept"))
@@ -31,7 +35,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, folder: Folder) ->
     """Keep the document with the lowest id in each group of exact and near copies.
 
     Of rows that share an id, the one whose text sorts first stays. Rows without an id belong to no
-    group; each of their texts stays once.
+    group; each of their texts stays once. Null and empty texts are copies of nothing and stay, and
+    a pair exactly at the threshold is one group.
     """
     groups = JaccardJoin(docs).groups()
     later = groups.where("doc_id != component_id").selectExpr("doc_id AS key", "true AS has_id")
@@ -47,13 +52,21 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, folder: Folder) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: Folder) -> DataFrame:
-    """Drop the documents that give away an item of the folder's benchmark, with all their rows."""
+    """Drop the documents that give away an item of the folder's benchmark, with all their rows.
+
+    Rows without an id count as one document. Null and empty texts stay, as do the repeats of a
+    clean row. An overlap exactly at its limit is a leak, and an empty benchmark drops nothing.
+    """
     leaks = find_contamination(docs, read_table(spark, folder, "benchmark")).select("doc_id")
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
 
 
 def redact(spark: SparkSession, docs: DataFrame, folder: Folder) -> DataFrame:
-    """Replace personal data by marks of its kind. Every row stays."""
+    """Replace personal data by marks of its kind.
+
+    Every row stays, repeated or not, and null and empty texts stay as they are. Spans that overlap
+    get one mark.
+    """
     carried = Carried(docs, ("text",))
     model = fit_span_model(made_up_examples(spark))
     redacted = redact_personal_data(docs.selectExpr(carried.packed, "text"), model)
@@ -61,7 +74,11 @@ def redact(spark: SparkSession, docs: DataFrame, folder: Folder) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: Folder) -> DataFrame:
-    """Give every document its places in a mixture with tempered source weights."""
+    """Give every document its places in a mixture with tempered source weights.
+
+    Repeated rows, null ids, and null or empty texts get places like any other. Null sources are
+    pooled, equal deadlines go by the source's name, and a column named like a result is replaced.
+    """
     return mix_sources(docs, tempered_weights(docs))
 
 

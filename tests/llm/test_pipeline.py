@@ -1,9 +1,11 @@
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from shelfworks.sources.scratch import materialize
 from tests.builders import frame
-from tests.comparison import rows
+from tests.comparison import assert_rows, rows
 from tests.llm.corpora import ODD_TEXTS, edited, prose, with_clashing_columns
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -54,3 +56,12 @@ def test_an_empty_corpus_gives_an_empty_mixture(spark, tmp_path):
     write_tables(spark, tmp_path, frame(spark, DOCS, []))
     mixed = corpus_pipeline.run(spark, tmp_path)
     assert mixed.collect() == [] and "position" in mixed.columns
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
+def test_later_stages_keep_odd_texts_that_reach_them(spark, tmp_path, name, stage):
+    texts = list(enumerate([*ODD_TEXTS, None, ""]))
+    docs = with_clashing_columns(frame(spark, DOCS, [*texts, texts[3]]))
+    write_tables(spark, tmp_path, docs)
+    repeats = [] if name == "near_duplicates" else [texts[3]]
+    assert_rows(stage(spark, docs, tmp_path).select("doc_id", "text"), texts + repeats)
