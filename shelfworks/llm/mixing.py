@@ -77,9 +77,10 @@ def mix_sources(
     ``deadline`` and ``slot``, and its own ``position``, which counts from 0 without gaps.
 
     A source with weight 0, or with none, is left out. The weight of a source without documents is
-    shared among the others. Equal deadlines go in the order of the sources' names. A repeated row
-    or one with a null ``doc_id`` is a document like any other, texts pass through untouched even if
-    null, empty or long, and no rows give none. A column named like a result is replaced.
+    shared among the others. Equal deadlines go in the order of the sources' names, and rows that
+    share an id in that of their texts' hashes. A repeated row or one with a null ``doc_id`` is a
+    document like any other, texts pass through untouched even if null, empty or long, and no rows
+    give none. A column named like a result is replaced.
     """
     if block_size < 1:
         raise ValueError("a block holds at least one document")
@@ -90,15 +91,23 @@ def mix_sources(
 
     # Ranges of the hash split every source, however large, over all tasks.
     bits = (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
-    draw = f"xxhash64({seed}, coalesce(doc_id, xxhash64(text)))"
     listed = f"CAST(array({', '.join(map(quoted, names))}) AS array<string>)"
-    drawn = docs.selectExpr(
-        carried.packed,
-        f"int(coalesce(array_position({listed}, string(source)), 0)) AS stream",
-        f"{draw} AS draw",
-        f"shiftright({draw}, {64 - bits}) AS bucket",
+
+    def with_draws(rows: DataFrame, content: str = "xxhash64(text)") -> DataFrame:
+        draw = f"xxhash64({seed}, coalesce(doc_id, {content}))"
+        return rows.selectExpr(
+            carried.packed,
+            f"int(coalesce(array_position({listed}, string(source)), 0)) AS stream",
+            f"array({draw}, {content}) AS draw",
+            f"shiftright({draw}, {64 - bits}) AS bucket",
+        )
+
+    drawn = with_draws(docs)
+    # A row with an id finds its bucket without its text, so counting spares that column.
+    counted = with_draws(docs.where("doc_id IS NOT NULL"), content="0L").union(
+        with_draws(docs.where("doc_id IS NULL"))
     )
-    buckets = materialize(drawn.groupBy("stream", "bucket").count())
+    buckets = materialize(counted.groupBy("stream", "bucket").count())
     sizes = dict(buckets.groupBy("stream").sum("count").collect())
     quotas = {
         stream: shares[name]

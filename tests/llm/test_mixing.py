@@ -105,3 +105,12 @@ def test_the_repeats_of_a_tiny_source_are_spread_over_tasks(spark, settings):
     repeats = [(epoch, task) for _, doc_id, epoch, task in sorted(placed) if doc_id == 0]
     assert [epoch for epoch, _ in repeats] == list(range(4000))
     assert max(Counter(task for _, task in repeats).values()) < 1000
+
+
+def test_rows_that_share_an_id_are_placed_alike_however_they_arrive(spark):
+    given = [(doc_id, "a", f"text {n}") for doc_id in (1, None) for n in range(8)]
+    forward, backward = (
+        rows(mix_sources(frame(spark, DOCS, arrived), {"a": 1}).orderBy("position"))
+        for arrived in (given, given[::-1])
+    )
+    assert forward == backward and len(forward) == len(given)
