@@ -5,24 +5,26 @@ source with weight w is released at slot floor(j / w) and is due by slot ceil((j
 slot goes to the released block with the earliest deadline. Then, after any number of slots, every
 source is less than one block away from its share.
 
-Weights are whole numbers, so the timetable repeats after as many slots as they add up to. One
-period is worked out, and every document finds its slot by arithmetic on its rank in its source.
-Everything here is built-in SQL, and the documents cross one shuffle.
+Weights are whole numbers, so the timetable repeats after as many slots as they add up to. At most
+one period is worked out, and every document finds its slot by arithmetic on its rank in its source.
+Everything here is built-in SQL. Weights and timetable are joined tables, so there may be any number
+of sources; while those tables are small enough to broadcast, the documents cross one shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from fractions import Fraction
-from math import fsum, gcd, lcm
+from math import gcd, lcm
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfworks.llm.columns import Carried, let, quoted
+from shelfworks.llm.columns import Carried
+from shelfworks.operators.ranking import numbered, running
 from shelfworks.sources.scratch import materialize
 
-# The timetable has a row for each slot of a period, and is broadcast.
+# Bounds the common denominator of the fractions in a mapping. A table of weights has no bound.
 MAX_PERIOD = 10_000
 
 # A weight for each source. The key None stands for all sources not named, null ones included.
@@ -31,43 +33,46 @@ Weights = Mapping[str | None, float]
 # A document's repeats are made in *laps* of this many, and different laps go to different tasks.
 _EPOCHS_PER_LAP = 32
 
+# The smallest source gets at least this many parts, so rounding moves no weight by over 1/64 of it.
+_LEAST_PARTS = 32
+
+# Up to 2 to this power blocks are matched with their slots in one task.
+_TASK_BITS = 16
+
+# A *stream* is a named source, or all the others, which have the empty name and so sort first.
+_STREAM = "coalesce(concat('=', string(source)), '') AS stream"
+
 _RESULTS = ("target_weight", "epoch", "release", "deadline", "slot", "position")
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.7, parts: int = 1000) -> Weights:
-    """Weights that add up to about ``parts`` and follow each source's size to a power.
+def tempered_weights(docs: DataFrame, exponent: float = 0.7, parts: int = 1000) -> DataFrame:
+    """Every ``source`` with a whole ``weight`` that follows its size to a power.
 
-    An exponent under 1 keeps a dominant source from drowning the others. Null sources, and those
-    that would get less than one part, are pooled under the key None and weighed as one source, so
-    about ``parts`` rows are fetched at most. A pool that is still short of a part takes in the
-    smallest named source. That bounds the repeats, whatever the corpus: with the defaults, no
-    document comes more than about 30 times as often as another.
+    An exponent under 1 keeps a dominant source from drowning the others. Null sources count as one.
+    The weights add up to about ``parts``, or to as much more as it takes to round even the smallest
+    by no more than 1/64 of itself.
     """
     if not 0 <= exponent <= 1:
         raise ValueError("the exponent lies between 0 and 1")
-    counts = docs.groupBy(F.col("source").cast("string").alias("source")).count()
-    mass = F.pow("count", exponent).cast("decimal(28,6)")
-    total = counts.agg(F.sum(mass)).first()[0]
-    if total is None:
-        return {None: 1}
-    named = F.when(mass * parts >= total, F.col("source"))
-    sizes = dict(counts.groupBy(named).sum("count").collect())
-    names = sorted(sizes.keys() - {None})
-    if names and _tempered(sizes, exponent, parts).get(None, 1) < 1:
-        sizes[None] += sizes.pop(min(names, key=sizes.get))
-    return {source: round(share) for source, share in _tempered(sizes, exponent, parts).items()}
-
-
-def _tempered(sizes: Mapping[str | None, int], exponent: float, parts: int) -> Weights:
-    total = fsum(size**exponent for size in sizes.values())
-    return {source: parts * size**exponent / total for source, size in sizes.items()}
+    counts = materialize(docs.groupBy(F.col("source").cast("string").alias("source")).count())
+    mass = F.pow("count", exponent)
+    total, least = counts.agg(F.sum(mass.cast("decimal(28,6)")), F.min(mass)).first()
+    scale = max(parts / float(total), _LEAST_PARTS / least) if total else 1
+    return counts.select("source", F.bround(mass * scale).cast("bigint").alias("weight"))
 
 
 def mix_sources(
-    docs: DataFrame, weights: Weights, block_size: int = 4, length: int | None = None, seed: int = 0
+    docs: DataFrame,
+    weights: Weights | DataFrame,
+    block_size: int = 4,
+    length: int | None = None,
+    seed: int = 0,
 ) -> DataFrame:
     """Put documents into one order in which each ``source`` has its target share throughout.
 
+    ``weights`` is a mapping, or a table with a whole ``weight`` for each ``source``, in which a
+    null source stands for the same as the key None.
+
     A source's documents are drawn in an order that ``seed`` shuffles, ``block_size`` at a time. A
     source that runs out starts again. The mixture ends when the last document has had its turn, so
     that none is lost, or after ``length`` documents if that is given.
@@ -85,44 +90,37 @@ def mix_sources(
     if block_size < 1:
         raise ValueError("a block holds at least one document")
     spark = docs.sparkSession
-    shares = _whole_numbers(weights)
-    names = sorted(name for name in shares if name is not None)
+    quotas = _quotas(spark, weights)
     carried = Carried(docs, _RESULTS)
 
     # Ranges of the hash split every source, however large, over all tasks.
     bits = (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
-    listed = f"CAST(array({', '.join(map(quoted, names))}) AS array<string>)"
 
     def with_draws(rows: DataFrame, content: str = "xxhash64(text)") -> DataFrame:
         draw = f"xxhash64({seed}, coalesce(doc_id, {content}))"
         return rows.selectExpr(
             carried.packed,
-            f"int(coalesce(array_position({listed}, string(source)), 0)) AS stream",
+            _STREAM,
             f"array({draw}, {content}) AS draw",
             f"shiftright({draw}, {64 - bits}) AS bucket",
         )
 
-    drawn = with_draws(docs)
     # A row with an id finds its bucket without its text, so counting spares that column.
     counted = with_draws(docs.where("doc_id IS NOT NULL"), content="0L").union(
         with_draws(docs.where("doc_id IS NULL"))
     )
-    buckets = materialize(counted.groupBy("stream", "bucket").count())
-    sizes = dict(buckets.groupBy("stream").sum("count").collect())
-    quotas = {
-        stream: shares[name]
-        for stream, name in enumerate([None, *names])
-        if shares.get(name) and stream in sizes
-    }
-    quotas = _whole_numbers(quotas) or {-1: 1}
-    timetable = F.broadcast(materialize(_timetable(spark, quotas)))
-    period = sum(quotas.values())
-
-    def with_stream_figures(rows: DataFrame) -> DataFrame:
-        for name, figures in (("size", sizes), ("quota", quotas)):
-            in_order = ", ".join(f"{figures.get(at, 0)}L" for at in range(len(names) + 1))
-            rows = rows.selectExpr("*", f"get(array({in_order}), stream) AS {name}")
-        return rows
+    buckets = materialize(_in_streams(counted, quotas).groupBy("stream", "bucket").count())
+    sizes = buckets.groupBy("stream").agg(F.sum("count").alias("size"))
+    figures = materialize(quotas.join(sizes, "stream"))
+    streams = figures.where("quota > 0")
+    period = streams.agg(F.sum("quota")).first()[0] or 1
+
+    if length is None:
+        last_deadline = _rounded_up(f"(size - 1) div {block_size} + 1", period, "quota")
+        slots = streams.agg(F.max(F.expr(last_deadline))).first()[0] or 0
+    else:
+        slots = -(-length // block_size)
+    timetable = materialize(_timetable(streams, period, max(min(slots, period), 1)))
 
     def placed(turns: DataFrame) -> DataFrame:
         """Add the times of each stream's ``turn``: the number of documents it gave before."""
@@ -136,18 +134,19 @@ def mix_sources(
         )
 
     if length is None:
-        streams = with_stream_figures(spark.range(len(names) + 1).selectExpr("int(id) AS stream"))
         last_turns = placed(streams.selectExpr("*", "size - 1 AS turn"))
         length = last_turns.agg(F.max("position") + 1).first()[0] or 0
-    all_turns = f"quota * {(length // (period * block_size) + 1) * block_size}"
+    all_blocks = _rounded_up("quota", -(-length // block_size), period)
+    all_turns = f"{all_blocks} * {block_size}"
     lap_turns = f"(size * {_EPOCHS_PER_LAP})"
 
     def for_each_lap(rows: DataFrame) -> DataFrame:
         laps = f"explode(sequence(0, ({all_turns} - 1) div {lap_turns})) AS lap"
-        return with_stream_figures(rows).where("quota > 0").selectExpr(*rows.columns, laps)
+        return rows.where("quota > 0").selectExpr("*", laps)
 
+    drawn = _in_streams(with_draws(docs), figures)
     turns = (
-        with_stream_figures(_ranked(for_each_lap(drawn), for_each_lap(_rows_before(buckets))))
+        _ranked(for_each_lap(drawn), for_each_lap(_rows_before(buckets).join(streams, "stream")))
         .selectExpr(
             "*",
             f"lap * {lap_turns} + rank AS first_turn",
@@ -160,6 +159,30 @@ def mix_sources(
     return carried.with_results(placed(turns).where(f"position < {length}"))
 
 
+def _rounded_up(number: str, times: str | int, over: str | int) -> str:
+    """SQL for the ceiling of ``number * times / over``. The product may exceed 64 bits."""
+    return f"((CAST({number} AS decimal(19)) * {times} + {over} - 1) div {over})"
+
+
+def _quotas(spark: SparkSession, weights: Weights | DataFrame) -> DataFrame:
+    """Each ``stream`` with its ``quota``: the number of blocks that it gives in one period."""
+    if isinstance(weights, Mapping):
+        whole = list(_whole_numbers(weights).items())
+        weights = spark.createDataFrame(whole, "source string, weight bigint")
+    quota = """if(weight >= 0 AND weight = bigint(weight), bigint(weight),
+        raise_error('the weights in a table are whole numbers from 0 up')) AS quota"""
+    quotas = weights.selectExpr(_STREAM, quota).groupBy("stream")
+    return materialize(quotas.agg(F.sum("quota").alias("quota")))
+
+
+def _in_streams(rows: DataFrame, figures: DataFrame) -> DataFrame:
+    """Add the figures of each row's stream. The rows of an unlisted one go to the unnamed one."""
+    unnamed = figures.where("stream = ''").first()
+    defaults = unnamed.asDict() if unnamed else {"stream": "", "quota": 0}
+    rows = rows.withColumnRenamed("stream", "own")
+    return rows.join(figures, F.expr("own = stream"), "left").drop("own").fillna(defaults)
+
+
 def _whole_numbers(weights: Mapping) -> dict:
     """The smallest whole numbers that are in the same proportions."""
     if any(weight < 0 for weight in weights.values()):
@@ -184,38 +207,62 @@ def _ranked(drawn: DataFrame, rows_before: DataFrame) -> DataFrame:
     key = ["stream", "bucket", "lap"]
     return (
         drawn.withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy("draw")))
-        .join(rows_before, key)
-        .selectExpr("carried", "stream", "lap", "earlier + place - 1 AS rank")
+        .join(rows_before.select(*key, "earlier"), key)
+        .selectExpr("carried", "stream", "size", "quota", "lap", "earlier + place - 1 AS rank")
     )
 
 
-def _timetable(spark: SparkSession, quotas: Mapping[int, int]) -> DataFrame:
-    """One period: the ``release``, ``deadline`` and ``slot`` of the ``nth`` block of each stream.
+def _timetable(streams: DataFrame, period: int, slots: int) -> DataFrame:
+    """The ``release``, ``deadline`` and ``slot`` of the ``nth`` block of each stream.
 
-    A fold over the slots carries every stream's next block and the streams chosen so far.
+    It has the blocks that are released within the first ``slots``, and holds good for those slots.
     """
-    period = sum(quotas.values())
-
-    def block(stream: str, quota: str, nth: str) -> str:
-        return f"""named_struct(
-            'deadline', (({nth} + 1) * {period} + {quota} - 1) div {quota}, 'stream', {stream},
-            'release', ({nth}) * {period} div {quota}, 'quota', {quota}, 'nth', {nth})"""
-
-    first_blocks = ", ".join(block(str(at), str(quota), "0") for at, quota in quotas.items())
-    following = block("own.stream", "own.quota", "own.nth + 1")
-    step = let(
-        f"""named_struct(
-            'waiting', transform(state.waiting, own -> if(own = due, {following}, own)),
-            'chosen', array_append(state.chosen, due))""",
-        due="array_min(filter(state.waiting, own -> own.release <= slot))",
-    )
-    start = let(
-        "named_struct('waiting', blocks, 'chosen', slice(blocks, 1, 0))",
-        blocks=f"array({first_blocks})",
-    )
-    chosen = f"aggregate(sequence(0, {period - 1}), {start}, (state, slot) -> {step}).chosen"
-    return (
-        spark.range(1, numPartitions=1)
-        .selectExpr(f"posexplode({chosen}) AS (slot, block)")
-        .select("slot", "block.stream", "block.nth", "block.release", "block.deadline")
+    nth = f"explode(sequence(0, {_rounded_up('quota', slots, period)} - 1)) AS nth"
+    blocks = streams.selectExpr("*", nth).selectExpr(
+        "stream",
+        "nth",
+        f"CAST(nth AS decimal(19)) * {period} div quota AS release",
+        f"{_rounded_up('nth + 1', period, 'quota')} AS deadline",
     )
+    blocks = numbered(blocks, ["deadline", "stream"], "rank")
+    blocks = materialize(blocks.withColumn("rank", F.col("rank") - 1))
+    return blocks.join(_slots_by_rank(blocks), "rank").drop("rank")
+
+
+def _slots_by_rank(blocks: DataFrame) -> DataFrame:
+    """Each ``slot`` with the lowest ``rank`` that is released and still waiting by then.
+
+    A block never waits for a higher rank. So the lower half of the ranks takes every slot but those
+    at which the slots so far outnumber its releases by more than ever before, and these are left to
+    the upper half. Each half is halved in turn, which gives every slot its rank bit by bit from
+    running totals, with no walk through the whole timetable.
+    """
+    count = blocks.count()
+    slots = blocks.sparkSession.range(count).selectExpr("id", "true", "0L")
+    events = blocks.selectExpr("release AS time", "false AS is_slot", "rank").union(slots)
+    order = ["time", "is_slot", "rank"]
+    bits = max(count - 1, 0).bit_length()
+
+    def step(bit: int) -> Column:
+        return F.expr(f"if(is_slot, 1, getbit(rank, {bit}) - 1)")
+
+    def with_bit(rows: DataFrame, bit: int) -> DataFrame:
+        rank = F.expr(f"rank + if(spare > most, {1 << bit}, 0)")
+        return rows.withColumn("rank", rank).drop("spare", "most")
+
+    for bit in reversed(range(_TASK_BITS, bits)):
+        events = events.withColumn("part", F.shiftright("rank", bit + 1))
+        events = running(events, order, ["part"], spare=(F.sum, step(bit)))
+        events = running(events, order, ["part"], most=(F.max, F.col("spare") - step(bit)))
+        events = with_bit(events, bit)
+
+    # The parts now have a bounded size, and are halved further where they lie.
+    events = events.withColumn("task", F.shiftright("rank", _TASK_BITS)).repartition("task")
+    so_far = Window.partitionBy("task", "part").orderBy(*order)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for bit in reversed(range(min(bits, _TASK_BITS))):
+        events = events.withColumn("part", F.shiftright("rank", bit + 1))
+        events = events.withColumn("spare", F.sum(step(bit)).over(so_far))
+        events = events.withColumn("most", F.max(F.col("spare") - step(bit)).over(so_far))
+        events = with_bit(events, bit)
+    return events.where("is_slot").selectExpr("time AS slot", "rank")

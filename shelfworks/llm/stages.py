@@ -77,7 +77,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: Folder) -> DataFrame:
     """Give every document its places in a mixture with tempered source weights.
 
     Repeated rows, null ids, and null or empty texts get places like any other. Null sources are
-    pooled, equal deadlines go by the source's name, and a column named like a result is replaced.
+    one, equal deadlines go by the source's name, and a column named like a result is replaced.
     """
     return mix_sources(docs, tempered_weights(docs))
 

@@ -4,6 +4,7 @@ from math import ceil, floor
 
 import pytest
 
+from shelfworks.llm import mixing
 from shelfworks.llm.mixing import mix_sources, tempered_weights
 from tests.builders import frame
 from tests.comparison import assert_rows, final_plan, rows
@@ -69,9 +70,37 @@ def test_unnamed_absent_and_unwanted_sources(spark):
         mix_sources(docs, {"a": 100_003, "b": 1})
 
 
-def test_tempered_weights_pool_the_sources_too_small_for_a_part(spark):
+def test_tempered_weights_keep_the_sources_too_small_for_a_part(spark):
     docs = corpus(spark, {"big": 100, "mid": 36, "x": 1, "y": 1, None: 4})
-    assert tempered_weights(docs, exponent=0.5, parts=10) == {"big": 5, "mid": 3, None: 1}
+    weights = dict(rows(tempered_weights(docs, exponent=0.5, parts=10)))
+    assert weights == {"big": 320, "mid": 192, "x": 32, "y": 32, None: 64}
+
+
+def test_over_a_thousand_small_sources_each_keep_their_share_beside_a_hot_one(spark):
+    sizes = {"hot": 1200, **{f"small {n}": 1 + n % 3 for n in range(1200)}}
+    docs = corpus(spark, sizes)
+    mixed = mix_sources(docs, tempered_weights(docs), block_size=1).orderBy("position").collect()
+    assert [row.position for row in mixed] == list(range(len(mixed)))
+    assert sorted(row.doc_id for row in mixed if row.epoch == 0) == list(range(3600))
+
+    total, done = sum(size**0.7 for size in sizes.values()), Counter()
+    for row in mixed:
+        assert row.target_weight == pytest.approx(sizes[row.source] ** 0.7 / total, rel=0.002)
+        assert row.release <= row.slot < row.deadline
+        assert row.target_weight * row.slot - done[row.source] < 1
+        done[row.source] += 1
+        assert done[row.source] - row.target_weight * (row.slot + 1) < 1
+    assert all(abs(done[row.source] - row.target_weight * len(mixed)) < 1 for row in mixed)
+
+
+def test_a_timetable_made_by_many_tasks_is_earliest_deadline_first(spark, monkeypatch, settings):
+    monkeypatch.setattr(mixing, "_TASK_BITS", 7)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    weights = {f"s{n:02}": 10**15 + int(1.4**n) * 10**14 + n for n in range(25)}
+    table = frame(spark, "source string, weight bigint", list(weights.items()))
+    mixed = mix_sources(corpus(spark, dict.fromkeys(weights, 3)), table, 1, length=450)
+    shares = {name: Fraction(weight, sum(weights.values())) for name, weight in weights.items()}
+    assert_rows(mixed.select("slot", "source"), enumerate(earliest_deadline_first(shares, 450)))
 
 
 def test_odd_rows_pass_through_and_no_rows_give_none(spark):
@@ -85,14 +114,14 @@ def test_odd_rows_pass_through_and_no_rows_give_none(spark):
 
 
 @pytest.mark.parametrize("strays, exponent", [(1, 0.9), (100_000, 0.7)])
-def test_stray_sources_do_not_inflate_the_mixture(spark, strays, exponent):
+def test_stray_sources_get_their_tempered_share_and_no_more(spark, strays, exponent):
     source = "CASE WHEN id < 400000 THEN 'big' WHEN id < 500000 THEN 'small' ELSE string(id) END"
     docs = spark.range(500_000 + strays).selectExpr(f"{source} AS source")
-    weights = tempered_weights(docs, exponent)
-    sizes = {"big": 400_000, "small": 100_000}
-    sizes[None] = strays + sum(size for name, size in sizes.items() if name not in weights)
-    turns_per_document = [weight / sizes[name] for name, weight in weights.items()]
-    assert None in weights and max(turns_per_document) < 2 * min(turns_per_document)
+    weights = dict(rows(tempered_weights(docs, exponent)))
+    sizes = {"big": 400_000, "small": 100_000} | {str(500_000 + n): 1 for n in range(strays)}
+    assert weights.keys() == sizes.keys()
+    parts_per_mass = [weights[name] / size**exponent for name, size in sizes.items()]
+    assert max(parts_per_mass) < 1.001 * min(parts_per_mass)
 
 
 def test_the_repeats_of_a_tiny_source_are_spread_over_tasks(spark, settings):
