@@ -9,15 +9,17 @@ never shuffled:
    in one pass (Halko, Martinsson and Tropp, 2011) over all passages.
 2. Every passage is projected into that space and compared with the benchmark's by cosine. Each
    candidate is aligned with its item by longest common subsequence, and searched for the answer.
+   Word-for-word quotations and whole items are also looked up by hash, whatever their cosine.
 
 The space is spanned over the benchmark's words. Other words count towards a passage's length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfworks.llm.arrays import borders, mix, owners, ranges, scaled
+from shelfworks.llm.arrays import GOLDEN, borders, mix, owners, ranges, scaled
 from shelfworks.llm.texts import Words, between, cut_words, in_pieces, text_bytes
 from shelfworks.operators.joins import union_all
 from shelfworks.sources.scratch import materialize
@@ -63,9 +65,10 @@ class Search:
     is the share of the item, by IDF weight, that it has in the same order; of a long item, the
     three passages around the candidate count. It matches at ``min_overlap``, or at
     ``min_overlap_with_answer`` if the answer is near. An item without one takes its last
-    ``answer_words`` for it. A candidate that has ``min_quote`` of the item's words in a row matches
-    whatever its overlap. Fewer than ``min_words`` words in common are taken for chance, unless they
-    are the whole document. Items are broadcast and sought about ``batch_chars`` at a time.
+    ``answer_words`` for it. A passage that has ``min_quote`` of the item's words in a row, or all
+    of them, matches whatever its cosine and overlap. Fewer than ``min_words`` words in common are
+    taken for chance, unless they are the whole document. Items are broadcast and sought about
+    ``batch_chars`` at a time.
     """
 
     passage_words: int = 32
@@ -271,6 +274,7 @@ def _build_index(docs: DataFrame, items: pa.Table, search: Search) -> dict:
         # Scaled so that a passage has cosine 1 with itself, however much of it the space holds.
         "queries": latent.T / (latent**2).sum(axis=1),
         "least_cosines": search.min_cosine * np.sqrt((terms > 0).mean(axis=1), dtype=np.float32),
+        "quotes": _quotes(words, passages, search),
         "query_items": passages.text,
         "query_offsets": passages.offset,
         "item_ids": items["id"].to_pylist(),
@@ -312,6 +316,56 @@ def _candidates(
                 yield min(float(cosines[query]), 1.0), start + row, query
 
 
+def _runs(words: Words, lengths: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length, the hashes of the runs of that many words. A run may cross texts."""
+    hashes = words.hashes
+    for length in range(1, max(lengths, default=0) + 1):
+        if length > 1:
+            hashes = hashes[:-1] * GOLDEN + words.hashes[length - 1 :]
+        if length in lengths:
+            yield length, hashes
+
+
+def _located(
+    words: Words, passages: _Passages, starts: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of those runs that lie within one text, and the passage in which each begins."""
+    limits = borders(words.counts)
+    starts = starts[starts + length <= limits[np.searchsorted(limits, starts, "right")]]
+    return starts, np.searchsorted(limits[passages.text] + passages.offset, starts, "right") - 1
+
+
+def _quotes(words: Words, passages: _Passages, search: Search) -> dict:
+    """By length, the sorted hashes of the runs that give an item away, and their passages."""
+    needed, quotes = np.minimum(words.counts, search.min_quote)[passages.text], {}
+    for length, hashes in _runs(words, set(needed.tolist())):
+        starts, queries = _located(words, passages, np.arange(len(hashes)), length)
+        chosen = np.flatnonzero(needed[queries] == length)
+        chosen = chosen[np.argsort(hashes[starts[chosen]])]
+        quotes[length] = hashes[starts[chosen]], queries[chosen]
+    return quotes
+
+
+def _quoting(
+    index: dict, search: Search, columns: np.ndarray, words: Words, passages: _Passages
+) -> Iterator[tuple[float, int, int]]:
+    """The cosine, passage and benchmark passage of every pair in which one quotation begins."""
+    for length, hashes in _runs(words, index["quotes"]):
+        quotes, queries = index["quotes"][length]
+        possible = np.zeros(_TERMS, bool)
+        possible[_term(quotes)] = True
+        starts, passage = _located(words, passages, np.flatnonzero(possible[_term(hashes)]), length)
+        first = np.searchsorted(quotes, hashes[starts])
+        counts = np.searchsorted(quotes, hashes[starts], "right") - first
+        counts[length < np.minimum(words.counts[passages.text[passage]], search.min_words)] = 0
+        pairs = np.column_stack((np.repeat(passage, counts), queries[ranges(first, counts)]))
+        for own, query in np.unique(pairs, axis=0):
+            terms = np.sort(passages.halves[passages.first[own] :][:2].reshape(1, -1))
+            latent = index["word_vectors"][columns[terms[0]]].sum(axis=0)
+            cosine = latent @ index["queries"][:, query] / _lengths(terms, index["idf"])[0]
+            yield min(float(cosine), 1.0), own, query
+
+
 def _evidence(
     index: dict, search: Search, query: int, words: np.ndarray, offset: int
 ) -> tuple[float, bool, int] | None:
@@ -344,7 +398,9 @@ def _search(
         words = _plain_words(piece["text"])
         passages, limits = _passages(words, search.passage_words), borders(words.counts)
         matches = {}
-        for cosine, passage, query in sorted(_candidates(index, columns, passages), reverse=True):
+        close = sorted(_candidates(index, columns, passages), reverse=True)
+        quoting = sorted(_quoting(index, search, columns, words, passages), reverse=True)
+        for cosine, passage, query in chain(close, quoting):
             row, item = passages.text[passage], index["query_items"][query]
             if (row, item) in matches:
                 continue

@@ -107,6 +107,18 @@ def test_a_long_quotation_counts_however_little_of_the_item_it_is(spark):
     assert len(found) >= 0.95 * lengths.count(24)
 
 
+def test_every_whole_item_and_shortest_quotation_is_found_however_common_its_words(spark):
+    random = Random(6)
+    items = [prose(random, length).split() for length in (5, 9, 15, 20, *[120] * 60)]
+    quotes = [(number % 4, items[number % 4]) for number in range(600)]
+    quotes += [(n, items[n][start:][:16]) for n in range(4, 64) for start in (0, n + 20, 104)]
+    texts = [embedded(random, " ".join(quote)) for _, quote in quotes]
+    texts += [" ".join(items[4][:8]), " ".join(items[4][8:16])]
+    benchmark = frame(spark, ITEMS, enumerate(map(" ".join, items)))
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark)
+    assert_rows(found.select("doc_id", "item_id"), enumerate(item for item, _ in quotes))
+
+
 def test_an_item_of_a_few_words_does_not_condemn_all_texts_that_use_them(spark):
     random = Random(5)
     texts = ["Forty-two.", *(embedded(random, "yes, forty two") for _ in range(20))]
