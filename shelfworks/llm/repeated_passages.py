@@ -1,10 +1,11 @@
-"""Removing passages that an earlier document has, by suffix arrays over a prefix-free parse.
+"""Removing passages that an earlier document has, by suffix arrays over prefix-free phrases.
 
 A rolling hash picks out *triggers*, short strings that cut the text wherever they occur. A *phrase*
-runs from one trigger to the end of the next. The distinct phrases are the *dictionary*, and their
-sequence is the *parse*. No suffix of a phrase is a prefix of another, so the corpus' suffixes sort
-first by the rest of their phrase and then by the parse from there on (Boucher and others, 2019).
-In that order, suffixes that begin alike are neighbours, and a repeated phrase is sorted only once.
+runs from one trigger to the end of the next. The distinct phrases are the *dictionary*. No suffix
+of a phrase is a prefix of another, so the corpus' suffixes sort first by the rest of their phrase
+and then by what follows (Boucher and others, 2019). Only the minimum length matters here, so what
+follows is ranked by its raw bytes, and no sequence of phrase ids is formed. In that order, suffixes
+that begin alike are neighbours, and a repeated phrase is sorted only once.
 
 Triggers are closed syncmers (Edgar, 2021), which puts one inside every string of the minimum
 length. So equal strings have the same first trigger, and that trigger decides which task sorts
@@ -12,7 +13,7 @@ them. Three steps find the repeats exactly:
 
 1. Later copies of a whole text are set aside. They lose everything and take nothing new.
 2. Triggers are counted. One that the corpus has only once cannot lie in a repeat.
-3. The other phrases are sent off, each with as much of the parse as the minimum length reaches,
+3. The other phrases are sent off, each with as much of the text as the minimum length reaches,
    and sorted as bytes. The suffixes of a very frequent trigger are spread over all tasks.
 """
 
@@ -275,7 +276,7 @@ def _earliest_documents(layout: _Layout, entries: np.ndarray) -> np.ndarray:
     ranks[in_use] = _sorted_rows(sliding_window_view(dictionary, spelt.shape[1], axis=1)[in_use])[1]
     dictionary_rank = ranks[phrase[entry], trigger_column - lead]
 
-    # The suffix array of the parse, as a rank for what follows from each closing trigger.
+    # What follows from each closing trigger is ranked by its raw bytes, up to the minimum length.
     following = context[:, trigger_column:]
     parse_rank = _sorted_rows(following)[1]
 
