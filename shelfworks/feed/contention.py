@@ -9,6 +9,9 @@ That rule is sequential, but most verdicts do not wait for any other. Those are
 groupings and joins, which also disposes of the keys that crowds of statements mention. The rest
 falls apart into groups of statements that share keys. The groups are settled side by side, each in
 statement order, so a chain of dependent statements costs no more jobs for being long.
+
+A crowd is left over if its key's first claimant is refused or has to wait. Then the statements up
+to the middle of the crowd are settled first, and the joins meet the rest with what those inserted.
 """
 
 from __future__ import annotations
@@ -20,9 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfworks.operators.components import components
-from shelfworks.operators.joins import flag_matches, lookup
+from shelfworks.operators.joins import flag_matches, having_keys, lookup, union_all
 from shelfworks.sources.scratch import materialize
 
+# A key with more undecided mentions than this is not left to one task.
+_CROWD = 10_000
+
 
 def refusals(mentions: DataFrame) -> DataFrame:
     """The ``statement_id`` and ``reason`` of every statement that is refused.
@@ -30,7 +36,19 @@ def refusals(mentions: DataFrame) -> DataFrame:
     The reason is ``duplicate_key`` if an earlier statement took one of its keys, else ``orphan``.
     """
     refused, still_open = _settle_unblocked(mentions)
-    return refused.unionByName(_settle_in_groups(still_open))
+    counts = still_open.where("first IS NOT NULL").groupBy("key").count()
+    crowded = counts.where(F.col("count") > _CROWD).select("key")
+    if crowded.isEmpty():
+        return refused.unionByName(_settle_in_groups(still_open))
+
+    still_open = materialize(still_open.select("statement_id", "key", "is_claim"))
+    middle = having_keys(still_open, crowded).agg(F.percentile_approx("statement_id", 0.5)).first()
+    is_earlier = F.col("statement_id") <= middle[0]
+    earlier, later = still_open.where(is_earlier), still_open.where(~is_earlier)
+    refused_earlier = materialize(refusals(earlier))
+    # Without their needs, the successful statements win outright in the next step.
+    inserted = lookup(earlier.where("is_claim"), refused_earlier, "statement_id", "left_anti")
+    return union_all([refused, refused_earlier, refusals(inserted.unionByName(later))])
 
 
 def _settle_unblocked(mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
