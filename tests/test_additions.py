@@ -2,9 +2,11 @@ import pytest
 
 from shelfworks import SnapshotFolder
 from shelfworks.maintenance.additions import add_books, append_rows
+from shelfworks.plans.load import load_tables
 from shelfworks.sources.database import as_shop
 from tests.builders import B1, B2, B3, B4
 from tests.comparison import assert_rows
+from tests.shuffles import TINY_BROADCAST, shuffles_of
 
 B5, B6 = "9780000000005", "9780000000006"
 HELD = {
@@ -81,3 +83,25 @@ def test_appended_rows_need_held_or_inserted_parents(shop_of, tmp_path, newest):
     assert_rows(newest().read("book_reviews"), [(B1, 1)])
     assert_rows(newest().read("stores_inventory"), [(1, B2, 4)])
     assert_rows(newest().read("refused/stores_inventory"), [(2, B1, 4, "orphan")])
+
+
+def test_loading_and_appending_shuffle_texts_and_stock_once_each(spark, shop_of, settings):
+    settings(TINY_BROADCAST)
+    ids = [n**5 % 9_999_999_999_971 for n in range(3000)]
+    delivered = shop_of(
+        stores=[(1,)],
+        books=[(f"{n:013d}",) for n in ids],
+        customers=zip(ids),
+        reviews=[(n, n, "text") for n in ids],
+        stores_inventory=[(1, f"{n:013d}", 1) for n in ids],
+    )
+
+    def load_and_append():
+        with SnapshotFolder(spark).create() as snapshot:
+            database = load_tables(delivered, snapshot).in_place_of(delivered)
+        statuses = append_rows(database, delivered).groupBy("status").count()
+        assert_rows(statuses, [("duplicate_key", 1 + 4 * len(ids))])
+
+    shuffles = shuffles_of(load_and_append)
+    for column in ("text", "title", "quantity"):
+        assert sum(column in shuffle.columns for shuffle in shuffles) == 2
