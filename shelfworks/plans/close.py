@@ -16,6 +16,7 @@ from shelfworks.plans.publish import write_reports
 from shelfworks.reports.figures import stock_per_store
 from shelfworks.schema import MOVE_REQUESTS, STORED_TABLES, Table
 from shelfworks.sources import files
+from shelfworks.sources.scratch import materialize
 from shelfworks.sources.shop import Shop, Source, open_shop
 from shelfworks.sources.snapshots import Output, Snapshot, SnapshotFolder, output_folder
 from shelfworks.transfers.ledger import ledger_entries
@@ -63,7 +64,8 @@ def load_move_and_report(
     opening = LoadedTables(load).in_place_of(delivered)
     moved = stage("transfers", lambda into: write_transfers(opening, apply_requests(opening), into))
     closing = opening.replace(stores_inventory=moved.read("stores_inventory"))
-    stage("reports", lambda into: write_reports(closing, into, as_of))
+    per_store = materialize(stock_per_store(spark, closing))
+    stage("reports", lambda into: write_reports(closing, into, as_of, per_store))
 
     moves = (
         ledger_entries(moved.read("outcomes"))
@@ -73,8 +75,6 @@ def load_move_and_report(
             F.count_if(F.col("delta") > 0).alias("moves_in"),
         )
     )
-    return (
-        stock_per_store(spark, closing)
-        .join(moves, "store_id", "left")
-        .select("store_id", *or_zero("moves_out", "moves_in"), "titles", "units", "stock_value")
+    return per_store.join(moves, "store_id", "left").select(
+        "store_id", *or_zero("moves_out", "moves_in"), "titles", "units", "stock_value"
     )

@@ -14,9 +14,11 @@ from shelfworks.sources.shop import Shop, Source, open_shop
 from shelfworks.sources.snapshots import Output, Snapshot, SnapshotFolder
 
 
-def write_reports(shop: Shop, snapshot: Snapshot, as_of: date | None) -> dict[str, DataFrame]:
+def write_reports(
+    shop: Shop, snapshot: Snapshot, as_of: date | None, per_store: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """Define the report views, read each by name and write it to a folder of its own."""
-    return snapshot.write_all(define_views(shop, as_of))
+    return snapshot.write_all(define_views(shop, as_of, per_store))
 
 
 def publish_reports(

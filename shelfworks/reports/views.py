@@ -43,7 +43,11 @@ def _author_lines(authors: DataFrame) -> DataFrame:
 
 def store_inventory_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Each store's number of titles, units and stock value."""
-    return figures.stock_per_store(spark, source).select(
+    return _store_lines(figures.stock_per_store(spark, source))
+
+
+def _store_lines(stores: DataFrame) -> DataFrame:
+    return stores.select(
         F.col("name").alias("Namn"),
         F.col("titles").alias("Titlar"),
         F.expr(display.units("units")).alias("Totalt i lager"),
@@ -111,15 +115,20 @@ def define_view(name: str, report: DataFrame) -> DataFrame:
         return report.sparkSession.table(name)
 
 
-def define_views(shop: Shop, as_of: date | None = None) -> dict[str, DataFrame]:
+def define_views(
+    shop: Shop, as_of: date | None = None, per_store: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """Define or replace the five reports as named views; return each as read by its name.
 
     A view shows the tables it was defined over, so define it again after stock has moved.
+    A caller that has the shop's ``stock_per_store`` at hand can give it as ``per_store``.
     """
     spark = shop.spark
+    if per_store is None:
+        per_store = figures.stock_per_store(spark, shop)
     reports = {
         "titles_per_author": titles_per_author(spark, shop, as_of),
-        "store_inventory_summary": store_inventory_summary(spark, shop),
+        "store_inventory_summary": _store_lines(per_store),
         "store_inventory_details": store_inventory_details(spark, shop),
         "book_summary": book_summary(spark, shop),
         "book_review_list": book_review_list(spark, shop),

@@ -9,6 +9,7 @@ from shelfworks.sources.database import open_database
 from tests.builders import B1, B2
 from tests.comparison import assert_rows, rows
 from tests.golden import GOLDEN
+from tests.shuffles import NO_BROADCAST, shuffles_of
 
 
 def stop(*_):
@@ -99,3 +100,12 @@ def test_a_close_starts_afresh_if_its_input_has_changed(spark, shop_of, tmp_path
     assert_rows(corrected, [(7, 0, 0, 0, None, None)])
     (published,) = SnapshotFolder(spark, tmp_path / "reports").complete()
     assert_rows(published.read("store_inventory_summary"), [("Ny", 0, None, None)])
+
+
+def test_a_whole_run_merges_the_stock_and_sums_it_per_store_once(spark, shop_of, settings):
+    settings(NO_BROADCAST)
+    shuffles = shuffles_of(lambda: close.load_move_and_report(spark, shop_of(**GOLDEN)))
+    shuffled = [shuffle.columns for shuffle in shuffles]
+    assert shuffled.count({"store_id", "isbn", "quantity"}) == 2
+    assert {"store_id", "isbn"} not in shuffled
+    assert not any("lane" in columns for columns in shuffled)
