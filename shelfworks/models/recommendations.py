@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfworks.analytics.facts import genre_links
 from shelfworks.models.cut_offs import REVIEWS_BEFORE, submitted_before
-from shelfworks.operators.joins import lookup
+from shelfworks.operators.joins import having_keys, lookup
 from shelfworks.operators.ranking import first_free_ranks, numbered, top_k
+from shelfworks.session import tasks_for
 from shelfworks.sources.scratch import materialize
 from shelfworks.sources.shop import Shop, Source, open_shop
 
@@ -63,18 +64,35 @@ def recommend_books(
     most_read = [F.desc("readers"), "isbn"]
     charts = materialize(numbered(on_charts(available), most_read, "rank", by=["chart"]))
 
-    reader = F.struct("customer_id", "chart").alias("reader")
-    taken = lookup(history.drop("section"), charts, "isbn").select(reader, "rank")
-    free = first_free_ranks(on_charts(history).select(reader), taken, "reader", places)
-    scored = lookup(free.select("reader.*", "rank"), charts, ["chart", "rank"])
-    scored = scored.select("customer_id", "isbn", "section", "readers").distinct()
-    counts = {"own": ["customer_id"], "own_here": ["customer_id", "section"], "here": ["section"]}
-    for name, keys in counts.items():
-        scored = lookup(scored, reads_by(*keys, name=name), keys, "left")
-
-    usual = (F.col("here") + 1) / (history.count() + 1)
+    per_section = F.map_from_entries(F.collect_list(F.struct("section", "own_here")))
+    readers = materialize(
+        reads_by("customer_id", "section", name="own_here")
+        .groupBy("customer_id")
+        .agg(F.sum("own_here").alias("own"), per_section.alias("own_in"))
+    )
+    own_charts = readers.selectExpr(
+        "customer_id", "explode(array_append(map_keys(own_in), 'overall')) AS chart"
+    )
+    # The first free ranks lie no deeper than this, so a book read further down displaces none.
+    read = lookup(history.drop("section"), readers.drop("own_in"), "customer_id")
+    taken = lookup(read, charts, "isbn").where(f"rank <= own + {places}")
+    taken = materialize(taken.select("customer_id", "chart", "rank"))
+
+    # Candidates are made in their customer's task and stay there; the few books they name travel.
+    reads = history.count()
+    tasks = tasks_for(spark, (reads + readers.count()) * places)
+    free = first_free_ranks(own_charts, taken, ["customer_id", "chart"], places, tasks)
+    named = having_keys(charts, free.select("chart", "rank"))
+    named = materialize(lookup(named, reads_by("section", name="here"), "section", "left"))
+    free = free.join(readers.hint("shuffle_hash"), "customer_id")
+    scored = lookup(free, named, ["chart", "rank"])
+    scored = scored.withColumn("own_here", F.try_element_at("own_in", "section"))
+    scored = scored.fillna(0, ["own_here", "here"])
+
+    usual = (F.col("here") + 1) / (reads + 1)
     taste = (F.col("own_here") + TASTE_DAMPING * usual) / (F.col("own") + TASTE_DAMPING)
-    scored = scored.fillna(0).withColumn("score", taste * F.expr("(readers + 1) / (here + 1)"))
+    scored = scored.withColumn("score", taste * F.expr("(readers + 1) / (here + 1)"))
+    scored = scored.select("customer_id", "isbn", "score").distinct()
     return top_k(scored, "customer_id", [F.desc("score"), "isbn"], places).select(
         "customer_id", "place", "isbn", "score"
     )

@@ -86,14 +86,21 @@ def numbered(frame: DataFrame, order: Order, name: str, by: Sequence[str] = ())
     return running(frame, order, by, **{name: (F.sum, F.lit(1))})
 
 
-def first_free_ranks(owners: DataFrame, taken: DataFrame, owner: str, k: int) -> DataFrame:
+def first_free_ranks(
+    owners: DataFrame,
+    taken: DataFrame,
+    owner: str | Sequence[str],
+    k: int,
+    partitions: int | None = None,
+) -> DataFrame:
     """For every owner, the ``k`` lowest ranks from 1 up that it has no row for in ``taken``.
 
     This answers "the best items that each owner lacks" without pairing owners with items. Taken
     ranks are packed into 64-bit blocks. The first free ranks can only lie in block 0, in a block
     with a taken rank or in the block after one, so no other block is looked at.
 
-    Returns ``owner``, ``rank`` and ``place``.
+    Returns ``owner``, ``rank`` and ``place``. With ``partitions``, the result is dealt out to that
+    many by the first column of ``owner``, before the blocks are unpacked into a row per rank.
     """
     if not 1 <= k <= _BLOCK:
         raise ValueError(f"k must be between 1 and {_BLOCK}")
@@ -101,23 +108,30 @@ def first_free_ranks(owners: DataFrame, taken: DataFrame, owner: str, k: int) ->
     own_and_next_block = fan_out_sql(
         {"block": block, "bits": f"shiftleft(1L, {bit})"}, {"block": f"{block} + 1", "bits": "0L"}
     )
-    marks = taken.selectExpr(owner, own_and_next_block)
+    keys = [owner] if isinstance(owner, str) else list(owner)
+    marks = taken.selectExpr(*keys, own_and_next_block)
     open_blocks = (
-        marks.unionByName(owners.selectExpr(owner, "0L AS block", "0L AS bits"))
-        .groupBy(owner, "block")
+        marks.unionByName(owners.selectExpr(*keys, "0L AS block", "0L AS bits"))
+        .groupBy(*keys, "block")
         .agg(F.bit_or("bits").alias("bits"))
         .where(f"bit_count(bits) < {_BLOCK}")
     )
-    earlier = Window.partitionBy(owner).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    free = (
-        top_k(open_blocks, owner, ["block"], k)
-        .withColumn("free_earlier", F.sum(_BLOCK - F.bit_count("bits")).over(earlier))
-        .where(f"coalesce(free_earlier, 0) < {k}")
-        .selectExpr(owner, "block", "bits", f"explode(sequence(0, {_BLOCK - 1})) AS bit")
+    if partitions is not None:
+        open_blocks = open_blocks.repartition(partitions, keys[0])
+    earlier = Window.partitionBy(keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    free_earlier = F.coalesce(F.sum(_BLOCK - F.bit_count("bits")).over(earlier), F.lit(0))
+    # A block's first k free bits lie among its lowest k bits and one more for each that is taken.
+    lowest_bits = f"explode(sequence(0, least({k} + bit_count(bits), {_BLOCK}) - 1)) AS bit"
+    place = "int(free_earlier + bit + 1 - bit_count(bits & ~shiftleft(-1L, bit))) AS place"
+    return (
+        top_k(open_blocks, keys, ["block"], k)
+        .withColumn("free_earlier", free_earlier)
+        .where(f"free_earlier < {k}")
+        .selectExpr(*keys, "block", "bits", "free_earlier", lowest_bits)
         .where("bit_get(bits, bit) = 0")
-        .selectExpr(owner, f"block * {_BLOCK} + bit + 1 AS rank")
+        .selectExpr(*keys, f"block * {_BLOCK} + bit + 1 AS rank", place)
+        .where(f"place <= {k}")
     )
-    return top_k(free, owner, ["rank"], k)
 
 
 def lowest_share(

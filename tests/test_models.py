@@ -20,6 +20,7 @@ from shelfworks.models.recommendations import recommend_books
 from shelfworks.models.segments import fill_empty_segments, store_segments
 from tests.builders import B1, B2, frame
 from tests.comparison import assert_rows, connect, rows
+from tests.shuffles import TINY_BROADCAST, shuffles_of
 
 OLD, NEW = datetime(2023, 1, 1), datetime(2024, 2, 1)
 GENRES = f"({sql_definition('genre_links')})"
@@ -142,6 +143,24 @@ def test_recommendations_follow_taste_and_are_the_exact_best(spark, shop_of):
         assert {genre[row[2]] for row in listed[:8]} == {customer % 3}
 
 
+def test_candidates_for_recommendation_cross_no_shuffle(spark, shop_of, settings):
+    settings(TINY_BROADCAST)
+    genre = {f"book {n:02d}": n % 4 for n in range(60)}
+    read = {n: list(genre)[n % 50 : n % 50 + 4] for n in range(200)}
+    shop = shop_of(
+        customers=zip(read),
+        books=zip(genre),
+        catalog_terms=[(term, "genre") for term in range(4)],
+        book_terms=genre.items(),
+        stores_inventory=[(1, isbn, 1) for isbn in genre],
+        reviews=[(n, n, None, None, OLD) for n in read],
+        book_reviews=[(isbn, n) for n, own in read.items() for isbn in own],
+    )
+    shuffles = shuffles_of(lambda: recommend_books(spark, shop))
+    # Each customer has ten candidates on each of five charts.
+    assert max(shuffle.rows for shuffle in shuffles) < 15 * len(read)
+
+
 def test_estimated_prices_beat_the_median(ask):
     value = ask(estimate_book_prices)
     median = value("SELECT median(price) FROM books WHERE price > 0 AND year(release_date) < 2022")
