@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfworks.functions.aggregates import total
 from shelfworks.functions.money import MONEY, line_value
 from shelfworks.operators.joins import lookup, union_all
+from shelfworks.reports.figures import by_book
 from shelfworks.schema import MOVE_REQUESTS, SHELF, Table
 from shelfworks.session import side_by_side
 from shelfworks.sources.shop import Shop, Source, open_shop
@@ -91,12 +92,14 @@ def _summary(shop: Shop, applied: DataFrame, batch: Batch) -> DataFrame:
     changes = ledger.ledger_entries(applied).selectExpr(
         *SHELF, "delta AS units", f"{rows_added} AS titles"
     )
+    prices = shop.limited_to(books=changes.select("isbn")).books("price")
+    changes = lookup(changes, prices, "isbn", "left")
     if batch.is_first:
-        opening = shop.stock().selectExpr(*SHELF, "quantity AS units", "1 AS titles")
-        changes = changes.unionByName(opening)
-    else:
-        shop = shop.limited_to(books=applied.select("isbn"))
-    changes = lookup(changes, shop.books("price"), "isbn", "left").withColumns(
+        # The opening stock loses its repeats and meets its prices in one shuffle.
+        dealt = by_book(shop)
+        opening = dealt.stock().selectExpr(*SHELF, "quantity AS units", "1 AS titles")
+        changes = changes.unionByName(opening.join(dealt.books("price"), "isbn", "left"))
+    changes = changes.withColumns(
         {
             "stock_value": line_value("units"),
             "counted_rows": F.expr("if(units IS NULL, 0, titles)"),

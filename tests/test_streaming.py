@@ -15,6 +15,7 @@ from shelfworks.streaming.inbox import read_inbox
 from tests.builders import B1, B2, deliver, frame
 from tests.comparison import assert_rows, rows, rows_scanned
 from tests.one_by_one import STORES, random_case, replay
+from tests.shuffles import NO_BROADCAST, shuffles_of
 
 NOON = datetime(2024, 5, 1, 12)
 
@@ -103,6 +104,20 @@ def test_a_late_request_applies_on_arrival_and_a_refilled_shelf_alerts_again(sho
     assert_rows(final.appended(stock.ALERTS), alerts)
 
 
+def test_the_opening_stock_crosses_one_shuffle_for_the_summary(shop_of, run, settings):
+    settings(NO_BROADCAST)
+    opening = [(store, B1, 3) for store in range(1000)]
+    shop = shop_of(stores=[(1,), (2,)], books=[(B1,)], stores_inventory=opening)
+
+    def summarize():
+        final = run(partial(stock.start_transfers, shop), move_requests=[request(1, 0)])
+        assert_rows(final.current(stock.SUMMARY), [(1, 1, 2, 2, 1, 1), (2, 1, 4, 4, 1, 1)])
+
+    # The other two apply the requests and merge their entries into the stock.
+    shuffles = [shuffle for shuffle in shuffles_of(summarize) if "isbn" in shuffle.columns]
+    assert sum(shuffle.rows >= len(opening) for shuffle in shuffles) == 3
+
+
 def test_a_late_request_corrects_its_hour_and_a_repeat_does_not(run, crash):
     first = [request(1, 0, 2), request(2, 60_000)]
     crash(demand.start_hourly_requests, visible=True, move_requests=first)
