@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from shelfworks.integrity.rules import (
 )
 from shelfworks.operators.joins import lookup, union_all
 from shelfworks.schema import AUTHORS, BOOK_AUTHORS, BOOK_REVIEWS, STORED_TABLES, Table
+from shelfworks.session import side_by_side, tasks_for
 from shelfworks.sources.shop import Shop, Source, open_shop
 from shelfworks.sources.snapshots import Output, write_snapshot
 
@@ -65,14 +67,23 @@ def check_value_rules(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _repeated_keys(shop: Shop, tables: Iterable[Table]) -> DataFrame:
-    return union_all(
-        shop.delivered(table.name)
-        .groupBy(*table.key)
-        .agg(F.count("*").alias("copies"))
-        .where("copies > 1")
-        .select(F.lit(table.name).alias("table_name"), row_key(table), "copies")
-        for table in tables
-    )
+    """Deal the keys out in shares of bounded size, and only then count them.
+
+    Nearly every key comes once, so counting before the shuffle would spare it next to nothing and
+    hold all the keys of an input split in memory.
+    """
+
+    def repeated(table: Table) -> DataFrame:
+        keys = shop.delivered(table.name).select(*table.key)
+        return (
+            keys.repartition(tasks_for(shop.spark, keys.count()), *table.key)
+            .groupBy(*table.key)
+            .agg(F.count("*").alias("copies"))
+            .where("copies > 1")
+            .select(F.lit(table.name).alias("table_name"), row_key(table), "copies")
+        )
+
+    return union_all(side_by_side(shop.spark, (partial(repeated, table) for table in tables)))
 
 
 def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,12 +1,14 @@
-from shelfworks import SnapshotFolder
-from shelfworks.integrity.checks import validate_database
+from collections import Counter
+
+from shelfworks import SnapshotFolder, session
+from shelfworks.integrity.checks import check_composite_key, validate_database
 from tests.builders import B1, B4
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows
 from tests.golden import GOLDEN
 
 
 def golden_with(**extra):
-    return {name: rows + extra.get(name, []) for name, rows in GOLDEN.items()}
+    return {name: held + extra.get(name, []) for name, held in GOLDEN.items()}
 
 
 def test_rows_at_the_edge_of_every_rule_pass(spark, shop_of):
@@ -56,3 +58,12 @@ def test_every_planted_fault_is_written_with_its_row(spark, shop_of, tmp_path):
     )
     per_row = [("authors", "not_null", 1), ("authors", "primary_key", 1)]
     assert_rows(counts.where("table_name = 'authors'"), per_row)
+
+
+def test_more_keys_are_counted_by_more_tasks_not_by_larger_ones(spark, shop_of, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100, raising=False)
+    shop = shop_of(stores_inventory=[(store, B1) for store in range(2000)] * 2)
+    found = rows(check_composite_key(spark, shop).selectExpr("*", "spark_partition_id()"))
+    expected = [("stores_inventory", f"{store}|{B1}", 2) for store in range(2000)]
+    assert sorted(row[:3] for row in found) == sorted(expected)
+    assert max(Counter(task for *_, task in found).values()) < 100
