@@ -205,9 +205,10 @@ def _rows_before(buckets: DataFrame) -> DataFrame:
 def _ranked(drawn: DataFrame, rows_before: DataFrame) -> DataFrame:
     """Add each row's ``rank`` in its stream: the rows of earlier buckets, then of its own."""
     key = ["stream", "bucket", "lap"]
+    # If the drawn rows were broadcast, all laps of a stream would meet in its task of rows_before.
     return (
         drawn.withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy("draw")))
-        .join(rows_before.select(*key, "earlier"), key)
+        .join(rows_before.select(*key, "earlier").hint("shuffle_hash"), key)
         .selectExpr("carried", "stream", "size", "quota", "lap", "earlier + place - 1 AS rank")
     )
 
